@@ -1,0 +1,62 @@
+"""Small metadata operations on any file system that Spark can reach. Data never moves through here."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the local disk, HDFS or an object store. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._new_path(str(location))
+        self._file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._file_system.makeQualified(path)
+        self.uri: str = self._path.toString()
+
+    def child(self, name: str) -> str:
+        """The full location of something inside the folder."""
+        return f"{self.uri}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._file_system.exists(self._new_path(self.child(name)))
+
+    def names(self) -> list[str]:
+        """The names directly inside the folder; none if it does not exist."""
+        if not self._file_system.exists(self._path):
+            return []
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._file_system.getContentSummary(self._new_path(self.child(name))).getLength()
+
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._path)
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.uri)
+        self.create()
+        self._file_system.deleteOnExit(self._path)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._new_path(self.child(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        draft = self._new_path(self.child(f"{name}.draft"))
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(draft, self._new_path(self.child(name))):
+            raise OSError(f"could not create {self.child(name)}")

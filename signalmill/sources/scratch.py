@@ -1,0 +1,53 @@
+"""Working space in the cluster's shared folder, so that losing an executor loses no result."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from signalmill.sources.folders import Folder
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or in_use
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="signalmill-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location in the shared folder. What is written there stays."""
+    return f"{shared_folder(spark).rstrip('/')}/signalmill/{purpose}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder that is removed when the application ends."""
+    folder = Folder(spark, new_location(spark, purpose))
+    folder.create_temporary()
+    return folder.uri
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint, for several later steps to read."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into temporary Parquet files.
+
+    This takes longer to start than :func:`materialize`, but readers can skip columns and the
+    planner learns the true size. A checkpoint keeps the estimate, which self-joins in a loop inflate.
+    """
+    location = f"{temporary_folder(rows.sparkSession, 'spool')}/rows"
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
