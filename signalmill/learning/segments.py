@@ -46,11 +46,11 @@ def segment_users(fact: DataFrame, count: int = 5, restarts: int = 4) -> Segment
 
 def _profiles(fact: DataFrame) -> DataFrame:
     part = F.when(F.col("event_type").isin(*ACTION_WEIGHTS), F.col("event_type")).otherwise("OTHER")
-    shares = ", ".join(f"sum(if(part = '{name}', events_count, 0)) / sum(events_count)" for name in PROFILE_PARTS)
+    shares = (f"nvl(sum(if(part = '{name}', events_count, 0)) / sum(events_count), 0)" for name in PROFILE_PARTS)
     return (
         fact.withColumn("part", part)
         .groupBy("user_id")
-        .agg(F.sum("events_count").alias("events"), F.expr(f"array({shares}) AS profile"))
+        .agg(F.sum("events_count").alias("events"), F.expr(f"array({', '.join(shares)}) AS profile"))
     )
 
 
