@@ -106,8 +106,9 @@ def _is_intact(mark: str) -> str:
 
 
 def _is_exact(struct: str, schema: StructType) -> str:
-    """Whether no field looks like a number that Spark has rewritten."""
-    suspect = """(leaf < ':' AND contains(leaf, '.')) OR leaf IN ('0', '"Infinity"', '"-Infinity"')"""
+    """Whether no field can be or hold a number that Spark has rewritten."""
+    suspect = """(leaf < ':' AND contains(leaf, '.')) OR leaf IN ('0', '"Infinity"', '"-Infinity"')
+        OR startswith(leaf, '{') OR startswith(leaf, '[')"""
     return f"exists(array({', '.join(_leaves(struct, schema))}), leaf -> {suspect}) IS NOT TRUE"
 
 
@@ -133,7 +134,10 @@ def _parse_odd_object(text: str, schema: StructType) -> str:
             values.append(f"'{field.name}', {value}")
         return f"named_struct({', '.join(values)})"
 
-    flat = _from_json("boxed", ", ".join(f"{name} string" for name in schema.names))
+    # Once no string starts with a brace, a field read as text starts with one only if it is an object.
+    opens_with_brace = quoted(r'"(?=\{|\\u007[bB])')
+    unambiguous = f"""regexp_replace(boxed, {opens_with_brace}, '"_')"""
+    flat = _from_json(unambiguous, ", ".join(f"{name} string" for name in schema.names))
     typed = _from_json("boxed", schema.simpleString())
     return let("boxed", _box(text), let("flat", flat, let("typed", typed, unboxed("typed", schema))))
 

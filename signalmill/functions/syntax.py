@@ -2,8 +2,8 @@
 
 
 def quoted(text: str) -> str:
-    """The SQL literal for ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The SQL literal for ``text``, safe also from Spark's ``${variable}`` substitution."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -14,13 +14,16 @@ _STRIPPED_LINES = r"""transform(
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
-    lines = files.selectExpr("path", f"posexplode({_STRIPPED_LINES}) AS (pos, line)")
-    return lines.selectExpr("path", "pos + 1 AS line_no", "nullif(line, '') AS line")
+    return (
+        files.selectExpr("path", "content", "is_valid_utf8(content) AS is_utf8")
+        .selectExpr("path", "is_utf8", f"posexplode({_STRIPPED_LINES}) AS (pos, line)")
+        .selectExpr("path", "pos + 1 AS line_no", "nullif(line, '') AS line", "is_utf8")
+    )
 
 
 def scan_ndjson(files: DataFrame) -> DataFrame:
     """``path``, ``line_no`` and stripped ``line`` of each non-blank line. Blank ones keep their number."""
-    return _numbered_lines(files).dropna(subset="line")
+    return _numbered_lines(files).dropna(subset="line").drop("is_utf8")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     reason = f"""CASE
         WHEN line IS NULL THEN NULL
-        WHEN NOT is_valid_utf8(line) THEN 'malformed'
+        WHEN NOT is_utf8 AND contains(line, '\N{REPLACEMENT CHARACTER}') THEN 'malformed'
         WHEN event.id IS NOT NULL THEN NULL
         WHEN event IS NOT NULL THEN 'missing_id'
         WHEN {is_json("line")} THEN 'not_object'
@@ -38,7 +41,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     # Spark pushes no filter below a generator, so a filter on the reason cannot repeat the parse.
     parsed = f"array({parse_object('line', schemas.EVENT)})"
     verdict = f"inline(transform({parsed}, event -> named_struct('event', event, 'reason', {reason})))"
-    return _numbered_lines(files).where("line IS NOT NULL OR line_no = 1").selectExpr("*", verdict)
+    lines = _numbered_lines(files).where("line IS NOT NULL OR line_no = 1")
+    return lines.selectExpr("path", "line_no", "line", verdict)
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:

@@ -63,8 +63,9 @@ def heavy_users(staged: DataFrame, share: float = 0.005, error: float = 0.0005)
         staged.dropna(subset="user_id")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(fan_in)))
         .agg(F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"))
+        # A constant group, unlike none, gives no row for empty input, which the sketch could not combine.
+        .groupBy(F.lit(True))
         .agg(F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .where("total_events > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (user_id, approx_events)", "total_events")
         .where(F.col("approx_events") / F.col("total_events") >= share)
     )

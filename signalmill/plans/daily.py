@@ -1,17 +1,30 @@
 """The whole flow in one run."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from signalmill.plans.ingest import ingest_feed
-from signalmill.plans.load import load_lake
+from signalmill.plans.load import Load, load_lake
 from signalmill.plans.models import RAW, Build, build_models
 from signalmill.settings import Settings
 from signalmill.sources.lake import FolderLake
 from signalmill.sources.warehouse import Warehouse
 
 
-def run_all(pages: DataFrame, suppressed: DataFrame, lake: FolderLake, warehouse: Warehouse, settings: Settings) -> Build:
+@dataclass(frozen=True)
+class DailyRun:
+    """What each of the three jobs did."""
+
+    polls: DataFrame
+    load: Load
+    build: Build
+
+
+def run_all(
+    pages: DataFrame, suppressed: DataFrame, lake: FolderLake, warehouse: Warehouse, settings: Settings
+) -> DailyRun:
     """Ingest the feed, load the lake and build the models. The jobs share nothing but what they store."""
-    ingest_feed(pages, lake, warehouse)
-    load_lake(lake, warehouse, settings.as_of)
-    return build_models(warehouse.read(RAW), suppressed, warehouse, settings)
+    polls = ingest_feed(pages, lake, warehouse)
+    load = load_lake(lake, warehouse, settings.as_of)
+    return DailyRun(polls, load, build_models(warehouse.read(RAW), suppressed, warehouse, settings))

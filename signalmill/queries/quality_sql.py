@@ -118,7 +118,7 @@ FROM int_events_enriched GROUP BY ALL"""
 
 LOAD_LAG_PROFILE = f"""WITH {MODELS},
 lags AS (
-    SELECT loaded_at::DATE AS load_date, floor(date_diff('microsecond', event_ts, loaded_at) / 1000000)::BIGINT AS lag
+    SELECT loaded_at::DATE AS load_date, date_diff('second', event_ts, date_trunc('second', loaded_at)) AS lag
     FROM stg_raw_events WHERE event_ts IS NOT NULL)
 SELECT load_date, count(*) AS events, count(*) FILTER (lag > 86400) AS late_events,
     count(*) FILTER (lag < 0) AS future_events,

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -30,11 +30,15 @@ _MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``conf``.
+    """Return a session with the recommended settings, except where the cluster or ``conf`` has its own.
 
     Leave ``master`` out under ``spark-submit``, which names the cluster itself.
     """
-    builder = SparkSession.builder.appName("signalmill").config(map={**RECOMMENDED_CONF, **(conf or {})})
+    # The settings from ``spark-submit`` and ``spark-defaults.conf`` can only be read once the JVM is up.
+    SparkContext._ensure_initialized()
+    deployed = SparkConf()
+    defaults = {key: value for key, value in RECOMMENDED_CONF.items() if not deployed.contains(key)}
+    builder = SparkSession.builder.appName("signalmill").config(map={**defaults, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmill import schemas
 
-# RFC 4180 quoting with nothing trimmed. Naming the line end keeps those inside quotes as they are.
+# RFC 4180 quoting with nothing trimmed.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
 }
 
 
 def write_suppression_list(users: DataFrame, location: str) -> None:
     """Write ``user_id,user_login,reason`` as CSV with a header, replacing an earlier export."""
     rows = users.select(*schemas.SUPPRESSED_USERS.names)
-    rows.write.mode("overwrite").options(**_DIALECT, quoteAll=True).csv(location)
+    rows.write.mode("overwrite").options(**_DIALECT, quoteAll=True, lineSep="\n").csv(location)
 
 
 def read_suppression_list(spark: SparkSession, location: str) -> DataFrame:
@@ -27,5 +27,8 @@ def read_suppression_list(spark: SparkSession, location: str) -> DataFrame:
     A wrong header or an id that is no number fails the read: skipping that row would put someone who
     opted out back into the audiences.
     """
-    reader = spark.read.schema(schemas.SUPPRESSED_USERS)
+    # Spark could detect the line end itself, but would then rewrite the line breaks inside quotes.
+    header = spark.read.text(location, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    reader = spark.read.schema(schemas.SUPPRESSED_USERS).option("lineSep", line_end)
     return reader.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(location)
