@@ -83,7 +83,7 @@ _FLAGS = {
     "name": {"help": "the query to run; 'list' shows them all"},
     "--data": {"required": True, "help": "folder with the dataset's Parquet tables"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its first rows"},
-    **{flag: {"dest": table, "help": f"folder of {table}, if it lies elsewhere"} for flag, table in _TABLE_FLAGS.items()},
+    **{flag: {"dest": name, "help": f"folder of {name}, if it lies elsewhere"} for flag, name in _TABLE_FLAGS.items()},
 }
 
 _SETTING_FLAGS = "--as-of --window-days --score-threshold --action-threshold --new-user-days --lookback-days"

@@ -6,10 +6,12 @@ Left to itself, ``from_json`` has two habits that a loader cannot accept:
   as the first element of an array, whose second and last element must turn out to be a marker.
 - It rewrites what it returns as text: ``1.50`` becomes ``1.5``, long decimals lose digits, and the
   string ``"7"`` looks like the number. Such values are *boxed* into marked objects before parsing
-  and unboxed afterwards. That costs a regular expression, so only rows that need it pay for it.
+  and unboxed afterwards.
+
+An ordinary event is parsed once. Only a row that this first parse leaves in doubt pays for more.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from pyspark.sql.types import StructType
 
@@ -31,25 +33,33 @@ _UNSTABLE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d
 _STABLE_TEXT = rf'(?:{_NAME}|:\s*+{_STRING}|(?!{_UNSTABLE_NUMBER})(?:\d++|[^"]))*+'
 
 
-def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, {quoted(schema)}, {_OPTIONS})"
+def is_json(text: str) -> str:
+    """Whether the text is exactly one JSON value, with nothing but white space around it."""
+    values = _from_json(f"""concat('[', {text}, ',"{_MARK}"]')""", "array<string>")
+    return f"(slice({values}, 2, 2) <=> array('{_MARK}'))"
 
 
-def _box(text: str) -> str:
-    """Turn ``1.50`` into ``{"<mark>1.50":""}``, and a string ``"a"`` in an array into ``{"<mark>":"a"}``."""
-    pattern = rf'\G({_STABLE_TEXT})(?:({_UNSTABLE_NUMBER})|"({_CONTENT})")'
-    return f"""regexp_replace({text}, {quoted(pattern)}, '$1{{"{_MARK}$2":"$3"}}')"""
+def parsing_steps(text: str, schema: StructType, name: str, verbatim: Sequence[str] | None = None) -> list[str]:
+    """Columns to add one after the other. The last, ``name``, has a JSON object's fields, or is null for other text.
 
+    ``schema`` starts with a string field and holds only strings and structs of strings. A string
+    field takes a JSON string's content and any other value's spelling. It is null if absent, JSON
+    null, or below something that is no object. Of a repeated name the last value counts.
 
-def _unbox(text: str) -> str:
-    pattern = rf'\{{"{_MARK}(?:":({_STRING})|([^"]+)":"")\}}'
-    return f"regexp_replace({text}, {quoted(pattern)}, '$1$2')"
+    If ``verbatim`` names some fields, numbers in the others may be respelled, which saves checking them.
+    """
+    return [f"{_sealed_object(text, schema)} AS sealed", f"{_opened_object(text, schema, verbatim)} AS {name}"]
 
 
-def is_json(text: str) -> str:
-    """Whether the text is exactly one JSON value, with nothing but white space around it."""
-    values = _from_json(f"""concat('[', {text}, ',"{_MARK}"]')""", "array<string>")
-    return f"(slice({values}, 2, 2) <=> array('{_MARK}'))"
+def parse_objects(text: str, schema: StructType) -> str:
+    """Each element of a JSON array, read as by :func:`parsing_steps`; null if the text is no array."""
+    first = schema.names[0]
+    sealed = _sealed(text, f"array<{schema.simpleString()}>", f'[{{"{first}":"{_MARK}"}}]')
+    is_intact = _is_intact(f"get({_SEAL}, 0).{first}")
+    all_verbatim = f"forall({_VALUE}, parsed -> parsed IS NOT NULL AND {_is_verbatim('parsed', _leaves(schema))})"
+    alone = let("sealed", _sealed_object("element", schema), _opened_object("element", schema))
+    one_by_one = f"transform({array_elements(text)}, element -> {alone})"
+    return let("sealed", sealed, f"if({is_intact} AND {all_verbatim}, {_VALUE}, {one_by_one})")
 
 
 def array_elements(text: str) -> str:
@@ -57,7 +67,7 @@ def array_elements(text: str) -> str:
 
     def elements(source: str) -> str:
         arrays = _from_json(f"""concat('[', {source}, ',["{_MARK}"]]')""", "array<array<string>>")
-        return let("sealed", arrays, f"if(slice(sealed, 2, 2) = array(array('{_MARK}')), sealed[0], NULL)")
+        return let("arrays", arrays, f"if(slice(arrays, 2, 2) = array(array('{_MARK}')), arrays[0], NULL)")
 
     unstable_number = quoted(r"[-+.eE]\d++\s*+[,\]}]")
     escaped_brace = quoted(r'"\u007')
@@ -69,30 +79,31 @@ def array_elements(text: str) -> str:
     return let("items", elements(text), f"if(items IS NULL OR ({only_plain_objects}), items, {exact})")
 
 
-def parse_object(text: str, schema: StructType) -> str:
-    """The fields of a JSON object as a struct; null if the text is malformed or no object.
+def skeleton(text: str) -> str:
+    """Well-formed JSON with every string value made ``" 0"`` and every number ``0``.
 
-    ``schema`` starts with a string field and holds only strings and structs of strings. A string
-    field takes a JSON string's content and any other value's spelling. It is null if absent, JSON
-    null, or below something that is no object. Of a repeated name the last value counts.
+    Documents of the same shape get the same skeleton, so they can be counted before being taken apart.
     """
-    first = schema.names[0]
-    sealed = _sealed(text, schema.simpleString(), f'{{"{first}":"{_MARK}"}}')
-    opens_object = quoted(r"\A\s*\{")
-    choice = f"""CASE
-        WHEN {_is_intact(f"{_SEAL}.{first}")} AND {_is_exact(_VALUE, schema)} THEN {_VALUE}
-        WHEN {text} RLIKE {opens_object} AND {is_json(text)} THEN {_parse_odd_object(text, schema)} END"""
-    return let("sealed", sealed, choice)
+    pattern = rf'\G((?:[^"\d-]++|{_NAME})*+)(?:("){_CONTENT}"|[-+.eE\d]++)'
+    return f"regexp_replace({text}, {quoted(pattern)}, '$1$2 0$2')"
 
 
-def parse_objects(text: str, schema: StructType) -> str:
-    """:func:`parse_object` of each element of a JSON array, in one pass; null if the text is no array."""
-    first = schema.names[0]
-    sealed = _sealed(text, f"array<{schema.simpleString()}>", f'[{{"{first}":"{_MARK}"}}]')
-    all_exact = f"forall({_VALUE}, parsed -> parsed IS NOT NULL AND {_is_exact('parsed', schema)})"
-    one_by_one = f"transform({array_elements(text)}, element -> {parse_object('element', schema)})"
-    is_intact = _is_intact(f"get({_SEAL}, 0).{first}")
-    return let("sealed", sealed, f"if({is_intact} AND {all_exact}, {_VALUE}, {one_by_one})")
+def object_fields(text: str) -> str:
+    """An object's fields as an array of ``(key, value)`` texts, each name once with its last value."""
+    fields = f"map_entries({_from_json(text, 'map<string,string>')})"
+    comes_again = "array_contains(slice(entries.key, i + 2, array_size(entries)), entry.key)"
+    return let("entries", fields, f"filter(entries, (entry, i) -> NOT {comes_again})")
+
+
+def skeleton_type(value: str) -> str:
+    """The JSON type of a value that :func:`object_fields` took from a :func:`skeleton`."""
+    return f"""CASE left(coalesce({value}, 'null'), 1)
+        WHEN ' ' THEN 'string' WHEN '0' THEN 'number' WHEN 'n' THEN 'null'
+        WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'boolean' END"""
+
+
+def _from_json(text: str, schema: str) -> str:
+    return f"from_json({text}, {quoted(schema)}, {_OPTIONS})"
 
 
 def _sealed(text: str, data_type: str, seal: str) -> str:
@@ -101,26 +112,42 @@ def _sealed(text: str, data_type: str, seal: str) -> str:
     return _from_json(document, f"{_MARK} array<{data_type}>, corrupt string")
 
 
+def _sealed_object(text: str, schema: StructType) -> str:
+    return _sealed(text, schema.simpleString(), f'{{"{schema.names[0]}":"{_MARK}"}}')
+
+
 def _is_intact(mark: str) -> str:
     return f"sealed.corrupt IS NULL AND array_size(sealed.{_MARK}) = 2 AND {mark} = '{_MARK}'"
 
 
-def _is_exact(struct: str, schema: StructType) -> str:
-    """Whether no field can be or hold a number that Spark has rewritten."""
-    suspect = """(leaf < ':' AND contains(leaf, '.')) OR leaf IN ('0', '"Infinity"', '"-Infinity"')
-        OR startswith(leaf, '{') OR startswith(leaf, '[')"""
-    return f"exists(array({', '.join(_leaves(struct, schema))}), leaf -> {suspect}) IS NOT TRUE"
+def _is_verbatim(struct: str, fields: Sequence[str]) -> str:
+    """Whether none of the fields can be a number that Spark has rewritten, or an array or object that holds one."""
+
+    def is_suspect(value: str) -> str:
+        like_number = f"""contains({value}, '.') OR {value} IN ('0', '"Infinity"', '"-Infinity"')"""
+        return f"if({value} < ':', {like_number}, startswith({value}, '[') OR startswith({value}, '{{'))"
 
+    return f"({' OR '.join(is_suspect(f'{struct}.{field}') for field in fields)}) IS NOT TRUE"
 
-def _leaves(struct: str, schema: StructType) -> Iterator[str]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(f"{struct}.{field.name}", field.dataType)
-        else:
-            yield f"{struct}.{field.name}"
 
+def _leaves(schema: StructType) -> list[str]:
+    return [
+        f"{field.name}.{inner}" if inner else field.name
+        for field in schema
+        for inner in (field.dataType.names if isinstance(field.dataType, StructType) else [None])
+    ]
+
+
+def _opened_object(text: str, schema: StructType, verbatim: Sequence[str] | None = None) -> str:
+    """The value of ``sealed`` if it is beyond doubt, and otherwise what a closer look at the text finds."""
+    is_intact = _is_intact(f"{_SEAL}.{schema.names[0]}")
+    opens_object = quoted(r"\A\s*\{")
+    return f"""CASE
+        WHEN {is_intact} AND {_is_verbatim(_VALUE, verbatim or _leaves(schema))} THEN {_VALUE}
+        WHEN {text} RLIKE {opens_object} AND {is_json(text)} THEN {_odd_object(text, schema)} END"""
 
-def _parse_odd_object(text: str, schema: StructType) -> str:
+
+def _odd_object(text: str, schema: StructType) -> str:
     """Read a well-formed object that has unstable numbers, or something else where an object belongs."""
 
     def unboxed(struct: str, fields: StructType) -> str:
@@ -142,24 +169,12 @@ def _parse_odd_object(text: str, schema: StructType) -> str:
     return let("boxed", _box(text), let("flat", flat, let("typed", typed, unboxed("typed", schema))))
 
 
-def skeleton(text: str) -> str:
-    """Well-formed JSON with every string value made ``" 0"`` and every number ``0``.
-
-    Documents of the same shape get the same skeleton, so they can be counted before being taken apart.
-    """
-    pattern = rf'\G((?:[^"\d-]++|{_NAME})*+)(?:("){_CONTENT}"|[-+.eE\d]++)'
-    return f"regexp_replace({text}, {quoted(pattern)}, '$1$2 0$2')"
-
-
-def object_fields(text: str) -> str:
-    """An object's fields as an array of ``(key, value)`` texts, each name once with its last value."""
-    fields = f"map_entries({_from_json(text, 'map<string,string>')})"
-    comes_again = "array_contains(slice(entries.key, i + 2, array_size(entries)), entry.key)"
-    return let("entries", fields, f"filter(entries, (entry, i) -> NOT {comes_again})")
+def _box(text: str) -> str:
+    """Turn ``1.50`` into ``{"<mark>1.50":""}``, and a string ``"a"`` in an array into ``{"<mark>":"a"}``."""
+    pattern = rf'\G({_STABLE_TEXT})(?:({_UNSTABLE_NUMBER})|"({_CONTENT})")'
+    return f"""regexp_replace({text}, {quoted(pattern)}, '$1{{"{_MARK}$2":"$3"}}')"""
 
 
-def skeleton_type(value: str) -> str:
-    """The JSON type of a value that :func:`object_fields` took from a :func:`skeleton`."""
-    return f"""CASE left(coalesce({value}, 'null'), 1)
-        WHEN ' ' THEN 'string' WHEN '0' THEN 'number' WHEN 'n' THEN 'null'
-        WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'boolean' END"""
+def _unbox(text: str) -> str:
+    pattern = rf'\{{"{_MARK}(?:":({_STRING})|([^"]+)":"")\}}'
+    return f"regexp_replace({text}, {quoted(pattern)}, '$1$2')"

@@ -34,13 +34,15 @@ def _examples(fact: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFr
             feature_vector(_FEATURES),
             F.count("age").alias("known_days"),
             F.expr(f"sum(if(age <= {horizon_days}, engagement_score, 0)) AS recent_score"),
-            F.expr(f"bool_or(days_after >= 0 AND days_after < {horizon_days} AND meaningful_events_count > 0) AS engaged"),
+            F.expr(f"bool_or(days_after BETWEEN 0 AND {horizon_days - 1} AND meaningful_events_count > 0) AS engaged"),
         )
         .where("known_days > 0")
     )
 
 
-def engagement_propensity(fact: DataFrame, scoring_date: date, model_location: str, horizon_days: int = 14) -> DataFrame:
+def engagement_propensity(
+    fact: DataFrame, scoring_date: date, model_location: str, horizon_days: int = 14
+) -> DataFrame:
     """Score every user seen before ``scoring_date`` with the ``probability`` of engaging within the horizon.
 
     The model learns from the same question asked one horizon earlier, so nothing from the scoring date

@@ -28,7 +28,9 @@ def repo_recommendations(fact: DataFrame, count: int = 5) -> DataFrame:
     """
     links = materialize(engagement_links(fact, "events_count"))
     users = materialize(
-        links.groupBy("user_id").agg(F.expr("min_by(repo_id, struct(-weight, repo_id)) AS home"), F.count("*").alias("repos"))
+        links.groupBy("user_id").agg(
+            F.expr("min_by(repo_id, struct(-weight, repo_id)) AS home"), F.count("*").alias("repos")
+        )
     )
     candidates = (
         _positions_needed(users, count)

@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmill.functions.casts import to_name
 from signalmill.operators.audiences import (
     WINDOW_TOTALS,
     flag_suppressed,
@@ -15,8 +16,10 @@ from signalmill.operators.audiences import (
     is_new_user,
     meets_intent,
     suppress_users,
+    user_activity,
 )
 from signalmill.operators.frames import literal_rows
+from signalmill.operators.skew import attach_totals
 from signalmill.settings import Settings
 
 
@@ -52,6 +55,30 @@ def audience_diagnostics(activity: DataFrame, suppressed: DataFrame, settings: S
     return classified.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def suppression_audit(events: DataFrame, suppressed: DataFrame, settings: Settings) -> DataFrame:
+    """What each different entry of the suppression list achieves. ``events`` is read twice.
+
+    Its ``effect`` is ``no_id``, ``never_seen``, ``keeps_out`` of an audience, or ``not_needed`` today.
+    ``reachable_namesakes`` counts the unsuppressed users who have had the entry's login. Above 0, the
+    wrong id may be listed, and whoever asked not to be contacted still is.
+    """
+    qualifies = (meets_intent(settings) | is_new_user(settings)).eqNullSafe(True)
+    users = user_activity(events, settings).select("user_id", qualifies.alias("qualifies"))
+    logins = events.selectExpr("user_id", "user_login AS login").dropna().distinct()
+    namesakes = suppress_users(logins, suppressed).groupBy("login").agg(F.count("*").alias("namesakes"))
+    entries = (
+        suppressed.groupBy("user_id", "user_login")
+        .agg(F.count("*").alias("entries"))
+        .withColumn("login", F.expr(f"nullif({to_name('user_login')}, '')"))
+        .join(users, "user_id", "left")
+    )
+    effect = """CASE WHEN user_id IS NULL THEN 'no_id' WHEN qualifies IS NULL THEN 'never_seen'
+        WHEN qualifies THEN 'keeps_out' ELSE 'not_needed' END AS effect"""
+    return attach_totals(entries, namesakes, "login", "left").selectExpr(
+        "user_id", "user_login", "entries", effect, "nvl(namesakes, 0) AS reachable_namesakes"
+    )
+
+
 def threshold_sweep(
     fact: DataFrame,
     suppressed: DataFrame,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.utc import period_number
-from signalmill.sources.scratch import materialize
+from signalmill.sources.scratch import spool
 
 _ACTIVITY_WINDOWS = (1, 7, 30)
 
@@ -121,7 +121,7 @@ def user_sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
     """
     seconds = int(gap.total_seconds())
     span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
-    slot_repos = materialize(
+    slot_repos = spool(
         events.dropna(subset=["user_id", "event_ts"])
         .selectExpr("*", f"{period_number('event_ts', seconds)} AS slot", "event_ts AS first_ts", "event_ts AS last_ts")
         .groupBy("user_id", "slot", "repo_id")

@@ -7,6 +7,7 @@ Windows here span one poll. Nothing groups the pages or events of a whole org.
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalmill import schemas
 from signalmill.functions.casts import to_event_type, to_instant, to_integer
@@ -51,26 +52,36 @@ def _through_first(pages: DataFrame, ends_poll: Column) -> DataFrame:
     return counted.where("_endings = 0").drop("_endings")
 
 
-def explode_event_pages(pages: DataFrame) -> DataFrame:
-    """One row per delivered element, in delivery order, up to a poll's first failed or empty page."""
-    parsed = pages.dropDuplicates(PAGE).selectExpr(
-        *PAGE, "body", f"{_if_answered(parse_objects('body', schemas.EVENT_HEAD))} AS heads"
+def _delivered(pages: DataFrame, fields: StructType, elements: str) -> DataFrame:
+    """Each ``element`` of the array ``elements`` with its place, for the pages before a poll's first without events.
+
+    The array is made from a page's ``body`` or from ``parsed``, the given fields of its events.
+    """
+    events = F.coalesce(F.array_size("parsed"), F.lit(0))
+    counted = (
+        pages.dropDuplicates(PAGE)
+        .selectExpr(*PAGE, "body", f"{_if_answered(parse_objects('body', fields))} AS parsed")
+        .select(*PAGE, events.alias("events"), F.when(events > 0, F.expr(elements)).alias("elements"))
+        .withColumn("events_before", F.sum("events").over(_earlier_pages()))
     )
-    delivered = F.coalesce(F.array_size("heads"), F.lit(0))
-    counted = parsed.withColumn("delivered_before", F.sum(delivered).over(_earlier_pages()))
     return (
-        _through_first(counted, delivered == 0)
-        .where(delivered > 0)
-        .selectExpr("*", f"posexplode({array_elements('body')}) AS (pos, event_json)")
-        .selectExpr(
-            *PAGE,
-            "pos",
-            "CAST(coalesce(delivered_before, 0) + pos + 1 AS INT) AS delivery_no",
-            "heads[pos].id AS event_id",
-            "heads[pos].type AS event_type",
-            "heads[pos].created_at AS created_at",
-            "event_json",
-        )
+        _through_first(counted, F.col("events") == 0)
+        .selectExpr(*PAGE, "events_before", "posexplode(elements) AS (pos, element)")
+        .selectExpr(*PAGE, "pos", "CAST(nvl(events_before, 0) + pos + 1 AS INT) AS delivery_no", "element")
+    )
+
+
+def explode_event_pages(pages: DataFrame) -> DataFrame:
+    """One row per delivered element, in delivery order, up to a poll's first failed or empty page."""
+    elements = f"zip_with(parsed, {array_elements('body')}, (event, json) -> struct(event AS event, json AS json))"
+    return _delivered(pages, schemas.EVENT_HEAD, elements).selectExpr(
+        *PAGE,
+        "pos",
+        "delivery_no",
+        "element.event.id AS event_id",
+        "element.event.type AS event_type",
+        "element.event.created_at",
+        "element.json AS event_json",
     )
 
 
@@ -190,8 +201,8 @@ def missed_events(pages: DataFrame, polls: DataFrame) -> DataFrame:
         F.max(F.greatest("mark_before", F.expr(to_integer("latest_id")))).alias("final_mark"),
     )
     return (
-        explode_event_pages(pages)
-        .selectExpr(*POLL, "delivery_no", f"{to_integer('event_id')} AS event_id")
+        _delivered(pages, schemas.EVENT_ID, f"transform(parsed, event -> {to_integer('event.id')})")
+        .withColumnRenamed("element", "event_id")
         .join(attach_totals(polls.select(*POLL, "event_count"), marks, "org"), POLL)
         .where("event_id IS NOT NULL AND (first_mark IS NULL OR event_id > first_mark)")
         .groupBy("org", "event_id")

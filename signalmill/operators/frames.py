@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def with_steps(rows: DataFrame, steps: Iterable[str]) -> DataFrame:
+    """Add named SQL expressions one after the other, so that each can use those before it."""
+    return reduce(lambda extended, step: extended.selectExpr("*", step), steps, rows)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame``, using them starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

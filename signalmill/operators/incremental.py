@@ -14,10 +14,16 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _BEGINNING = datetime(1900, 1, 1, tzinfo=UTC)
 
 
+def _instant(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """One aggregated time. Fetched as a timestamp, it would arrive in this machine's local time."""
+    microseconds = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if microseconds is None else _EPOCH + timedelta(microseconds=microseconds)
+
+
 def lookback_cutoff(target: DataFrame, days: int) -> datetime:
     """The target's latest load time, less ``days`` of overlap."""
-    latest = target.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-    return _BEGINNING if latest is None else _EPOCH + timedelta(days=-days, microseconds=latest)
+    latest = _instant(target, F.max("loaded_at"))
+    return _BEGINNING if latest is None else latest - timedelta(days=days)
 
 
 def lookback_slice(source: DataFrame, cutoff: datetime) -> DataFrame:
@@ -40,12 +46,22 @@ def merge_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> Dat
     return kept.unionByName(delta)
 
 
-def with_merge_action(merged: DataFrame, before: DataFrame, delta_keys: DataFrame) -> DataFrame:
-    """Say of each row of a merged table whether it was ``inserted``, ``updated`` or ``kept``."""
-    key = delta_keys.columns
-    known = before.select(*key, F.lit("updated").alias("merge_action"))
-    actions = delta_keys.join(known, key, "left").fillna({"merge_action": "inserted"})
-    return merged.join(actions, key, "left").fillna({"merge_action": "kept"})
+def merge_with_actions(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The merged rows, each with its ``merge_action``: ``inserted``, ``updated`` or ``kept``."""
+    known = target.join(delta, list(key), "left_semi").select(*key, F.lit("updated").alias("merge_action"))
+    written = delta.join(known, list(key), "left").fillna({"merge_action": "inserted"})
+    return merge_by_key(target.withColumn("merge_action", F.lit("kept")), written, key)
+
+
+def stored_events(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of an event table whose ``event_id`` is in ``wanted``, which is read twice.
+
+    A first pass over two narrow columns finds how early any of them was loaded. Events that come again
+    are mostly recent, so the wide columns of nearly the whole table are then skipped.
+    """
+    found = table.join(wanted.select("event_id"), "event_id", "left_semi")
+    earliest = _instant(found, F.min("loaded_at"))
+    return table.limit(0) if earliest is None else lookback_slice(found, earliest)
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,13 @@
 
 Links only join users to repositories, so one pass goes from repositories to users and back, and only
 the repositories' values are kept. With momentum (Polyak, 1964) a pass cuts the error to about a third,
-where a plain one would leave 72%. The links are laid out for each direction once, with busy nodes
-split into shards; after that a pass shuffles only values, not links.
+where a plain one would leave 72%. Values are multiplied by the number of nodes until the very end.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.skew import attach_totals
@@ -19,6 +17,37 @@ from signalmill.sources.scratch import materialize, spool
 LINKS_PER_SHARD = 100_000
 
 
+class _Direction:
+    """The links as seen from one kind of node, laid out once so that a pass shuffles values and no links.
+
+    A busy node's links are split into shards. A lost block of the cache is rebuilt from the spooled links.
+    """
+
+    def __init__(self, links: DataFrame, sender: str, receiver: str, damping: float, links_per_shard: int) -> None:
+        self._damping = damping
+        self._sizes = [F.expr("sum(weight) AS total_weight"), F.expr(f"ceil(count(*) / {links_per_shard}) AS shards")]
+        directed = links.selectExpr(f"{sender} AS node", f"{receiver} AS receiver", "weight")
+        self.senders = directed.groupBy("node").agg(*self._sizes)
+        self._links = (
+            attach_totals(directed, self.senders, "node")
+            .selectExpr("node", "pmod(xxhash64(receiver), shards) AS shard", "receiver", "weight")
+            .repartition("node", "shard")
+            .sortWithinPartitions("node", "shard")
+            .persist()
+        )
+
+    def send(self, senders: DataFrame) -> DataFrame:
+        """The ``value`` that the rule gives each receiver. The result can be sent back the other way."""
+        sent = senders.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "value / total_weight AS sent")
+        value = (1 - self._damping) + self._damping * F.expr("sum(weight * sent)")
+        received = self._links.join(sent, ["node", "shard"]).groupBy(F.col("receiver").alias("node"))
+        return received.agg(*self._sizes, value.alias("value"))
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._links.unpersist()
+
+
 def influence_rank(
     links: DataFrame, damping: float = 0.85, tolerance: float = 0.005, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
@@ -29,66 +58,33 @@ def influence_rank(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance above 0")
     links = spool(links.select("user_id", "repo_id", "weight"))
-    shards = f"ceil(count(*) / {links_per_shard}) AS shards"
-    base = 1 - damping
-
-    def receive(laid_out: DataFrame, senders: DataFrame) -> DataFrame:
-        """One step of the rule, with values scaled by the number of nodes."""
-        sent = senders.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "value / total_weight AS sent")
-        return (
-            laid_out.join(sent, ["node", "shard"])
-            .groupBy(F.col("receiver").alias("node"))
-            .agg(
-                F.sum("weight").alias("total_weight"),
-                F.expr(shards),
-                (base + damping * F.expr("sum(weight * sent)")).alias("value"),
-            )
-        )
-
-    root = math.sqrt(1 - damping**2)
-    step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
-    with _laid_out(links, "user_id", "repo_id", shards) as to_repos, _laid_out(links, "repo_id", "user_id", shards) as to_users:
-        idle_users = links.groupBy(F.col("user_id").alias("node")).agg(
-            F.sum("weight").alias("total_weight"), F.expr(shards), F.lit(base).alias("value")
-        )
-        # ``floor`` is what a repository gets when its users have only their base value. If no residual
-        # exceeds some share of the floor, no value is further than that share from the solution.
-        start = f"value / {1 - damping**2}D"
-        repos = materialize(
-            receive(to_repos, idle_users).selectExpr(
-                "node", "total_weight", "shards", "value AS floor", f"{start} AS value", f"{start} AS previous"
-            )
-        )
+    with (
+        closing(_Direction(links, "user_id", "repo_id", damping, links_per_shard)) as to_repos,
+        closing(_Direction(links, "repo_id", "user_id", damping, links_per_shard)) as to_users,
+    ):
+        # A repository's ``floor`` is what it gets when its users have only their base value. If no residual
+        # exceeds some share of its floor, no value is further than that share from the solution.
+        floors = to_repos.send(to_repos.senders.withColumn("value", F.lit(1 - damping)))
+        start = F.col("value") / (1 - damping**2)
+        repos = materialize(floors.withColumns({"floor": F.col("value"), "value": start, "previous": start}))
         while True:
-            users = receive(to_users, repos)
-            checked = materialize(_with_target(repos, receive(to_repos, users)))
-            if checked.where(F.expr("abs(target - value) / floor") > tolerance).isEmpty():
+            users = to_users.send(repos)
+            repos = materialize(_with_target(repos, to_repos.send(users)))
+            if repos.where(F.expr("abs(target - value) / floor") > tolerance).isEmpty():
                 break
-            moved = F.col("value") + step * F.expr("target - value") + momentum * F.expr("value - previous")
-            repos = checked.withColumns({"previous": F.col("value"), "value": moved}).drop("target")
+            repos = repos.withColumns({"previous": F.col("value"), "value": _next_value(damping)}).drop("target")
 
         columns = ["node AS node_id", "total_weight", "value"]
-        nodes = materialize(
-            users.selectExpr("'user' AS node_type", *columns).union(checked.selectExpr("'repo'", *columns))
-        )
+        both = users.selectExpr("'user' AS node_type", *columns).union(repos.selectExpr("'repo'", *columns))
+        nodes = materialize(both)
     return nodes.withColumn("influence", F.try_divide("value", F.lit(nodes.count()))).drop("value")
 
 
-@contextmanager
-def _laid_out(links: DataFrame, sender: str, receiver: str, shards: str) -> Iterator[DataFrame]:
-    """The links cached by sender and shard. A lost block is rebuilt from their files in the shared folder."""
-    directed = links.selectExpr(f"{sender} AS node", f"{receiver} AS receiver", "weight")
-    cached = (
-        attach_totals(directed, directed.groupBy("node").agg(F.expr(shards)), "node")
-        .selectExpr("node", "pmod(xxhash64(receiver), shards) AS shard", "receiver", "weight")
-        .repartition("node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
-    )
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
+def _next_value(damping: float) -> Column:
+    """A step towards the target with the best step size and momentum for eigenvalues up to damping squared."""
+    root = math.sqrt(1 - damping**2)
+    step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
+    return F.col("value") + step * F.expr("target - value") + momentum * F.expr("value - previous")
 
 
 def _with_target(repos: DataFrame, received: DataFrame) -> DataFrame:

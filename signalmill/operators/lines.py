@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill import schemas
-from signalmill.functions.strict_json import is_json, parse_object
+from signalmill.functions.strict_json import is_json, parsing_steps
+from signalmill.operators.frames import with_steps
 
 # Plain replacements and a split at one character are several times faster than a pattern for line ends.
 _STRIPPED_LINES = r"""transform(
@@ -38,11 +39,11 @@ def parse_files(files: DataFrame) -> DataFrame:
         WHEN event IS NOT NULL THEN 'missing_id'
         WHEN {is_json("line")} THEN 'not_object'
         ELSE 'malformed' END"""
-    # Spark pushes no filter below a generator, so a filter on the reason cannot repeat the parse.
-    parsed = f"array({parse_object('line', schemas.EVENT)})"
-    verdict = f"inline(transform({parsed}, event -> named_struct('event', event, 'reason', {reason})))"
     lines = _numbered_lines(files).where("line IS NOT NULL OR line_no = 1")
-    return lines.selectExpr("path", "line_no", "line", verdict)
+    # Spark pushes no filter below a generator, so a filter on the reason cannot repeat the parse.
+    verdict = f"inline(array(named_struct('event', event, 'reason', {reason})))"
+    parsed = with_steps(lines, parsing_steps("line", schemas.EVENT, "event"))
+    return parsed.selectExpr("path", "line_no", "line", verdict)
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def _with_marks(items: str, label: str, mark_after_item: str) -> str:
 
 def marks_before(steps: DataFrame, start_marks: DataFrame, block_size: int = POLLS_PER_BLOCK) -> DataFrame:
     """The ``mark_before`` of each ``(org, poll_id, needs_mark, first_id)``, given each org's first ``mark``."""
-    numbered = steps.orderBy("org", "poll_id").selectExpr("*", f"monotonically_increasing_id() DIV {block_size} AS block")
+    block = f"monotonically_increasing_id() DIV {block_size} AS block"
+    numbered = steps.orderBy("org", "poll_id").selectExpr("*", block)
     blocks = (
         materialize(numbered)
         .groupBy("org", "block")

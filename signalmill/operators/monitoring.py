@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from signalmill import schemas
 from signalmill.functions.casts import to_event_type
 from signalmill.functions.lake_paths import path_org
-from signalmill.functions.strict_json import object_fields, parse_object, skeleton, skeleton_type
+from signalmill.functions.strict_json import object_fields, parsing_steps, skeleton, skeleton_type
 from signalmill.functions.utc import DAY, HOUR, utc_date
-from signalmill.operators.frames import literal_rows
+from signalmill.operators.frames import literal_rows, with_steps
 from signalmill.operators.skew import attach_totals, with_running_total
 from signalmill.sources.scratch import materialize
 
@@ -42,6 +42,29 @@ def check_freshness(
     )
 
 
+def org_flow_status(polls: DataFrame, outcomes: DataFrame, freshness: DataFrame) -> DataFrame:
+    """Per org, where its events are held up on the way from the feed to the raw table.
+
+    ``bottleneck`` is the first that applies of ``bad_file`` (the loader stops at ``first_bad_file``),
+    ``feed`` (the last poll failed) and ``backlog`` (files wait for the loader), or else ``none``.
+    """
+    feed = polls.groupBy("org").agg(
+        F.expr("count_if(outcome = 'failed') AS failed_polls"),
+        F.expr("count_if(possible_gap) AS possible_gaps"),
+        F.expr("max_by(outcome, poll_id) AS last_poll"),
+    )
+    lake = outcomes.groupBy("org").agg(
+        F.expr("count(*) AS pending_files"),
+        F.expr("sum(if(status = 'loaded', 0, events)) AS blocked_events"),
+        F.expr("min(if(status = 'failed', path, NULL)) AS first_bad_file"),
+    )
+    loads = freshness.where("scope = 'org'").selectExpr("name AS org", "max_loaded_at")
+    bottleneck = """CASE WHEN first_bad_file IS NOT NULL THEN 'bad_file' WHEN last_poll = 'failed' THEN 'feed'
+        WHEN pending_files > 0 THEN 'backlog' ELSE 'none' END"""
+    orgs = feed.join(lake, "org", "full").join(loads, "org", "full").fillna(0)
+    return orgs.withColumn("bottleneck", F.expr(bottleneck))
+
+
 def fact_coverage(events: DataFrame) -> DataFrame:
     """Per load date, the events that the fact counts and those it drops, by their first missing key."""
     outcome = """CASE
@@ -98,10 +121,10 @@ def payload_field_profile(raw: DataFrame) -> DataFrame:
     """
     span = [F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at")]
     shapes = (
-        raw.selectExpr("payload", "loaded_at", f"explode(array({parse_object('payload', schemas.EVENT_HEAD)})) AS event")
-        .where("event IS NOT NULL")
+        with_steps(raw, parsing_steps("payload", schemas.EVENT_TYPE, "event"))
+        .selectExpr("payload", "loaded_at", "inline(if(event IS NULL, NULL, array(event)))")
         .selectExpr(
-            f"{to_event_type('event.type')} AS event_type",
+            f"{to_event_type('type')} AS event_type",
             f"{skeleton('payload')} AS shape",
             "loaded_at AS first_loaded_at",
             "loaded_at AS last_loaded_at",

@@ -5,46 +5,45 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.utc import HOUR, period_number
 from signalmill.operators.marts import with_fact_measures
-from signalmill.sources.scratch import materialize
+from signalmill.sources.scratch import materialize, spool
 
 
-def repo_name_history(staged: DataFrame) -> DataFrame:
-    """One row per run of a repository's events under one name, valid until the next run starts.
+def name_history(staged: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per run of a repository's or user's events under one name, valid until the next run starts.
 
-    Runs are found hour by hour and then stitched together from one summary per hour, so the events
-    of a busy repository never meet in one task.
+    ``key`` and ``name`` are the two staged columns. Runs are found hour by hour and then stitched
+    together from one summary per hour, so the events of a busy key never meet in one task.
     """
-    in_hour = Window.partitionBy("repo_id", "hour").orderBy("event_ts", "event_id")
-    is_new_name = ~F.col("repo_source").eqNullSafe(F.lag("repo_source").over(in_hour))
-    hourly_runs = materialize(
-        staged.dropna(subset=["repo_id", "repo_source", "event_ts"])
+    in_hour = Window.partitionBy(key, "hour").orderBy("event_ts", "event_id")
+    hourly_runs = spool(
+        staged.dropna(subset=[key, name, "event_ts"])
         .withColumn("hour", F.expr(period_number("event_ts", HOUR)))
-        .withColumn("is_new_name", is_new_name)
+        .withColumn("is_new_name", ~F.col(name).eqNullSafe(F.lag(name).over(in_hour)))
         .withColumn("run", F.count_if("is_new_name").over(in_hour))
-        .groupBy("repo_id", "hour", "run", "repo_source")
+        .groupBy(key, "hour", "run", name)
         .agg(F.min("event_ts").alias("valid_from"), F.count("*").alias("events_count"))
     )
 
-    hours = Window.partitionBy("repo_id").orderBy("hour")
+    hours = Window.partitionBy(key).orderBy("hour")
     continues = F.col("first_name").eqNullSafe(F.lag("last_name").over(hours))
     offsets = (
-        hourly_runs.groupBy("repo_id", "hour")
+        hourly_runs.groupBy(key, "hour")
         .agg(
             F.count("*").alias("runs"),
-            F.min_by("repo_source", "run").alias("first_name"),
-            F.max_by("repo_source", "run").alias("last_name"),
+            F.min_by(name, "run").alias("first_name"),
+            F.max_by(name, "run").alias("last_name"),
         )
         .withColumn("new_runs", F.col("runs") - continues.cast("int"))
-        .select("repo_id", "hour", (F.sum("new_runs").over(hours) - F.col("runs")).alias("offset"))
+        .select(key, "hour", (F.sum("new_runs").over(hours) - F.col("runs")).alias("offset"))
     )
     versions = materialize(
-        hourly_runs.join(offsets, ["repo_id", "hour"])
-        .groupBy("repo_id", F.expr("CAST(offset + run AS INT) AS version"), "repo_source")
+        hourly_runs.join(offsets, [key, "hour"])
+        .groupBy(key, F.expr("CAST(offset + run AS INT) AS version"), name)
         .agg(F.min("valid_from").alias("valid_from"), F.sum("events_count").alias("events_count"))
     )
-    ends = versions.where("version > 1").selectExpr("repo_id", "version - 1 AS version", "valid_from AS valid_to")
-    return versions.join(ends, ["repo_id", "version"], "left").selectExpr(
-        "repo_id", "version", "repo_source", "valid_from", "valid_to", "events_count", "valid_to IS NULL AS is_current"
+    ends = versions.where("version > 1").selectExpr(key, "version - 1 AS version", "valid_from AS valid_to")
+    return versions.join(ends, [key, "version"], "left").selectExpr(
+        key, "version", name, "valid_from", "valid_to", "events_count", "valid_to IS NULL AS is_current"
     )
 
 

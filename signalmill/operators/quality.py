@@ -165,7 +165,11 @@ def quality_report(tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS) ->
     spark = next(iter(tables.values())).sparkSession
     declared = [(check.table, check.name, check.column, 0) for check in checks]
     counts = [literal_rows(spark, declared, "table_name string, check_name string, column_name string, failures long")]
-    kinds = ((NotNull, null_values, "failures"), (Unique, repeated_values, "1"), (Relationship, orphan_values, "orphan_rows"))
+    kinds = (
+        (NotNull, null_values, "failures"),
+        (Unique, repeated_values, "1"),
+        (Relationship, orphan_values, "orphan_rows"),
+    )
     for kind, violations, failures in kinds:
         if any(isinstance(check, kind) for check in checks):
             labels = ["table_name", f"'{kind.name}' AS check_name", "column_name"]

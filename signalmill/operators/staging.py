@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from signalmill import schemas
 from signalmill.functions.casts import to_event_type, to_instant, to_integer, to_name
 from signalmill.functions.scoring import action_weight, is_meaningful_action
-from signalmill.functions.strict_json import parse_object
+from signalmill.functions.strict_json import parsing_steps
 from signalmill.functions.utc import utc_date
+from signalmill.operators.frames import with_steps
 from signalmill.settings import ACTION_WEIGHTS
 
 
@@ -23,12 +24,12 @@ def staged_fields(event: str) -> str:
         'event_type', {to_event_type(f"{event}.type")})"""
 
 
-def staging_columns() -> list[str]:
-    """The select list of the staging layer, over the raw table."""
-    # Spark pushes no filter below a generator, so a filter on a staged field cannot repeat the parse.
-    parsed = f"array({parse_object('payload', schemas.EVENT)})"
-    fields = f"inline(transform({parsed}, event -> {staged_fields('event')}))"
-    return ["event_id", fields, "payload", "ingested_file", "loaded_at"]
+# The staging layer adds these helper columns to the raw table and then selects the staged ones. Ids and
+# times go through strict conversions, which give the same result however a number is spelled.
+STAGING_STEPS = parsing_steps("payload", schemas.EVENT_BODY, "event", verbatim=["type", "actor.login", "repo.name"])
+
+# Spark pushes no filter below a generator, so a filter on a staged field cannot repeat the parse.
+STAGING_COLUMNS = ["event_id", f"inline(array({staged_fields('event')}))", "payload", "ingested_file", "loaded_at"]
 
 
 def enrichment_columns(weights: Mapping[str, int]) -> list[str]:
@@ -49,12 +50,13 @@ def enrichment_columns(weights: Mapping[str, int]) -> list[str]:
     ]
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
+def stage_events(raw: DataFrame, *carried: str) -> DataFrame:
     """Read time, user, repository and type from each payload. No row is dropped.
 
     The raw table's own copies of these fields are ignored, since only the payload is kept complete.
+    ``carried`` names further columns of ``raw`` to pass through.
     """
-    return raw.selectExpr(*staging_columns())
+    return with_steps(raw, STAGING_STEPS).selectExpr(*STAGING_COLUMNS, *carried)
 
 
 def enrich_events(staged: DataFrame, weights: Mapping[str, int] = ACTION_WEIGHTS) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.backlog import file_outcomes, landed_between, not_in_ledger
+from signalmill.operators.incremental import stored_events
 from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files
 from signalmill.session import run_together
 from signalmill.sources.lake import Lake
-from signalmill.sources.scratch import materialize
+from signalmill.sources.scratch import materialize, spool
 from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,12 +70,13 @@ def replay_window(
 
     Returns each replayed event with its ``effect``: ``inserted``, ``changed`` or ``unchanged``.
     """
-    before = warehouse.read("raw_events").selectExpr("event_id", "sha2(payload, 256) AS stored", "true AS is_known")
+    before = warehouse.read("raw_events")
     load = validate(lake.read(lambda files: landed_between(files, first_hour, last_hour)), stop_at_bad_file=False)
-    rows = load.raw_rows(loaded_at)
+    rows = materialize(load.raw_rows(loaded_at))
     commit_rows(load, rows, warehouse)
-    effect = "CASE WHEN stored = sha2(payload, 256) THEN 'unchanged' WHEN is_known THEN 'changed' ELSE 'inserted' END"
-    return rows.join(before, "event_id", "left").selectExpr("event_id", "ingested_file", "payload", f"{effect} AS effect")
+    replaced = stored_events(before, rows).selectExpr("event_id", "payload AS stored", "true AS is_known")
+    effect = "CASE WHEN stored = payload THEN 'unchanged' WHEN is_known THEN 'changed' ELSE 'inserted' END AS effect"
+    return rows.join(replaced, "event_id", "left").selectExpr("event_id", "ingested_file", "payload", effect)
 
 
 def unrecorded_files(lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -84,7 +86,7 @@ def unrecorded_files(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
 def validate(files: DataFrame, stop_at_bad_file: bool = True) -> Load:
     """Parse every line of ``files`` and decide which files may load."""
-    parsed = materialize(parse_files(files))
+    parsed = spool(parse_files(files))
     outcomes = materialize(file_outcomes(parsed, stop_at_bad_file))
     counts = outcomes.selectExpr("count_if(status = 'loaded')", "count_if(status = 'failed')", "nvl(sum(bad_lines), 0)")
     return Load(parsed, outcomes, *counts.first())

@@ -1,7 +1,7 @@
 """The modelling job: from the raw table and the suppression list to checked marts and audiences."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,10 +12,10 @@ from signalmill.operators import audiences, marts
 from signalmill.operators.frames import literal_rows, union_all
 from signalmill.operators.incremental import lookback_cutoff, lookback_slice
 from signalmill.operators.quality import DECLARED_CHECKS, quality_report
-from signalmill.operators.staging import enrich_events, stage_events, staging_columns
+from signalmill.operators.staging import enrich_events, stage_events
 from signalmill.session import run_together
 from signalmill.settings import Settings
-from signalmill.sources.scratch import materialize, spool
+from signalmill.sources.scratch import spool
 from signalmill.sources.tables import KeyedTable
 from signalmill.sources.warehouse import Warehouse
 
@@ -199,7 +199,7 @@ def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -
 
     A few dirty events then no longer stop a gated build.
     """
-    staged = raw.selectExpr("struct(*) AS raw", *staging_columns())
+    staged = stage_events(raw.withColumn("raw", F.struct("*")), "raw")
     is_complete = " AND ".join(f"{column} IS NOT NULL" for column in staged.columns)
     screened = spool(staged.selectExpr("raw.*", f"{is_complete} AS is_complete"))
     set_aside = {
@@ -210,15 +210,21 @@ def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -
     return screened.where("is_complete").drop("is_complete"), suppressed.dropna(subset="user_id")
 
 
-def preview_models(raw: DataFrame, suppressed: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+def preview_models(
+    raw: DataFrame, suppressed: DataFrame, settings: Settings, reused: Collection[str] = ("dim_users", FACT)
+) -> dict[str, DataFrame]:
     """The tables as a full build would make them, for checking without publishing anything.
 
-    Payloads are parsed once and then blanked, since a check only asks whether there is one.
+    Payloads are parsed once and then blanked, since a check only asks whether there is one. The tables
+    named in ``reused`` are computed once as well; the others whenever they are read.
     """
     blanked = stage_events(raw).withColumn("payload", F.expr("if(payload IS NULL, NULL, '')"))
-    tables = {RAW: raw, STAGED: materialize(blanked)}
+    tables = {RAW: raw, STAGED: spool(blanked)}
     for layer in model_layers(suppressed, settings):
         for model in layer:
             if model.name not in tables:
                 tables[model.name] = model.derive(*(tables[name] for name in model.inputs))
+        names = [model.name for model in layer if model.name in reused]
+        spooled = run_together(raw.sparkSession, [partial(spool, tables[name]) for name in names])
+        tables.update(zip(names, spooled, strict=True))
     return tables

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from signalmill import schemas
 from signalmill.functions.syntax import quoted
-from signalmill.operators.staging import enrichment_columns, staging_columns
+from signalmill.operators.staging import STAGING_COLUMNS, STAGING_STEPS, enrichment_columns
 from signalmill.plans.models import ENRICHED, RAW, STAGED
 from signalmill.settings import ACTION_WEIGHTS
 
@@ -30,9 +30,11 @@ def publish_layer_views(
 
     The views store no rows. They hold the same expressions as the modelling job, so the two cannot drift.
     """
-    views = {}
-    for name, columns, source in ((STAGED, staging_columns(), RAW), (ENRICHED, enrichment_columns(weights), STAGED)):
-        views[name] = _identifier(database, name)
-        query = f"SELECT {', '.join(columns)} FROM {_identifier(database, source)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {views[name]} AS {query}")
+    views = {name: _identifier(database, name) for name in (STAGED, ENRICHED)}
+    parsed = _identifier(database, RAW)
+    for step in STAGING_STEPS:
+        parsed = f"(SELECT *, {step} FROM {parsed})"
+    layers = {STAGED: (STAGING_COLUMNS, parsed), ENRICHED: (enrichment_columns(weights), views[STAGED])}
+    for name, (columns, source) in layers.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {views[name]} AS SELECT {', '.join(columns)} FROM {source}")
     return views

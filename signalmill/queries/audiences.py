@@ -16,7 +16,7 @@ from signalmill.plans.models import HIGH_INTENT, NEWLY_ENGAGED, SEED
 from signalmill.queries.common import SNAPSHOT, enriched_events, new_warehouse, restore_suppression_list
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
-from signalmill.sources.scratch import materialize
+from signalmill.sources.scratch import spool
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,11 @@ def _activity(data: Dataset, settings: Settings) -> DataFrame:
     return audiences.user_activity(enriched_events(data, settings), settings)
 
 
+def _spooled_events(data: Dataset, settings: Settings) -> DataFrame:
+    """What audiences need of each event, parsed once for several passes."""
+    return spool(enriched_events(data, settings).drop("event_id", "repo_source", "payload"))
+
+
 def load_suppression_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the suppression list from CSV into a typed table, and warn about rows that suppress nobody."""
     warehouse = new_warehouse(spark, output_dir)
@@ -34,6 +39,12 @@ def load_suppression_list(spark: SparkSession, data_dir: str, output_dir: str |
     return stored
 
 
+def suppression_list_audit(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
+    """Find entries of the suppression list that do nothing, or that seem to name the wrong id."""
+    data = Dataset(spark, data_dir)
+    return audience_tuning.suppression_audit(_spooled_events(data, settings), data.suppressed_users(), settings)
+
+
 def user_window_totals(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Total each user's activity over the audience window."""
     return audiences.user_window_totals(fact_rows(enriched_events(Dataset(spark, data_dir), settings)), settings)
@@ -88,7 +99,8 @@ def audience_diagnostics(spark: SparkSession, data_dir: str, settings: Settings
 def audience_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Size the high-intent audience for a grid of windows and thresholds."""
     data = Dataset(spark, data_dir)
-    return audience_tuning.threshold_sweep(fact_rows(enriched_events(data, settings)), data.suppressed_users(), settings)
+    fact = fact_rows(enriched_events(data, settings))
+    return audience_tuning.threshold_sweep(fact, data.suppressed_users(), settings)
 
 
 def audience_membership_history(
@@ -106,10 +118,10 @@ def audience_changes(
     """Publish the additions and removals since the audiences that a run ``days`` ago would have delivered."""
     data = Dataset(spark, data_dir)
     warehouse = new_warehouse(spark, output_dir)
-    events, suppressed = enriched_events(data, settings), data.suppressed_users()
+    events, suppressed = _spooled_events(data, settings), data.suppressed_users()
 
     def both_audiences(known_events: DataFrame, moment: Settings) -> dict[str, DataFrame]:
-        activity = materialize(audiences.user_activity(known_events, moment))
+        activity = audiences.user_activity(known_events, moment)
         return {
             "high_intent": audiences.high_intent_users(activity, suppressed, moment),
             "newly_engaged": audiences.newly_engaged_users(activity, suppressed, moment),

@@ -5,6 +5,18 @@ from signalmill.queries.common_sql import AS_OF, IS_SUPPRESSED, MODELS, STORED_R
 LOAD_SUPPRESSION_LIST = """
 SELECT user_id, nullif(user_login, '') AS user_login, nullif(reason, '') AS reason FROM suppressed_users"""
 
+SUPPRESSION_LIST_AUDIT = f"""WITH {MODELS},
+reachable AS (SELECT user_id AS id, user_login AS login FROM stg_raw_events WHERE NOT {IS_SUPPRESSED}),
+listed AS (SELECT user_id, user_login, count(*) AS entries FROM suppressed_users GROUP BY ALL)
+SELECT listed.*,
+    CASE WHEN listed.user_id IS NULL THEN 'no_id' WHEN dim_users.user_id IS NULL THEN 'never_seen'
+        WHEN score_last_n_days >= 10 OR meaningful_actions_last_n_days >= 5
+            OR first_event_ts >= {AS_OF} - INTERVAL 14 DAY THEN 'keeps_out' ELSE 'not_needed' END AS effect,
+    (SELECT count(DISTINCT id) FROM reachable WHERE login != '' AND login = lower(trim(listed.user_login, ' ')))
+        AS reachable_namesakes
+FROM listed LEFT JOIN dim_users ON dim_users.user_id = listed.user_id
+LEFT JOIN window_totals ON window_totals.user_id = listed.user_id"""
+
 USER_WINDOW_TOTALS = f"WITH {MODELS} SELECT * FROM window_totals"
 
 HIGH_INTENT_USERS = f"WITH {MODELS} SELECT * FROM aud_high_intent_users"

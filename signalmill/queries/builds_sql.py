@@ -67,7 +67,8 @@ _SIZES = " UNION ALL ".join(
     for table in TABLE_NAMES
 )
 
-BUILD_MODELS = f"WITH {MODELS}, {_FAILED} SELECT * EXCLUDE (is_skipped) FROM ({_SIZES}) WHERE table_name != 'raw_events'"
+BUILD_MODELS = f"""WITH {MODELS}, {_FAILED}
+SELECT * EXCLUDE (is_skipped) FROM ({_SIZES}) WHERE table_name != 'raw_events' ORDER BY table_name"""
 
 _SCREENED = models(
     f"""{STORED_RAW} WHERE event_id IN (

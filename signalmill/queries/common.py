@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmill import schemas
 from signalmill.operators.audiences import suppress_users
+from signalmill.operators.backlog import not_in_ledger
+from signalmill.operators.lines import parse_files
 from signalmill.operators.marts import fact_rows
 from signalmill.operators.staging import enrich_events, stage_events
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
-from signalmill.sources.lake import FolderLake
+from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.scratch import new_location, temporary_folder
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list
 from signalmill.sources.warehouse import Warehouse
@@ -46,6 +48,11 @@ def reachable_fact(data: Dataset, settings: Settings = SNAPSHOT) -> DataFrame:
     return suppress_users(fact_rows(enriched_events(data, settings)), data.suppressed_users())
 
 
+def parsed_backlog(data: Dataset) -> DataFrame:
+    """The parsed lines of the event files that the ledger does not list."""
+    return parse_files(not_in_ledger(PackedLake(data.lake_files()).read(), data.file_ledger()))
+
+
 def new_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     """The warehouse that a run stores its tables in."""
     root = output_dir or new_location(spark, "warehouse")
@@ -64,7 +71,7 @@ def restore_warehouse(data: Dataset, output_dir: str | None, *tables: str) -> Wa
 def restore_lake(data: Dataset, root: str | None = None) -> FolderLake:
     """Unpack every object of the dataset's lake into a real file, by default in a temporary folder."""
     lake = FolderLake(data.spark, root or temporary_folder(data.spark, "lake"))
-    lake.write(data.lake_files())
+    lake.restore(data.lake_files())
     return lake
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.operators import backlog, lake_audits, lines
-from signalmill.operators.incremental import with_merge_action
+from signalmill.operators.incremental import merge_with_actions
 from signalmill.plans import archive
 from signalmill.plans.load import load_lake, record_files, replay_window, unrecorded_files, validate
-from signalmill.queries.common import SNAPSHOT, new_warehouse, restore_lake, restore_warehouse
+from signalmill.queries.common import SNAPSHOT, new_warehouse, parsed_backlog, restore_lake, restore_warehouse
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
 from signalmill.sources.lake import PackedLake
@@ -23,10 +23,6 @@ def _parsed_lake(data: Dataset) -> DataFrame:
     return lines.parse_files(PackedLake(data.lake_files()).read())
 
 
-def _parsed_backlog(data: Dataset) -> DataFrame:
-    return lines.parse_files(backlog.not_in_ledger(PackedLake(data.lake_files()).read(), data.file_ledger()))
-
-
 def load_lake_to_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
@@ -46,7 +42,7 @@ def upsert_with_quarantine(
     raw = warehouse.keyed("raw_events")
     version = raw.version()
     load_lake(PackedLake(data.lake_files()), warehouse, settings.as_of, stop_at_bad_file=False)
-    return with_merge_action(raw.read(), raw.read(version), raw.keys_merged_since(version))
+    return merge_with_actions(raw.read(version), raw.merged_since(version), raw.key)
 
 
 def replay_lake_window(
@@ -81,7 +77,7 @@ def check_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_raw_events(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Turn each valid line of the unprocessed files into a row of the raw table, repeats included."""
-    return lines.flatten_raw_events(_parsed_backlog(Dataset(spark, data_dir)), settings.as_of)
+    return lines.flatten_raw_events(parsed_backlog(Dataset(spark, data_dir)), settings.as_of)
 
 
 def advance_file_ledger(
@@ -95,14 +91,14 @@ def advance_file_ledger(
     version = ledger.version()
     load = validate(unrecorded_files(PackedLake(data.lake_files()), warehouse))
     record_files(load.loaded_paths(), warehouse, settings.as_of)
-    added = ledger.keys_merged_since(version).withColumn("is_new", F.lit(True))
+    added = ledger.merged_since(version).select("path", F.lit(True).alias("is_new"))
     return ledger.read().join(added, "path", "left").fillna({"is_new": False})
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for a loader run: files found, new and loaded, and events read, per file, org and run."""
     data = Dataset(spark, data_dir)
-    return backlog.load_audit(PackedLake(data.lake_files()).listing(), backlog.file_outcomes(_parsed_backlog(data)))
+    return backlog.load_audit(PackedLake(data.lake_files()).listing(), backlog.file_outcomes(parsed_backlog(data)))
 
 
 def compact_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

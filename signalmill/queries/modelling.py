@@ -45,7 +45,12 @@ def engagement_fact(
 
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date each repository's names, so that a report can resolve a rename."""
-    return profiles.repo_name_history(stage_events(spark, data_dir))
+    return profiles.name_history(stage_events(spark, data_dir), "repo_id", "repo_source")
+
+
+def user_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date each user's logins, so that a login on an old list can be traced to its owner at the time."""
+    return profiles.name_history(stage_events(spark, data_dir), "user_id", "user_login")
 
 
 def user_current_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,23 @@ DIM_EVENT_TYPES = f"WITH {MODELS} SELECT * FROM dim_event_types"
 
 ENGAGEMENT_FACT = f"WITH {MODELS} SELECT * FROM fct_user_repo_engagement"
 
-REPO_NAME_HISTORY = f"""WITH {MODELS},
+
+def _history(key: str, name: str) -> str:
+    return f"""WITH {MODELS},
 named AS (
-    SELECT *, repo_source IS DISTINCT FROM lag(repo_source) OVER in_order AS is_renamed
-    FROM stg_raw_events WHERE repo_id IS NOT NULL AND repo_source IS NOT NULL AND event_ts IS NOT NULL
-    WINDOW in_order AS (PARTITION BY repo_id ORDER BY event_ts, event_id)),
+    SELECT *, {name} IS DISTINCT FROM lag({name}) OVER (PARTITION BY {key} ORDER BY event_ts, event_id) AS is_renamed
+    FROM stg_raw_events WHERE {key} IS NOT NULL AND {name} IS NOT NULL AND event_ts IS NOT NULL),
 numbered AS (
-    SELECT *, sum(is_renamed::INT) OVER (PARTITION BY repo_id ORDER BY event_ts, event_id)::INT AS version FROM named)
-SELECT repo_id, version, repo_source, min(event_ts) AS valid_from,
-    lead(min(event_ts)) OVER (PARTITION BY repo_id ORDER BY version) AS valid_to, count(*) AS events_count,
-    version = max(version) OVER (PARTITION BY repo_id) AS is_current
-FROM numbered GROUP BY repo_id, version, repo_source"""
+    SELECT *, sum(is_renamed::INT) OVER (PARTITION BY {key} ORDER BY event_ts, event_id)::INT AS version FROM named)
+SELECT {key}, version, {name}, min(event_ts) AS valid_from,
+    lead(min(event_ts)) OVER (PARTITION BY {key} ORDER BY version) AS valid_to, count(*) AS events_count,
+    version = max(version) OVER (PARTITION BY {key}) AS is_current
+FROM numbered GROUP BY {key}, version, {name}"""
+
+
+REPO_NAME_HISTORY = _history("repo_id", "repo_source")
+
+USER_LOGIN_HISTORY = _history("user_id", "user_login")
 
 USER_CURRENT_PROFILE = f"""WITH {MODELS},
 logins AS (

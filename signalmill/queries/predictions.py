@@ -40,4 +40,5 @@ def repo_recommendations(
 ) -> DataFrame:
     """Publish five untouched repositories for each reachable user, learned from before the scoring date."""
     history = reachable_fact(Dataset(spark, data_dir)).where(F.col("event_date") < scoring_date)
-    return new_warehouse(spark, output_dir).publish("repo_recommendations", recommendations.repo_recommendations(history))
+    offers = recommendations.repo_recommendations(history)
+    return new_warehouse(spark, output_dir).publish("repo_recommendations", offers)

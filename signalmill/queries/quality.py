@@ -3,29 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.operators import monitoring, quality
+from signalmill.operators.backlog import file_outcomes
+from signalmill.operators.feed import run_polls
 from signalmill.operators.staging import stage_events
-from signalmill.plans.models import preview_models
-from signalmill.queries.common import SNAPSHOT, enriched_events, new_warehouse
+from signalmill.plans.models import FACT, RAW, preview_models
+from signalmill.queries.common import SNAPSHOT, enriched_events, new_warehouse, parsed_backlog
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
 
 
-def _tables(spark: SparkSession, data_dir: str, settings: Settings) -> quality.Tables:
+def _tables(spark: SparkSession, data_dir: str, settings: Settings, *reused: str) -> quality.Tables:
     data = Dataset(spark, data_dir)
-    return {"file_ledger": data.file_ledger(), **preview_models(data.raw_events(), data.suppressed_users(), settings)}
+    tables = preview_models(data.raw_events(), data.suppressed_users(), settings, reused)
+    return tables | {RAW: data.raw_events(for_parsing=False), "file_ledger": data.file_ledger()}
 
 
 def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Evaluate every declared check on the raw table, the suppression list and the models, and store the report."""
-    report = quality.quality_report(_tables(spark, data_dir, settings))
+    report = quality.quality_report(_tables(spark, data_dir, settings, "dim_users", FACT))
     return new_warehouse(spark, output_dir).publish("quality_report", report)
 
 
 def check_not_null(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """List the rows behind every failed not-null check, so that they can be repaired."""
-    return quality.null_values(_tables(spark, data_dir, settings), quality.DECLARED_CHECKS)
+    return quality.null_values(_tables(spark, data_dir, settings, "dim_users"), quality.DECLARED_CHECKS)
 
 
 def check_unique(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
@@ -35,12 +38,19 @@ def check_unique(spark: SparkSession, data_dir: str, settings: Settings = SNAPSH
 
 def check_relationships(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """List fact keys without a dimension row, suppressed ids never seen, and loaded files never recorded."""
-    return quality.orphan_values(_tables(spark, data_dir, settings), quality.ADVISORY_CHECKS)
+    return quality.orphan_values(_tables(spark, data_dir, settings, FACT), quality.ADVISORY_CHECKS)
 
 
 def check_freshness(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Check how long ago the raw table was last loaded, overall and for each org."""
-    return monitoring.check_freshness(Dataset(spark, data_dir).raw_events(), settings.as_of)
+    return monitoring.check_freshness(Dataset(spark, data_dir).raw_events(for_parsing=False), settings.as_of)
+
+
+def org_flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each org what holds its events up: the feed, a bad file, or just the loader's backlog."""
+    data = Dataset(spark, data_dir)
+    polls = run_polls(data.feed_pages(), data.ingest_checkpoints())
+    return monitoring.org_flow_status(polls, file_outcomes(parsed_backlog(data)), check_freshness(spark, data_dir))
 
 
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

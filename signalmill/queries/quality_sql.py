@@ -1,6 +1,6 @@
 """The results of the quality and monitoring queries as DuckDB SQL."""
 
-from signalmill.queries.common_sql import AS_OF, MODELS, STORED_RAW, org_of
+from signalmill.queries.common_sql import AS_OF, LOADER, MODELS, POLLS, STORED_RAW, org_of
 
 _FACT_KEY = "event_date user_id repo_id event_type"
 
@@ -109,6 +109,23 @@ SELECT *, floor(date_diff('microsecond', max_loaded_at, {AS_OF}) / 1000000)::BIG
         WHEN max_loaded_at >= {AS_OF} - INTERVAL 7 DAY THEN 'warn' ELSE 'error' END AS status
 FROM latest"""
 
+ORG_FLOW_STATUS = f"""WITH {POLLS}, {LOADER},
+loads AS (SELECT {org_of("ingested_file")} AS org, max(loaded_at) AS latest FROM raw_before GROUP BY org),
+orgs AS (SELECT org FROM polls UNION SELECT org FROM pending UNION SELECT org FROM loads WHERE org IS NOT NULL),
+figures AS (
+    SELECT org, (SELECT count(*) FROM polls WHERE org = orgs.org AND outcome = 'failed') AS failed_polls,
+        (SELECT count(*) FROM polls WHERE org = orgs.org AND possible_gap) AS possible_gaps,
+        (SELECT arg_max(outcome, poll_id) FROM polls WHERE org = orgs.org) AS last_poll,
+        (SELECT count(*) FROM pending WHERE org = orgs.org) AS pending_files,
+        (SELECT count(*) FROM pending JOIN copies ON path = ingested_file WHERE org = orgs.org AND status != 'loaded')
+            AS blocked_events,
+        (SELECT stop FROM stops WHERE org = orgs.org) AS first_bad_file,
+        (SELECT latest FROM loads WHERE org = orgs.org) AS max_loaded_at
+    FROM orgs)
+SELECT *, CASE WHEN first_bad_file IS NOT NULL THEN 'bad_file' WHEN last_poll = 'failed' THEN 'feed'
+    WHEN pending_files > 0 THEN 'backlog' ELSE 'none' END AS bottleneck
+FROM figures"""
+
 FACT_COVERAGE = f"""WITH {MODELS}
 SELECT loaded_at::DATE AS load_date,
     CASE WHEN event_date IS NULL THEN 'no_date' WHEN user_id IS NULL THEN 'no_user' WHEN repo_id IS NULL THEN 'no_repo'

@@ -17,8 +17,12 @@ EVENT = _struct(
     actor=_struct(id=_TEXT, login=_TEXT),
     repo=_struct(id=_TEXT, name=_TEXT),
 )
+
+# Parts of it, for jobs that can save the cost of reading the rest.
+EVENT_BODY = EVENT[1:]
 EVENT_HEAD = _struct(id=_TEXT, type=_TEXT, created_at=_TEXT)
 EVENT_ID = _struct(id=_TEXT)
+EVENT_TYPE = _struct(type=_TEXT)
 
 FEED_PAGES = _struct(org=_TEXT, poll_id=_LONG, page_no=_INT, fetched_at=_INSTANT, http_status=_INT, body=_TEXT)
 

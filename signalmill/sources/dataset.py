@@ -44,8 +44,10 @@ class Dataset:
             return no_rows(self.spark, schemas.FILE_LEDGER)
         return self._read("file_ledger", schemas.FILE_LEDGER)
 
-    def raw_events(self) -> DataFrame:
-        """The raw table, one row per event id."""
+    def raw_events(self, for_parsing: bool = True) -> DataFrame:
+        """The raw table, one row per event id. Turn ``for_parsing`` off if the payloads will not be parsed."""
+        if not for_parsing:
+            return self._read("raw_events", schemas.RAW_EVENTS)
         return self._read_json_table("raw_events", schemas.RAW_EVENTS, "event_id")
 
     def suppressed_users(self) -> DataFrame:

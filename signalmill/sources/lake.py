@@ -102,6 +102,10 @@ class FolderLake:
             .save()
         )
 
+    def restore(self, objects: DataFrame) -> None:
+        """Unpack ``(path, content)`` objects into files, leaving out the folder markers of an object store."""
+        self.write(objects.where("NOT endswith(path, '/')"))
+
     def stream(self, files_per_batch: int) -> DataFrame:
         """A stream of ``path`` and ``content`` with each event file once, however old its folder is.
 

@@ -26,8 +26,15 @@ _COMPACT_AT_SHARE = 0.25
 
 
 def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``location``, leaving no earlier row, and return it as stored."""
+    """Replace the Parquet table at ``location``, leaving no earlier row, and return it as stored.
+
+    A location that holds anything but the output of Spark is refused, so a mistyped path destroys nothing.
+    """
+    folder = Folder(rows.sparkSession, location)
+    if not (folder.has("_SUCCESS") or folder.has("_temporary")) and folder.names():
+        raise FileExistsError(f"{location} holds files that are no published table")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
@@ -88,35 +95,18 @@ class KeyedTable:
             return no_rows(self.spark, self._empty_schema)
         schema = StructType.fromJson(commit.schema)
         snapshot = self.spark.read.schema(schema).parquet(self._resolve(commit.snapshot))
-        if not commit.merges:
-            return snapshot
-
-        *earlier, last = commit.merges
-        older = snapshot.withColumns({_DELETED: F.lit(False), _VERSION: F.lit(0)})
-        if earlier:
-            older = older.unionByName(self._read_merges(earlier, schema))
-        newer = self._read_merges(commit.merges, schema)
-        is_replaced = same_key("older", "newer", self.key) & F.expr(f"newer.{_VERSION} > older.{_VERSION}")
-        return (
-            older.alias("older")
-            .join(newer.alias("newer"), is_replaced, "left_anti")
-            .unionByName(self._read_merges([last], schema))
-            .where(~F.col(_DELETED))
-            .select(*schema.names)
-        )
+        return self._apply_merges(snapshot, commit.merges)
 
-    def keys_merged_since(self, version: int) -> DataFrame | None:
-        """The keys that merges wrote after ``version``; None if the table was replaced since then."""
-        merges, schema = [], None
-        for commit in self._history():
-            schema = schema or StructType.fromJson(commit.schema)
+    def merged_since(self, version: int, up_to: int | None = None) -> DataFrame | None:
+        """The rows of ``read(up_to)`` that were written after ``version``; None if the table was replaced since."""
+        merges = []
+        for commit in self._history(up_to):
             if commit.version == version:
-                keys = self._read_merges(merges, schema) if merges else no_rows(self.spark, schema)
-                return keys.select(*self.key).distinct() if len(merges) > 1 else keys.select(*self.key)
+                return self._apply_merges(no_rows(self.spark, StructType.fromJson(commit.schema)), merges)
             if commit.operation == "replace":
                 break
             if commit.operation == "merge":
-                merges.append(commit.version)
+                merges.insert(0, commit.version)
         return None
 
     def adopt(self, location: str, schema: StructType) -> None:
@@ -182,6 +172,24 @@ class KeyedTable:
     def _commit(self, commit: _Commit) -> None:
         self._folder.write_text(f"{_folder_name(commit.version)}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
 
+    def _apply_merges(self, snapshot: DataFrame, merges: Sequence[int]) -> DataFrame:
+        """One anti join on keys drops every replaced row, however many merges there are."""
+        if not merges:
+            return snapshot
+        *earlier, last = merges
+        schema = snapshot.schema
+        older = snapshot.withColumns({_DELETED: F.lit(False), _VERSION: F.lit(0)})
+        if earlier:
+            older = older.unionByName(self._read_merges(earlier, schema))
+        is_replaced = same_key("older", "newer", self.key) & F.expr(f"newer.{_VERSION} > older.{_VERSION}")
+        return (
+            older.alias("older")
+            .join(self._read_merges(merges, schema).alias("newer"), is_replaced, "left_anti")
+            .unionByName(self._read_merges([last], schema))
+            .where(f"NOT {_DELETED}")
+            .drop(_DELETED, _VERSION)
+        )
+
     def _read_merges(self, versions: Sequence[int], schema: StructType) -> DataFrame:
         stored_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
         folders = [self._folder.child(_folder_name(version)) for version in versions]

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from signalmill.operators.audiences import flag_suppressed, is_new_user, meets_intent, suppress_users, user_window_totals
+from signalmill.operators.audiences import (
+    flag_suppressed,
+    is_new_user,
+    meets_intent,
+    suppress_users,
+    user_window_totals,
+)
 from signalmill.operators.marts import dim_users, fact_rows
 from signalmill.operators.staging import enrich_events, stage_events
 from signalmill.settings import Settings

@@ -53,7 +53,9 @@ def lake_path(org: str, name: str, hour: str = "2025-03-20T10") -> str:
     return f"source=github/org={org}/{utc(hour):year=%Y/month=%m/day=%d/hour=%H}/{name}.ndjson"
 
 
-def raw_row(event_id: object, payload: str | None, loaded_at: str = "2025-03-31T02:00", path: str | None = None) -> tuple:
+def raw_row(
+    event_id: object, payload: str | None, loaded_at: str = "2025-03-31T02:00", path: str | None = None
+) -> tuple:
     """A row of the raw table. Its five text copies are wrong on purpose: no model may read them."""
     return (str(event_id), *["unused"] * 5, payload, path, utc(loaded_at))
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 from tests.builders import event, lake_path, page, raw_row, utc
 
 _ORGS = ["acme", "acme-labs", "Ärzte & co", "a+b%20c", "[x]"]
+_MARKS = {"acme": "995", "acme-labs": None, "[x]": "n/a", "a+b%20c": " 1010 ", "gone": "7"}
 _TYPES = ["PushEvent", "PullRequestEvent", "WatchEvent", "IssuesEvent", "IssueCommentEvent", "CreateEvent", "ForkEvent"]
 _ODD_TYPES = [" pushevent ", "PushEvent\t", "", None, 7, "PullRequestReviewCommentEvent", "PullRequestReviewEvent"]
 _ODD_IDS = [" 3 ", "+4", "-5", "007", 0, 1.5, "x", "", "\t1", "1\n", None, True, 2**63 - 1, 2**63, [1], {"id": 1}]
@@ -45,7 +46,7 @@ _BAD_LINES = [
     '{"id":"1","id":null}',
     '{"payload":{"id":"1"}}',
 ]
-_BAD_BODIES = [None, "", "<html></html>", '{"message":"no"}', '[{"id":"5"', '[{"id":"5"}] x', '[{"id":"5"},]', "[]", " [ ] "]
+_BAD_BODIES = [None, "", "<html>", '{"message":"no"}', '[{"id":"5"', '[{"id":"5"}] x', '[{"id":"5"},]', "[]", " [ ] "]
 _BAD_ELEMENTS = ["null", "17", '"900"', '[{"id":"900"}]', '{"id":"x"}', '{"id":1.5}', "{}", '"{\\"id\\":900}"']
 
 
@@ -59,10 +60,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "lake_files": lake_files,
         "file_ledger": [(path, utc(f"2025-03-{draw.randint(10, 30)}")) for path in recorded + recorded[:4]],
         "feed_pages": _feed_pages(draw),
-        "ingest_checkpoints": [
-            (org, mark, utc("2025-03-20"))
-            for org, mark in [("acme", "995"), ("acme-labs", None), ("[x]", "n/a"), ("a+b%20c", " 1010 "), ("gone", "7")]
-        ],
+        "ingest_checkpoints": [(org, mark, utc("2025-03-20")) for org, mark in _MARKS.items()],
         "suppressed_users": [
             (2, " two ", " Automation "),
             (2, None, ""),
@@ -105,7 +103,8 @@ def _event(draw: random.Random, event_id: object) -> str:
 
 
 def _raw_events(draw: random.Random, lake_files: list[tuple]) -> list[tuple]:
-    loads = ["2025-02-01T02:30", "2025-03-07T02:10", "2025-03-13T02:10", "2025-03-13T02:09:59.999999", "2025-03-14T02:10"]
+    loads = ["2025-02-01T02:30", "2025-03-07T02:10"]
+    loads += ["2025-03-13T02:10", "2025-03-13T02:09:59.999999", "2025-03-14T02:10"]
     loads += ["2025-03-15T00:00", "2025-03-25T06:00", "2025-03-30T06:00", "2025-03-31T02:00:00.25"]
     paths = [None, "elsewhere/b.ndjson", *(path for path, _, _ in lake_files[::4])]
     payloads = [*(_event(draw, event_id) for event_id in range(700)), *_BAD_LINES, None, ""]
@@ -163,6 +162,7 @@ def _feed_pages(draw: random.Random) -> list[tuple]:
                     elements.insert(draw.randint(0, 3), draw.choice(_BAD_ELEMENTS))
                 body = draw.choice(_BAD_BODIES) if draw.random() < 0.12 else "[\n " + ",\n ".join(elements) + "\n]"
                 at = f"2025-03-{18 + poll_id}T{draw.choice(['09:59', '10:20', '10:40'])}"
-                pages += [page(org, poll_id, page_no, body, draw.choice([200] * 19 + [502]), at)] * draw.choice([1, 1, 3])
+                status, copies = draw.choice([200] * 19 + [502]), draw.choice([1, 1, 3])
+                pages += [page(org, poll_id, page_no, body, status, at)] * copies
     draw.shuffle(pages)
     return pages

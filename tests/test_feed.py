@@ -28,7 +28,8 @@ CASES = {
 
 
 def checkpoints(spark, marks: dict):
-    return frame(spark, [(org, mark, utc("2025-03-01"), None) for org, mark in marks.items()], schemas.INGEST_CHECKPOINTS)
+    rows = [(org, mark, utc("2025-03-01"), None) for org, mark in marks.items()]
+    return frame(spark, rows, schemas.INGEST_CHECKPOINTS)
 
 
 def test_single_polls(spark):

@@ -119,7 +119,7 @@ def test_recommendations_hit_far_more_often_than_the_most_popular_repositories(s
     history, later = fact[fact.event_date < MARCH], fact[fact.event_date >= MARCH]
     touched, wanted = (rows.groupby("user_id").repo_id.agg(set) for rows in (history, later))
     popular = history.groupby("repo_id").user_id.nunique().sort_values(ascending=False, kind="stable").index.tolist()
-    baseline = {user: {*[repo for repo in popular[: len(own) + 5] if repo not in own][:5]} for user, own in touched.items()}
+    baseline = touched.map(lambda own: {*[repo for repo in popular[: len(own) + 5] if repo not in own][:5]})
 
     def hits(offers) -> int:
         return sum(bool(offers[user] & wanted.get(user, set())) for user in touched.index)
@@ -130,7 +130,8 @@ def test_recommendations_hit_far_more_often_than_the_most_popular_repositories(s
 
 def test_recommendations_equal_scoring_every_repository(spark):
     draw = random.Random(3)
-    events = {user: {repo: draw.randint(1, 3) for repo in draw.sample(range(30), draw.randint(1, 4))} for user in range(60)}
+    repos = {user: draw.sample(range(30), draw.randint(1, 4)) for user in range(60)}
+    events = {user: {repo: draw.randint(1, 3) for repo in own} for user, own in repos.items()}
     events |= {100 + missing: dict.fromkeys(range(missing, 30), 1) for missing in (0, 2, 7)}
     audience, ties = Counter(repo for own in events.values() for repo in own), defaultdict(Counter)
     homes = {user: min(own, key=lambda repo, own=own: (-own[repo], repo)) for user, own in events.items()}

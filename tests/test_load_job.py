@@ -35,14 +35,16 @@ def test_a_bad_file_stops_only_its_org_until_it_is_repaired(lake, warehouse, tmp
 
 def test_the_last_line_of_the_last_path_wins_but_a_later_run_beats_both(lake, warehouse, tmp_path):
     newest_event = event(1, login="first", at="2025-03-31T00:00:00Z")
-    files = {lake_path("a", "b"): [newest_event], lake_path("a", "c"): [event(1, login="second"), event(1, login=" Third")]}
+    last_file = [event(1, login="second"), event(1, login=" Third")]
+    files = {lake_path("a", "b"): [newest_event], lake_path("a", "c"): last_file}
     put_files(tmp_path / "lake", files)
     load.load_lake(lake, warehouse, utc(FIRST_RUN))
     assert rows_of(warehouse.read("raw_events"), "user_login") == [(" Third",)]
 
     put_files(tmp_path / "lake", {lake_path("a", "a"): ['{"id":1}']})
     load.load_lake(lake, warehouse, utc(SECOND_RUN))
-    assert rows_of(warehouse.read("raw_events")) == [("1", *[None] * 5, '{"id":1}', lake_path("a", "a"), plain(SECOND_RUN))]
+    all_replaced = ("1", *[None] * 5, '{"id":1}', lake_path("a", "a"), plain(SECOND_RUN))
+    assert rows_of(warehouse.read("raw_events")) == [all_replaced]
 
 
 def test_with_nothing_pending_nothing_is_written_even_if_a_file_was_rewritten(lake, warehouse, tmp_path):

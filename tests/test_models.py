@@ -126,7 +126,7 @@ def test_an_interrupted_incremental_build_ends_like_a_full_one(spark, warehouse,
     full = models.build_models(raw.read(), suppressed, Warehouse(spark, str(tmp_path / "full")), SETTINGS)
     for name, expected in full.tables.items():
         assert rows_of(warehouse.read(name)) == rows_of(expected), name
-    assert warehouse.keyed(models.ENRICHED).keys_merged_since(1).count() == 6, "the oldest load is not read again"
+    assert warehouse.keyed(models.ENRICHED).merged_since(1).count() == 6, "the oldest load is not read again"
 
 
 def test_a_refresh_takes_back_corrected_events_once(spark, warehouse):

@@ -58,7 +58,8 @@ def test_communities_equal_union_find_even_along_a_long_chain(spark, edges_in_me
         parents[high] = low
     sizes = Counter((root(node), node[0]) for node in parents)
     expected = [
-        (("user", "repo")[node[0]], node[1], root(node)[1], sizes[root(node), 0], sizes[root(node), 1]) for node in parents
+        (("user", "repo")[node[0]], node[1], root(node)[1], sizes[root(node), 0], sizes[root(node), 1])
+        for node in parents
     ]
     assert rows_of(engagement_communities(frame(spark, links, LINKS), edges_in_memory)) == in_order(expected)
 
@@ -73,7 +74,8 @@ def test_influence_is_within_its_tolerance_of_the_exact_solution(spark):
     for user, repo, weight in links:
         weights[nodes.index(("user", user)), nodes.index(("repo", repo))] = weight
     weights += weights.T
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    size = len(nodes)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(0), np.full(size, 0.15 / size))
 
     found = rows_of(influence_rank(frame(spark, links, f"{LINKS}, weight long"), links_per_shard=16))
     assert [row[:3] for row in found] == [(*node, total) for node, total in zip(nodes, weights.sum(0), strict=True)]

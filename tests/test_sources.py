@@ -62,7 +62,8 @@ def test_the_suppression_list_survives_csv(spark, tmp_path):
     def text() -> str | None:
         return draw.choice([None, "".join(draw.choices(pieces, k=draw.randint(0, 4)))])
 
-    rows = [(draw.choice([None, -1, 2**63 - 1]), text(), text()) for _ in range(3000)] + [(None, "user_login", "reason")]
+    rows = [(draw.choice([None, -1, 2**63 - 1]), text(), text()) for _ in range(3000)]
+    rows.append((None, "user_login", "reason"))
     write_suppression_list(frame(spark, rows, schemas.SUPPRESSED_USERS), str(tmp_path / "list"))
     expected = in_order((user_id, login or None, reason or None) for user_id, login, reason in rows)
     assert rows_of(read_suppression_list(spark, str(tmp_path / "list"))) == expected
@@ -70,8 +71,10 @@ def test_the_suppression_list_survives_csv(spark, tmp_path):
 
 @pytest.mark.parametrize("start, line_end", [("", "\n"), ("\ufeff", "\r\n")])
 def test_a_list_kept_by_hand_or_in_a_spreadsheet_is_read(spark, tmp_path, start, line_end):
-    put_files(tmp_path, {"list.csv": start + line_end.join(["user_id,user_login,reason", "7,bot,automation", ',,"a, b"', ""])})
-    assert rows_of(read_suppression_list(spark, str(tmp_path / "list.csv"))) == [(None, None, "a, b"), (7, "bot", "automation")]
+    lines = ["user_id,user_login,reason", "7,bot,automation", ',,"a, b"', ""]
+    put_files(tmp_path, {"list.csv": start + line_end.join(lines)})
+    found = rows_of(read_suppression_list(spark, str(tmp_path / "list.csv")))
+    assert found == [(None, None, "a, b"), (7, "bot", "automation")]
 
 
 @pytest.mark.parametrize("content", ["user_id,user_login,reason\nseven,bot,x", "user_login,user_id,reason\n1,2,x"])
@@ -83,12 +86,14 @@ def test_a_damaged_list_fails_loudly(spark, tmp_path, content):
 
 def test_an_export_replaces_the_table_and_changes_no_value(spark):
     schema = "user_id long, user_login string, seen_at timestamp, is_new boolean"
-    rows = [(2**63 - 1, "é😀" * 30_000, utc("2025-03-09T05:45:00.123456"), True), (-(2**63), "", None, False), (None,) * 4]
+    extremes = (2**63 - 1, "é😀" * 30_000, utc("2025-03-09T05:45:00.123456"), True)
+    rows = [extremes, (-(2**63), "", None, False), (None, None, None, None)]
     tables, database = {"people": frame(spark, rows, schema)}, embedded_database(spark)
     database.replace_table("people", frame(spark, [(1,)], "older int"))
     delivery.export_tables(tables, database)
     assert rows_of(database.read_table("people", like=tables["people"])) == rows_of(tables["people"])
-    assert rows_of(delivery.delivery_receipt(tables, database), "row_count", "null_cells", "text_chars") == [(3, 5, 60_000)]
+    receipt = delivery.delivery_receipt(tables, database)
+    assert rows_of(receipt, "row_count", "null_cells", "text_chars") == [(3, 5, 60_000)]
 
 
 def test_connection_secrets_stay_out_of_logs():

@@ -49,7 +49,8 @@ def test_the_greatest_streamed_path_wins_in_any_order(spark, lake, warehouse, ch
     stream = lake_streams.load_new_files(lake, warehouse, checkpoint)
     put_files(tmp_path / "lake", {lake_path("a", "b"): [event(1, login="newer"), "?"]})
     catch_up(stream)
-    put_files(tmp_path / "lake", {lake_path("a", "b", "2020-01-01T00"): [event(1, login="late"), event(2, login="late")]})
+    under_an_old_hour = lake_path("a", "b", "2020-01-01T00")
+    put_files(tmp_path / "lake", {under_an_old_hour: [event(1, login="late"), event(2, login="late")]})
     crash_and_resume(stream, ["event_id"])
     assert rows_of(warehouse.read("raw_events"), "event_id", "user_login") == [("1", "newer"), ("2", "late")]
     assert rows_of(warehouse.read("rejected_lines"), "line_no", "reason") == [(2, "malformed")]

@@ -8,6 +8,7 @@ import pytest
 
 from signalmill import schemas
 from signalmill.functions import strict_json
+from signalmill.operators.frames import with_steps
 from tests.builders import frame
 
 MALFORMED = object()
@@ -15,8 +16,9 @@ MALFORMED = object()
 # Made-up tokens and damage for the tests.
 NAMES = ["id", "id", "type", "created_at", "actor", "actor", "repo", "login", "name", "ID", "x", "\\u0069d", ""]
 NUMBERS = ["0", "-0", "7", "-12", "1.50", "1e3", "2E-2", "-0.0", "1e999", "0.12345678901234567890123", "9" * 30]
-STRINGS = ["", "7", "1.5", "0", " a ", "é😀", "\\ud83d\\ude00", '\\"', "\\\\", "a\\nb", '{\\"id\\":1}', "\\u007b}", "[1.5]"]
-DAMAGE = ["", ",", "]", "}", "[", "{", '"', "'", ":", " x", "\t", "0", ".", "NaN", "{}", ",{}", ",1", "/**/", "\\", "\f"]
+ESCAPED = ["\\ud83d\\ude00", '\\"', "\\\\", "a\\nb", '{\\"id\\":1}', "\\u007b}"]
+STRINGS = ["", "7", "1.5", "0", " a ", "é😀", *ESCAPED, "[1.5]"]
+DAMAGE = ["", *",]}[{\"':\t0.\\\f", " x", "NaN", "{}", ",{}", ",1", "/**/"]
 
 
 class Number(str):
@@ -57,7 +59,7 @@ def evaluate(spark):
         texts.append(text[:cut] + draw.choice(DAMAGE) + text[cut + draw.choice([0, 0, 1, 1000]) :])
     texts += ['{"id":1,"x":' + "[" * 400 + "]" * 400 + "}", '[{"id":1.0,"x":"' + 'ab\\"' * 100_000 + '"}]']
     rows = frame(spark, [(text,) for text in texts], "text string")
-    return lambda expression: rows.selectExpr("text", expression).collect()
+    return lambda *steps: [(row[0], row[-1]) for row in with_steps(rows, steps).collect()]
 
 
 def assert_fields(parsed, value, schema) -> None:
@@ -78,8 +80,8 @@ def test_is_json_accepts_exactly_one_strict_value(evaluate):
         assert verdict == (load(text) is not MALFORMED), text
 
 
-def test_parse_object_reads_fields_as_they_are_spelled(evaluate):
-    for text, parsed in evaluate(strict_json.parse_object("text", schemas.EVENT)):
+def test_an_object_gives_its_fields_as_they_are_spelled(evaluate):
+    for text, parsed in evaluate(*strict_json.parsing_steps("text", schemas.EVENT, "event")):
         assert (parsed is not None) == isinstance(load(text), dict), text
         assert_fields(parsed, load(text), schemas.EVENT)
 

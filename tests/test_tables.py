@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators import incremental
 from signalmill.plans.models import update_incrementally
-from signalmill.sources.tables import KeyedTable
+from signalmill.sources.tables import KeyedTable, publish_table
 from tests.builders import files_below, frame, utc
 from tests.comparing import in_order, rows_of
 
@@ -61,17 +61,17 @@ def test_a_merge_writes_only_its_rows_and_never_touches_adopted_data(spark, tabl
     assert files_below(tmp_path / "original") == before
 
 
-def test_changed_keys_are_known_across_compaction_but_not_replacement(spark, table):
+def test_changed_rows_are_known_across_compaction_but_not_replacement(spark, table):
     table.replace(frame(spark, [("a", 1), ("b", 1)], PAIRS))
     table.merge(frame(spark, [("b", 2), ("c", 2)], PAIRS), notes={"seen": 5})
     table.compact()
     assert table.notes() == {"seen": 5}
     table.merge(frame(spark, [("c", 3)], PAIRS))
-    actions = incremental.with_merge_action(table.read(), table.read(1), table.keys_merged_since(1))
+    actions = incremental.merge_with_actions(table.read(1), table.merged_since(1), table.key)
     assert rows_of(actions) == [("a", 1, "kept"), ("b", 2, "updated"), ("c", 3, "inserted")]
-    assert table.keys_merged_since(table.version()).isEmpty()
+    assert table.merged_since(table.version()).isEmpty()
     table.replace(frame(spark, [], PAIRS))
-    assert table.keys_merged_since(1) is None
+    assert table.merged_since(1) is None
 
 
 def test_the_table_needs_none_of_its_superseded_folders(spark, table, tmp_path):
@@ -85,6 +85,13 @@ def test_the_table_needs_none_of_its_superseded_folders(spark, table, tmp_path):
     assert rows_of(KeyedTable(spark, str(tmp_path / "copy"), ["k"]).read()) == rows_of(table.read())
 
 
+def test_publishing_replaces_a_table_but_nothing_else(spark, tmp_path):
+    publish_table(frame(spark, [("a", 1)], PAIRS), str(tmp_path / "mart"))
+    assert rows_of(publish_table(frame(spark, [("b", 2)], PAIRS), str(tmp_path / "mart"))) == [("b", 2)]
+    with pytest.raises(FileExistsError):
+        publish_table(frame(spark, [], PAIRS), str(tmp_path))
+
+
 def test_a_missing_table_is_empty_only_if_its_columns_are_declared(table, warehouse):
     assert warehouse.read("file_ledger").isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -94,7 +101,8 @@ def test_a_missing_table_is_empty_only_if_its_columns_are_declared(table, wareho
 def test_a_table_follows_added_dropped_and_retyped_columns(spark, table):
     old = frame(spark, [("a", "1", "x"), ("b", "2", "y")], "k string, v string, dropped string")
     new = frame(spark, [("b", True, 3)], "k string, added boolean, v long")
-    assert incremental.column_changes(old.schema, new.schema) == incremental.ColumnChanges(("added",), ("dropped",), ("v",))
+    changes = incremental.column_changes(old.schema, new.schema)
+    assert (changes.added, changes.dropped, changes.retyped) == (("added",), ("dropped",), ("v",))
     table.replace(old)
     table.merge(new)
     assert table.read().dtypes == new.dtypes
