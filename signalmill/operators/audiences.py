@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.utc import utc_date
 from signalmill.operators.frames import union_all
-from signalmill.operators.marts import user_attributes, with_fact_measures
+from signalmill.operators.marts import sum_measures, user_attributes, with_fact_measures
 from signalmill.settings import Settings
 
 # The fact's measures and what their sums over the audience window are called.
@@ -29,6 +29,14 @@ def suppress_users(rows: DataFrame, suppressed: DataFrame) -> DataFrame:
     return rows.join(suppressed.select("user_id"), "user_id", "left_anti").select(*rows.columns)
 
 
+def reachable_totals(fact: DataFrame, suppressed: DataFrame, *grain: str) -> DataFrame:
+    """The fact's measures per unsuppressed user and value of ``grain``.
+
+    Summing comes first. Otherwise a list too large to broadcast would send all of a busy account's rows to one task.
+    """
+    return suppress_users(sum_measures(fact, "user_id", *grain), suppressed)
+
+
 def flag_suppressed(users: DataFrame, suppressed: DataFrame) -> DataFrame:
     """Add ``is_suppressed``, which is never null."""
     listed = suppressed.select("user_id").distinct().withColumn("is_suppressed", F.lit(True))

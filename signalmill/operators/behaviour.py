@@ -1,7 +1,7 @@
 """What users do over time: active users, retention, funnels and sessions.
 
 Events are always summed per user and stretch of time first. A window over one user then holds one
-row per stretch, however many events an automated account produces.
+row per stretch, however many events an automated account produces. Suppression also waits until then.
 """
 
 from datetime import date, timedelta
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.utc import period_number
+from signalmill.operators.audiences import suppress_users
 from signalmill.sources.scratch import spool
 
 _ACTIVITY_WINDOWS = (1, 7, 30)
 
 
-def rolling_active_users(fact: DataFrame, first_date: date, last_date: date) -> DataFrame:
+def rolling_active_users(fact: DataFrame, suppressed: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """Exact daily, weekly and monthly active users, and new users, for every date of the range.
 
     An active date stands for its user until that user's next one. Each user is thus counted once per
@@ -25,8 +26,7 @@ def rolling_active_users(fact: DataFrame, first_date: date, last_date: date) ->
     timeline = Window.partitionBy("user_id").orderBy("event_date")
     stands_for = F.least(F.datediff(F.lead("event_date").over(timeline), "event_date"), F.lit(longest))
     counts = (
-        fact.select("user_id", "event_date")
-        .distinct()
+        suppress_users(fact.select("user_id", "event_date").distinct(), suppressed)
         .withColumns({"days": stands_for, "is_first": F.row_number().over(timeline) == 1})
         .groupBy("event_date", "days", "is_first")
         .agg(F.count("*").alias("users"))
@@ -44,12 +44,15 @@ def rolling_active_users(fact: DataFrame, first_date: date, last_date: date) ->
     return report.withColumn("stickiness", F.try_divide("users_1d", f"users_{longest}d"))
 
 
-def cohort_retention(events: DataFrame) -> DataFrame:
+def cohort_retention(events: DataFrame, suppressed: DataFrame) -> DataFrame:
     """Per week of first activity and week since then, how many of its users were active. Weeks start on Monday."""
-    return (
+    weeks = (
         events.dropna(subset=["user_id", "event_date"])
         .groupBy("user_id", F.trunc("event_date", "week").alias("week"))
         .agg(F.bool_or("is_meaningful_action").alias("is_meaningful"))
+    )
+    return (
+        suppress_users(weeks, suppressed)
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS week_no"))
         .agg(F.count("*").alias("active_users"), F.count_if("is_meaningful").alias("meaningful_users"))
@@ -65,7 +68,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
 
 
-def contribution_funnel(events: DataFrame) -> DataFrame:
+def contribution_funnel(events: DataFrame, suppressed: DataFrame) -> DataFrame:
     """Per repository, the users who watch, then discuss, then send a pull request, strictly in that order.
 
     Of a user's day in a repository only a few times can ever be a step: the first of each kind, and
@@ -94,7 +97,7 @@ def contribution_funnel(events: DataFrame) -> DataFrame:
             F.expr(f"array_append(transform(discussions, start -> {first_after('pulls', 'start')}), array_min(pulls))"),
         )
     )
-    return (
+    journeys = (
         days.groupBy("user_id", "repo_id")
         .agg(
             F.min("watched").alias("watched"),
@@ -103,6 +106,9 @@ def contribution_funnel(events: DataFrame) -> DataFrame:
         .dropna(subset="watched")
         .withColumn("discussed", F.expr(first_after("discussions", "watched")))
         .withColumn("contributed", F.expr(first_after("pulls", "discussed")))
+    )
+    return (
+        suppress_users(journeys, suppressed)
         .groupBy("repo_id")
         .agg(
             F.count("*").alias("watchers"),

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.lake_paths import path_org
 from signalmill.operators import audience_tuning, audiences
-from signalmill.operators.marts import fact_rows
 from signalmill.operators.staging import enrichment_columns, stage_events
 from signalmill.plans.delivery import publish_audience_changes
 from signalmill.plans.models import HIGH_INTENT, NEWLY_ENGAGED, SEED
-from signalmill.queries.common import SNAPSHOT, enriched_events, new_warehouse, restore_suppression_list
+from signalmill.queries.common import SNAPSHOT, enriched_events, event_fact, new_warehouse, restore_suppression_list
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
 from signalmill.sources.scratch import spool
@@ -47,7 +46,7 @@ def suppression_list_audit(spark: SparkSession, data_dir: str, settings: Setting
 
 def user_window_totals(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Total each user's activity over the audience window."""
-    return audiences.user_window_totals(fact_rows(enriched_events(Dataset(spark, data_dir), settings)), settings)
+    return audiences.user_window_totals(event_fact(Dataset(spark, data_dir), settings), settings)
 
 
 def high_intent_users(
@@ -99,8 +98,7 @@ def audience_diagnostics(spark: SparkSession, data_dir: str, settings: Settings
 def audience_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Size the high-intent audience for a grid of windows and thresholds."""
     data = Dataset(spark, data_dir)
-    fact = fact_rows(enriched_events(data, settings))
-    return audience_tuning.threshold_sweep(fact, data.suppressed_users(), settings)
+    return audience_tuning.threshold_sweep(event_fact(data, settings), data.suppressed_users(), settings)
 
 
 def audience_membership_history(
@@ -108,8 +106,7 @@ def audience_membership_history(
 ) -> DataFrame:
     """Backfill the high-intent audience for every day since ``first_date``: who entered and left when."""
     data = Dataset(spark, data_dir)
-    fact = fact_rows(enriched_events(data, settings))
-    return audience_tuning.membership_history(fact, data.suppressed_users(), settings, first_date)
+    return audience_tuning.membership_history(event_fact(data, settings), data.suppressed_users(), settings, first_date)
 
 
 def audience_changes(

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill import schemas
-from signalmill.operators.audiences import suppress_users
 from signalmill.operators.backlog import not_in_ledger
 from signalmill.operators.lines import parse_files
 from signalmill.operators.marts import fact_rows
@@ -38,14 +37,9 @@ def enriched_events(data: Dataset, settings: Settings = SNAPSHOT) -> DataFrame:
     return enrich_events(stage_events(data.raw_events()), settings.weights)
 
 
-def reachable_events(data: Dataset, settings: Settings = SNAPSHOT) -> DataFrame:
-    """The enriched events of users who are not suppressed."""
-    return suppress_users(enriched_events(data, settings), data.suppressed_users())
-
-
-def reachable_fact(data: Dataset, settings: Settings = SNAPSHOT) -> DataFrame:
-    """The fact rows, one per event, of users who are not suppressed."""
-    return suppress_users(fact_rows(enriched_events(data, settings)), data.suppressed_users())
+def event_fact(data: Dataset, settings: Settings = SNAPSHOT) -> DataFrame:
+    """The fact with one row per event, for runs that add it up in their own way."""
+    return fact_rows(enriched_events(data, settings))
 
 
 def parsed_backlog(data: Dataset) -> DataFrame:

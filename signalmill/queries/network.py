@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmill.learning.lookalikes import lookalike_scores
 from signalmill.operators import communities, influence, overlap
 from signalmill.operators.audiences import meets_intent, suppress_users, user_window_totals
-from signalmill.operators.marts import engagement_links, fact_rows
-from signalmill.queries.common import SNAPSHOT, enriched_events, reachable_fact
+from signalmill.operators.marts import engagement_links, sum_measures
+from signalmill.queries.common import SNAPSHOT, event_fact
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
-from signalmill.sources.scratch import materialize
+from signalmill.sources.scratch import spool
 
 
 def _links(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return suppress_users(engagement_links(fact_rows(enriched_events(data)), measure), data.suppressed_users())
+    return suppress_users(engagement_links(event_fact(data), measure), data.suppressed_users())
 
 
 def repo_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +34,7 @@ def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_audience(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Score users outside the high-intent audience by how closely their interests match its members'."""
-    fact = materialize(reachable_fact(Dataset(spark, data_dir), settings).drop("event_type"))
-    return lookalike_scores(fact, user_window_totals(fact, settings).where(meets_intent(settings)))
+    data = Dataset(spark, data_dir)
+    fact = spool(sum_measures(event_fact(data, settings), "user_id", "repo_id", "event_date"))
+    members = suppress_users(user_window_totals(fact, settings).where(meets_intent(settings)), data.suppressed_users())
+    return suppress_users(lookalike_scores(fact, members), data.suppressed_users())

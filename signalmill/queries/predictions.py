@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.learning import automation, propensity, recommendations, segments
-from signalmill.queries.common import enriched_events, new_warehouse, reachable_fact
+from signalmill.operators.audiences import reachable_totals
+from signalmill.queries.common import enriched_events, event_fact, new_warehouse
 from signalmill.sources.dataset import Dataset
 
 # By default, models learn from what came before this date, which leaves the last month to judge them by.
@@ -17,8 +18,10 @@ def engagement_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_date: date = SCORING_DATE
 ) -> DataFrame:
     """Predict how likely each reachable user is to act meaningfully in the 14 days from the scoring date."""
+    data = Dataset(spark, data_dir)
+    days = reachable_totals(event_fact(data), data.suppressed_users(), "event_date")
     model_location = new_warehouse(spark, output_dir).location("propensity_model")
-    return propensity.engagement_propensity(reachable_fact(Dataset(spark, data_dir)), scoring_date, model_location)
+    return propensity.engagement_propensity(days, scoring_date, model_location)
 
 
 def automation_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +32,8 @@ def automation_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group reachable users into five segments by what they do, and publish each segment's size and mean."""
-    segmentation = segments.segment_users(reachable_fact(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    segmentation = segments.segment_users(reachable_totals(event_fact(data), data.suppressed_users(), "event_type"))
     named_means = F.map_from_arrays(F.lit(list(segments.PROFILE_PARTS)), "mean_profile")
     new_warehouse(spark, output_dir).publish("segments", segmentation.segments.withColumn("mean_profile", named_means))
     return segmentation.members
@@ -39,6 +43,7 @@ def repo_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_date: date = SCORING_DATE
 ) -> DataFrame:
     """Publish five untouched repositories for each reachable user, learned from before the scoring date."""
-    history = reachable_fact(Dataset(spark, data_dir)).where(F.col("event_date") < scoring_date)
-    offers = recommendations.repo_recommendations(history)
+    data = Dataset(spark, data_dir)
+    history = event_fact(data).where(F.col("event_date") < scoring_date)
+    offers = recommendations.repo_recommendations(reachable_totals(history, data.suppressed_users(), "repo_id"))
     return new_warehouse(spark, output_dir).publish("repo_recommendations", offers)

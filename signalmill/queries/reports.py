@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from signalmill.operators import behaviour, reports, sketches
 from signalmill.operators.audiences import flag_suppressed, suppress_users, user_activity, user_window_totals
-from signalmill.operators.marts import dim_repos, fact_rows, sum_measures, with_fact_measures
+from signalmill.operators.marts import dim_repos, sum_measures, with_fact_measures
 from signalmill.operators.staging import stage_events
-from signalmill.queries.common import SNAPSHOT, enriched_events, new_warehouse, reachable_events, reachable_fact
+from signalmill.queries.common import SNAPSHOT, enriched_events, event_fact, new_warehouse
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
 from signalmill.sources.scratch import materialize
@@ -17,7 +17,7 @@ from signalmill.sources.scratch import materialize
 
 def daily_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the total events of each of the latest 30 dates that have data."""
-    return reports.daily_event_totals(fact_rows(enriched_events(Dataset(spark, data_dir))))
+    return reports.daily_event_totals(event_fact(Dataset(spark, data_dir)))
 
 
 def top_users_by_score(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
@@ -51,17 +51,20 @@ def rolling_active_users(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT, first_date: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Track daily, weekly and monthly active users, and new users, from ``first_date`` to the run."""
-    return behaviour.rolling_active_users(reachable_fact(Dataset(spark, data_dir)), first_date, settings.run_date)
+    data = Dataset(spark, data_dir)
+    return behaviour.rolling_active_users(event_fact(data), data.suppressed_users(), first_date, settings.run_date)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each week's new users come back in later weeks."""
-    return behaviour.cohort_retention(reachable_events(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return behaviour.cohort_retention(enriched_events(data), data.suppressed_users())
 
 
 def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per repository how many watchers go on to discuss and then to send a pull request."""
-    return behaviour.contribution_funnel(reachable_events(Dataset(spark, data_dir)))
+    data = Dataset(spark, data_dir)
+    return behaviour.contribution_funnel(enriched_events(data), data.suppressed_users())
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +74,14 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_repo_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store daily sketches of each repository's users, and estimate its monthly and total reach from them."""
-    summaries = sketches.daily_reach_summaries(fact_rows(enriched_events(Dataset(spark, data_dir))))
+    summaries = sketches.daily_reach_summaries(event_fact(Dataset(spark, data_dir)))
     return sketches.repo_reach(new_warehouse(spark, output_dir).publish("repo_reach_daily", summaries))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Estimate the distribution of reachable users' recent activity, to set thresholds by percentile."""
     data = Dataset(spark, data_dir)
-    totals = user_window_totals(fact_rows(enriched_events(data, settings)), settings)
+    totals = user_window_totals(event_fact(data, settings), settings)
     return sketches.score_quantiles(suppress_users(totals, data.suppressed_users()))
 
 
