@@ -6,7 +6,7 @@ star schema and marketing audiences. The packages follow the kind of code:
 - ``functions``: rules for single values, as SQL expressions
 - ``operators``: transformations from DataFrames to DataFrames
 - ``learning``: models fitted to engagement data
-- ``sources``: everything that reads or writes storage
+- ``sources``: where data comes from and goes to
 - ``plans``: batch jobs, which connect operators to sources
 - ``streaming``: the continuous forms of those jobs
 - ``queries``: ready-made runs over a folder of Parquet tables

@@ -37,8 +37,7 @@ from signalmill.sources.jdbc import Database
 from signalmill.sources.lake import FolderLake
 from signalmill.sources.suppression import read_suppression_list
 from signalmill.sources.warehouse import Warehouse
-from signalmill.streaming import feed as feed_streams
-from signalmill.streaming import lake as lake_streams
+from signalmill.streaming import feed as feed_streams, lake as lake_streams
 from signalmill.streaming.arrivals import catch_up, watch_folder
 
 Arguments = argparse.Namespace

@@ -32,12 +32,6 @@ def path_batch_name(path: str) -> str:
     return f"regexp_extract({path}, {name}, 1)"
 
 
-def hour_prefix(path: str, org: str) -> str:
-    """As much of a path as its org's hour folders are long. Prefixes sort as their paths do."""
-    fixed_length = len(f"{SOURCE_FOLDER}/org=/year=YYYY/month=MM/day=DD/hour=HH/")
-    return f"left({path}, length({org}) + {fixed_length})"
-
-
 def is_event_file(path: str) -> str:
     """Whether the loader takes this path: it has an org and the NDJSON suffix."""
     return f"(endswith({path}, '{EVENT_FILE_SUFFIX}') AND {path} RLIKE {quoted(_ORG)})"

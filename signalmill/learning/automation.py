@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.frames import union_all
 from signalmill.functions.utc import hour_of_day
 from signalmill.learning.classifier import feature_vector, fit_classifier, with_probability
-from signalmill.operators.frames import union_all
 from signalmill.operators.marts import FACT_KEY
+from signalmill.scratch import materialize
 from signalmill.session import run_together
 from signalmill.settings import ACTION_WEIGHTS
-from signalmill.sources.scratch import materialize
 
 _EVENT_TYPES = (*ACTION_WEIGHTS, "DELETEEVENT", "FORKEVENT", "PULLREQUESTREVIEWEVENT")
 

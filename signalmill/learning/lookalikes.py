@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.marts import engagement_links
 from signalmill.operators.skew import attach_totals
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 _LENGTH = "sqrt(sum(pow(weight, 2)))"
 

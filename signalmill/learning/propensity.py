@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalmill.learning.classifier import feature_vector, fit_classifier, with_probability
 from signalmill.operators.marts import sum_measures
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 # Per user, over their active days before a cutoff; ``age`` is a day's distance from it. Weights that
 # fade with age keep the features comparable between cutoffs that have more or less history behind them.

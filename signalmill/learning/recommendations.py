@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.marts import engagement_links
 from signalmill.operators.skew import with_running_total
-from signalmill.sources.scratch import materialize
-
-# Equally strong entries of a list are ordered by hash, so that this many tasks can number them.
-_TIE_SLICES = 256
+from signalmill.scratch import materialize
 
 # A user who needs more list positions than this has them generated by several tasks.
 _POSITIONS_PER_TASK = 10_000
@@ -57,14 +54,8 @@ def _ranked_lists(links: DataFrame, users: DataFrame) -> DataFrame:
     popular = links.groupBy("repo_id").agg(
         F.expr("-1 / count(*) AS affinity"), F.lit(False).alias("is_tie"), F.expr("0L AS home")
     )
-    entries = materialize(
-        ties.unionByName(popular).selectExpr(
-            "*", "-affinity AS weakness", f"pmod(xxhash64(repo_id), {_TIE_SLICES}) AS tie_slice"
-        )
-    )
-    return with_running_total(
-        entries, "position", F.lit(1), group=["is_tie", "home"], slices=["weakness", "tie_slice"], order=["repo_id"]
-    )
+    best_first = [F.desc("affinity"), "repo_id"]
+    return with_running_total(ties.unionByName(popular), "position", F.lit(1), ["is_tie", "home"], best_first)
 
 
 def _positions_needed(users: DataFrame, count: int) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.scratch import materialize
 from signalmill.session import run_together
 from signalmill.settings import ACTION_WEIGHTS
-from signalmill.sources.scratch import materialize
 
 # A profile holds a user's share of events of each meaningful type, and of all other types together.
 PROFILE_PARTS = (*ACTION_WEIGHTS, "OTHER")

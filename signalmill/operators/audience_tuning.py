@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmill.frames import literal_rows
 from signalmill.functions.casts import to_name
 from signalmill.operators.audiences import (
     WINDOW_TOTALS,
@@ -18,7 +19,6 @@ from signalmill.operators.audiences import (
     suppress_users,
     user_activity,
 )
-from signalmill.operators.frames import literal_rows
 from signalmill.operators.skew import attach_totals
 from signalmill.settings import Settings
 

@@ -11,8 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.frames import union_all
 from signalmill.functions.utc import utc_date
-from signalmill.operators.frames import union_all
 from signalmill.operators.marts import sum_measures, user_attributes, with_fact_measures
 from signalmill.settings import Settings
 

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.functions.lake_paths import hour_prefix, path_hour, path_org
-from signalmill.operators.frames import literal_rows
+from signalmill.frames import literal_rows
+from signalmill.functions.lake_paths import path_hour, path_org
 from signalmill.operators.skew import attach_totals, with_running_total
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 
 def not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -23,12 +23,8 @@ def landed_between(files: DataFrame, first_hour: datetime, last_hour: datetime)
 
 def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The unrecorded files with their ``load_order`` per org; ``is_late`` if a later path is recorded."""
-    pending = materialize(
-        not_in_ledger(listing, ledger)
-        .selectExpr("*", f"{path_org('path')} AS org")
-        .selectExpr("*", f"{hour_prefix('path', 'org')} AS folder")
-    )
-    ordered = with_running_total(pending, "load_order", F.lit(1), group=["org"], slices=["folder"], order=["path"])
+    pending = not_in_ledger(listing, ledger).selectExpr("*", f"{path_org('path')} AS org")
+    ordered = with_running_total(materialize(pending), "load_order", F.lit(1), group=["org"], order=["path"])
     recorded = ledger.groupBy(F.expr(f"{path_org('path')} AS org")).agg(F.max("path").alias("last_recorded"))
     return attach_totals(ordered, recorded, "org", "left").selectExpr(
         "path",

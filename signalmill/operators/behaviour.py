@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.utc import period_number
 from signalmill.operators.audiences import suppress_users
-from signalmill.sources.scratch import spool
+from signalmill.scratch import spool
 
 _ACTIVITY_WINDOWS = (1, 7, 30)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.skew import attach_totals
-from signalmill.sources.scratch import materialize, spool
+from signalmill.scratch import materialize, spool
 
 # The most edges that a task holds at a time while it shortens the paths among them.
 EDGES_IN_MEMORY = 1_000_000

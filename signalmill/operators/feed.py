@@ -15,7 +15,7 @@ from signalmill.functions.lake_paths import batch_name, batch_path
 from signalmill.functions.strict_json import array_elements, parse_objects
 from signalmill.operators.marks import marks_before
 from signalmill.operators.skew import attach_totals
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 POLL = ["org", "poll_id"]
 PAGE = [*POLL, "page_no"]

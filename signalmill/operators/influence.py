@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.skew import attach_totals
-from signalmill.sources.scratch import materialize, spool
+from signalmill.scratch import materialize, spool
 
 LINKS_PER_SHARD = 100_000
 

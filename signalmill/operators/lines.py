@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill import schemas
+from signalmill.frames import with_steps
 from signalmill.functions.strict_json import is_json, parsing_steps
-from signalmill.operators.frames import with_steps
 
 # Plain replacements and a split at one character are several times faster than a pattern for line ends.
 _STRIPPED_LINES = r"""transform(

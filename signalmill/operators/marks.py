@@ -13,7 +13,7 @@ the blocks are walked in parallel.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 POLLS_PER_BLOCK = 1024
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill import schemas
+from signalmill.frames import literal_rows, with_steps
 from signalmill.functions.casts import to_event_type
 from signalmill.functions.lake_paths import path_org
 from signalmill.functions.strict_json import object_fields, parsing_steps, skeleton, skeleton_type
-from signalmill.functions.utc import DAY, HOUR, utc_date
-from signalmill.operators.frames import literal_rows, with_steps
+from signalmill.functions.utc import DAY, utc_date
 from signalmill.operators.skew import attach_totals, with_running_total
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -97,16 +97,13 @@ def load_lag_profile(staged: DataFrame) -> DataFrame:
         .selectExpr(f"{utc_date('loaded_at')} AS load_date", "unix_seconds(loaded_at) - unix_seconds(event_ts) AS lag")
         .groupBy("load_date", "lag")
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("lag_hours", F.floor(F.col("lag") / HOUR))
     )
     totals = histogram.groupBy("load_date").agg(
         F.sum("occurrences").alias("events"),
         events_where(f"lag > {DAY}").alias("late_events"),
         events_where("lag < 0").alias("future_events"),
     )
-    cumulative = with_running_total(
-        histogram, "reached", F.col("occurrences"), group=["load_date"], slices=["lag_hours"], order=["lag"]
-    )
+    cumulative = with_running_total(histogram, "reached", F.col("occurrences"), group=["load_date"], order=["lag"])
     return (
         attach_totals(cumulative, totals, "load_date")
         .groupBy(*totals.columns)

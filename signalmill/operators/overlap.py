@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.operators.skew import attach_totals
-from signalmill.sources.scratch import materialize
+from signalmill.scratch import materialize
 
 # A user who proposes pairs among more repositories than this is shared out over several tasks.
 REPOS_PER_SHARD = 256

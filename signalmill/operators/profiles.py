@@ -3,41 +3,41 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalmill.functions.utc import HOUR, period_number
 from signalmill.operators.marts import with_fact_measures
-from signalmill.sources.scratch import materialize, spool
+from signalmill.operators.skew import SLICE, in_slices
+from signalmill.scratch import materialize, spool
 
 
 def name_history(staged: DataFrame, key: str, name: str) -> DataFrame:
     """One row per run of a repository's or user's events under one name, valid until the next run starts.
 
-    ``key`` and ``name`` are the two staged columns. Runs are found hour by hour and then stitched
-    together from one summary per hour, so the events of a busy key never meet in one task.
+    ``key`` and ``name`` are the two staged columns. Runs are found within equally large slices of the
+    ordered events and then stitched together, so the events of a busy key never meet in one task.
     """
-    in_hour = Window.partitionBy(key, "hour").orderBy("event_ts", "event_id")
-    hourly_runs = spool(
-        staged.dropna(subset=[key, name, "event_ts"])
-        .withColumn("hour", F.expr(period_number("event_ts", HOUR)))
-        .withColumn("is_new_name", ~F.col(name).eqNullSafe(F.lag(name).over(in_hour)))
-        .withColumn("run", F.count_if("is_new_name").over(in_hour))
-        .groupBy(key, "hour", "run", name)
+    order = [key, "event_ts", "event_id"]
+    events = in_slices(spool(staged.select(*order, name).dropna()), *order)
+    in_slice = Window.partitionBy(key, SLICE).orderBy("event_ts", "event_id")
+    runs = materialize(
+        events.withColumn("is_new_name", ~F.col(name).eqNullSafe(F.lag(name).over(in_slice)))
+        .withColumn("run", F.count_if("is_new_name").over(in_slice))
+        .groupBy(key, SLICE, "run", name)
         .agg(F.min("event_ts").alias("valid_from"), F.count("*").alias("events_count"))
     )
 
-    hours = Window.partitionBy(key).orderBy("hour")
-    continues = F.col("first_name").eqNullSafe(F.lag("last_name").over(hours))
+    slices = Window.partitionBy(key).orderBy(SLICE)
+    continues = F.col("first_name").eqNullSafe(F.lag("last_name").over(slices))
     offsets = (
-        hourly_runs.groupBy(key, "hour")
+        runs.groupBy(key, SLICE)
         .agg(
             F.count("*").alias("runs"),
             F.min_by(name, "run").alias("first_name"),
             F.max_by(name, "run").alias("last_name"),
         )
         .withColumn("new_runs", F.col("runs") - continues.cast("int"))
-        .select(key, "hour", (F.sum("new_runs").over(hours) - F.col("runs")).alias("offset"))
+        .select(key, SLICE, (F.sum("new_runs").over(slices) - F.col("runs")).alias("offset"))
     )
-    versions = materialize(
-        hourly_runs.join(offsets, [key, "hour"])
+    versions = (
+        runs.join(offsets, [key, SLICE])
         .groupBy(key, F.expr("CAST(offset + run AS INT) AS version"), name)
         .agg(F.min("valid_from").alias("valid_from"), F.sum("events_count").alias("events_count"))
     )

@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.operators.frames import literal_rows, union_all
+from signalmill.frames import literal_rows, union_all
 from signalmill.operators.marts import FACT_KEY, FACT_MEASURES
 
 Tables = Mapping[str, DataFrame]

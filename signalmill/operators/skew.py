@@ -5,38 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmill.scratch import materialize
 
-def attach_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate that has one row per key.
+SLICE = "_slice"
+
+
+def attach_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that has one row per ``key``.
 
     Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle.
     An aggregate on the join key is already in place and would not, so it is moved once more.
     """
-    return rows.join(totals.hint("rebalance"), on, how)
+    return rows.join(totals.repartition(F.xxhash64(key)), key, how)
+
+
+def in_slices(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add ``SLICE``, a number that never falls along ``order``. Slices are about equally large, whatever the keys.
+
+    The cuts come from a sample, which reads ``rows`` once more. Store the result before using it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
 def with_running_total(
-    rows: DataFrame,
-    name: str,
-    amount: Column,
-    *,
-    group: Sequence[str],
-    slices: Sequence[str],
-    order: Sequence[str],
+    rows: DataFrame, name: str, amount: Column, group: Sequence[str], order: Sequence[str | Column]
 ) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row of its group.
+    """Add the sum of ``amount`` up to and including each row of its group. An amount of 1 gives row numbers.
 
-    Rows are ordered by the ``slices`` columns and then the ``order`` columns, none of them null. Each
-    slice is summed where it lies, and only one total per slice meets the others of its group. An amount
-    of 1 gives row numbers. ``rows`` is read twice.
+    A large group spans many slices. Each is summed on its own, and only one total per slice meets the
+    others of its group. The ``group`` columns must not be null.
     """
-    slice_key = [*group, *slices]
+    sliced = materialize(in_slices(rows, *group, *order))
     so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.sum("_slice_total").over(so_far.partitionBy(*group).orderBy(*slices)) - F.col("_slice_total")
+    earlier = F.sum("_slice_total").over(so_far.partitionBy(*group).orderBy(SLICE)) - F.col("_slice_total")
     offsets = (
-        rows.groupBy(*slice_key)
+        sliced.groupBy(*group, SLICE)
         .agg(F.sum(amount).alias("_slice_total"))
-        .select(*slice_key, earlier.alias("_earlier"))
+        .select(*group, SLICE, earlier.alias("_earlier"))
     )
-    within_slice = F.sum(amount).over(so_far.partitionBy(*slice_key).orderBy(*order))
-    return rows.join(offsets, slice_key).withColumn(name, F.col("_earlier") + within_slice).drop("_earlier")
+    total = F.col("_earlier") + F.sum(amount).over(so_far.partitionBy(*group, SLICE).orderBy(*order))
+    return sliced.join(offsets, [*group, SLICE]).select(*rows.columns, total.alias(name))

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from signalmill import schemas
+from signalmill.frames import with_steps
 from signalmill.functions.casts import to_event_type, to_instant, to_integer, to_name
 from signalmill.functions.scoring import action_weight, is_meaningful_action
 from signalmill.functions.strict_json import parsing_steps
 from signalmill.functions.utc import utc_date
-from signalmill.operators.frames import with_steps
 from signalmill.settings import ACTION_WEIGHTS
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.feed import events_after_watermark, moved_checkpoints, run_polls
 from signalmill.operators.lines import parse_files, valid_lines
+from signalmill.scratch import materialize
 from signalmill.session import run_together
 from signalmill.sources.lake import FolderLake
-from signalmill.sources.scratch import materialize
 from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

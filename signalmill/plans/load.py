@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from signalmill.operators.backlog import file_outcomes, landed_between, not_in_ledger
 from signalmill.operators.incremental import stored_events
 from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files
+from signalmill.scratch import materialize, spool
 from signalmill.session import run_together
 from signalmill.sources.lake import Lake
-from signalmill.sources.scratch import materialize, spool
 from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from signalmill.frames import literal_rows, union_all
 from signalmill.operators import audiences, marts
-from signalmill.operators.frames import literal_rows, union_all
 from signalmill.operators.incremental import lookback_cutoff, lookback_slice
 from signalmill.operators.quality import DECLARED_CHECKS, quality_report
 from signalmill.operators.staging import enrich_events, stage_events
+from signalmill.scratch import spool
 from signalmill.session import run_together
 from signalmill.settings import Settings
-from signalmill.sources.scratch import spool
 from signalmill.sources.tables import KeyedTable
 from signalmill.sources.warehouse import Warehouse
 

@@ -13,9 +13,9 @@ from signalmill.operators.staging import enrichment_columns, stage_events
 from signalmill.plans.delivery import publish_audience_changes
 from signalmill.plans.models import HIGH_INTENT, NEWLY_ENGAGED, SEED
 from signalmill.queries.common import SNAPSHOT, enriched_events, event_fact, new_warehouse, restore_suppression_list
+from signalmill.scratch import spool
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
-from signalmill.sources.scratch import spool
 
 log = logging.getLogger(__name__)
 

@@ -10,10 +10,10 @@ from signalmill.operators.backlog import not_in_ledger
 from signalmill.operators.lines import parse_files
 from signalmill.operators.marts import fact_rows
 from signalmill.operators.staging import enrich_events, stage_events
+from signalmill.scratch import new_location, temporary_folder
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
 from signalmill.sources.lake import FolderLake, PackedLake
-from signalmill.sources.scratch import new_location, temporary_folder
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list
 from signalmill.sources.warehouse import Warehouse
 

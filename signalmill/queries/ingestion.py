@@ -7,9 +7,9 @@ from signalmill.functions.lake_paths import path_hour
 from signalmill.operators import feed
 from signalmill.plans.ingest import ingest_feed, landed_events, save_checkpoints
 from signalmill.queries.common import restore_warehouse
+from signalmill.scratch import materialize
 from signalmill.sources.dataset import Dataset
 from signalmill.sources.lake import FolderLake
-from signalmill.sources.scratch import materialize
 
 
 def ingest_feed_to_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from signalmill.operators import communities, influence, overlap
 from signalmill.operators.audiences import meets_intent, suppress_users, user_window_totals
 from signalmill.operators.marts import engagement_links, sum_measures
 from signalmill.queries.common import SNAPSHOT, event_fact
+from signalmill.scratch import spool
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
-from signalmill.sources.scratch import spool
 
 
 def _links(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:

@@ -10,9 +10,9 @@ from signalmill.operators.audiences import flag_suppressed, suppress_users, user
 from signalmill.operators.marts import dim_repos, sum_measures, with_fact_measures
 from signalmill.operators.staging import stage_events
 from signalmill.queries.common import SNAPSHOT, enriched_events, event_fact, new_warehouse
+from signalmill.scratch import materialize
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
-from signalmill.sources.scratch import materialize
 
 
 def daily_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:

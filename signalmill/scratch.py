@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.sources.folders import Folder
+from signalmill.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 

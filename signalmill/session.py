@@ -42,6 +42,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the same settings except ``conf``. ``spark`` stays as it is."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **conf}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

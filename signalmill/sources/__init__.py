@@ -1 +1 @@
-"""Everything that reads or writes storage: the lake, tables, CSV, JDBC and scratch space."""
+"""Where data comes from and goes to: the lake, tables, CSV and JDBC."""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalmill import schemas
-from signalmill.operators.frames import no_rows
-from signalmill.sources.folders import Folder
+from signalmill.folders import Folder
+from signalmill.frames import no_rows
 
 # Spark's default for the least input that a scan gives to one task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024

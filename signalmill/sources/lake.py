@@ -9,9 +9,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.folders import Folder
 from signalmill.functions.lake_paths import EVENT_FILE_SUFFIX, SOURCE_FOLDER, is_event_file
+from signalmill.session import session_with
 from signalmill.sources import file_tasks
-from signalmill.sources.folders import Folder
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -22,6 +23,8 @@ FileChoice = Callable[[DataFrame], DataFrame]
 # Listing is shared out anew at the org folders and at the day folders, so that no task walks a whole org.
 _LEVELS_PER_LISTING_STEP = (1, 3, math.inf)
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def all_files(files: DataFrame) -> DataFrame:
     """The choice that leaves no file out."""
@@ -112,8 +115,10 @@ class FolderLake:
         Spark's file source leaves out empty files and names that start with ``_`` or ``.``.
         """
         self._folder.create()
+        # By default, Spark would start one task per file just to learn its size.
+        session = session_with(self._spark, {_LISTING_TASKS: str(self._tasks)})
         files = (
-            self._spark.readStream.format("binaryFile")
+            session.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length long, content binary")
             .options(recursiveFileLookup=True, pathGlobFilter=f"*{EVENT_FILE_SUFFIX}")
             .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

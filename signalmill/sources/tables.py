@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalmill.operators.frames import no_rows
+from signalmill.folders import Folder
+from signalmill.frames import no_rows
 from signalmill.operators.incremental import column_changes, merge_by_key, same_key, sync_columns
-from signalmill.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 

@@ -144,9 +144,8 @@ def test_recommendations_equal_scoring_every_repository(spark):
     found = rows_of(repo_recommendations(frame(spark, rows, FACT)))
     for user, own in events.items():
         scores = {repo: ties[homes[user]][repo] / 100 or -1 / audience[repo] for repo in audience.keys() - own.keys()}
-        offers = [row for row in found if row[0] == user]
-        assert [(place, score) for _, place, _, score in offers] == [*enumerate(sorted(scores.values())[:-6:-1], 1)]
-        assert all(scores.pop(repo) == score for _, _, repo, score in offers)
+        best = sorted(scores.items(), key=lambda offer: (-offer[1], offer[0]))[:5]
+        assert [row[1:] for row in found if row[0] == user] == [(at, *offer) for at, offer in enumerate(best, 1)]
 
 
 @pytest.mark.parametrize("dataset", ["odd", "empty"])

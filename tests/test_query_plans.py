@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.incremental import lookback_slice
-from signalmill.operators.skew import attach_totals, with_running_total
-from signalmill.queries import audiences, loading, quality, reports
+from signalmill.operators.skew import SLICE, attach_totals, in_slices, with_running_total
+from signalmill.queries import audiences, loading, modelling, modelling_sql, quality, reports
+from signalmill.session import session_with
 from tests.builders import event, raw_frame, utc
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -67,19 +68,34 @@ def test_what_is_read_from_a_lake_is_never_assumed_small(lake):
 
 
 def test_a_hot_key_is_split_when_its_totals_are_attached(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "40")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    session = session_with(spark, conf)
     rows = session.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
     joined = attach_totals(rows, rows.groupBy("key").count(), "key")
     assert joined.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(joined)
 
 
-def test_running_totals_by_slice_equal_a_plain_window(spark):
-    rows = spark.range(500).selectExpr("id % 3 AS team", "id DIV 40 AS slice", "id", "id % 7 AS amount")
-    sliced = with_running_total(rows, "total", F.col("amount"), group=["team"], slices=["slice"], order=["id"])
-    plain = rows.selectExpr("id", "sum(amount) OVER (PARTITION BY team ORDER BY id)")
+@pytest.fixture
+def finely_sliced(spark):
+    """A session that cuts even small input into many slices."""
+    conf = {"spark.sql.shuffle.partitions": "17", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_with(spark, conf)
+
+
+def test_running_totals_across_slices_equal_a_plain_window(finely_sliced):
+    rows = finely_sliced.range(3000).selectExpr("if(id % 2 = 0, 0, id % 50) AS team", "id", "id % 7 AS amount")
+    assert max(row["count"] for row in in_slices(rows, "team", "id").groupBy(SLICE).count().collect()) < 400
+    sliced = with_running_total(rows, "total", F.col("amount"), group=["team"], order=[F.desc("id")])
+    plain = rows.selectExpr("id", "sum(amount) OVER (PARTITION BY team ORDER BY id DESC)")
     assert rows_of(sliced, "id", "total") == rows_of(plain)
+
+
+def test_name_histories_are_stitched_across_slices(finely_sliced, datasets):
+    actual = modelling.repo_name_history(finely_sliced, datasets["odd"]).toArrow()
+    assert_same_table(actual, run_sql(modelling_sql.REPO_NAME_HISTORY, datasets["odd"]))

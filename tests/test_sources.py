@@ -6,9 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from signalmill import schemas
+from signalmill import schemas, scratch
 from signalmill.plans import delivery
-from signalmill.sources import scratch
 from signalmill.sources.jdbc import Database, embedded_database
 from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list

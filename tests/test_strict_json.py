@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 
 from signalmill import schemas
+from signalmill.frames import with_steps
 from signalmill.functions import strict_json
-from signalmill.operators.frames import with_steps
 from tests.builders import frame
 
 MALFORMED = object()
