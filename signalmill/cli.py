@@ -79,10 +79,12 @@ _FLAGS = {
     "--stream-checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--every": {"help": "keep running, with a micro-batch at this interval, such as '5 minutes'"},
     "--live-fact": {"action": "store_true", "help": "refresh the live_engagement table after each micro-batch"},
+    "table": {"choices": list(_TABLE_FLAGS.values()), "help": "the table to start"},
+    "--parquet": {"required": True, "help": "the table's rows, which must stay where they are"},
     "name": {"help": "the query to run; 'list' shows them all"},
     "--data": {"required": True, "help": "folder with the dataset's Parquet tables"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its first rows"},
-    **{flag: {"dest": name, "help": f"folder of {name}, if it lies elsewhere"} for flag, name in _TABLE_FLAGS.items()},
+    **{flag: {"dest": name, "metavar": "FOLDER", "help": f"where {name} lies"} for flag, name in _TABLE_FLAGS.items()},
 }
 
 _SETTING_FLAGS = "--as-of --window-days --score-threshold --action-threshold --new-user-days --lookback-days"
@@ -147,6 +149,12 @@ def _run_all(spark: SparkSession, args: Arguments) -> bool:
     return run.polls.where("outcome = 'failed'").isEmpty() and not run.load.failed_files
 
 
+def _adopt(spark: SparkSession, args: Arguments) -> bool:
+    """Start a table from existing Parquet data, without copying it."""
+    _warehouse(spark, args).adopt(args.table, args.parquet)
+    return True
+
+
 def _replay(spark: SparkSession, args: Arguments) -> bool:
     """Load a range of landing hours again."""
     lake, warehouse = FolderLake(spark, args.lake), _warehouse(spark, args)
@@ -224,6 +232,7 @@ _COMMANDS = {
     "load": (_load, "--lake --warehouse --ledger --raw-table --as-of --skip-bad-lines"),
     "build": (_build, f"--warehouse --raw-table --suppression-list {_SETTING_FLAGS} --full-refresh --gated --screen"),
     "run": (_run_all, f"--pages --lake --warehouse {' '.join(_TABLE_FLAGS)} --suppression-list {_SETTING_FLAGS}"),
+    "adopt": (_adopt, "table --parquet --warehouse"),
     "replay": (_replay, "--lake --warehouse --raw-table --first-hour --last-hour --as-of"),
     "compact": (_compact, "--lake --archive"),
     "export": (_export, "--warehouse --jdbc-url --jdbc-user --connections"),
@@ -252,8 +261,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in available_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in available_queries().items()}
+        print("\n".join(f"{name:30}{summary}" for name, summary in summaries.items()))
         return 0
     if args.command == "query" and args.name not in available_queries():
         parser.error(f"no query is named {args.name!r}; 'signalmill list' shows them all")

@@ -17,6 +17,9 @@ from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The log names this many stopped orgs. All of them are in the rejected_lines table.
+_STOPS_TO_LOG = 10
+
 
 @dataclass(frozen=True)
 class Load:
@@ -40,6 +43,11 @@ class Load:
         """The ``path`` of each file that may load."""
         return self.outcomes.where("status = 'loaded'").select("path")
 
+    def stops(self) -> DataFrame:
+        """For each stopped ``org``, the ``path``, ``line_no`` and ``reason`` of the line that stopped it."""
+        first_bad = bad_lines(self.parsed).groupBy("path").agg(F.min(F.struct("line_no", "reason")).alias("bad"))
+        return self.outcomes.where("status = 'failed'").join(first_bad, "path").select("org", "path", "bad.*")
+
     def raw_rows(self, loaded_at: datetime) -> DataFrame:
         """The winning copy of each event in those files, as a row of the raw table."""
         lines = self.parsed
@@ -60,6 +68,9 @@ def load_lake(lake: Lake, warehouse: Warehouse, loaded_at: datetime, stop_at_bad
     commit_rows(load, load.raw_rows(loaded_at), warehouse)
     if load.loaded_files:
         record_files(load.loaded_paths(), warehouse, loaded_at)
+    if load.failed_files:
+        for stop in load.stops().orderBy("org").take(_STOPS_TO_LOG):
+            log.warning("org %s is stopped at %s, line %d: %s", *stop)
     return load
 
 

@@ -1,6 +1,7 @@
 """The modelling job: from the raw table and the suppression list to checked marts and audiences."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -86,30 +87,24 @@ class Build:
 
     def summary(self) -> DataFrame:
         """Per table, its ``status`` and, measured on what is stored, its rows, users and failed checks."""
-
-        def measure(name: str, rows: DataFrame) -> DataFrame:
-            user = "user_id" if dict(rows.dtypes).get("user_id") == "bigint" else "CAST(NULL AS BIGINT)"
-            return rows.selectExpr(f"'{name}' AS table_name", f"{user} AS user_id")
-
-        def verdict(name: str) -> tuple:
-            failed = sum(result.table_name == name for result in self.failures)
-            return name, "failed" if failed else "passed", failed, "user_id" in self.tables[name].columns
-
-        sizes = (
-            union_all(measure(name, rows) for name, rows in self.tables.items())
-            .groupBy("table_name")
-            .agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"))
+        with_users = {name for name, rows in self.tables.items() if ("user_id", "bigint") in rows.dtypes}
+        failed = Counter(result.table_name for result in self.failures)
+        stacked = union_all(
+            rows.selectExpr(f"'{name}' AS table_name", f"{'user_id' if name in with_users else 'NULL'} AS user_id")
+            for name, rows in self.tables.items()
         )
+        sizes = stacked.groupBy("table_name").agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT user_id) AS users"))
         verdicts = literal_rows(
-            sizes.sparkSession,
-            [*map(verdict, self.tables), *((name, "skipped", None, False) for name in self.skipped)],
+            stacked.sparkSession,
+            [(name, "failed" if failed[name] else "passed", failed[name], name in with_users) for name in self.tables]
+            + [(name, "skipped", None, False) for name in self.skipped],
             "table_name string, status string, failed_checks long, has_users boolean",
         )
         return verdicts.join(sizes, "table_name", "left").selectExpr(
             "table_name",
             "status",
-            "if(status = 'skipped', NULL, nvl(rows, 0)) AS row_count",
-            f"if(has_users AND table_name != '{RAW}', nvl(users, 0), NULL) AS distinct_users",
+            "if(status = 'skipped', NULL, nvl(n, 0)) AS row_count",
+            "if(has_users, nvl(users, 0), NULL) AS distinct_users",
             "failed_checks",
         )
 
@@ -211,9 +206,9 @@ def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -
 
 
 def preview_models(
-    raw: DataFrame, suppressed: DataFrame, settings: Settings, reused: Collection[str] = ("dim_users", FACT)
+    raw: DataFrame, suppressed: DataFrame, settings: Settings, reused: Collection[str] = ()
 ) -> dict[str, DataFrame]:
-    """The tables as a full build would make them, for checking without publishing anything.
+    """The tables as a full build would make them, without publishing any.
 
     Payloads are parsed once and then blanked, since a check only asks whether there is one. The tables
     named in ``reused`` are computed once as well; the others whenever they are read.

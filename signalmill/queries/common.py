@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill import schemas
 from signalmill.operators.backlog import not_in_ledger
 from signalmill.operators.lines import parse_files
 from signalmill.operators.marts import fact_rows
@@ -25,12 +24,6 @@ SNAPSHOT = Settings(as_of=datetime(2025, 4, 1, 6, tzinfo=UTC))
 # The default moment of the earlier run that an incremental one builds on.
 EARLIER_RUN = datetime(2025, 3, 15, tzinfo=UTC)
 
-_STATE_SCHEMAS = {
-    "ingest_checkpoints": schemas.INGEST_CHECKPOINTS,
-    "file_ledger": schemas.FILE_LEDGER,
-    "raw_events": schemas.RAW_EVENTS,
-}
-
 
 def enriched_events(data: Dataset, settings: Settings = SNAPSHOT) -> DataFrame:
     """All raw events, staged and scored."""
@@ -58,7 +51,7 @@ def restore_warehouse(data: Dataset, output_dir: str | None, *tables: str) -> Wa
     """A warehouse that starts with copies of the dataset's named tables. One that it lacks starts empty."""
     warehouse = new_warehouse(data.spark, output_dir)
     for name in filter(data.has, tables):
-        warehouse.keyed(name).adopt(data.location(name), _STATE_SCHEMAS[name])
+        warehouse.adopt(name, data.location(name))
     return warehouse
 
 

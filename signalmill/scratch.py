@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.folders import Folder
+from signalmill.session import is_single_machine
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="signalmill-")
     if not in_use:

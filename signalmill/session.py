@@ -1,4 +1,4 @@
-"""Creating a Spark session, and running independent actions on it side by side."""
+"""Creating Spark sessions, and running independent actions side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -42,6 +42,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with the same settings except ``conf``. ``spark`` stays as it is."""
     session = spark.newSession()

@@ -20,9 +20,6 @@ cloudpickle.register_pickle_by_value(file_tasks)
 # Narrows a DataFrame with a ``path`` column to the files that are wanted.
 FileChoice = Callable[[DataFrame], DataFrame]
 
-# Listing is shared out anew at the org folders and at the day folders, so that no task walks a whole org.
-_LEVELS_PER_LISTING_STEP = (1, 3, math.inf)
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -72,10 +69,10 @@ class FolderLake:
         # Spark takes the size of this DataFrame as unknown. From ``range(1)`` it would conclude that
         # everything read from the lake is small enough to broadcast.
         entries = self._spark.createDataFrame([(SOURCE_FOLDER, None)], "path string, size_bytes long")
-        for levels in _LEVELS_PER_LISTING_STEP:
-            descend = partial(file_tasks.descend, self._folder.uri, levels)
-            entries = entries.repartition(self._tasks, "path").mapInArrow(descend, entries.schema)
-        return entries.where(is_event_file("path"))
+        # The work is shared out anew at the org folders and at the day folders, so that no task walks a whole org.
+        orgs = self._descend(entries, 1).repartition(self._tasks, "path")
+        days = self._descend(orgs, 3).repartition(self._tasks, "path")
+        return self._descend(days, math.inf).where(is_event_file("path"))
 
     def read(self, choose: FileChoice = all_files) -> DataFrame:
         """``path`` and ``content`` of the chosen event files. No other file is opened."""
@@ -128,3 +125,6 @@ class FolderLake:
         return files.select(relative_path.alias("path"), F.col("content").cast("string")).where(
             is_event_file("path")
         )
+
+    def _descend(self, entries: DataFrame, levels: float) -> DataFrame:
+        return entries.mapInArrow(partial(file_tasks.descend, self._folder.uri, levels), entries.schema)

@@ -2,9 +2,8 @@
 
 import json
 import logging
-import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +30,10 @@ def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] =
     A location that holds anything but the output of Spark is refused, so a mistyped path destroys nothing.
     """
     folder = Folder(rows.sparkSession, location)
-    if not (folder.has("_SUCCESS") or folder.has("_temporary")) and folder.names():
+    leftovers = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+    if not folder.has("_SUCCESS") and not all(name.startswith(leftovers) for name in folder.names()):
         raise FileExistsError(f"{location} holds files that are no published table")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
@@ -152,14 +151,13 @@ class KeyedTable:
 
     def _write_snapshot(self, rows: DataFrame, operation: str, notes: Mapping | None) -> None:
         version, size = self._write(rows)
-        schema = rows.schema.jsonValue()
-        self._commit(_Commit(version, operation, schema, _folder_name(version), size, notes=dict(notes or {})))
+        self._commit(_Commit(version, operation, rows.schema.jsonValue(), _folder_name(version), size), notes)
 
     def _write_merge(self, rows: DataFrame, last: _Commit, notes: Mapping | None) -> None:
         version, size = self._write(rows)
         merges, merged_bytes = [*last.merges, version], last.merged_bytes + size
-        kept = (last.schema, last.snapshot, last.snapshot_bytes)
-        self._commit(_Commit(version, "merge", *kept, merges, merged_bytes, dict(notes or {})))
+        commit = replace(last, version=version, operation="merge", merges=merges, merged_bytes=merged_bytes)
+        self._commit(commit, notes)
         if len(merges) >= _COMPACT_AFTER_MERGES and merged_bytes >= _COMPACT_AT_SHARE * last.snapshot_bytes:
             self.compact()
 
@@ -169,8 +167,9 @@ class KeyedTable:
         rows.write.parquet(self._folder.child(_folder_name(version)))
         return version, self._folder.size_of(_folder_name(version))
 
-    def _commit(self, commit: _Commit) -> None:
-        self._folder.write_text(f"{_folder_name(commit.version)}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+    def _commit(self, commit: _Commit, notes: Mapping | None = None) -> None:
+        record = asdict(commit) | {"notes": dict(notes or {})}
+        self._folder.write_text(f"{_folder_name(commit.version)}/{_COMMIT_FILE}", json.dumps(record))
 
     def _apply_merges(self, snapshot: DataFrame, merges: Sequence[int]) -> DataFrame:
         """One anti join on keys drops every replaced row, however many merges there are."""
@@ -201,8 +200,10 @@ class KeyedTable:
 
     def _versions(self) -> list[int]:
         """The numbers of all folders, newest first, including those of writes that never finished."""
-        matches = (re.fullmatch(rf"{_VERSION}=(\d+)", name) for name in self._folder.names())
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+        names = [name for name in self._folder.names() if not name.startswith((".", "_"))]
+        if not all(name.startswith(f"{_VERSION}=") for name in names):
+            raise FileExistsError(f"{self._folder.uri} is no keyed table; adopt plain Parquet data into a new one")
+        return sorted((int(name.partition("=")[2]) for name in names), reverse=True)
 
     def _next_version(self) -> int:
         return max(self._versions(), default=0) + 1

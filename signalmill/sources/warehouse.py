@@ -41,6 +41,10 @@ class Warehouse:
         key, empty_schema = _KEYED_TABLES[name]
         return KeyedTable(self.spark, self.location(name), key, empty_schema)
 
+    def adopt(self, name: str, location: str) -> None:
+        """Start the raw table, the ledger or the checkpoints from plain Parquet data, which is never changed."""
+        self.keyed(name).adopt(location, _KEYED_TABLES[name][1])
+
     def read(self, name: str) -> DataFrame:
         """The current rows of any table."""
         if name in _KEYED_TABLES:

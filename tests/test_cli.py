@@ -43,6 +43,11 @@ def test_what_needs_a_look_shows_in_the_exit_status(run, warehouse, tmp_path):
     assert run("build", "warehouse suppression-list", "--gated") == 1
 
 
+def test_an_existing_raw_table_can_be_adopted(run, warehouse, datasets):
+    assert run("adopt", "warehouse", "raw_events", f"--parquet={datasets['odd']}/raw_events.parquet") == 0
+    assert warehouse.read("raw_events").count() > 700
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, datasets, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "top_users_by_score" in capsys.readouterr().out

@@ -26,6 +26,7 @@ def test_a_bad_file_stops_only_its_org_until_it_is_repaired(lake, warehouse, tmp
     assert warehouse.read("raw_events").columns == schemas.RAW_EVENTS.names
     assert rows_of(warehouse.read("raw_events"), "event_id") == [("1",), ("4",)]
     assert rows_of(warehouse.read("rejected_lines")) == [(bad, 3, "not_object", "[1]")]
+    assert rows_of(result.stops()) == [("acme", bad, 3, "not_object")]
 
     put_files(tmp_path / "lake", {bad: [event(2)]})
     load.load_lake(lake, warehouse, utc(SECOND_RUN))

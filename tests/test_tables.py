@@ -92,6 +92,12 @@ def test_publishing_replaces_a_table_but_nothing_else(spark, tmp_path):
         publish_table(frame(spark, [], PAIRS), str(tmp_path))
 
 
+def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, table, tmp_path):
+    frame(spark, [("a", 1)], PAIRS).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileExistsError, match="adopt"):
+        table.merge(frame(spark, [("b", 2)], PAIRS))
+
+
 def test_a_missing_table_is_empty_only_if_its_columns_are_declared(table, warehouse):
     assert warehouse.read("file_ledger").isEmpty()
     with pytest.raises(FileNotFoundError):
