@@ -53,15 +53,19 @@ def merge_with_actions(target: DataFrame, delta: DataFrame, key: Sequence[str])
     return merge_by_key(target.withColumn("merge_action", F.lit("kept")), written, key)
 
 
-def stored_events(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of an event table whose ``event_id`` is in ``wanted``, which is read twice.
+def loads_holding(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """An event table from the earliest load on that holds an ``event_id`` of ``wanted``.
 
-    A first pass over two narrow columns finds how early any of them was loaded. Events that come again
-    are mostly recent, so the wide columns of nearly the whole table are then skipped.
+    Finding that load takes a pass over two narrow columns. Events that come again are mostly recent,
+    so the wide columns of nearly the whole table can then be skipped.
     """
-    found = table.join(wanted.select("event_id"), "event_id", "left_semi")
-    earliest = _instant(found, F.min("loaded_at"))
-    return table.limit(0) if earliest is None else lookback_slice(found, earliest)
+    earliest = _instant(table.join(wanted, "event_id", "left_semi"), F.min("loaded_at"))
+    return table.limit(0) if earliest is None else lookback_slice(table, earliest)
+
+
+def stored_events(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of an event table whose ``event_id`` is in ``wanted``, which is read twice."""
+    return loads_holding(table, wanted).join(wanted, "event_id", "left_semi")
 
 
 @dataclass(frozen=True)

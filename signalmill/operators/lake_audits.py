@@ -6,8 +6,10 @@ Lines are compared by SHA-256, so that no shuffle carries event JSON.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.incremental import loads_holding
 from signalmill.operators.lines import last_copy, valid_lines
 from signalmill.operators.staging import staged_fields
+from signalmill.scratch import spool
 
 
 def _digest(text: str) -> str:
@@ -20,10 +22,14 @@ def reconcile_lake_with_raw(parsed: DataFrame, ledger: DataFrame, raw: DataFrame
     A recorded file is ``ok`` or has ``drifted``, usually by being rewritten after loading. Another file
     is ``unrecorded`` if the raw table has rows from it, and otherwise ``pending``.
     """
-    in_lake = parsed.groupBy("path", F.expr("if(reason IS NULL, event.id, NULL) AS event_id")).agg(
-        F.max_by(F.expr(_digest("line")), "line_no").alias("lake_text")
+    in_lake = spool(
+        parsed.groupBy("path", F.expr("if(reason IS NULL, event.id, NULL) AS event_id")).agg(
+            F.max_by(F.expr(_digest("line")), "line_no").alias("lake_text")
+        )
+    )
+    in_raw = loads_holding(raw, in_lake.select("event_id").distinct()).selectExpr(
+        "event_id", "ingested_file", f"{_digest('payload')} AS raw_text", "true AS is_loaded"
     )
-    in_raw = raw.selectExpr("event_id", "ingested_file", f"{_digest('payload')} AS raw_text", "true AS is_loaded")
     counts = (
         in_lake.join(in_raw, "event_id", "left")
         .groupBy("path")

@@ -8,6 +8,7 @@ paths are relative to the lake's root.
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -18,6 +19,7 @@ _ENTRIES = pa.schema([("path", pa.string()), ("size_bytes", pa.int64())])
 _FILES = pa.schema([("path", pa.string()), ("content", pa.binary())])
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
+_READS_AT_ONCE = 8
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -35,6 +37,11 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _chunks(rows: Iterator[dict], size: int) -> Iterator[list[dict]]:
+    while chunk := list(islice(rows, size)):
+        yield chunk
+
+
 def descend(root: str, levels: float, entries: Batches) -> Batches:
     """Replace each folder by what lies up to ``levels`` below it. A folder is an entry without size."""
     storage, base = _connect(root)
@@ -48,22 +55,27 @@ def descend(root: str, levels: float, entries: Batches) -> Batches:
             yield from below(child, levels_left - 1)
 
     results = (found for entry in _rows(entries) for found in below(entry, levels))
-    while chunk := list(islice(results, _ENTRIES_PER_BATCH)):
+    for chunk in _chunks(results, _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, _ENTRIES)
 
 
 def read_files(root: str, paths: Batches) -> Batches:
-    """The bytes of each file, handed on in batches of bounded size."""
+    """The bytes of each file, in batches of bounded size. Several are fetched at once to hide the latency."""
     storage, base = _connect(root)
-    held, held_bytes = [], 0
-    for row in _rows(paths):
+
+    def read(row: dict) -> dict:
         with storage.open_input_stream(f"{base}/{row['path']}", compression=None) as stream:
-            content = stream.read()
-        held.append({"path": row["path"], "content": content})
-        held_bytes += len(content)
-        if held_bytes >= _BYTES_PER_BATCH or len(held) >= _ENTRIES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(held, _FILES)
-            held, held_bytes = [], 0
+            return {"path": row["path"], "content": stream.read()}
+
+    held, held_bytes = [], 0
+    with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+        for rows in _chunks(_rows(paths), _READS_AT_ONCE):
+            for file in pool.map(read, rows):
+                held.append(file)
+                held_bytes += len(file["content"])
+                if held_bytes >= _BYTES_PER_BATCH or len(held) >= _ENTRIES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(held, _FILES)
+                    held, held_bytes = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, _FILES)
 

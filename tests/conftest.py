@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from signalmill import build_session
+from signalmill.sources.jdbc import Database, embedded_database
 from signalmill.sources.lake import FolderLake
 from signalmill.sources.warehouse import Warehouse
 from tests.builders import write_dataset
@@ -52,6 +53,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> FolderLake:
     return FolderLake(spark, str(tmp_path / "lake"))

@@ -4,7 +4,6 @@ import pytest
 
 from signalmill import schemas
 from signalmill.cli import main
-from signalmill.sources.jdbc import embedded_database
 from tests.builders import event, frame, lake_path, page, put_files
 from tests.comparing import rows_of
 
@@ -19,7 +18,7 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_the_jobs_run_one_after_another(spark, run, warehouse, tmp_path, capsys):
+def test_the_jobs_run_one_after_another(spark, run, warehouse, database, tmp_path, capsys):
     frame(spark, [page("acme", 1, 1, [3, 2, 1])], schemas.FEED_PAGES).write.parquet(str(tmp_path / "pages"))
     put_files(tmp_path, {"suppression-list": "user_id,user_login,reason\n9,bot,automation\n"})
     settings = ["--as-of=2025-04-01T06:00", "--score-threshold=9"]
@@ -27,7 +26,7 @@ def test_the_jobs_run_one_after_another(spark, run, warehouse, tmp_path, capsys)
     assert run("run", "pages lake warehouse ledger suppression-list", *settings) == 0
     assert (tmp_path / "ledger").is_dir()
     assert rows_of(warehouse.read("aud_high_intent_users"), "user_login", "score_last_n_days") == [("ann", 9)]
-    assert run("export", "warehouse", f"--jdbc-url={embedded_database(spark).url}") == 0
+    assert run("export", "warehouse", f"--jdbc-url={database.url}") == 0
     assert run("report", "warehouse") == 0
     assert "acme/api" in capsys.readouterr().out
     assert run("freshness", "warehouse", "--as-of=2025-04-08T06:00") == 0

@@ -8,7 +8,7 @@ import pytest
 
 from signalmill import schemas, scratch
 from signalmill.plans import delivery
-from signalmill.sources.jdbc import Database, embedded_database
+from signalmill.sources.jdbc import Database
 from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list
 from tests.builders import files_below, frame, lake_path, put_files, utc
@@ -83,11 +83,11 @@ def test_a_damaged_list_fails_loudly(spark, tmp_path, content):
         read_suppression_list(spark, str(tmp_path / "list.csv")).collect()
 
 
-def test_an_export_replaces_the_table_and_changes_no_value(spark):
+def test_an_export_replaces_the_table_and_changes_no_value(spark, database):
     schema = "user_id long, user_login string, seen_at timestamp, is_new boolean"
     extremes = (2**63 - 1, "é😀" * 30_000, utc("2025-03-09T05:45:00.123456"), True)
     rows = [extremes, (-(2**63), "", None, False), (None, None, None, None)]
-    tables, database = {"people": frame(spark, rows, schema)}, embedded_database(spark)
+    tables = {"people": frame(spark, rows, schema)}
     database.replace_table("people", frame(spark, [(1,)], "older int"))
     delivery.export_tables(tables, database)
     assert rows_of(database.read_table("people", like=tables["people"])) == rows_of(tables["people"])
