@@ -1,7 +1,7 @@
 """Repositories that a user has not touched yet, from who engages with what.
 
-Each user has a *home*, the repository with most of their events, and vouches for a tie between it and
-each other repository they touch. That is one tie per link, where plain co-occurrence would need all
+Each user has a *home*, the repository that is most typical of them, and vouches for a tie between it
+and each other repository they touch. That is one tie per link, where plain co-occurrence would need all
 pairs of a user's repositories. A user is offered the strongest ties of their home, and after those
 the most popular repositories.
 """
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.operators.marts import engagement_links
-from signalmill.operators.skew import with_running_total
+from signalmill.operators.skew import attach_totals, with_running_total
 from signalmill.scratch import materialize
 
 # A user who needs more list positions than this has them generated by several tasks.
@@ -24,14 +24,15 @@ def repo_recommendations(fact: DataFrame, count: int = 5) -> DataFrame:
     so its first ``n + count`` always hold the answer.
     """
     links = materialize(engagement_links(fact, "events_count"))
+    audiences = links.groupBy("repo_id").agg(F.count("*").alias("audience"))
+    # A user's events count for less in a repository that everyone visits.
+    home = "min_by(repo_id, struct(-weight / sqrt(sqrt(audience)), repo_id)) AS home"
     users = materialize(
-        links.groupBy("user_id").agg(
-            F.expr("min_by(repo_id, struct(-weight, repo_id)) AS home"), F.count("*").alias("repos")
-        )
+        attach_totals(links, audiences, "repo_id").groupBy("user_id").agg(F.expr(home), F.count("*").alias("repos"))
     )
     candidates = (
         _positions_needed(users, count)
-        .join(_ranked_lists(links, users), ["is_tie", "home", "position"])
+        .join(_ranked_lists(links, users, audiences), ["is_tie", "home", "position"])
         .groupBy("user_id", "repo_id")
         .agg(F.max("affinity").alias("affinity"))
         .join(links, ["user_id", "repo_id"], "left_anti")
@@ -40,7 +41,7 @@ def repo_recommendations(fact: DataFrame, count: int = 5) -> DataFrame:
     return candidates.select("user_id", place.alias("place"), "repo_id", "affinity").where(F.col("place") <= count)
 
 
-def _ranked_lists(links: DataFrame, users: DataFrame) -> DataFrame:
+def _ranked_lists(links: DataFrame, users: DataFrame, audiences: DataFrame) -> DataFrame:
     """Every home's ties, and the one popularity list, with each entry's ``position``."""
     # The more repositories a user spreads over, the less each of their ties says.
     ties = (
@@ -51,9 +52,7 @@ def _ranked_lists(links: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.expr("sum(vote) / 100 AS affinity"), F.lit(True).alias("is_tie"))
     )
     # A negative affinity puts mere popularity below every tie.
-    popular = links.groupBy("repo_id").agg(
-        F.expr("-1 / count(*) AS affinity"), F.lit(False).alias("is_tie"), F.expr("0L AS home")
-    )
+    popular = audiences.selectExpr("repo_id", "-1 / audience AS affinity", "false AS is_tie", "0L AS home")
     best_first = [F.desc("affinity"), "repo_id"]
     return with_running_total(ties.unionByName(popular), "position", F.lit(1), ["is_tie", "home"], best_first)
 

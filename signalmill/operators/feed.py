@@ -59,9 +59,9 @@ def _delivered(pages: DataFrame, fields: StructType, elements: str) -> DataFrame
     """
     events = F.coalesce(F.array_size("parsed"), F.lit(0))
     counted = (
-        pages.dropDuplicates(PAGE)
-        .selectExpr(*PAGE, "body", f"{_if_answered(parse_objects('body', fields))} AS parsed")
+        pages.selectExpr(*PAGE, "body", f"{_if_answered(parse_objects('body', fields))} AS parsed")
         .select(*PAGE, events.alias("events"), F.when(events > 0, F.expr(elements)).alias("elements"))
+        .dropDuplicates(PAGE)
         .withColumn("events_before", F.sum("events").over(_earlier_pages()))
     )
     return (

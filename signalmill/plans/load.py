@@ -1,6 +1,7 @@
 """The loader: from lake files to the raw table, each file once and each event id once."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -95,9 +96,9 @@ def unrecorded_files(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return lake.read(lambda files: not_in_ledger(files, warehouse.read("file_ledger")))
 
 
-def validate(files: DataFrame, stop_at_bad_file: bool = True) -> Load:
-    """Parse every line of ``files`` and decide which files may load."""
-    parsed = spool(parse_files(files))
+def validate(files: DataFrame, stop_at_bad_file: bool = True, keep: Callable[[DataFrame], DataFrame] = spool) -> Load:
+    """Parse every line of ``files``, ``keep`` the result, and decide which files may load."""
+    parsed = keep(parse_files(files))
     outcomes = materialize(file_outcomes(parsed, stop_at_bad_file))
     counts = outcomes.selectExpr("count_if(status = 'loaded')", "count_if(status = 'failed')", "nvl(sum(bad_lines), 0)")
     return Load(parsed, outcomes, *counts.first())

@@ -27,8 +27,8 @@ class Dataset:
         return self._folder.has(f"{name}.parquet")
 
     def feed_pages(self) -> DataFrame:
-        """Captured answers of the event feed, one row per page."""
-        return self._read_json_table("feed_pages", schemas.FEED_PAGES, "org", "poll_id", "page_no")
+        """Captured answers of the event feed, one row per page; a page may come many times."""
+        return self._read_json_table("feed_pages", schemas.FEED_PAGES)
 
     def ingest_checkpoints(self) -> DataFrame:
         """Each org's id mark from before the captured polls."""
@@ -57,13 +57,13 @@ class Dataset:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name))
 
-    def _read_json_table(self, name: str, schema: StructType, *key: str) -> DataFrame:
+    def _read_json_table(self, name: str, schema: StructType, *unique_key: str) -> DataFrame:
         """Read a table whose rows cost far more to parse than to scan.
 
-        JSON compresses so well that a table of few splits can still be minutes of work. Such a table
-        is spread over all cores. One with a split for every other core is never shuffled.
+        JSON compresses so well that a table of few splits can still be minutes of work. If its splits
+        would leave over half of the cores idle, it is spread over all. A larger table is never shuffled.
         """
         rows = self._read(name, schema)
         cores = self.spark.sparkContext.defaultParallelism
         splits = self._folder.size_of(f"{name}.parquet") / _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, *key) if splits < cores / 2 else rows
+        return rows.repartition(cores, *unique_key) if splits < cores / 2 else rows

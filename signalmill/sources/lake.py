@@ -20,8 +20,6 @@ cloudpickle.register_pickle_by_value(file_tasks)
 # Narrows a DataFrame with a ``path`` column to the files that are wanted.
 FileChoice = Callable[[DataFrame], DataFrame]
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def all_files(files: DataFrame) -> DataFrame:
     """The choice that leaves no file out."""
@@ -112,8 +110,12 @@ class FolderLake:
         Spark's file source leaves out empty files and names that start with ``_`` or ``.``.
         """
         self._folder.create()
-        # By default, Spark would start one task per file just to learn its size.
-        session = session_with(self._spark, {_LISTING_TASKS: str(self._tasks)})
+        # Spark's defaults suit large files: a task per file to learn its size, and one per 32 files to read them.
+        small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self._tasks),
+            "spark.sql.files.openCostInBytes": "128k",
+        }
+        session = session_with(self._spark, small_files)
         files = (
             session.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length long, content binary")

@@ -134,7 +134,10 @@ def test_recommendations_equal_scoring_every_repository(spark):
     events = {user: {repo: draw.randint(1, 3) for repo in own} for user, own in repos.items()}
     events |= {100 + missing: dict.fromkeys(range(missing, 30), 1) for missing in (0, 2, 7)}
     audience, ties = Counter(repo for own in events.values() for repo in own), defaultdict(Counter)
-    homes = {user: min(own, key=lambda repo, own=own: (-own[repo], repo)) for user, own in events.items()}
+    homes = {
+        user: min((-count / sqrt(sqrt(audience[repo])), repo) for repo, count in own.items())[1]
+        for user, own in events.items()
+    }
     for user, own in events.items():
         for repo in own.keys() - {homes[user]}:
             ties[homes[user]][repo] += ceil(100 / sqrt(len(own) - 1))
