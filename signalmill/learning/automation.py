@@ -21,11 +21,11 @@ _TRAITS = (
     "CAST(weekday(event_date) >= 5 AS INT)",
     "sin(clock_angle)",
     "cos(clock_angle)",
-    "1",
 )
 
-# A trait's share of a user's events, scaled up by how many events vouch for it. Volume counts too.
-_FEATURES = (*(f"avg({trait}) * sqrt(least(count(*), 100))" for trait in _TRAITS), "log(count(*))")
+# A trait's mean over a user's events says more the more events there are, up to a point.
+_EVIDENCE = "sqrt(least(count(*), 100))"
+_FEATURES = (*(f"avg({trait}) * {_EVIDENCE}" for trait in _TRAITS), _EVIDENCE, "log(count(*))")
 
 
 def automation_likelihood(events: DataFrame, suppressed: DataFrame, folds: int = 5) -> DataFrame:

@@ -37,6 +37,7 @@ def repo_audience_overlap(links: DataFrame, min_shared: int = 3, repos_per_shard
     pairs = _count_pairs(proposers, repos_per_shard)
     for side in "ab":
         pairs = pairs.join(repos.toDF(f"repo_{side}", f"aside_{side}", f"users_{side}"), f"repo_{side}")
+    # A user whom one repository of a pair set aside is shared if they are linked to the other.
     return (
         pairs.selectExpr("*", "explode(array_union(aside_a, aside_b)) AS user_id")
         .selectExpr("*", "if(array_contains(aside_a, user_id), repo_b, repo_a) AS repo_id")

@@ -42,6 +42,21 @@ def test_what_needs_a_look_shows_in_the_exit_status(run, warehouse, tmp_path):
     assert run("build", "warehouse suppression-list", "--gated") == 1
 
 
+def test_a_streamed_feed_can_be_replayed_compacted_and_screened(spark, run, warehouse, tmp_path):
+    body = f"[{event(2, user=None)},{event(1)}]"
+    frame(spark, [page("acme", 1, 1, body)], schemas.FEED_PAGES).write.parquet(str(tmp_path / "pages"))
+    put_files(tmp_path, {"suppression-list": "user_id,user_login,reason\n,unknown,\n"})
+
+    assert run("stream-ingest", "pages lake warehouse stream-checkpoint") == 0
+    assert run("ingest", "pages lake warehouse") == 0
+    assert run("compact", "lake archive") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "archive")), "event_id", "copies") == [("1", 1), ("2", 1)]
+    assert run("replay", "lake warehouse", "--first-hour=2025-03-30T10", "--last-hour=2025-03-30T10") == 0
+    assert run("build", "warehouse suppression-list", "--gated", "--screen") == 0
+    assert rows_of(warehouse.read("quarantined_raw_events"), "event_id") == [("2",)]
+    assert rows_of(warehouse.read("quarantined_suppressed_users"), "user_login") == [("unknown",)]
+
+
 def test_an_existing_raw_table_can_be_adopted(run, warehouse, datasets):
     assert run("adopt", "warehouse", "raw_events", f"--parquet={datasets['odd']}/raw_events.parquet") == 0
     assert warehouse.read("raw_events").count() > 700

@@ -1,13 +1,17 @@
 """The lake, the CSV list, the relational export and scratch space."""
 
 import random
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from signalmill import schemas, scratch
 from signalmill.plans import delivery
+from signalmill.sources import file_tasks
 from signalmill.sources.jdbc import Database
 from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list
@@ -54,6 +58,12 @@ def test_files_are_chosen_before_any_content_is_read(lake, tmp_path):
     assert rows_of(lake.read(choose), "content") == [("x",)]
 
 
+def test_file_tasks_load_where_the_package_is_not_installed():
+    task = cloudpickle.dumps([file_tasks.descend, file_tasks.read_files, file_tasks.write_files])
+    load = "import pickle, sys; sys.modules['signalmill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, check=True, timeout=120)
+
+
 def test_the_suppression_list_survives_csv(spark, tmp_path):
     draw = random.Random(3)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "😀", "null", "\ufeff", "\0", "'"]
