@@ -114,7 +114,7 @@ def commit_rows(load: Load, rows: DataFrame, warehouse: Warehouse) -> None:
     run_together(warehouse.spark, writes)
     log.info("loaded %d files", load.loaded_files)
     if load.bad_lines:
-        log.warning("%d bad lines stopped %d orgs; see the rejected_lines table", load.bad_lines, load.failed_files)
+        log.warning("%d bad lines are in rejected_lines; %d orgs are stopped", load.bad_lines, load.failed_files)
 
 
 def record_files(paths: DataFrame, warehouse: Warehouse, updated_at: datetime) -> None:
