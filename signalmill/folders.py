@@ -1,5 +1,9 @@
 """Small metadata operations on any file system that Spark can reach. Data never moves through here."""
 
+import atexit
+import shutil
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,12 +39,16 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._file_system.exists(self._path):
-            raise FileExistsError(self.uri)
-        self.create()
-        self._file_system.deleteOnExit(self._path)
+    def new_temporary_child(self, prefix: str) -> str:
+        """Make a subfolder with a random name, to be removed when the application ends, and return its location."""
+        made = self._new_path(self.child(f"{prefix}-{uuid.uuid4().hex}"))
+        self._file_system.mkdirs(made)
+        if self.uri.startswith("file:"):
+            # Hadoop deletes local files so slowly that it would hold up the exit and then give up.
+            atexit.register(shutil.rmtree, made.toUri().getPath(), ignore_errors=True)
+        else:
+            self._file_system.deleteOnExit(made)
+        return made.toString()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

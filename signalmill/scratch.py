@@ -32,9 +32,7 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared folder that is removed when the application ends."""
-    folder = Folder(spark, new_location(spark, purpose))
-    folder.create_temporary()
-    return folder.uri
+    return Folder(spark, f"{shared_folder(spark)}/signalmill").new_temporary_child(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

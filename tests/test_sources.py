@@ -1,8 +1,10 @@
 """The lake, the CSV list, the relational export and scratch space."""
 
+import atexit
 import random
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +12,7 @@ import pytest
 from pyspark import cloudpickle
 
 from signalmill import schemas, scratch
+from signalmill.folders import Folder
 from signalmill.plans import delivery
 from signalmill.sources import file_tasks
 from signalmill.sources.jdbc import Database
@@ -116,6 +119,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch.materialize(spark.range(3)).count() == 3 and shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_a_newly_made_temporary_folder_is_removed_at_exit(spark, tmp_path, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    put_files(tmp_path, {"earlier": "x"})
+    made = Folder(spark, str(tmp_path)).new_temporary_child("work")
+    spark.range(3).write.parquet(f"{made}/rows")
+    for clean_up in at_exit:
+        clean_up()
+    assert [path.name for path in tmp_path.iterdir()] == ["earlier"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
