@@ -1,22 +1,11 @@
-"""Communities: the connected components of the graph of users and repositories.
+"""Communities: the connected components of the graph of users and repositories."""
 
-Edges are rewired until each component is a star around its smallest user, by the alternating large-star
-and small-star steps of Kiveris et al. (SoCC 2014). The number of passes grows with the logarithm of a
-component's size and not with its diameter. No step gathers a node's neighbours in one task.
-"""
-
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.components import EDGES_IN_MEMORY, component_stars
 from signalmill.operators.skew import attach_totals
-from signalmill.scratch import materialize, spool
-
-# The most edges that a task holds at a time while it shortens the paths among them.
-EDGES_IN_MEMORY = 1_000_000
+from signalmill.scratch import materialize
 
 
 def engagement_communities(links: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -30,7 +19,7 @@ def engagement_communities(links: DataFrame, edges_in_memory: int = EDGES_IN_MEM
     repos = stand_ins.selectExpr("'repo' AS node_type", "repo_id AS node_id", "parent AS node")
     members = materialize(
         users.unionByName(repos)
-        .join(_stars(edges, edges_in_memory), "node", "left")
+        .join(component_stars(edges, edges_in_memory), "node", "left")
         .selectExpr("node_type", "node_id", "coalesce(parent, node) AS community_id")
     )
     sizes = members.groupBy("community_id").agg(
@@ -38,59 +27,3 @@ def engagement_communities(links: DataFrame, edges_in_memory: int = EDGES_IN_MEM
         F.expr("count_if(node_type = 'repo') AS community_repos"),
     )
     return attach_totals(members, sizes, "community_id").select(*members.columns, "community_users", "community_repos")
-
-
-def _stars(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Rewire edges from a ``node`` to a smaller ``parent`` until each parent is its component's smallest node."""
-    while True:
-        edges = spool(_shorten_paths(edges.where("node != parent").distinct(), edges_in_memory))
-        both_ways = edges.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
-        neighbours = both_ways.groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
-        if neighbours.where("smallest < node AND degree > 1").isEmpty():
-            return edges
-
-        # Large star: hand each node's larger neighbours to the smallest node around it.
-        edges = materialize(
-            attach_totals(both_ways.where("neighbour > node"), neighbours, "node")
-            .selectExpr("neighbour AS node", "least(node, smallest) AS parent")
-            .distinct()
-        )
-        # Small star: hand each node and all its parents to the smallest of them.
-        smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-        edges = attach_totals(edges, smallest, "node").selectExpr(
-            "if(parent = smallest, node, parent) AS node", "smallest AS parent"
-        )
-
-
-def _shorten_paths(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Within each bounded run of edges, link every node straight to the smallest one it reaches.
-
-    This needs no shuffle and keeps all components, while it saves passes and shrinks the later ones.
-    """
-
-    def as_stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([batch[column].to_numpy() for column in ("node", "parent") for batch in batches])
-        ids, positions = np.unique(ends, return_inverse=True)
-        left, right = np.split(positions, 2)
-        root = np.arange(len(ids))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        is_leaf = ids[root] != ids
-        return pa.record_batch({"node": ids[is_leaf], "parent": ids[root[is_leaf]]})
-
-    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for start in range(0, len(batch), edges_in_memory):
-                piece = batch.slice(start, edges_in_memory)
-                if count + len(piece) > edges_in_memory:
-                    yield as_stars(held)
-                    held, count = [], 0
-                held.append(piece)
-                count += len(piece)
-        if held:
-            yield as_stars(held)
-
-    return edges.mapInArrow(shorten, "node long, parent long")

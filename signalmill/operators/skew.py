@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalmill.scratch import materialize
 
 SLICE = "_slice"
+_SALT = "_salt"
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -19,6 +20,21 @@ def attach_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inne
     return rows.join(totals.repartition(F.xxhash64(key)), key, how)
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with few rows per key, dealing each key's rows over all tasks by ``spread_by``.
+
+    A row of the table is copied only to the tasks that ask for it, so rare keys cost no copies. This needs
+    no help from adaptive execution. ``rows`` is read twice, the first time only for its keys.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    copies = salted.select(*keys, _SALT).distinct().join(table, keys)
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def in_slices(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order``. Slices are about equally large, whatever the keys.
 

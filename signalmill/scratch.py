@@ -6,10 +6,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.folders import Folder
-from signalmill.session import is_single_machine
+from signalmill.session import configured, is_single_machine
 
 _SETTING = "spark.checkpoint.dir"
 
+_WHILE_SPOOLING = {
+    # Once the rows are stored, the shuffles that led to them only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -48,5 +53,6 @@ def spool(rows: DataFrame) -> DataFrame:
     planner learns the true size. A checkpoint keeps the estimate, which self-joins in a loop inflate.
     """
     location = f"{temporary_folder(rows.sparkSession, 'spool')}/rows"
-    rows.write.parquet(location)
+    with configured(rows.sparkSession, _WHILE_SPOOLING):
+        rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

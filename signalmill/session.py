@@ -1,7 +1,8 @@
 """Creating Spark sessions, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -55,6 +56,19 @@ def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     return session
 
 
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``conf`` to the session for the duration of a block."""
+    replaced = {key: old for key, value in conf.items() if (old := spark.conf.get(key)) != value}
+    for key in replaced:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key, old in replaced.items():
+            spark.conf.set(key, old)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
