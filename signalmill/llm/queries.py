@@ -1,14 +1,39 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
 Each function takes ``(spark, data_dir)``. The folder holds ``documents``, ``labels``, ``pages`` and
-``embeddings``, each as ``<name>.parquet``.
+``embeddings``, each as ``<name>.parquet``. Tokenizers come from ``tokenizer_dir`` or ``TOKENIZER_DIR``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from signalmill.llm import sentence_pieces
 from signalmill.llm.exact_dedup import exact_duplicates_within
 from signalmill.llm.jaccard_join import near_duplicate_groups
+from signalmill.llm.language_id import evidence_of_documents, evidence_of_pages, identify_languages
+from signalmill.llm.language_model import fit_language_model
+from signalmill.llm.license_scan import scan_licenses
+from signalmill.llm.packing import cut_pieces, pack_pieces
+from signalmill.llm.quality import fit_quality_model, score_quality
+from signalmill.llm.secret_scan import RANDOM, scan_secrets
+from signalmill.llm.token_ids import tokenizer_file
 from signalmill.llm.top_k_search import quantize, top_k_search
+from signalmill.llm.url_filter import filter_urls, seeds_by_name
+
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+QUALITY_THRESHOLD = 0.7
+
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+# What makes a site a seed of trust, and what makes it a seed of distrust.
+TRUSTED_SUFFIXES = ("edu", "gov", "org")
+BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,11 +47,85 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of what the fixed rules alone find."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    by_rule = f"filter(spans, s -> s.kind != '{RANDOM}')"
+    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")),
+        f"sha2({listed(by_rule)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for its text."""
     return exact_duplicates_within(read_table(spark, data_dir, "documents"))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes. ``score`` is its best matching notice's containment, or 0."""
+
+    def listed(labels: str) -> str:
+        return f"array_join(array_sort(array_distinct({labels})), ',')"
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.word) AS first_word",
+        "array_max(phrases.word) AS last_word",
+        f"{listed('phrases.label')} AS base_labels",
+        f"{listed('concat(phrases.label, notices.label)')} AS labels",
+        "coalesce(array_max(notices.containment), 0D) AS score",
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return sentence_pieces.decode(encoded, model).selectExpr(
+        "doc_id", "chunks", "bigint(size(ids)) AS n_ids", "ids", "xxhash64(text) = text_hash AS round_trip"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, and by which rule or which standing of its site."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, seeds_by_name(pages, TRUSTED_SUFFIXES, BLOCKED_WORDS))
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality. The labels of a quarter of the ids are held out, to measure the model on."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every page. A row has a ``doc_id`` or a ``page_id``.
+
+    The documents' ``lang`` only trains the text model, and is no evidence about any one of them.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    pages = evidence_of_pages(read_table(spark, data_dir, "pages"))
+    evidence = evidence_of_documents(docs).unionByName(pages, allowMissingColumns=True)
+    return identify_languages(evidence, fit_language_model(docs), keys=("doc_id", "page_id"))
