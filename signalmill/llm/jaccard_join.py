@@ -5,33 +5,33 @@ a set spends ``H + 1`` steps on its segments, one for "equal here" and a second
 apart here", every partner passes one of these tests. The join runs as follows.
 
 1. Equal sets become one class, and only its smallest document goes on.
-2. A set with over ``H`` segments that nobody shares needs no index: those steps find no one.
-3. The rest index each segment's subset and its one-deletion neighbours.
-4. Each set takes the steps with the shortest lists, which steers it around boilerplate.
-5. Candidates are verified on their words.
-
-For groups, likely links are verified first and then only the pairs that are not yet connected. A large
-group of near copies thus costs a few comparisons per member, and still no link between groups is missed.
+2. A set with over ``H`` segments that nobody shares is done, since those steps find no one.
+3. For groups, each remaining set first tries the set that leads most of its segments' lists. A large group
+   of near copies is thus connected by one comparison per member.
+4. Sets that still share enough shingles with other groups index each segment's subset and its one-deletion
+   neighbours. Each takes the steps with the shortest lists, which steers it around boilerplate.
+5. All candidates that are not connected yet are verified on their words, so no link between groups is missed.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.llm import shingles
 from signalmill.llm.documents import keep_documents, whole_texts
-from signalmill.llm.shingles import BANDS, Similarity
+from signalmill.llm.shingles import BANDS, SKETCH_WORDS, Similarity
 from signalmill.operators.components import component_stars
 from signalmill.operators.skew import look_up
 from signalmill.scratch import spool
 
-# An index list lies on up to 64 shelves, so that no task gets all of a long one. A long marks those in use.
-_SHELF = "CAST(pmod(xxhash64(doc_id), 64) AS int)"
 _BAND = f"CAST(signature & {BANDS - 1} AS int)"
 _LIST = ["signature", "is_whole"]
-_LEADERS_TRIED = 2
+
+# Leaders are picked on this many segments of a band. A poor pick costs time later, but never a link.
+_SEGMENTS_FOR_LEADERS = 48
+# A longer index list is cut into shelves of about this many entries, which different tasks search.
+_ENTRIES_PER_SHELF = 10_000
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -41,9 +41,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Of rows that share an id, the one with the most shingles stands for the document.
     """
     members = _classes(docs, similarity)
-    index = _SegmentIndex.over(docs, members, similarity)
-    stars = component_stars(_edges(index.verified(index.likely_pairs())))
-    bridges = spool(_edges(index.verified(index.pairs_across(stars))))
+    sets = _undecided(docs, members, similarity)
+    stars = component_stars(_edges(_verified(_likely_pairs(sets, similarity), sets, similarity)))
+    bridges = spool(_edges(_links_across(stars, sets, similarity)))
     if not bridges.isEmpty():
         stars = component_stars(stars.unionByName(bridges))
     return look_up(members, stars.withColumnRenamed("node", "class_id"), "class_id", "doc_id", "left").selectExpr(
@@ -58,9 +58,8 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     quadratically many, so prefer :func:`near_duplicate_groups` unless the links themselves are wanted.
     """
     members = _classes(docs, similarity)
-    index = _SegmentIndex.over(docs, members, similarity)
     unconnected = members.selectExpr("doc_id AS node", "doc_id AS parent").where(F.lit(False))
-    links = index.verified(index.pairs_across(unconnected)).selectExpr(
+    links = _links_across(unconnected, _undecided(docs, members, similarity), similarity).selectExpr(
         "least(doc_id, partner_id) AS class_id",
         "greatest(doc_id, partner_id) AS partner_class_id",
         "common / total AS similarity",
@@ -73,77 +72,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_documents(docs, near_duplicate_groups(docs, similarity).where("doc_id = component_id"))
 
 
-@dataclass(frozen=True)
-class _SegmentIndex:
-    """The stored ``texts`` of the sets that may link, the ``postings`` of shared lists and the chosen ``probes``."""
-
-    similarity: Similarity
-    texts: DataFrame
-    postings: DataFrame
-    probes: DataFrame
-
-    @classmethod
-    def over(cls, docs: DataFrame, members: DataFrame, similarity: Similarity) -> "_SegmentIndex":
-        undecided = spool(_undecided(docs, members, similarity))
-        texts = spool(whole_texts(docs).join(undecided, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
-        postings = spool(_shared_postings(texts, similarity))
-        return cls(similarity, texts.select("doc_id", "text"), postings, spool(_cheapest_probes(postings, similarity)))
-
-    def likely_pairs(self) -> DataFrame:
-        """Pair each set with the most central sets that probe its lists: those whose cheapest probes find most."""
-        standing = F.struct("total_cost", F.col("doc_id").alias("partner_id"), F.col("size").alias("partner_size"))
-        leaders = self.probes.groupBy("signature").agg(F.max(standing).alias("leader"))
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("total_cost"), F.desc("partner_id")))
-        return (
-            look_up(self.probes.select("signature", "doc_id", "size"), leaders, "signature", spread_by="doc_id")
-            .select("doc_id", "size", "leader.*")
-            .where("doc_id != partner_id")
-            .where(f"100 * least(size, partner_size) >= {self.similarity.percent} * greatest(size, partner_size)")
-            .distinct()
-            .withColumn("place", place)
-            .where(F.col("place") <= _LEADERS_TRIED)
-            .select("doc_id", "partner_id")
-        )
-
-    def pairs_across(self, stars: DataFrame) -> DataFrame:
-        """Every candidate pair that ``stars`` does not connect. The larger set of a pair finds the smaller.
-
-        Lists are first matched by component and shelf, so that pairs within a component are never formed.
-        """
-
-        def placed(rows: DataFrame) -> DataFrame:
-            return rows.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-                *_LIST, "doc_id", "size", "coalesce(parent, doc_id) AS component", f"{_SHELF} AS shelf"
-            )
-
-        asking = placed(self.probes)
-        listed = placed(self.postings.where(f"size <= shiftleft(1L, {_BAND})")).toDF(
-            *_LIST, "partner_id", "partner_size", "partner_component", "partner_shelf"
-        )
-        own_place, partner_place = [*_LIST, "component", "shelf"], [*_LIST, "partner_component", "partner_shelf"]
-        meetings = spool(
-            asking.select(own_place)
-            .distinct()
-            .join(listed.select(partner_place).distinct(), _LIST)
-            .where("component != partner_component")
-        )
-        return (
-            asking.join(meetings, own_place)
-            .join(listed.join(meetings, partner_place), meetings.columns)
-            .where("partner_size < size OR partner_size = size AND partner_id < doc_id")
-            .where(f"100 * partner_size >= {self.similarity.percent} * size")
-            .select("doc_id", "partner_id")
-            .distinct()
-        )
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that truly link, with the sizes of their intersection and union."""
-        with_text = look_up(spool(pairs), self.texts, "doc_id", spread_by="partner_id")
-        with_both = look_up(with_text, self.texts.toDF("partner_id", "partner_text"), "partner_id", spread_by="doc_id")
-        overlaps = with_both.mapInArrow(partial(shingles.measure_overlaps, self.similarity), shingles.OVERLAPS)
-        return overlaps.where(f"100 * common >= {self.similarity.percent} * total")
-
-
 def _edges(links: DataFrame) -> DataFrame:
     return links.selectExpr("greatest(doc_id, partner_id) AS node", "least(doc_id, partner_id) AS parent")
 
@@ -154,23 +82,23 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         whole_texts(docs)
         .mapInArrow(partial(shingles.summarise, similarity), shingles.SUMMARIES)
         .groupBy("doc_id")
-        .agg(F.max(F.struct("size", "set_digest", "text_hash")).alias("chosen"), F.count("*").alias("row_count"))
+        .agg(F.max(F.struct("size", "set_digest", "text_hash", "sketch")).alias("chosen"), F.count("*").alias("row_count"))
         .select("doc_id", "chosen.*", "row_count")
     )
     classes = sets.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
     return spool(
         look_up(sets, classes, "set_digest", spread_by="doc_id").selectExpr(
-            "doc_id", "text_hash", "size", "row_count", "if(size = 0, doc_id, first_id) AS class_id"
+            "doc_id", "text_hash", "size", "sketch", "row_count", "if(size = 0, doc_id, first_id) AS class_id"
         )
     )
 
 
 def _undecided(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The classes whose unshared segments are too few to rule out a link, with the ``bands`` where that is so."""
+    """``doc_id``, ``text``, ``size`` and ``sketch`` of the classes with too few unshared segments to rule out a link."""
     unshared = (
         whole_texts(docs)
         .select("doc_id", "text")
-        .mapInArrow(partial(shingles.sign_segments, similarity), shingles.SIGNATURES)
+        .mapInArrow(partial(shingles.sign_segments, similarity, None), shingles.SIGNATURES)
         .groupBy("signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
         .where("holders = 1")
@@ -180,34 +108,70 @@ def _undecided(docs: DataFrame, members: DataFrame, similarity: Similarity) -> D
     top = "shiftleft(1L, band)"
     bands = f"filter(sequence(0, {BANDS - 1}), band -> 2 * size > {top} AND 100 * {top} >= {similarity.percent} * size)"
     largest_partner = f"if(size > {top}, {top}, size * 100 DIV {similarity.percent})"
-    return (
+    undecided = spool(
         members.where("doc_id = class_id")
         .selectExpr("*", f"explode({bands}) AS band")
         .join(unshared, ["doc_id", "band"], "left")
         # The counts of rows that share an id are mixed up, and prove nothing.
         .where(f"row_count > 1 OR coalesce(unshared, 0) <= {similarity.differences_sql('size', largest_partner)}")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list("band").alias("bands"))
+        .select("doc_id", "text_hash", "size", "sketch")
+        .distinct()
+    )
+    return spool(whole_texts(docs).join(undecided, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]))
+
+
+def _likely_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each set with the one that leads most of its lists. A list's leader is the member on the longest lists."""
+    sign = partial(shingles.sign_segments, similarity, _SEGMENTS_FOR_LEADERS)
+    entries = sets.select("doc_id", "text").mapInArrow(sign, shingles.SIGNATURES)
+    centrality = F.sum("holders").over(Window.partitionBy("doc_id"))
+    shared = spool(_on_lists(entries, ["count(*) AS holders"], "holders > 1").withColumn("centrality", centrality))
+    return (
+        _on_lists(shared, ["max(struct(centrality, doc_id)).doc_id AS partner_id"], "true")
+        .groupBy("doc_id", "partner_id")
+        .count()
+        .groupBy("doc_id")
+        .agg(F.expr("max(struct(count, partner_id)).partner_id AS partner_id"))
+        .where("doc_id != partner_id")
+    )
+
+
+def _links_across(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link between two sets that ``stars`` does not connect."""
+    sets = spool(_contested(stars, sets, similarity))
+    entries = sets.select("doc_id", "text").mapInArrow(partial(shingles.index_entries, similarity), shingles.ENTRIES)
+    lengths = ["count_if(is_whole) AS wholes", "count_if(NOT is_whole) AS deletions"]
+    postings = spool(_on_lists(entries, lengths, "wholes > 0 AND wholes + deletions > 1"))
+    probes = spool(_cheapest_probes(postings, similarity))
+    return _verified(_candidates(probes, postings, sets, similarity), sets, similarity)
+
+
+def _contested(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets with their ``component``, if they have enough ``contested`` shingles: ones that another component has too."""
+    placed = sets.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
+        "doc_id", "text", "size", "sketch", "coalesce(parent, doc_id) AS component"
     )
+    held = placed.select("doc_id", "component", "text").mapInArrow(partial(shingles.list_shingles, similarity), shingles.SHINGLES)
+    in_common = _on_lists(held, ["min(component) != max(component) AS is_contested"], "is_contested")
+    counts = in_common.groupBy("doc_id").agg(F.count("*").alias("contested"))
+    return placed.join(counts, "doc_id").where(f"100 * contested >= {similarity.percent} * size")
 
 
-def _shared_postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries of the lists on which two sets can meet, with each list's ``wholes`` and ``deletions``."""
-    entries = texts.mapInArrow(partial(shingles.index_entries, similarity), shingles.ENTRIES)
-    entries = entries.withColumn("shelf", F.expr(_SHELF))
+def _on_lists(entries: DataFrame, aggregates: list[str], condition: str) -> DataFrame:
+    """The entries with the ``aggregates`` of all that have their signature, where these meet the ``condition``.
+
+    A list is dealt over 64 salts. One long marks those in use, so that only they get a copy of its aggregates.
+    """
+    salted = entries.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(64)).cast("int"))
     lists = (
-        entries.groupBy("signature")
-        .agg(
-            F.expr("count_if(is_whole) AS wholes"),
-            F.expr("count_if(NOT is_whole) AS deletions"),
-            F.expr("bit_or(shiftleft(1L, shelf)) AS shelves"),
-        )
-        .where("wholes > 0 AND wholes + deletions > 1")
-        .selectExpr("*", "explode(sequence(0, 63)) AS shelf")
-        .where("bit_get(shelves, shelf) = 1")
+        salted.groupBy("signature")
+        .agg(F.expr("bit_or(shiftleft(1L, salt)) AS salts"), *map(F.expr, aggregates))
+        .where(condition)
+        .selectExpr("*", "explode(sequence(0, 63)) AS salt")
+        .where("bit_get(salts, salt) = 1")
     )
     # The planner sizes both sides by the texts that they come from, far too small, and might broadcast one.
-    return entries.join(lists.drop("shelves").hint("merge"), ["signature", "shelf"]).drop("shelf")
+    return salted.join(lists.hint("merge"), ["signature", "salt"]).drop("salt", "salts")
 
 
 def _cheapest_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
@@ -237,3 +201,57 @@ def _cheapest_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
         .where((F.col("dearness") > all_steps - needed_steps) & (F.col("cost") > 0))
         .select("doc_id", "size", *_LIST, F.sum("cost").over(band).alias("total_cost"))
     )
+
+
+def _candidates(probes: DataFrame, postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that meet on a list and pass the cheap bounds. The larger set finds the smaller.
+
+    The members of a list's main component are only ever matched with the rest of it, never with each other.
+    """
+
+    def allows(contested: str, sizes: str) -> Column:
+        return F.expr(f"{100 + similarity.percent} * {contested} >= {similarity.percent} * ({sizes})")
+
+    in_own_band = postings.where(f"size <= shiftleft(1L, {_BAND})")
+    sides = [rows.selectExpr(*_LIST, "doc_id", f"{asks} AS asks") for rows, asks in ((probes, True), (in_own_band, False))]
+    visits = sides[0].union(sides[1]).join(sets.drop("text"), "doc_id")
+    lists = (
+        visits.groupBy(*_LIST, "component")
+        .agg(F.count("*").alias("visits"), F.min("size").alias("smallest"), F.bool_or("asks").alias("is_probed"))
+        .groupBy(_LIST)
+        .agg(
+            F.expr("max(struct(visits, component)).component AS main_component"),
+            F.expr(f"ceil(sum(visits) / {_ENTRIES_PER_SHELF}) AS shelves"),
+            F.min("smallest").alias("smallest"),
+            F.expr("bool_or(is_probed) AND count(*) > 1 AS is_needed"),
+        )
+        .where("is_needed")
+    )
+    visits = spool(look_up(visits, lists, _LIST, spread_by="doc_id").where(allows("contested", "size + smallest")))
+
+    asks, is_main = F.col("asks"), F.col("component") == F.col("main_component")
+    on_own_shelf = visits.withColumn("shelf", F.pmod(F.xxhash64("doc_id"), "shelves"))
+    on_every_shelf = visits.where(~is_main).withColumn("shelf", F.expr("explode(sequence(0L, shelves - 1))"))
+    flipped = " + ".join(f"bit_count(own.sketch[{word}] ^ other.sketch[{word}])" for word in range(SKETCH_WORDS))
+
+    def matched(asking: DataFrame, listed: DataFrame) -> DataFrame:
+        return (
+            asking.alias("own")
+            .join(listed.alias("other"), [*_LIST, "shelf"])
+            .where("own.component != other.component AND (other.size, other.doc_id) < (own.size, own.doc_id)")
+            .where(allows("least(own.contested, other.contested)", "own.size + other.size"))
+            .where(f"{flipped} <= {similarity.differences_sql('own.size', 'other.size')}")
+            .selectExpr("own.doc_id", "other.doc_id AS partner_id")
+        )
+
+    from_outside = matched(on_every_shelf.where(asks), on_own_shelf.where(~asks))
+    return from_outside.union(matched(on_own_shelf.where(asks & is_main), on_every_shelf.where(~asks))).distinct()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that truly link, with the sizes of their intersection and union."""
+    texts = sets.select("doc_id", "text")
+    with_text = look_up(spool(pairs), texts, "doc_id", spread_by="partner_id")
+    with_both = look_up(with_text, texts.toDF("partner_id", "partner_text"), "partner_id", spread_by="doc_id")
+    overlaps = with_both.mapInArrow(partial(shingles.measure_overlaps, similarity), shingles.OVERLAPS)
+    return overlaps.where(f"100 * common >= {similarity.percent} * total")

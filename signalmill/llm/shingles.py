@@ -7,12 +7,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from signalmill.llm.words import WHITE_SPACE, Words, scramble, text_slices
+from signalmill.llm.words import folded_word_hashes, scramble, text_slices
 
 # Band ``b`` holds the set sizes above ``2 ** (b - 1)`` up to ``2 ** b``. A signature ends in its band.
 BANDS = 32
 
-SUMMARIES = "doc_id long, text_hash long, size long, set_digest binary"
+# A sketch has this many 64-bit words. Each shingle flips one bit, so sketches differ in no more places than their sets.
+SKETCH_WORDS = 8
+
+SUMMARIES = "doc_id long, text_hash long, size long, set_digest binary, sketch array<long>"
+SHINGLES = "doc_id long, component long, signature long"
 SIGNATURES = "doc_id long, signature long"
 ENTRIES = "doc_id long, size long, segment long, signature long, is_whole boolean"
 OVERLAPS = "doc_id long, partner_id long, common long, total long"
@@ -52,36 +56,51 @@ class Similarity:
 
 
 def summarise(similarity: Similarity, batches: Batches) -> Batches:
-    """Each text's number of distinct shingles, and a 128-bit digest of their set."""
+    """Each text's number of distinct shingles, a 128-bit digest of their set, and its sketch."""
+
+    def sketch(shingles: np.ndarray) -> np.ndarray:
+        flips = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits)
+        return np.packbits(flips & 1).view(np.int64)
+
+    bits = 64 * SKETCH_WORDS
     for batch in text_slices(batches):
-        sets = _hashed_sets(similarity, batch)
+        sets = _hashed_sets(similarity, batch["text"])
         yield (
             batch.select(["doc_id", "text_hash"])
             .append_column("size", pa.array(map(len, sets), pa.int64()))
             .append_column("set_digest", pa.array([xxhash.xxh3_128_digest(each.tobytes()) for each in sets]))
+            .append_column("sketch", pa.array(map(sketch, sets), pa.list_(pa.int64())))
         )
 
 
-def sign_segments(similarity: Similarity, batches: Batches) -> Batches:
-    """A signature for what each text has in each segment of its bands, unless that is nothing."""
+def list_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    """One row for each distinct shingle of each text, with the text's ``component``."""
+    for batch in text_slices(batches):
+        sets = _hashed_sets(similarity, batch["text"])
+        rows = batch.select(["doc_id", "component"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+        yield rows.append_column("signature", pa.array(np.concatenate(sets).view(np.int64)))
+
+
+def sign_segments(similarity: Similarity, first: int | None, batches: Batches) -> Batches:
+    """A signature for what each text has in all or the ``first`` segments of its bands, unless that is nothing."""
     for batch in text_slices(batches):
         owners, parts = [], []
-        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), _hashed_sets(similarity, batch), strict=True):
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), _hashed_sets(similarity, batch["text"]), strict=True):
             for band in similarity.bands(len(shingles)):
                 segment_of, sums = _segment_sums(similarity, shingles, band)
+                is_filled = np.bincount(segment_of, minlength=len(sums)) > 0
                 owners.append(doc_id)
-                parts.append(_signatures(sums[np.bincount(segment_of, minlength=len(sums)) > 0], band))
+                parts.append(_signatures(sums[:first][is_filled[:first]], band))
         if parts:
             yield pa.record_batch({"doc_id": np.repeat(owners, list(map(len, parts))), "signature": np.concatenate(parts)})
 
 
 def index_entries(similarity: Similarity, batches: Batches) -> Batches:
-    """For each text and each of its ``bands``: every segment's whole subset, and each with one shingle deleted."""
+    """For each text and each of its bands: every segment's whole subset, and each with one shingle deleted."""
     for batch in text_slices(batches):
         parts = []
-        rows = zip(batch["doc_id"].to_pylist(), batch["bands"].to_pylist(), _hashed_sets(similarity, batch), strict=True)
-        for doc_id, bands, shingles in rows:
-            for band in bands:
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), _hashed_sets(similarity, batch["text"]), strict=True):
+            for band in similarity.bands(len(shingles)):
                 segment_of, sums = _segment_sums(similarity, shingles, band)
                 count = len(sums) + len(shingles)
                 entries = {
@@ -115,11 +134,10 @@ def measure_overlaps(similarity: Similarity, pairs: Batches) -> Batches:
         )
 
 
-def _hashed_sets(similarity: Similarity, batch: pa.RecordBatch) -> list[np.ndarray]:
+def _hashed_sets(similarity: Similarity, texts: pa.Array) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles."""
-    words = Words.split(batch["text"], WHITE_SPACE, lower=True)
     sets = []
-    for hashes in words.by_text(words.hashes()):
+    for hashes in folded_word_hashes(texts):
         shingles = hashes
         for skipped in range(1, min(similarity.words, len(hashes))):
             shingles = shingles[:-1] * _WORD_FACTOR + hashes[skipped:]

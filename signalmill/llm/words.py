@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 _SLICE_BYTES = 2 * 1024 * 1024
 _CACHED_WORDS = 1_000_000
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -87,6 +89,27 @@ class Words:
         return np.diff(np.concatenate([[0], np.cumsum(per_word, dtype=np.float64)])[self.bounds])
 
 
+def folded_word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, a 64-bit hash of each word between white space, with A to Z folded.
+
+    Most words fit in two 64-bit loads, which is several times faster than finding the distinct ones first.
+    """
+    data, offsets = _bytes_of(texts)
+    spaced = b" ".join([b"", *(data[start:end] for start, end in pairwise(offsets.tolist())), b" " * 16])
+    spaced = spaced.translate(bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower())
+    is_space = np.frombuffer(spaced, np.uint8) == ord(" ")
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    hashes = scramble(lengths.astype(np.uint64))
+    for skipped in (0, 8):
+        hashes = scramble(hashes ^ eight_bytes[starts + skipped] & _LOW_BYTES[np.clip(lengths - skipped, 0, 8)])
+    for word in np.flatnonzero(lengths > 16).tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(spaced[starts[word] : starts[word] + lengths[word]])
+    return np.split(hashes, np.searchsorted(starts, offsets[1:-1] + np.arange(1, len(offsets) - 1)))
+
+
 class WordCache:
     """Turns texts into token ids, calling ``encode`` only for words that it has not met lately."""
 
