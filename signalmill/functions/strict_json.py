@@ -3,7 +3,8 @@
 Left to itself, ``from_json`` has two habits that a loader cannot accept:
 
 - It stops after the first value, so ``{"id": 1} junk`` passes. Here the text is *sealed*: parsed
-  as the first element of an array, whose second and last element must turn out to be a marker.
+  as the first element of an array, whose second and last element must turn out to be the seal.
+  That is a character that the text does not hold, or else the text's digest, so it cannot be forged.
 - It rewrites what it returns as text: ``1.50`` becomes ``1.5``, long decimals lose digits, and the
   string ``"7"`` looks like the number. Such values are *boxed* into marked objects before parsing
   and unboxed afterwards.
@@ -11,14 +12,17 @@ Left to itself, ``from_json`` has two habits that a loader cannot accept:
 An ordinary event is parsed once. Only a row that this first parse leaves in doubt pays for more.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql.types import StructType
 
 from signalmill.functions.syntax import let, quoted
 
-# An arbitrary word that no real document holds.
-_MARK = "m7c41e09bd52f"
+# A word that no document can know.
+_MARK = f"m{secrets.token_hex(8)}"
+# JSON has this one spelling for U+0001, so a plain search tells whether a text holds it.
+_SEAL_CHARACTER = r"\u0001"
 _VALUE, _SEAL = f"get(sealed.{_MARK}, 0)", f"get(sealed.{_MARK}, 1)"
 
 _OPTIONS = (
@@ -35,8 +39,8 @@ _STABLE_TEXT = rf'(?:{_NAME}|:\s*+{_STRING}|(?!{_UNSTABLE_NUMBER})(?:\d++|[^"]))
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value, with nothing but white space around it."""
-    values = _from_json(f"""concat('[', {text}, ',"{_MARK}"]')""", "array<string>")
-    return f"(slice({values}, 2, 2) <=> array('{_MARK}'))"
+    values = _from_json(f"""concat('[', {text}, ',"', seal, '"]')""", "array<string>")
+    return let("seal", f"sha2({text}, 256)", f"slice({values}, 2, 2) <=> array(seal)")
 
 
 def parsing_steps(text: str, schema: StructType, name: str, verbatim: Sequence[str] | None = None) -> list[str]:
@@ -54,8 +58,8 @@ def parsing_steps(text: str, schema: StructType, name: str, verbatim: Sequence[s
 def parse_objects(text: str, schema: StructType) -> str:
     """Each element of a JSON array, read as by :func:`parsing_steps`; null if the text is no array."""
     first = schema.names[0]
-    sealed = _sealed(text, f"array<{schema.simpleString()}>", f'[{{"{first}":"{_MARK}"}}]')
-    is_intact = _is_intact(f"get({_SEAL}, 0).{first}")
+    sealed = _sealed(text, f"array<{schema.simpleString()}>", f'[{{"{first}":"{_SEAL_CHARACTER}"}}]')
+    is_intact = _is_intact(text, f"get({_SEAL}, 0).{first}")
     all_verbatim = f"forall({_VALUE}, parsed -> parsed IS NOT NULL AND {_is_verbatim('parsed', _leaves(schema))})"
     alone = let("sealed", _sealed_object("element", schema), _opened_object("element", schema))
     one_by_one = f"transform({array_elements(text)}, element -> {alone})"
@@ -66,8 +70,9 @@ def array_elements(text: str) -> str:
     """The elements of a JSON array as one-line JSON texts of equal value; null if it is no array."""
 
     def elements(source: str) -> str:
-        arrays = _from_json(f"""concat('[', {source}, ',["{_MARK}"]]')""", "array<array<string>>")
-        return let("arrays", arrays, f"if(slice(arrays, 2, 2) = array(array('{_MARK}')), arrays[0], NULL)")
+        arrays = _from_json(f"""concat('[', {source}, ',["', seal, '"]]')""", "array<array<string>>")
+        first = let("arrays", arrays, "if(slice(arrays, 2, 2) = array(array(seal)), arrays[0], NULL)")
+        return let("seal", f"sha2({text}, 256)", first)
 
     unstable_number = quoted(r"[-+.eE]\d++\s*+[,\]}]")
     escaped_brace = quoted(r'"\u007')
@@ -108,16 +113,17 @@ def _from_json(text: str, schema: str) -> str:
 
 def _sealed(text: str, data_type: str, seal: str) -> str:
     """Parse text and seal as ``data_type``. The struct around them notes any error that Spark passed over."""
-    document = f"""concat('{{"{_MARK}":[', {text}, ',{seal}]}}')"""
+    document = f"""concat('{{"{_MARK}":[', {text}, {quoted("," + seal + "]}")})"""
     return _from_json(document, f"{_MARK} array<{data_type}>, corrupt string")
 
 
 def _sealed_object(text: str, schema: StructType) -> str:
-    return _sealed(text, schema.simpleString(), f'{{"{schema.names[0]}":"{_MARK}"}}')
+    return _sealed(text, schema.simpleString(), f'{{"{schema.names[0]}":"{_SEAL_CHARACTER}"}}')
 
 
-def _is_intact(mark: str) -> str:
-    return f"sealed.corrupt IS NULL AND array_size(sealed.{_MARK}) = 2 AND {mark} = '{_MARK}'"
+def _is_intact(text: str, seal: str) -> str:
+    is_genuine = f"{seal} = chr(1) AND NOT contains({text}, {quoted(_SEAL_CHARACTER)})"
+    return f"sealed.corrupt IS NULL AND array_size(sealed.{_MARK}) = 2 AND {is_genuine}"
 
 
 def _is_verbatim(struct: str, fields: Sequence[str]) -> str:
@@ -140,7 +146,7 @@ def _leaves(schema: StructType) -> list[str]:
 
 def _opened_object(text: str, schema: StructType, verbatim: Sequence[str] | None = None) -> str:
     """The value of ``sealed`` if it is beyond doubt, and otherwise what a closer look at the text finds."""
-    is_intact = _is_intact(f"{_SEAL}.{schema.names[0]}")
+    is_intact = _is_intact(text, f"{_SEAL}.{schema.names[0]}")
     opens_object = quoted(r"\A\s*\{")
     return f"""CASE
         WHEN {is_intact} AND {_is_verbatim(_VALUE, verbatim or _leaves(schema))} THEN {_VALUE}

@@ -57,6 +57,9 @@ def evaluate(spark):
     for text in texts[:2000]:
         cut = draw.choice([0, len(text), draw.randint(0, len(text))])
         texts.append(text[:cut] + draw.choice(DAMAGE) + text[cut + draw.choice([0, 0, 1, 1000]) :])
+    for seal in ("\\u0001", strict_json._MARK):
+        texts += [f'{{"id":"1"}},{{"id":"{seal}"}}]}} junk', f'[{{"id":"1"}}],[{{"id":"{seal}"}}]]}}', f'1,"{seal}"]']
+        texts += [f'[1],["{seal}"]]', f'{{"id":"{seal}"}}', f'[{{"id":"{seal}"}}]']
     texts += ['{"id":1,"x":' + "[" * 400 + "]" * 400 + "}", '[{"id":1.0,"x":"' + 'ab\\"' * 100_000 + '"}]']
     rows = frame(spark, [(text,) for text in texts], "text string")
     return lambda *steps: [(row[0], row[-1]) for row in with_steps(rows, steps).collect()]
