@@ -1,7 +1,7 @@
 """Declared data checks and the rows that violate them.
 
-Each kind of check stacks the values of all tables and aggregates them once, so the number of
-shuffles does not grow with the number of checks. None needs a join, and a hot value is summed map-side.
+Keys are aggregated in their own types, and only the violations are spelled out and labelled. No check
+needs a join, and a hot value is summed map-side.
 """
 
 from collections.abc import Mapping, Sequence
@@ -95,15 +95,13 @@ ADVISORY_CHECKS: tuple[Check, ...] = (
 # The first of these columns that a table has identifies its rows in a listing.
 _ROW_KEYS = ("event_id", "user_id", "repo_id", "event_type", "path")
 
-_VALUE = ["table_name", "column_name", "key_value"]
 
-
-def _values(rows: DataFrame, check: Check, *columns: str) -> DataFrame:
-    """The non-null values of one column, or of several together, as text and labelled with their check."""
-    parts = [f"CAST({column} AS STRING)" for column in columns]
+def _labelled(violations: DataFrame, check: Check, key: Sequence[str], count: str) -> DataFrame:
+    """Violating values of one column, or of several together, as text and with the name of their check."""
+    parts = [f"CAST({column} AS STRING)" for column in key]
     text = parts[0] if len(parts) == 1 else f"to_json(array({', '.join(parts)}))"
-    return rows.dropna(subset=list(columns)).selectExpr(
-        f"'{check.table}' AS table_name", f"'{check.column}' AS column_name", f"{text} AS key_value"
+    return violations.selectExpr(
+        f"'{check.table}' AS table_name", f"'{check.column}' AS column_name", f"{text} AS key_value", count
     )
 
 
@@ -130,31 +128,28 @@ def null_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 
 def repeated_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Per uniqueness check, each ``key_value`` that is on several rows, and their ``row_count``."""
-    values = union_all(
-        _values(tables[check.table], check, *(check.parts or [check.column]))
-        for check in checks
-        if isinstance(check, Unique)
-    )
-    return values.groupBy(*_VALUE).agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+    def repeats(check: Unique) -> DataFrame:
+        key = list(check.parts or [check.column])
+        counts = tables[check.table].dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))
+        return _labelled(counts.where("row_count > 1"), check, key, "row_count")
+
+    return union_all(repeats(check) for check in checks if isinstance(check, Unique))
 
 
 def orphan_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Per relationship check, each ``key_value`` without a parent, and its number of ``orphan_rows``."""
-    values = union_all(
-        _values(tables[table], check, column).withColumn("is_parent", F.lit(is_parent))
-        for check in checks
-        if isinstance(check, Relationship)
-        for table, column, is_parent in (
-            (check.table, check.column, False),
-            (check.parent, check.parent_column or check.column, True),
+
+    def orphans(check: Relationship) -> DataFrame:
+        children = tables[check.table].selectExpr(f"{check.column} AS value", "false AS is_parent")
+        parents = tables[check.parent].selectExpr(
+            f"{check.parent_column or check.column} AS value", "true AS is_parent"
         )
-    )
-    return (
-        values.groupBy(*_VALUE)
-        .agg(F.count("*").alias("orphan_rows"), F.bool_or("is_parent").alias("has_parent"))
-        .where("NOT has_parent")
-        .drop("has_parent")
-    )
+        values = children.union(parents).dropna().groupBy("value")
+        counts = values.agg(F.count("*").alias("orphan_rows"), F.bool_or("is_parent").alias("has_parent"))
+        return _labelled(counts.where("NOT has_parent"), check, ["value"], "orphan_rows")
+
+    return union_all(orphans(check) for check in checks if isinstance(check, Relationship))
 
 
 def quality_report(tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
