@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.incremental import loads_holding
 from signalmill.operators.lines import last_copy, valid_lines
+from signalmill.operators.skew import look_up
 from signalmill.operators.staging import staged_fields
 from signalmill.scratch import spool
 
@@ -53,12 +54,14 @@ def reconcile_lake_with_raw(parsed: DataFrame, ledger: DataFrame, raw: DataFrame
 
 def redelivered_events(parsed: DataFrame) -> DataFrame:
     """Ids on several lines: how many texts and how many staged versions they have, and which copy wins."""
-    copies = valid_lines(parsed).selectExpr(
-        "event.id AS event_id", "path", "line_no", f"{_digest('line')} AS text", f"{staged_fields('event')} AS model"
-    )
+    versions = [f"{_digest('line')} AS text", f"{staged_fields('event')} AS model"]
+    copies = spool(valid_lines(parsed).selectExpr("event.id AS event_id", "path", "line_no", *versions))
+    # Three distinct counts quadruple their input, so the many ids that came once are left out first.
+    repeated = copies.groupBy("event_id").count().where("count > 1")
     counts = ["copies", "files", "text_versions", "model_versions"]
     return (
-        copies.groupBy("event_id")
+        look_up(copies, repeated, "event_id", spread_by="path", how="left_semi")
+        .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("path").alias("files"),
@@ -66,6 +69,5 @@ def redelivered_events(parsed: DataFrame) -> DataFrame:
             F.count_distinct("model").alias("model_versions"),
             last_copy().alias("winner"),
         )
-        .where("copies > 1")
         .selectExpr("event_id", *counts, "winner.path AS winning_path", "winner.line_no AS winning_line")
     )
