@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.marts import engagement_links
-from signalmill.operators.skew import attach_totals
+from signalmill.operators.skew import look_up
 from signalmill.scratch import materialize
 
 _LENGTH = "sqrt(sum(pow(weight, 2)))"
@@ -19,13 +19,12 @@ def lookalike_scores(fact: DataFrame, members: DataFrame) -> DataFrame:
     links = materialize(engagement_links(fact, "engagement_score"))
     members = materialize(members.select("user_id"))
     lengths = links.groupBy("user_id").agg(F.expr(f"{_LENGTH} AS length")).join(members, "user_id", "left_semi")
-    profile = materialize(
-        attach_totals(links, lengths, "user_id").groupBy("repo_id").agg(F.expr("sum(weight / length) AS interest"))
-    )
+    scaled = look_up(links, lengths, "user_id", spread_by="repo_id")
+    profile = materialize(scaled.groupBy("repo_id").agg(F.expr("sum(weight / length) AS interest")))
     profile_length = profile.agg(F.expr("sqrt(sum(pow(interest, 2)))")).first()[0] or 1.0
     cosine = F.expr(f"coalesce(sum(weight * interest), 0) / {_LENGTH}") / profile_length
     return (
-        links.join(profile, "repo_id", "left")
+        look_up(links, profile, "repo_id", spread_by="user_id", how="left")
         .groupBy("user_id")
         .agg(cosine.alias("similarity"), F.count("interest").alias("shared_repos"))
         .join(members, "user_id", "left_anti")

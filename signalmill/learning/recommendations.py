@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.operators.marts import engagement_links
-from signalmill.operators.skew import attach_totals, with_running_total
+from signalmill.operators.skew import look_up, with_running_total
 from signalmill.scratch import materialize
 
 # A user who needs more list positions than this has them generated by several tasks.
@@ -27,12 +27,12 @@ def repo_recommendations(fact: DataFrame, count: int = 5) -> DataFrame:
     audiences = links.groupBy("repo_id").agg(F.count("*").alias("audience"))
     # A user's events count for less in a repository that everyone visits.
     home = "min_by(repo_id, struct(-weight / sqrt(sqrt(audience)), repo_id)) AS home"
-    users = materialize(
-        attach_totals(links, audiences, "repo_id").groupBy("user_id").agg(F.expr(home), F.count("*").alias("repos"))
-    )
+    weighed = look_up(links, audiences, "repo_id", spread_by="user_id")
+    users = materialize(weighed.groupBy("user_id").agg(F.expr(home), F.count("*").alias("repos")))
+    # Every user needs the top of the popularity list, so each position is looked up in many tasks.
+    position = ["is_tie", "home", "position"]
     candidates = (
-        _positions_needed(users, count)
-        .join(_ranked_lists(links, users, audiences), ["is_tie", "home", "position"])
+        look_up(_positions_needed(users, count), _ranked_lists(links, users, audiences), position, spread_by="user_id")
         .groupBy("user_id", "repo_id")
         .agg(F.max("affinity").alias("affinity"))
         .join(links, ["user_id", "repo_id"], "left_anti")
@@ -45,7 +45,7 @@ def _ranked_lists(links: DataFrame, users: DataFrame, audiences: DataFrame) -> D
     """Every home's ties, and the one popularity list, with each entry's ``position``."""
     # The more repositories a user spreads over, the less each of their ties says.
     ties = (
-        links.join(users, "user_id")
+        look_up(links, users, "user_id", spread_by="repo_id")
         .where("repo_id != home")
         .selectExpr("stack(2, home, repo_id, repo_id, home) AS (home, repo_id)", "ceil(100 / sqrt(repos - 1)) AS vote")
         .groupBy("home", "repo_id")

@@ -7,6 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.skew import look_up
 from signalmill.scratch import materialize
 from signalmill.session import run_together
 from signalmill.settings import ACTION_WEIGHTS
@@ -40,7 +41,7 @@ def segment_users(fact: DataFrame, count: int = 5, restarts: int = 4) -> Segment
         assigned = materialize(_give_farthest_profile(assigned, segment))
 
     segments = materialize(_describe(assigned))
-    members = users.join(_with_distance(assigned, segments), "profile")
+    members = look_up(users, _with_distance(assigned, segments), "profile", spread_by="user_id")
     return Segmentation(members.select("user_id", "events", "segment", "distance"), segments)
 
 

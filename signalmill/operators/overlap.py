@@ -9,7 +9,7 @@ those others propose pairs. The users set aside are then looked up for the propo
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalmill.operators.skew import attach_totals
+from signalmill.operators.skew import look_up
 from signalmill.scratch import materialize
 
 # A user who proposes pairs among more repositories than this is shared out over several tasks.
@@ -22,7 +22,7 @@ def repo_audience_overlap(links: DataFrame, min_shared: int = 3, repos_per_shard
         raise ValueError("min_shared must be at least 2; one shared user would pair nearly everything")
     links = materialize(links.select("user_id", "repo_id"))
     reach = links.groupBy("user_id").agg(F.count("*").alias("reach")).where("reach > 1")
-    shareable = materialize(attach_totals(links, reach, "user_id"))
+    shareable = materialize(look_up(links, reach, "user_id", spread_by="repo_id"))
 
     widest_first = Window.partitionBy("repo_id").orderBy(F.desc("reach"), "user_id")
     set_aside = (
@@ -32,11 +32,12 @@ def repo_audience_overlap(links: DataFrame, min_shared: int = 3, repos_per_shard
         .agg(F.collect_list("user_id").alias("aside"))
     )
     repos = materialize(set_aside.join(links.groupBy("repo_id").agg(F.count("*").alias("users")), "repo_id"))
-    proposers = shareable.join(repos, "repo_id").where("NOT array_contains(aside, user_id)")
+    proposers = look_up(shareable, repos, "repo_id", spread_by="user_id").where("NOT array_contains(aside, user_id)")
 
     pairs = _count_pairs(proposers, repos_per_shard)
-    for side in "ab":
-        pairs = pairs.join(repos.toDF(f"repo_{side}", f"aside_{side}", f"users_{side}"), f"repo_{side}")
+    for side, other in ("ab", "ba"):
+        details = repos.toDF(f"repo_{side}", f"aside_{side}", f"users_{side}")
+        pairs = look_up(materialize(pairs), details, f"repo_{side}", spread_by=f"repo_{other}")
     # A user whom one repository of a pair set aside is shared if they are linked to the other.
     return (
         pairs.selectExpr("*", "explode(array_union(aside_a, aside_b)) AS user_id")

@@ -10,7 +10,9 @@ from signalmill.session import configured, is_single_machine
 
 _SETTING = "spark.checkpoint.dir"
 
-_WHILE_SPOOLING = {
+# Split a hot join key even where that costs one more shuffle, whoever made the session.
+_WHILE_STORING = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+_WHILE_SPOOLING = _WHILE_STORING | {
     # Once the rows are stored, the shuffles that led to them only take up the executors' disks.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -43,7 +45,8 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for several later steps to read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, _WHILE_STORING):
+        return rows.checkpoint()
 
 
 def spool(rows: DataFrame) -> DataFrame:
