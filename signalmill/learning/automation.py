@@ -46,7 +46,7 @@ def automation_likelihood(events: DataFrame, suppressed: DataFrame, folds: int =
     )
 
     def score_fold(fold: int) -> DataFrame:
-        classifier = fit_classifier(users.where(F.col("fold") != fold), "listed", regularization=0.002)
+        classifier = fit_classifier(users.where(F.col("fold") != fold), "listed", len(_FEATURES), regularization=0.002)
         return with_probability(users.where(F.col("fold") == fold), classifier, "likelihood")
 
     scored = union_all(run_together(events.sparkSession, [partial(score_fold, fold) for fold in range(folds)]))

@@ -1,17 +1,18 @@
 """The probability model that the user-level predictions share."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples of either outcome, a fitted model would mostly repeat noise.
-_MIN_EXAMPLES = 5
+from signalmill.folders import Folder
+from signalmill.frames import literal_rows
 
-# A fitted model, or a constant probability where there was too little to learn from.
-Classifier = LogisticRegressionModel | float
+# With fewer examples of either outcome, a fitted model would mostly repeat noise.
+MIN_EXAMPLES = 5
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -20,17 +21,30 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
-def fit_classifier(examples: DataFrame, label: str, regularization: float) -> Classifier:
-    """Fit a ridge logistic regression of the boolean column ``label`` on ``features``."""
+def fit_classifier(
+    examples: DataFrame, label: str, features: int, regularization: float, min_examples: int = MIN_EXAMPLES
+) -> LogisticRegressionModel:
+    """Fit a ridge logistic regression of the boolean column ``label`` on a vector of so many ``features``.
+
+    With under ``min_examples`` of either outcome only the intercept is fitted, to the smoothed share of positives.
+    """
     positives, total = examples.agg(F.count_if(label), F.count("*")).first()
-    if min(positives, total - positives) < _MIN_EXAMPLES:
-        return (positives + 1) / (total + 2)
-    training = examples.select("features", F.col(label).cast("double").alias("label"))
-    return LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4).fit(training)
+    training = examples.select("features", F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    if min(positives, total - positives) < max(min_examples, 1):
+        outcomes = literal_rows(
+            examples.sparkSession, [(1, positives + 1), (0, total - positives + 1)], "label double, weight double"
+        )
+        training = outcomes.select("*", feature_vector(["0"] * features))
+    return LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-4).fit(training)
+
+
+def save_classifier(classifier: LogisticRegressionModel, folder: Folder) -> str:
+    """Store a model beside the earlier ones in a folder, under the next number, and return its location."""
+    location = folder.child(f"v{next(number for number in count(1) if not folder.has(f'v{number}'))}")
+    classifier.save(location)
+    return location
 
 
-def with_probability(rows: DataFrame, classifier: Classifier, name: str) -> DataFrame:
+def with_probability(rows: DataFrame, classifier: LogisticRegressionModel, name: str) -> DataFrame:
     """Add the predicted probability of the label as the column ``name``."""
-    if isinstance(classifier, float):
-        return rows.withColumn(name, F.lit(classifier))
     return classifier.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

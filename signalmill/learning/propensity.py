@@ -6,7 +6,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.learning.classifier import feature_vector, fit_classifier, with_probability
+from signalmill.folders import Folder
+from signalmill.learning.classifier import (
+    MIN_EXAMPLES,
+    feature_vector,
+    fit_classifier,
+    save_classifier,
+    with_probability,
+)
 from signalmill.operators.marts import sum_measures
 from signalmill.scratch import materialize
 
@@ -41,19 +48,18 @@ def _examples(fact: DataFrame, cutoffs: list[date], horizon_days: int) -> DataFr
 
 
 def engagement_propensity(
-    fact: DataFrame, scoring_date: date, model_location: str, horizon_days: int = 14
+    fact: DataFrame, scoring_date: date, model_location: str, horizon_days: int = 14, min_examples: int = MIN_EXAMPLES
 ) -> DataFrame:
     """Score every user seen before ``scoring_date`` with the ``probability`` of engaging within the horizon.
 
     The model learns from the same question asked one horizon earlier, so nothing from the scoring date
-    on can reach it. It is saved at ``model_location``, and the saved copy does the scoring. ``engaged``
+    on can reach it. It is saved in ``model_location``, and the saved copy does the scoring. ``engaged``
     is the true outcome, as far as the fact knows it, and ``recent_score`` is the rule of thumb to beat.
     """
     training_date = scoring_date - timedelta(days=horizon_days)
     examples = materialize(_examples(fact, [training_date, scoring_date], horizon_days))
-    classifier = fit_classifier(examples.where(F.col("cutoff") == training_date), "engaged", regularization=0.003)
-    if isinstance(classifier, LogisticRegressionModel):
-        classifier.write().overwrite().save(model_location)
-        classifier = LogisticRegressionModel.load(model_location)
+    training = examples.where(F.col("cutoff") == training_date)
+    fitted = fit_classifier(training, "engaged", len(_FEATURES), regularization=0.003, min_examples=min_examples)
+    classifier = LogisticRegressionModel.load(save_classifier(fitted, Folder(fact.sparkSession, model_location)))
     scored = with_probability(examples.where(F.col("cutoff") == scoring_date), classifier, "probability")
     return scored.select("user_id", "recent_score", "probability", "engaged")
