@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The lasting folders that this run has made. Nothing outside them can be removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store. It need not exist yet."""
@@ -31,14 +34,21 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._file_system.getContentSummary(self._new_path(self.child(name))).getLength()
-
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._path)
 
+    def make_own(self, name: str) -> None:
+        """Make a subfolder that this run may remove again. One that exists already is not this run's."""
+        if not self.has(name):
+            self._file_system.mkdirs(self._new_path(self.child(name)))
+            _OWN_FOLDERS.add(self.child(name))
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a subfolder from :meth:`make_own`, or something in one. Anything else stays, and gives False."""
+        is_own = self.child(name.partition("/")[0]) in _OWN_FOLDERS and ".." not in name
+        return is_own and (not self.has(name) or self._file_system.delete(self._new_path(self.child(name)), True))
+
     def new_temporary_child(self, prefix: str) -> str:
         """Make a subfolder with a random name, to be removed when the application ends, and return its location."""
         made = self._new_path(self.child(f"{prefix}-{uuid.uuid4().hex}"))

@@ -43,8 +43,8 @@ def batch_name(latest_id: str, oldest_id: str) -> str:
 
 
 def org_folder(org: str) -> str:
-    """An org's name as paths spell it. A slash is escaped, so that no name can lead out of its folder."""
-    return f"replace({org}, '/', '%2F')"
+    """An org's name as paths spell it. A slash is escaped, and so is what looks like an escaped one."""
+    return f"replace(regexp_replace({org}, '%(?=(25)*2F)', '%25'), '/', '%2F')"
 
 
 def batch_path(org: str, landed_at: str, name: str) -> str:

@@ -6,6 +6,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def identifier(*parts: str) -> str:
+    """The quoted SQL name of a column, a schema or a table in a schema."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body``, in which ``name`` stands for ``value``. The value is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"

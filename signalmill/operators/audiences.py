@@ -129,6 +129,11 @@ def audience_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def score_band(score: Column) -> Column:
+    """The stratum of a window score, within which the arms of a campaign are compared."""
+    return F.when(score < 20, "low").when(score < 50, "mid").otherwise("high")
+
+
 def assign_holdout(audience: DataFrame, campaign: str, control_share: float) -> DataFrame:
     """Put each high-intent user in the ``control`` or ``treatment`` arm of a campaign.
 
@@ -138,10 +143,9 @@ def assign_holdout(audience: DataFrame, campaign: str, control_share: float) ->
     if not 0 <= control_share <= 1:
         raise ValueError("control_share must lie between 0 and 1")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(campaign), "user_id"), 11) / float(2**53)
-    score = F.col("score_last_n_days")
     return audience.select(
         "user_id",
-        F.when(score < 20, "low").when(score < 50, "mid").otherwise("high").alias("score_band"),
+        score_band(F.col("score_last_n_days")).alias("score_band"),
         F.when(draw < control_share, "control").otherwise("treatment").alias("arm"),
     )
 

@@ -1,7 +1,5 @@
 """The loader's bookkeeping: which files are waiting, and what becomes of each."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,15 @@ def not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger.select("path").distinct(), "path", "left_anti")
 
 
-def landed_between(files: DataFrame, first_hour: datetime, last_hour: datetime) -> DataFrame:
-    """The files whose path names a landing hour in this range, both ends included."""
-    return files.where(F.expr(path_hour("path")).between(F.lit(first_hour), F.lit(last_hour)))
+def in_load_order(files: DataFrame) -> DataFrame:
+    """Add each file's ``org`` and its ``load_order`` there, from 1 by path."""
+    with_org = materialize(files.selectExpr("*", f"{path_org('path')} AS org"))
+    return with_running_total(with_org, "load_order", F.lit(1), group=["org"], order=["path"])
 
 
 def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The unrecorded files with their ``load_order`` per org; ``is_late`` if a later path is recorded."""
-    pending = not_in_ledger(listing, ledger).selectExpr("*", f"{path_org('path')} AS org")
-    ordered = with_running_total(materialize(pending), "load_order", F.lit(1), group=["org"], order=["path"])
+    ordered = in_load_order(not_in_ledger(listing, ledger))
     recorded = ledger.groupBy(F.expr(f"{path_org('path')} AS org")).agg(F.max("path").alias("last_recorded"))
     return attach_totals(ordered, recorded, "org", "left").selectExpr(
         "path",

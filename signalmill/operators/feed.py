@@ -183,6 +183,8 @@ def events_after_watermark(pages: DataFrame, polls: DataFrame) -> DataFrame:
         pages.join(polls.where("outcome = 'landed'"), POLL)
         .where("page_no <= last_page.page_no")
         .selectExpr("path", "page_no", f"slice({elements}, 1, {taken}) AS events")
+        # Writing needs each batch in one task, and this one shuffle serves both steps.
+        .repartition("path")
         .dropDuplicates(["path", "page_no"])
     )
 

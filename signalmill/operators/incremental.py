@@ -40,17 +40,9 @@ def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.`{column}` <=> {right}.`{column}`" for column in key))
 
 
-def merge_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``delta`` plus the target rows that it does not replace. Whole rows are replaced, even by nulls."""
-    kept = target.alias("target").join(delta.alias("delta"), same_key("target", "delta", key), "left_anti")
-    return kept.unionByName(delta)
-
-
-def merge_with_actions(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The merged rows, each with its ``merge_action``: ``inserted``, ``updated`` or ``kept``."""
-    known = target.join(delta, list(key), "left_semi").select(*key, F.lit("updated").alias("merge_action"))
-    written = delta.join(known, list(key), "left").fillna({"merge_action": "inserted"})
-    return merge_by_key(target.withColumn("merge_action", F.lit("kept")), written, key)
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among those of ``others``: what a merge of ``others`` leaves of them."""
+    return rows.alias("rows").join(others.alias("others"), same_key("rows", "others", key), "left_anti")
 
 
 def loads_holding(table: DataFrame, wanted: DataFrame) -> DataFrame:

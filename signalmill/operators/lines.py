@@ -13,6 +13,9 @@ from signalmill.functions.strict_json import is_json, parsing_steps
 _STRIPPED_LINES = r"""transform(
     split(replace(replace(content, '\r\n', '\n'), '\r', '\n'), '\n'), text -> btrim(text, ' \t'))"""
 
+# The number of non-blank lines in a file's ``content``.
+LINE_COUNT = f"bigint(size(array_remove({_STRIPPED_LINES}, '')))"
+
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
     return (

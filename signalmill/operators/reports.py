@@ -1,8 +1,11 @@
 """Rankings and totals for business readers. Facts are summed before any join, and ties are broken by key."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmill.frames import union_all
 from signalmill.operators.skew import attach_totals
 
 
@@ -53,3 +56,26 @@ def top_users_per_repo(fact: DataFrame, users: DataFrame, count: int = 3) -> Dat
     share = (F.col("total_score") / F.col("repo_score")).alias("score_share")
     named = attach_totals(leaders.join(repo_scores, "repo_id"), users.select("user_id", "user_login"), "user_id")
     return named.select("repo_id", "place", "user_id", "user_login", "total_score", share)
+
+
+def table_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its rows, its users, its summed score, its latest load time and the time of the run that made it.
+
+    A figure is null for a table without such a column.
+    """
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        def of_any(aggregate: str, data_type: str, *columns: str) -> str:
+            present = [aggregate.format(column) for column in columns if column in rows.columns]
+            return f"CAST({present[0] if present else 'NULL'} AS {data_type})"
+
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            of_any("count(DISTINCT {})", "bigint", "user_id") + " AS distinct_users",
+            of_any("sum({})", "bigint", "action_weight", "engagement_score", "score_last_n_days") + " AS total_score",
+            of_any("max({})", "timestamp", "loaded_at") + " AS latest_loaded_at",
+            of_any("max({})", "timestamp", "transformed_at", "audience_generated_at") + " AS stamped_at",
+        )
+
+    return union_all(figures(name, rows) for name, rows in tables.items())

@@ -7,13 +7,13 @@ from signalmill.functions.lake_paths import path_org
 from signalmill.functions.utc import utc_date
 from signalmill.operators.lines import latest_copies, parse_files
 from signalmill.sources.lake import Lake
-from signalmill.sources.tables import publish_table
+from signalmill.sources.tables import Table
 
 
 def compact_lake(lake: Lake, location: str) -> DataFrame:
     """Replace the archive with each event's winning line, unchanged and partitioned by event date.
 
-    The lake is only read. Rebalancing gives a quiet date one file and splits a busy one into several.
+    The lake is only read.
     """
     events = latest_copies(parse_files(lake.read())).selectExpr(
         "event.id AS event_id",
@@ -23,4 +23,6 @@ def compact_lake(lake: Lake, location: str) -> DataFrame:
         "copies",
         f"{utc_date(to_instant('event.created_at'))} AS event_date",
     )
-    return publish_table(events.hint("rebalance", "event_date"), location, partition_by=["event_date"])
+    archive = Table(events.sparkSession, location)
+    archive.replace(events, partition_by=["event_date"])
+    return archive.read()

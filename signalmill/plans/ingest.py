@@ -5,8 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill import schemas
+from signalmill.frames import with_steps
+from signalmill.functions.strict_json import parsing_steps
 from signalmill.operators.feed import events_after_watermark, moved_checkpoints, run_polls
-from signalmill.operators.lines import parse_files, valid_lines
+from signalmill.operators.lines import scan_ndjson
 from signalmill.scratch import materialize
 from signalmill.session import run_together
 from signalmill.sources.lake import FolderLake
@@ -14,6 +17,8 @@ from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_USUAL_EVENT_BYTES = 4096
+
 
 def ingest_feed(pages: DataFrame, lake: FolderLake, warehouse: Warehouse) -> DataFrame:
     """Land each poll's new events as one batch, then move the orgs' checkpoints. Returns the polls.
@@ -33,21 +38,24 @@ def land_polls(pages: DataFrame, lake: FolderLake, warehouse: Warehouse) -> Data
     lake.write(batches, "page_no")
     run_together(
         warehouse.spark,
-        [lambda: warehouse.keyed("poll_log").merge(polls.drop("last_page")), lambda: _log_outcomes(polls)],
+        [lambda: warehouse.table("poll_log").merge(polls.drop("last_page")), lambda: _log_outcomes(polls)],
     )
     return polls
 
 
 def save_checkpoints(polls: DataFrame, warehouse: Warehouse) -> None:
     """Store the new mark of every org that landed a batch. Other orgs' rows stay as they are."""
-    warehouse.keyed("ingest_checkpoints").merge(moved_checkpoints(polls))
+    warehouse.table("ingest_checkpoints").merge(moved_checkpoints(polls))
 
 
 def landed_events(lake: FolderLake, warehouse: Warehouse) -> DataFrame:
     """Read the logged batches back from the lake: each event with its line number and its poll's log entry."""
     batches = warehouse.read("poll_log").where("outcome = 'landed'")
-    lines = valid_lines(parse_files(lake.fetch(batches)))
-    return lines.selectExpr("path", "line_no", "event.id AS event_id", "line AS event_json").join(batches, "path")
+    files = lake.fetch(batches.withColumn("size_bytes", F.col("event_count") * _USUAL_EVENT_BYTES))
+    lines = with_steps(scan_ndjson(files), parsing_steps("line", schemas.EVENT_ID, "event"))
+    return lines.selectExpr("path", "line_no", "event.id AS event_id", "line AS event_json").join(
+        batches, "path", "left"
+    )
 
 
 def _log_outcomes(polls: DataFrame) -> None:

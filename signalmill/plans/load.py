@@ -1,19 +1,20 @@
 """The loader: from lake files to the raw table, each file once and each event id once."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.operators.backlog import file_outcomes, landed_between, not_in_ledger
+from signalmill.operators.backlog import file_outcomes, in_load_order, not_in_ledger
 from signalmill.operators.incremental import stored_events
 from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files
 from signalmill.scratch import materialize, spool
 from signalmill.session import run_together
-from signalmill.sources.lake import Lake
+from signalmill.sources.lake import Lake, Scope
 from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,22 +58,43 @@ class Load:
         return flatten_raw_events(latest_copies(lines), loaded_at).drop("line_no")
 
 
-def load_lake(lake: Lake, warehouse: Warehouse, loaded_at: datetime, stop_at_bad_file: bool = True) -> Load:
-    """Upsert the events of all unrecorded files into ``raw_events`` and record the files in ``file_ledger``.
+def load_lake(
+    lake: Lake, warehouse: Warehouse, loaded_at: datetime, stop_at_bad_file: bool = True, org: str | None = None
+) -> Load:
+    """Upsert the unrecorded files of one ``org`` or of all into ``raw_events``, and record them in ``file_ledger``.
 
     By default a file loads whole or not at all, and a bad file holds back its org's later files. Without
     ``stop_at_bad_file`` a bad line costs only itself. Either way bad lines go to ``rejected_lines``.
 
     The ledger is written last. After a stop in between, the files load again, which the upsert absorbs.
     """
-    load = validate(unrecorded_files(lake, warehouse), stop_at_bad_file)
-    commit_rows(load, load.raw_rows(loaded_at), warehouse)
-    if load.loaded_files:
-        record_files(load.loaded_paths(), warehouse, loaded_at)
-    if load.failed_files:
-        for stop in load.stops().orderBy("org").take(_STOPS_TO_LOG):
-            log.warning("org %s is stopped at %s, line %d: %s", *stop)
-    return load
+    return _load_files(unrecorded_files(lake, warehouse, Scope(org)), warehouse, loaded_at, stop_at_bad_file)
+
+
+def load_in_steps(
+    lake: Lake,
+    warehouse: Warehouse,
+    loaded_at: datetime,
+    files_per_step: int,
+    stop_at_bad_file: bool = True,
+    org: str | None = None,
+) -> Iterator[Load]:
+    """Work off the backlog as :func:`load_lake` does, but only each org's next ``files_per_step`` files at a time.
+
+    Each step is yielded once it is committed and recorded, so a crash costs only the unfinished one. The
+    lake is listed once. A later step's copy of an event replaces an earlier step's, whatever their paths.
+    """
+    if files_per_step < 1:
+        raise ValueError("a step needs at least one file")
+    waiting = materialize(in_load_order(not_in_ledger(lake.listing(Scope(org)), warehouse.read("file_ledger"))))
+    for done in count(0, files_per_step):
+        files = waiting.where(F.col("load_order").between(done + 1, done + files_per_step))
+        if files.isEmpty():
+            return
+        load = _load_files(lake.fetch(files), warehouse, loaded_at, stop_at_bad_file)
+        if load.failed_files:
+            waiting = materialize(waiting.join(load.outcomes.where("status = 'failed'"), "org", "left_anti"))
+        yield load
 
 
 def replay_window(
@@ -83,7 +105,7 @@ def replay_window(
     Returns each replayed event with its ``effect``: ``inserted``, ``changed`` or ``unchanged``.
     """
     before = warehouse.read("raw_events")
-    load = validate(lake.read(lambda files: landed_between(files, first_hour, last_hour)), stop_at_bad_file=False)
+    load = validate(lake.read(scope=Scope(hours=(first_hour, last_hour))), stop_at_bad_file=False)
     rows = materialize(load.raw_rows(loaded_at))
     commit_rows(load, rows, warehouse)
     replaced = stored_events(before, rows).selectExpr("event_id", "payload AS stored", "true AS is_known")
@@ -91,9 +113,9 @@ def replay_window(
     return rows.join(replaced, "event_id", "left").selectExpr("event_id", "ingested_file", "payload", effect)
 
 
-def unrecorded_files(lake: Lake, warehouse: Warehouse) -> DataFrame:
+def unrecorded_files(lake: Lake, warehouse: Warehouse, scope: Scope = Scope()) -> DataFrame:
     """The event files that the ledger does not list. A missing ledger lists none."""
-    return lake.read(lambda files: not_in_ledger(files, warehouse.read("file_ledger")))
+    return lake.read(lambda files: not_in_ledger(files, warehouse.read("file_ledger")), scope)
 
 
 def validate(files: DataFrame, stop_at_bad_file: bool = True, keep: Callable[[DataFrame], DataFrame] = spool) -> Load:
@@ -104,14 +126,25 @@ def validate(files: DataFrame, stop_at_bad_file: bool = True, keep: Callable[[Da
     return Load(parsed, outcomes, *counts.first())
 
 
+def ensure_raw_table(warehouse: Warehouse) -> None:
+    """Create the raw table, empty, unless it exists."""
+    raw = warehouse.table("raw_events")
+    if not raw.exists():
+        raw.replace(raw.read())
+
+
 def commit_rows(load: Load, rows: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert ``rows`` in one commit, creating the raw table if need be, and store the load's bad lines."""
-    writes = []
-    if load.loaded_files:
-        writes.append(lambda: warehouse.keyed("raw_events").merge(rows))
-    if load.bad_lines:
-        writes.append(lambda: warehouse.keyed("rejected_lines").merge(bad_lines(load.parsed).hint("rebalance")))
-    run_together(warehouse.spark, writes)
+    """Upsert ``rows`` in one commit and store the load's bad lines. Any file, even a bad one, creates the raw table."""
+    if not load.loaded_files + load.failed_files:
+        return
+
+    def store_events() -> None:
+        if load.loaded_files:
+            warehouse.table("raw_events").merge(rows)
+        else:
+            ensure_raw_table(warehouse)
+
+    run_together(warehouse.spark, [store_events, lambda: _store_bad_lines(load, warehouse)])
     log.info("loaded %d files", load.loaded_files)
     if load.bad_lines:
         log.warning("%d bad lines are in rejected_lines; %d orgs are stopped", load.bad_lines, load.failed_files)
@@ -119,4 +152,28 @@ def commit_rows(load: Load, rows: DataFrame, warehouse: Warehouse) -> None:
 
 def record_files(paths: DataFrame, warehouse: Warehouse, updated_at: datetime) -> None:
     """Add files to the ledger. Call this only once their rows are committed."""
-    warehouse.keyed("file_ledger").merge(paths.select("path", F.lit(updated_at).alias("updated_at")))
+    warehouse.table("file_ledger").merge(paths.select("path", F.lit(updated_at).alias("updated_at")))
+
+
+def _load_files(files: DataFrame, warehouse: Warehouse, loaded_at: datetime, stop_at_bad_file: bool) -> Load:
+    load = validate(files, stop_at_bad_file)
+    commit_rows(load, load.raw_rows(loaded_at), warehouse)
+    if load.loaded_files:
+        record_files(load.loaded_paths(), warehouse, loaded_at)
+    if load.failed_files:
+        for stop in load.stops().orderBy("org").take(_STOPS_TO_LOG):
+            log.warning("org %s is stopped at %s, line %d: %s", *stop)
+    return load
+
+
+def _store_bad_lines(load: Load, warehouse: Warehouse) -> None:
+    """Make ``rejected_lines`` list, for the files just read, the lines that are bad now. No change writes nothing."""
+    table, found = warehouse.table("rejected_lines"), bad_lines(load.parsed)
+    if table.exists():
+        listed = table.read().join(load.outcomes, "path", "left_semi")
+        repaired = listed.join(found, table.key, "left_anti").withColumn("reason", F.lit(None).cast("string"))
+        changes = materialize(found.subtract(listed).unionByName(repaired).hint("rebalance"))
+        if not changes.isEmpty():
+            table.merge(changes, delete_if=F.col("reason").isNull())
+    elif load.bad_lines:
+        table.merge(found.hint("rebalance"))

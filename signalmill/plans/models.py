@@ -6,18 +6,20 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from signalmill.frames import literal_rows, union_all
 from signalmill.operators import audiences, marts
 from signalmill.operators.incremental import lookback_cutoff, lookback_slice
-from signalmill.operators.quality import DECLARED_CHECKS, quality_report
+from signalmill.operators.quality import DECLARED_CHECKS, Relationship, quality_report
 from signalmill.operators.staging import enrich_events, stage_events
 from signalmill.scratch import spool
 from signalmill.session import run_together
 from signalmill.settings import Settings
-from signalmill.sources.tables import KeyedTable
+from signalmill.sources.tables import Table
 from signalmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,10 @@ FACT = "fct_user_repo_engagement"
 HIGH_INTENT = "aud_high_intent_users"
 NEWLY_ENGAGED = "aud_newly_engaged_users"
 MARTS = ("dim_users", "dim_repos", "dim_event_types", FACT, HIGH_INTENT, NEWLY_ENGAGED)
+ALL_TABLES = (RAW, SEED, STAGED, ENRICHED, *MARTS)
+
+# The fact is stored by date, so that an audience reads only its window.
+BY_DATE = ("event_date",)
 
 _REPORT_SCHEMA = "table_name string, check_name string, column_name string, failures long, status string"
 
@@ -42,6 +48,7 @@ class Model:
     inputs: tuple[str, ...]
     derive: Callable[..., DataFrame]
     is_incremental: bool = False
+    partition_by: tuple[str, ...] = ()
 
 
 def model_layers(suppressed: DataFrame, settings: Settings) -> list[list[Model]]:
@@ -58,7 +65,7 @@ def model_layers(suppressed: DataFrame, settings: Settings) -> list[list[Model]]
             Model("dim_users", (ENRICHED,), marts.dim_users),
             Model("dim_repos", (ENRICHED,), marts.dim_repos),
             Model("dim_event_types", (ENRICHED,), marts.dim_event_types),
-            Model(FACT, (ENRICHED,), lambda events: in_date_order(marts.engagement_fact(events, settings.as_of))),
+            Model(FACT, (ENRICHED,), partial(marts.engagement_fact, as_of=settings.as_of), partition_by=BY_DATE),
         ],
         [
             Model(HIGH_INTENT, (FACT, "dim_users", SEED), high_intent),
@@ -67,18 +74,17 @@ def model_layers(suppressed: DataFrame, settings: Settings) -> list[list[Model]]
     ]
 
 
-def in_date_order(fact: DataFrame) -> DataFrame:
-    """Order the fact within its files. Readers of a date window then skip the rest, at no cost in shuffles."""
-    return fact.sortWithinPartitions("event_date")
-
-
 @dataclass(frozen=True)
 class Build:
-    """What a modelling run did: the stored ``tables``, their check ``results``, and the tables it ``skipped``."""
+    """What a modelling run did: the stored ``tables``, their check ``results``, and the tables it ``skipped``.
+
+    ``errors`` tells why a table could not be written. It keeps its earlier rows, as the skipped ones do.
+    """
 
     tables: Mapping[str, DataFrame]
     results: Sequence[Row]
     skipped: Sequence[str]
+    errors: Mapping[str, Exception]
 
     @property
     def failures(self) -> list[Row]:
@@ -110,11 +116,12 @@ class Build:
 
 
 class BuildFailed(Exception):
-    """A gated build met a failed check. ``build`` tells what was published and what was not."""
+    """A table could not be written, or a gated build met a failed check. ``build`` tells what was published."""
 
     def __init__(self, build: Build) -> None:
         checks = ", ".join(f"{row.table_name}.{row.column_name} {row.check_name}" for row in build.failures)
-        super().__init__(f"failed checks: {checks}; skipped tables: {', '.join(build.skipped) or 'none'}")
+        tables, skipped = (", ".join(names) or "none" for names in (build.errors, build.skipped))
+        super().__init__(f"failed tables: {tables}; failed checks: {checks or 'none'}; skipped tables: {skipped}")
         self.build = build
 
 
@@ -132,25 +139,30 @@ def build_models(
     The staging and enriched tables merge the latest loads, unless they are missing or ``full_refresh`` is
     set. The marts are replaced. Every step depends only on what is stored, so a stopped run can be repeated.
 
-    Failed checks normally block nothing. In a ``gated`` build, each table is checked before it is used:
-    tables downstream of a failure keep their earlier rows, other branches go on, and :class:`BuildFailed`
-    is raised at the end.
+    If a table cannot be written, it and all downstream of it keep their earlier rows, other branches go on,
+    and :class:`BuildFailed` is raised at the end. Failed checks normally block nothing. In a ``gated`` build,
+    each table is checked before it is used, and a failed check stops what is downstream in the same way.
     """
-    tables, results, skipped = {RAW: raw}, [], []
+    tables, results, skipped, errors = {RAW: raw}, [], [], {}
 
     def check_new_tables() -> None:
         checked = {result.table_name for result in results}
-        checks = [check for check in DECLARED_CHECKS if check.table in tables.keys() - checked]
+        due = (check for check in DECLARED_CHECKS if check.table in tables.keys() - checked)
+        checks = [check for check in due if not isinstance(check, Relationship) or check.parent in tables]
         if checks:
             results.extend(quality_report(tables, checks).collect())
 
-    def store(model: Model) -> DataFrame:
+    def store(model: Model) -> None:
         inputs = [tables[name] for name in model.inputs]
-        if not model.is_incremental:
-            return warehouse.publish(model.name, model.derive(*inputs))
-        table = warehouse.keyed(model.name)
-        update_incrementally(table, *inputs, model.derive, settings.lookback_days, full_refresh)
-        return table.read()
+        try:
+            if model.is_incremental:
+                table = warehouse.table(model.name)
+                update_incrementally(table, *inputs, model.derive, settings.lookback_days, full_refresh)
+                tables[model.name] = table.read()
+            else:
+                tables[model.name] = warehouse.publish(model.name, model.derive(*inputs), model.partition_by)
+        except (PySparkException, Py4JJavaError) as error:
+            errors[model.name] = error
 
     for layer in model_layers(suppressed, settings):
         if gated:
@@ -158,21 +170,20 @@ def build_models(
         usable = tables.keys() - {result.table_name for result in results if result.failures}
         ready = [model for model in layer if usable.issuperset(model.inputs)]
         skipped += [model.name for model in layer if model not in ready]
-        stored = run_together(warehouse.spark, [partial(store, model) for model in ready])
-        tables.update(zip((model.name for model in ready), stored, strict=True))
+        run_together(warehouse.spark, [partial(store, model) for model in ready])
 
     check_new_tables()
     warehouse.publish("quality_report", literal_rows(warehouse.spark, results, _REPORT_SCHEMA))
-    build = Build(tables, results, skipped)
+    build = Build(tables, results, skipped, errors)
     if build.failures:
         log.warning("%d of %d checks failed; see the quality_report table", len(build.failures), len(results))
-        if gated:
-            raise BuildFailed(build)
+    if errors or gated and build.failures:
+        raise BuildFailed(build) from next(iter(errors.values()), None)
     return build
 
 
 def update_incrementally(
-    table: KeyedTable,
+    table: Table,
     source: DataFrame,
     model: Callable[[DataFrame], DataFrame],
     lookback_days: int,
@@ -192,7 +203,8 @@ def update_incrementally(
 def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Move the rows that would fail a not-null check to quarantine tables, and return the others.
 
-    A few dirty events then no longer stop a gated build.
+    A few dirty events then no longer stop a gated build. Earlier versions of quarantined events leave the
+    incremental tables, so that they stop counting.
     """
     staged = stage_events(raw.withColumn("raw", F.struct("*")), "raw")
     is_complete = " AND ".join(f"{column} IS NOT NULL" for column in staged.columns)
@@ -202,6 +214,8 @@ def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -
         "quarantined_suppressed_users": suppressed.where("user_id IS NULL"),
     }
     run_together(warehouse.spark, [partial(warehouse.publish, name, rows) for name, rows in set_aside.items()])
+    quarantined = set_aside["quarantined_raw_events"]
+    run_together(warehouse.spark, [partial(warehouse.table(name).delete, quarantined) for name in (STAGED, ENRICHED)])
     return screened.where("is_complete").drop("is_complete"), suppressed.dropna(subset="user_id")
 
 

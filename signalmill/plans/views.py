@@ -1,40 +1,55 @@
-"""The staging and enriched layers as catalog views, for SQL users who want raw data as it arrives."""
+"""Views for SQL users, on top of the names that a warehouse with a catalog keeps current."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
-from signalmill import schemas
-from signalmill.functions.syntax import quoted
 from signalmill.operators.staging import STAGING_COLUMNS, STAGING_STEPS, enrichment_columns
-from signalmill.plans.models import ENRICHED, RAW, STAGED
+from signalmill.plans.load import ensure_raw_table
+from signalmill.plans.models import ENRICHED, FACT, RAW, STAGED
 from signalmill.settings import ACTION_WEIGHTS
-
-
-def _identifier(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def ensure_raw_table(spark: SparkSession, database: str, location: str) -> str:
-    """Create the database at ``location`` and its empty raw table, unless they exist. Returns the table's name."""
-    table = _identifier(database, RAW)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {quoted(location)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schemas.RAW_EVENTS.toDDL()}) USING parquet")
-    return table
-
-
-def publish_layer_views(
-    spark: SparkSession, database: str, weights: Mapping[str, int] = ACTION_WEIGHTS
-) -> dict[str, str]:
-    """Define both layers on the database's raw table, replacing earlier definitions. Returns their full names.
-
-    The views store no rows. They hold the same expressions as the modelling job, so the two cannot drift.
+from signalmill.sources.warehouse import Warehouse
+
+_REPORTS = {
+    "daily_event_totals": """
+        SELECT event_date, sum(events_count) AS total_events FROM {fact}
+        GROUP BY event_date ORDER BY event_date DESC LIMIT 30""",
+    "top_users_by_score": """
+        SELECT user_id, user_login, total_score
+        FROM (SELECT user_id, sum(engagement_score) AS total_score FROM {fact} GROUP BY user_id)
+        JOIN {users} USING (user_id) ORDER BY total_score DESC, user_id LIMIT 10""",
+    "top_repos_by_events": """
+        SELECT repo_source, sum(events) AS total_events
+        FROM (SELECT repo_id, sum(events_count) AS events FROM {fact} GROUP BY repo_id) JOIN {repos} USING (repo_id)
+        GROUP BY repo_source ORDER BY total_events DESC, repo_source LIMIT 10""",
+}
+
+
+def name_tables(warehouse: Warehouse) -> list[str]:
+    """Name every stored table in the catalog, as for a warehouse that was written without one. Returns the names."""
+    schema_of = warehouse.catalog.schema_of
+    return [
+        warehouse.define_view(schema_of(name), name, warehouse.table(name).sql()) for name in warehouse.table_names()
+    ]
+
+
+def publish_layer_views(warehouse: Warehouse, weights: Mapping[str, int] = ACTION_WEIGHTS) -> dict[str, str]:
+    """Define the staging and enriched layers on the raw table, in its schema. Returns their full names.
+
+    The views store no rows, so they show each load at once. They hold the same expressions as the modelling
+    job, so the two cannot drift. Earlier definitions are replaced.
     """
-    views = {name: _identifier(database, name) for name in (STAGED, ENRICHED)}
-    parsed = _identifier(database, RAW)
+    ensure_raw_table(warehouse)
+    schema, source = warehouse.catalog.raw_schema, warehouse.catalog.name_of(RAW)
     for step in STAGING_STEPS:
-        parsed = f"(SELECT *, {step} FROM {parsed})"
-    layers = {STAGED: (STAGING_COLUMNS, parsed), ENRICHED: (enrichment_columns(weights), views[STAGED])}
-    for name, (columns, source) in layers.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {views[name]} AS SELECT {', '.join(columns)} FROM {source}")
-    return views
+        source = f"(SELECT *, {step} FROM {source})"
+    staged = warehouse.define_view(schema, STAGED, f"SELECT {', '.join(STAGING_COLUMNS)} FROM {source}")
+    enriched = warehouse.define_view(schema, ENRICHED, f"SELECT {', '.join(enrichment_columns(weights))} FROM {staged}")
+    return {STAGED: staged, ENRICHED: enriched}
+
+
+def publish_report_views(warehouse: Warehouse) -> dict[str, str]:
+    """Define the three standard reports on the marts, which must have been built. Returns their full names."""
+    fact, users, repos = map(warehouse.catalog.name_of, (FACT, "dim_users", "dim_repos"))
+    return {
+        name: warehouse.define_view(warehouse.catalog.schema, name, query.format(fact=fact, users=users, repos=repos))
+        for name, query in _REPORTS.items()
+    }

@@ -32,7 +32,7 @@ def _spooled_events(data: Dataset, settings: Settings) -> DataFrame:
 def load_suppression_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the suppression list from CSV into a typed table, and warn about rows that suppress nobody."""
     warehouse = new_warehouse(spark, output_dir)
-    stored = warehouse.publish(SEED, restore_suppression_list(Dataset(spark, data_dir), warehouse))
+    stored = warehouse.publish(SEED, restore_suppression_list(Dataset.of(spark, data_dir)))
     without_id = stored.where("user_id IS NULL").count()
     log.log(logging.WARNING if without_id else logging.INFO, "%d suppression rows lack a user_id", without_id)
     return stored
@@ -40,20 +40,20 @@ def load_suppression_list(spark: SparkSession, data_dir: str, output_dir: str |
 
 def suppression_list_audit(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Find entries of the suppression list that do nothing, or that seem to name the wrong id."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return audience_tuning.suppression_audit(_spooled_events(data, settings), data.suppressed_users(), settings)
 
 
 def user_window_totals(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Total each user's activity over the audience window."""
-    return audiences.user_window_totals(event_fact(Dataset(spark, data_dir), settings), settings)
+    return audiences.user_window_totals(event_fact(Dataset.of(spark, data_dir), settings), settings)
 
 
 def high_intent_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Publish the unsuppressed users with enough score or enough meaningful actions in the window."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     members = audiences.high_intent_users(_activity(data, settings), data.suppressed_users(), settings)
     return new_warehouse(spark, output_dir).publish(HIGH_INTENT, members)
 
@@ -62,7 +62,7 @@ def newly_engaged_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Publish the unsuppressed users whose first event is recent."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     members = audiences.newly_engaged_users(_activity(data, settings), data.suppressed_users(), settings)
     return new_warehouse(spark, output_dir).publish(NEWLY_ENGAGED, members)
 
@@ -71,7 +71,7 @@ def org_high_intent_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Publish every org's own high-intent audience, from the events of that org's files alone."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     events = stage_events(data.raw_events()).selectExpr(
         f"{path_org('ingested_file')} AS org", *enrichment_columns(settings.weights)
     )
@@ -84,20 +84,20 @@ def lapsed_users(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Publish the win-back audience: once strongly engaged, and idle for a whole window."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     members = audiences.lapsed_users(_activity(data, settings), data.suppressed_users(), settings)
     return new_warehouse(spark, output_dir).publish("aud_lapsed_users", members)
 
 
 def audience_diagnostics(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Explain a small audience: count the users lost to the window, the thresholds and suppression."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return audience_tuning.audience_diagnostics(_activity(data, settings), data.suppressed_users(), settings)
 
 
 def audience_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Size the high-intent audience for a grid of windows and thresholds."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return audience_tuning.threshold_sweep(event_fact(data, settings), data.suppressed_users(), settings)
 
 
@@ -105,7 +105,7 @@ def audience_membership_history(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT, first_date: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Backfill the high-intent audience for every day since ``first_date``: who entered and left when."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return audience_tuning.membership_history(event_fact(data, settings), data.suppressed_users(), settings, first_date)
 
 
@@ -113,7 +113,7 @@ def audience_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT, days: int = 7
 ) -> DataFrame:
     """Publish the additions and removals since the audiences that a run ``days`` ago would have delivered."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = new_warehouse(spark, output_dir)
     events, suppressed = _spooled_events(data, settings), data.suppressed_users()
 
@@ -126,7 +126,7 @@ def audience_changes(
 
     then = replace(settings, as_of=settings.days_ago(days))
     earlier = both_audiences(events.where(F.col("loaded_at") <= F.lit(then.as_of)), then)
-    warehouse.keyed("delivered_audiences").replace(audiences.audience_members(earlier))
+    warehouse.table("delivered_audiences").replace(audiences.audience_members(earlier))
     return publish_audience_changes(both_audiences(events, settings), warehouse)
 
 
@@ -138,6 +138,6 @@ def audience_holdout_sample(
     control_share: float = 0.1,
 ) -> DataFrame:
     """Hold back a stable random share of the high-intent audience, to measure a campaign against."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     members = audiences.high_intent_users(_activity(data, settings), data.suppressed_users(), settings)
     return audiences.assign_holdout(members, campaign, control_share)

@@ -6,6 +6,9 @@ from signalmill.queries.common_sql import (
     POLLS,
     RAW_AFTER_LOAD,
     STORED_RAW,
+    integer,
+    json_kind,
+    json_text,
     loader,
     models,
     weight_of,
@@ -42,6 +45,17 @@ _MART_COLUMNS = {
         "user_id user_login first_meaningful_event_ts",
     ),
 }
+_SCORES = {
+    "int_events_enriched": "action_weight",
+    "dim_event_types": "action_weight",
+    "fct_user_repo_engagement": "engagement_score",
+    "aud_high_intent_users": "score_last_n_days",
+}
+_STAMPS = {
+    "fct_user_repo_engagement": "transformed_at",
+    "aud_high_intent_users": "audience_generated_at",
+    "aud_newly_engaged_users": "audience_generated_at",
+}
 
 
 def _has_users(table: str) -> bool:
@@ -56,6 +70,16 @@ def _earlier(table: str) -> str:
     return f"{table} WHERE loaded_at < {EARLIER_RUN}"
 
 
+def figures(table: str) -> str:
+    """A table's row count, distinct users, summed score, latest load time and the time of the run that made it."""
+    users = "count(DISTINCT user_id)" if _has_users(table) else "NULL"
+    return f"""SELECT '{table}' AS table_name, count(*) AS row_count, {users}::BIGINT AS distinct_users,
+        sum({_SCORES.get(table, "NULL")})::BIGINT AS total_score,
+        max({"loaded_at" if table in _EVENT_LAYERS else "NULL"}::TIMESTAMP) AS latest_loaded_at,
+        max({_STAMPS.get(table, "NULL")}::TIMESTAMP) AS stamped_at
+    FROM {relation(table)}"""
+
+
 _FAILED = f"failed AS MATERIALIZED (FROM ({CHECK_RESULTS}) WHERE failures > 0)"
 
 _SIZES = " UNION ALL ".join(
@@ -117,6 +141,35 @@ UNION ALL
 SELECT 'int_events_enriched', event_type, count(*), max(loaded_at), sum(action_weight)::BIGINT
 FROM int_events_enriched GROUP BY event_type"""
 
+WAREHOUSE_CATALOG = " UNION ALL ".join(
+    f"""(WITH {tables}
+    SELECT '{phase}' AS phase, * EXCLUDE (stamped_at) FROM ({" UNION ALL ".join(map(figures, TABLE_NAMES))}))"""
+    for phase, tables in (("built", MODELS), ("refreshed", models(RAW_AFTER_LOAD)))
+)
+
+_ERASED = "(SELECT user_id FROM suppressed_users WHERE user_id IS NOT NULL)"
+_REMAINING_RAW = f"""{STORED_RAW} WHERE ({integer("user_id")} IN {_ERASED}) IS NOT TRUE
+    AND event_id NOT IN (WITH {MODELS} SELECT event_id FROM stg_raw_events WHERE user_id IN {_ERASED})"""
+_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS name, count(*) AS n FROM {relation(table)}" for table in TABLE_NAMES
+)
+
+ERASE_USERS = rf"""WITH ended_lines AS (
+    SELECT path, unnest(regexp_extract_all(content, '[^\r\n]*(\r\n|\r|\n)|[^\r\n]+')) AS ended FROM lake_files),
+objects AS MATERIALIZED (
+    SELECT *, trim(ended, ' ' || chr(9) || chr(10) || chr(13)) AS line,
+        CASE WHEN {json_kind("line")} = 'OBJECT' THEN line END AS doc
+    FROM ended_lines),
+judged AS (SELECT *, ({integer(json_text("doc", "actor", "id"))} IN {_ERASED}) IS NOT TRUE AS stays FROM objects),
+earlier AS (WITH {MODELS} {_ROW_COUNTS}),
+later AS (WITH {models(_REMAINING_RAW)} {_ROW_COUNTS})
+SELECT 'lake' AS store, path AS name, count(*) FILTER (line != '') AS rows_before,
+    count(*) FILTER (line != '' AND stays) AS rows_after,
+    coalesce(sum(strlen(ended)) FILTER (stays), 0)::BIGINT AS bytes_after
+FROM lake_files LEFT JOIN judged USING (path) GROUP BY path
+UNION ALL
+SELECT 'warehouse', name, earlier.n, later.n, NULL FROM earlier JOIN later USING (name)"""
+
 LOOKBACK_SLICE = f"""WITH raw AS ({STORED_RAW})
 SELECT event_id, loaded_at, {_cutoff(_earlier("raw"), 1)} AS cutoff,
     event_id IN (SELECT event_id FROM {_earlier("raw")}) AS in_target

@@ -11,6 +11,7 @@ from signalmill.operators.marts import fact_rows
 from signalmill.operators.staging import enrich_events, stage_events
 from signalmill.scratch import new_location, temporary_folder
 from signalmill.settings import Settings
+from signalmill.sources.catalog import Catalog
 from signalmill.sources.dataset import Dataset
 from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list
@@ -40,30 +41,30 @@ def parsed_backlog(data: Dataset) -> DataFrame:
     return parse_files(not_in_ledger(PackedLake(data.lake_files()).read(), data.file_ledger()))
 
 
-def new_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+def new_warehouse(spark: SparkSession, output_dir: str | None, catalog: Catalog | None = None) -> Warehouse:
     """The warehouse that a run stores its tables in."""
     root = output_dir or new_location(spark, "warehouse")
     log.info("storing tables in %s", root)
-    return Warehouse(spark, root)
+    return Warehouse(spark, root, catalog=catalog)
 
 
-def restore_warehouse(data: Dataset, output_dir: str | None, *tables: str) -> Warehouse:
+def restore_warehouse(data: Dataset, output_dir: str | None, *tables: str, catalog: Catalog | None = None) -> Warehouse:
     """A warehouse that starts with copies of the dataset's named tables. One that it lacks starts empty."""
-    warehouse = new_warehouse(data.spark, output_dir)
+    warehouse = new_warehouse(data.spark, output_dir, catalog)
     for name in filter(data.has, tables):
-        warehouse.adopt(name, data.location(name))
+        data.copy_to(warehouse, name)
     return warehouse
 
 
 def restore_lake(data: Dataset, root: str | None = None) -> FolderLake:
     """Unpack every object of the dataset's lake into a real file, by default in a temporary folder."""
     lake = FolderLake(data.spark, root or temporary_folder(data.spark, "lake"))
-    lake.restore(data.lake_files())
+    lake.write(data.lake_files())
     return lake
 
 
-def restore_suppression_list(data: Dataset, warehouse: Warehouse) -> DataFrame:
+def restore_suppression_list(data: Dataset) -> DataFrame:
     """Write the dataset's suppression list as the CSV that the jobs take, and read it as they do."""
-    location = warehouse.location("suppressed_users.csv")
+    location = f"{temporary_folder(data.spark, 'suppression')}/suppressed_users.csv"
     write_suppression_list(data.suppressed_users(), location)
     return read_suppression_list(data.spark, location)

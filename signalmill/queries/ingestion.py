@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.lake_paths import path_hour
+from signalmill.functions.utc import start_of_hour
 from signalmill.operators import feed
 from signalmill.plans.ingest import ingest_feed, landed_events, save_checkpoints
 from signalmill.queries.common import restore_warehouse
@@ -14,29 +14,29 @@ from signalmill.sources.lake import FolderLake
 
 def ingest_feed_to_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the ingestion job into an empty lake and read back every event that it landed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = restore_warehouse(data, output_dir, "ingest_checkpoints")
     lake = FolderLake(spark, warehouse.location("lake"))
     ingest_feed(data.feed_pages(), lake, warehouse)
     return landed_events(lake, warehouse).selectExpr(
-        "org", "batch_name", "line_no", "event_id", f"{path_hour('path')} AS landed_hour", "event_json"
+        "org", "batch_name", "line_no", "event_id", f"{start_of_hour('polled_at')} AS landed_hour", "event_json"
     )
 
 
 def explode_event_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every event that the feed delivered, in delivery order."""
-    return feed.explode_event_pages(Dataset(spark, data_dir).feed_pages())
+    return feed.explode_event_pages(Dataset.of(spark, data_dir).feed_pages())
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every poll: what it lands, whether it fails, and whether events may have scrolled off unseen."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return feed.run_polls(data.feed_pages(), data.ingest_checkpoints()).select(*feed.MANIFEST_COLUMNS)
 
 
 def advance_watermark(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each org's checkpoint after all captured polls, and tell which ones moved."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = restore_warehouse(data, output_dir, "ingest_checkpoints")
     before = warehouse.read("ingest_checkpoints")
     save_checkpoints(feed.run_polls(data.feed_pages(), before), warehouse)
@@ -49,6 +49,6 @@ def advance_watermark(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def watermark_missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that the feed showed but no poll lands, because ids came out of order or polls failed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     pages = data.feed_pages()
     return feed.missed_events(pages, materialize(feed.run_polls(pages, data.ingest_checkpoints())))

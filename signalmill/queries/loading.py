@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.operators import backlog, lake_audits, lines
-from signalmill.operators.incremental import merge_with_actions
 from signalmill.plans import archive
 from signalmill.plans.load import load_lake, record_files, replay_window, unrecorded_files, validate
 from signalmill.queries.common import SNAPSHOT, new_warehouse, parsed_backlog, restore_lake, restore_warehouse
@@ -27,7 +26,7 @@ def load_lake_to_raw(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Run the loader, in which a bad file stops its org, and return the raw table."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = restore_warehouse(data, output_dir, "raw_events", "file_ledger")
     load_lake(restore_lake(data), warehouse, settings.as_of)
     return warehouse.read("raw_events")
@@ -37,12 +36,12 @@ def upsert_with_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Load the whole backlog, setting bad lines aside, and tell what became of each raw row."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = restore_warehouse(data, output_dir, "raw_events", "file_ledger")
-    raw = warehouse.keyed("raw_events")
+    raw = warehouse.table("raw_events")
     version = raw.version()
     load_lake(PackedLake(data.lake_files()), warehouse, settings.as_of, stop_at_bad_file=False)
-    return merge_with_actions(raw.read(version), raw.merged_since(version), raw.key)
+    return raw.with_merge_actions(version)
 
 
 def replay_lake_window(
@@ -54,39 +53,39 @@ def replay_lake_window(
     last_hour: datetime = datetime(2025, 3, 27, 23, tzinfo=UTC),
 ) -> DataFrame:
     """Repair the raw table from a range of landing hours, and tell the effect on each replayed event."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = restore_warehouse(data, output_dir, "raw_events")
     return replay_window(restore_lake(data), warehouse, first_hour, last_hour, settings.as_of)
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lake and find the event files that the loader has not processed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return backlog.pending_files(restore_lake(data).listing(), data.file_ledger())
 
 
 def scan_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lake's event files as numbered lines."""
-    return lines.scan_ndjson(restore_lake(Dataset(spark, data_dir)).read())
+    return lines.scan_ndjson(restore_lake(Dataset.of(spark, data_dir)).read())
 
 
 def check_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every line of the lake that cannot load, with its file, number and reason."""
-    return lines.bad_lines(_parsed_lake(Dataset(spark, data_dir))).drop("line")
+    return lines.bad_lines(_parsed_lake(Dataset.of(spark, data_dir))).drop("line")
 
 
 def flatten_raw_events(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Turn each valid line of the unprocessed files into a row of the raw table, repeats included."""
-    return lines.flatten_raw_events(parsed_backlog(Dataset(spark, data_dir)), settings.as_of)
+    return lines.flatten_raw_events(parsed_backlog(Dataset.of(spark, data_dir)), settings.as_of)
 
 
 def advance_file_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SNAPSHOT
 ) -> DataFrame:
     """Store the ledger that a loader run leaves behind, with each path once."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     warehouse = new_warehouse(spark, output_dir)
-    ledger = warehouse.keyed("file_ledger")
+    ledger = warehouse.table("file_ledger")
     ledger.replace(data.file_ledger().groupBy("path").agg(F.max("updated_at").alias("updated_at")))
     version = ledger.version()
     load = validate(unrecorded_files(PackedLake(data.lake_files()), warehouse))
@@ -97,14 +96,14 @@ def advance_file_ledger(
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for a loader run: files found, new and loaded, and events read, per file, org and run."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return backlog.load_audit(PackedLake(data.lake_files()).listing(), backlog.file_outcomes(parsed_backlog(data)))
 
 
 def compact_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the lake into a deduplicated archive by event date, and describe each date as stored."""
     location = new_warehouse(spark, output_dir).location("event_archive")
-    stored = archive.compact_lake(PackedLake(Dataset(spark, data_dir).lake_files()), location)
+    stored = archive.compact_lake(PackedLake(Dataset.of(spark, data_dir).lake_files()), location)
     return stored.groupBy("event_date").agg(
         F.count("*").alias("events"),
         F.count_distinct("org").alias("orgs"),
@@ -116,10 +115,10 @@ def compact_lake(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def reconcile_lake_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare lake, ledger and raw table file by file, to explain events that never appeared."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return lake_audits.reconcile_lake_with_raw(_parsed_lake(data), data.file_ledger(), data.raw_events())
 
 
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that reached the lake more than once, and whether their copies disagree."""
-    return lake_audits.redelivered_events(_parsed_lake(Dataset(spark, data_dir)))
+    return lake_audits.redelivered_events(_parsed_lake(Dataset.of(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.operators import marts, profiles, staging
-from signalmill.plans.models import FACT, in_date_order
+from signalmill.plans.models import BY_DATE, FACT
 from signalmill.queries.common import SNAPSHOT, enriched_events, new_warehouse
 from signalmill.settings import Settings
 from signalmill.sources.dataset import Dataset
@@ -11,12 +11,12 @@ from signalmill.sources.dataset import Dataset
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, type and normalise the time, user, repository and type of every raw event."""
-    return staging.stage_events(Dataset(spark, data_dir).raw_events())
+    return staging.stage_events(Dataset.of(spark, data_dir).raw_events())
 
 
 def enrich_events(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Give every staged event its date, its meaningful-action flag and its weight."""
-    return enriched_events(Dataset(spark, data_dir), settings)
+    return enriched_events(Dataset.of(spark, data_dir), settings)
 
 
 def dim_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def engagement_fact(
 ) -> DataFrame:
     """Publish the daily fact: events and score per date, user, repository and type."""
     fact = marts.engagement_fact(enrich_events(spark, data_dir, settings), settings.as_of)
-    return new_warehouse(spark, output_dir).publish(FACT, in_date_order(fact))
+    return new_warehouse(spark, output_dir).publish(FACT, fact, BY_DATE)
 
 
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from signalmill.sources.dataset import Dataset
 
 
 def _links(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return suppress_users(engagement_links(event_fact(data), measure), data.suppressed_users())
 
 
@@ -34,7 +34,7 @@ def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_audience(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Score users outside the high-intent audience by how closely their interests match its members'."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     fact = spool(sum_measures(event_fact(data, settings), "user_id", "repo_id", "event_date"))
     members = suppress_users(user_window_totals(fact, settings).where(meets_intent(settings)), data.suppressed_users())
     return suppress_users(lookalike_scores(fact, members), data.suppressed_users())

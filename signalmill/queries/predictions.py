@@ -18,7 +18,7 @@ def engagement_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_date: date = SCORING_DATE
 ) -> DataFrame:
     """Predict how likely each reachable user is to act meaningfully in the 14 days from the scoring date."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     days = reachable_totals(event_fact(data), data.suppressed_users(), "event_date")
     model_location = new_warehouse(spark, output_dir).location("propensity_model")
     return propensity.engagement_propensity(days, scoring_date, model_location)
@@ -26,13 +26,13 @@ def engagement_propensity(
 
 def automation_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the suppression list what automation looks like, to find accounts not yet listed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return automation.automation_likelihood(enriched_events(data), data.suppressed_users())
 
 
 def user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group reachable users into five segments by what they do, and publish each segment's size and mean."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     segmentation = segments.segment_users(reachable_totals(event_fact(data), data.suppressed_users(), "event_type"))
     named_means = F.map_from_arrays(F.lit(list(segments.PROFILE_PARTS)), "mean_profile")
     new_warehouse(spark, output_dir).publish("segments", segmentation.segments.withColumn("mean_profile", named_means))
@@ -43,7 +43,7 @@ def repo_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_date: date = SCORING_DATE
 ) -> DataFrame:
     """Publish five untouched repositories for each reachable user, learned from before the scoring date."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     history = event_fact(data).where(F.col("event_date") < scoring_date)
     offers = recommendations.repo_recommendations(reachable_totals(history, data.suppressed_users(), "repo_id"))
     return new_warehouse(spark, output_dir).publish("repo_recommendations", offers)

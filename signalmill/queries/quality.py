@@ -13,7 +13,7 @@ from signalmill.sources.dataset import Dataset
 
 
 def _tables(spark: SparkSession, data_dir: str, settings: Settings, *reused: str) -> quality.Tables:
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     tables = preview_models(data.raw_events(), data.suppressed_users(), settings, reused)
     return tables | {RAW: data.raw_events(for_parsing=False), "file_ledger": data.file_ledger()}
 
@@ -43,26 +43,26 @@ def check_relationships(spark: SparkSession, data_dir: str, settings: Settings =
 
 def check_freshness(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Check how long ago the raw table was last loaded, overall and for each org."""
-    return monitoring.check_freshness(Dataset(spark, data_dir).raw_events(for_parsing=False), settings.as_of)
+    return monitoring.check_freshness(Dataset.of(spark, data_dir).raw_events(for_parsing=False), settings.as_of)
 
 
 def org_flow_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each org what holds its events up: the feed, a bad file, or just the loader's backlog."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     polls = run_polls(data.feed_pages(), data.ingest_checkpoints())
     return monitoring.org_flow_status(polls, file_outcomes(parsed_backlog(data)), check_freshness(spark, data_dir))
 
 
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw event by load day: counted in the fact, or dropped for a missing key."""
-    return monitoring.fact_coverage(enriched_events(Dataset(spark, data_dir)))
+    return monitoring.fact_coverage(enriched_events(Dataset.of(spark, data_dir)))
 
 
 def load_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late events reach the warehouse, to judge the load schedule and the lookback."""
-    return monitoring.load_lag_profile(stage_events(Dataset(spark, data_dir).raw_events()))
+    return monitoring.load_lag_profile(stage_events(Dataset.of(spark, data_dir).raw_events()))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the event JSON by type, to reveal fields that appear, vanish or change their kind."""
-    return monitoring.payload_field_profile(Dataset(spark, data_dir).raw_events())
+    return monitoring.payload_field_profile(Dataset.of(spark, data_dir).raw_events())

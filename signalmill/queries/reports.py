@@ -17,17 +17,17 @@ from signalmill.sources.dataset import Dataset
 
 def daily_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the total events of each of the latest 30 dates that have data."""
-    return reports.daily_event_totals(event_fact(Dataset(spark, data_dir)))
+    return reports.daily_event_totals(event_fact(Dataset.of(spark, data_dir)))
 
 
 def top_users_by_score(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Report the ten users with the highest score of all time."""
-    return reports.top_users_by_score(user_activity(enriched_events(Dataset(spark, data_dir), settings), settings))
+    return reports.top_users_by_score(user_activity(enriched_events(Dataset.of(spark, data_dir), settings), settings))
 
 
 def top_repos_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten repository names with the most events of all time."""
-    events = with_fact_measures(enriched_events(Dataset(spark, data_dir)))
+    events = with_fact_measures(enriched_events(Dataset.of(spark, data_dir)))
     # One pass over the events serves both as the fact and as the dimension.
     by_name = materialize(sum_measures(events, "repo_id", "repo_source"))
     return reports.top_repos_by_events(by_name.dropna(subset="events_count"), dim_repos(by_name))
@@ -35,7 +35,7 @@ def top_repos_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users_per_repo(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """List each repository's three most engaged users who are not suppressed."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     login = F.min("user_login").alias("user_login")
     # One pass over the events serves both as the fact and as the dimension.
     by_repo = (
@@ -51,41 +51,41 @@ def rolling_active_users(
     spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT, first_date: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Track daily, weekly and monthly active users, and new users, from ``first_date`` to the run."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return behaviour.rolling_active_users(event_fact(data), data.suppressed_users(), first_date, settings.run_date)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each week's new users come back in later weeks."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return behaviour.cohort_retention(enriched_events(data), data.suppressed_users())
 
 
 def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per repository how many watchers go on to discuss and then to send a pull request."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return behaviour.contribution_funnel(enriched_events(data), data.suppressed_users())
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's events into work sessions and score them."""
-    return behaviour.user_sessions(enriched_events(Dataset(spark, data_dir)))
+    return behaviour.user_sessions(enriched_events(Dataset.of(spark, data_dir)))
 
 
 def approx_repo_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store daily sketches of each repository's users, and estimate its monthly and total reach from them."""
-    summaries = sketches.daily_reach_summaries(event_fact(Dataset(spark, data_dir)))
+    summaries = sketches.daily_reach_summaries(event_fact(Dataset.of(spark, data_dir)))
     return sketches.repo_reach(new_warehouse(spark, output_dir).publish("repo_reach_daily", summaries))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, settings: Settings = SNAPSHOT) -> DataFrame:
     """Estimate the distribution of reachable users' recent activity, to set thresholds by percentile."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     totals = user_window_totals(event_fact(data, settings), settings)
     return sketches.score_quantiles(suppress_users(totals, data.suppressed_users()))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot accounts with an outsized share of all events, as candidates for the suppression list."""
-    data = Dataset(spark, data_dir)
+    data = Dataset.of(spark, data_dir)
     return flag_suppressed(sketches.heavy_users(stage_events(data.raw_events())), data.suppressed_users())

@@ -22,6 +22,7 @@ EVENT = _struct(
 EVENT_BODY = EVENT[1:]
 EVENT_HEAD = _struct(id=_TEXT, type=_TEXT, created_at=_TEXT)
 EVENT_ID = _struct(id=_TEXT)
+EVENT_ACTOR = _struct(id=_TEXT, actor=_struct(id=_TEXT))
 EVENT_TYPE = _struct(type=_TEXT)
 
 FEED_PAGES = _struct(org=_TEXT, poll_id=_LONG, page_no=_INT, fetched_at=_INSTANT, http_status=_INT, body=_TEXT)
@@ -31,6 +32,8 @@ INGEST_CHECKPOINTS = _struct(org=_TEXT, last_processed_id=_TEXT, last_run=_INSTA
 
 LAKE_FILES = _struct(path=_TEXT, modified_at=_INSTANT, content=_TEXT)
 
+LAKE_LISTING = _struct(path=_TEXT, size_bytes=_LONG)
+
 FILE_LEDGER = _struct(path=_TEXT, updated_at=_INSTANT)
 
 REJECTED_LINES = _struct(path=_TEXT, line_no=_INT, reason=_TEXT, line=_TEXT)
@@ -49,4 +52,6 @@ RAW_EVENTS = _struct(
 
 SUPPRESSED_USERS = _struct(user_id=_LONG, user_login=_TEXT, reason=_TEXT)
 
+CAMPAIGN_SENDS = _struct(campaign=_TEXT, user_id=_LONG, arm=_TEXT, sent_at=_INSTANT)
+
 AUDIENCE_MEMBERS = _struct(audience=_TEXT, user_id=_LONG, user_login=_TEXT)

@@ -1,14 +1,18 @@
-"""A dataset: one folder with the state of the feed, the lake and the warehouse as Parquet tables."""
+"""A dataset: the state of the feed, the lake and the warehouse, as a folder of Parquet tables or as it is right now."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalmill import schemas
 from signalmill.folders import Folder
 from signalmill.frames import no_rows
+from signalmill.sources.lake import FolderLake
+from signalmill.sources.warehouse import Warehouse
 
-# Spark's default for the least input that a scan gives to one task.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# If set, tables of JSON are dealt over this many tasks before they are parsed. That pays only where they
+# lie in fewer row groups than there are cores, since JSON costs far more to parse than to scan.
+PARSING_TASKS = "spark.signalmill.parsingTasks"
 
 
 class Dataset:
@@ -18,14 +22,19 @@ class Dataset:
         self.spark = spark
         self._folder = Folder(spark, folder)
 
-    def location(self, name: str) -> str:
-        """Where a table is stored."""
-        return self._folder.child(f"{name}.parquet")
+    @staticmethod
+    def of(spark: SparkSession, source: "str | Dataset") -> "Dataset":
+        """The dataset in a folder, or one that is already open."""
+        return source if isinstance(source, Dataset) else Dataset(spark, source)
 
     def has(self, name: str) -> bool:
         """Whether the dataset includes a table."""
         return self._folder.has(f"{name}.parquet")
 
+    def copy_to(self, warehouse: Warehouse, name: str) -> None:
+        """Start a warehouse's table as a copy of the dataset's."""
+        warehouse.adopt(name, self._folder.child(f"{name}.parquet"))
+
     def feed_pages(self) -> DataFrame:
         """Captured answers of the event feed, one row per page; a page may come many times."""
         return self._read_json_table("feed_pages", schemas.FEED_PAGES)
@@ -54,16 +63,49 @@ class Dataset:
         """The hand-kept list of users to leave out of audiences."""
         return self._read("suppressed_users", schemas.SUPPRESSED_USERS)
 
+    def campaign_sends(self) -> DataFrame:
+        """Who was sent each campaign's message, and who was held back."""
+        return self._read("campaign_sends", schemas.CAMPAIGN_SENDS)
+
+    def followup_events(self) -> DataFrame:
+        """The raw rows of the events that came after the campaigns began."""
+        return self._read_json_table("followup_events", schemas.RAW_EVENTS, "event_id")
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(name))
+        return self.spark.read.schema(schema).parquet(self._folder.child(f"{name}.parquet"))
 
     def _read_json_table(self, name: str, schema: StructType, *unique_key: str) -> DataFrame:
-        """Read a table whose rows cost far more to parse than to scan.
-
-        JSON compresses so well that a table of few splits can still be minutes of work. If its splits
-        would leave over half of the cores idle, it is spread over all. A larger table is never shuffled.
-        """
-        rows = self._read(name, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = self._folder.size_of(f"{name}.parquet") / _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, *unique_key) if splits < cores / 2 else rows
+        rows, tasks = self._read(name, schema), self.spark.conf.get(PARSING_TASKS, None)
+        return rows.repartition(int(tasks), *unique_key) if tasks else rows
+
+
+class LiveDataset(Dataset):
+    """The warehouse and the lake that the jobs maintain, for diagnosing them. Nothing is ever written to either.
+
+    Tables that no job keeps, such as the feed's pages, are looked for in ``folder``.
+    """
+
+    _STORED_AS = {
+        "ingest_checkpoints": "ingest_checkpoints",
+        "file_ledger": "file_ledger",
+        "raw_events": "raw_events",
+        "followup_events": "raw_events",
+        "suppressed_users": "seed_suppressed_users",
+    }
+
+    def __init__(self, warehouse: Warehouse, lake: FolderLake | None = None, folder: str | None = None) -> None:
+        super().__init__(warehouse.spark, folder or warehouse.root)
+        self._warehouse, self._lake = warehouse, lake
+
+    def has(self, name: str) -> bool:
+        return name in self._STORED_AS or super().has(name)
+
+    def copy_to(self, warehouse: Warehouse, name: str) -> None:
+        warehouse.table(name).replace(self._warehouse.read(name))
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        if name in self._STORED_AS:
+            return self._warehouse.read(self._STORED_AS[name])
+        if name == "lake_files" and self._lake:
+            return self._lake.read().withColumn("modified_at", F.lit(None).cast("timestamp")).select(*schema.names)
+        return super()._read(name, schema)

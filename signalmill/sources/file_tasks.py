@@ -1,16 +1,20 @@
 """What an executor does with its share of the lake's files: list, read or write them.
 
-Spark's file sources cannot serve the lake: they hide empty files, cannot be given their paths as a
-DataFrame, and choose the names of what they write. These ``mapInArrow`` bodies fill those gaps. All
-paths are relative to the lake's root.
+Spark's file sources cannot serve the lake: they hide empty files and some names, cannot be given their
+paths as a DataFrame, and choose the names of what they write. These ``mapInArrow`` bodies fill those gaps.
+All paths are relative to the lake's root.
 """
 
+import hashlib
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,15 +25,81 @@ _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 _READS_AT_ONCE = 8
 
+# An object's path may have the parts "", "." and "..", but a file's cannot. They are stored with a percent
+# sign in front, and so is any name that looks like one stored that way. No path can thus leave the lake.
+_NEEDS_ESCAPE = re.compile(r"%*\.{0,2}")
+
 Batches = Iterable[pa.RecordBatch]
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a fully qualified Hadoop location, and the root's path on it."""
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
+@dataclass(frozen=True)
+class Store:
+    """A lake's fully qualified ``root``, and the Hadoop ``settings`` with which Spark itself would reach it."""
+
+    root: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system for the store, and the root's path on it."""
+        address = urlsplit(self.root)
+        if address.scheme == "file":
+            return fs.LocalFileSystem(), "/" + self.root.partition(":")[2].lstrip("/")
+        if address.scheme in ("s3", "s3a"):
+            return fs.S3FileSystem(**self.s3_options()), address.netloc + address.path
+        if address.scheme in ("hdfs", "viewfs"):
+            service = f"{address.scheme}://{address.netloc}"
+            return fs.HadoopFileSystem(service, 0, extra_conf=dict(self.settings)), address.path
+        return fs.FileSystem.from_uri(self.root)
+
+    def s3_options(self) -> dict[str, object]:
+        """The ``fs.s3a`` endpoint, keys and region in Arrow's terms. A bucket's own settings come first."""
+
+        def setting(name: str, default: str | None = None) -> str | None:
+            for_bucket = self.settings.get(f"fs.s3a.bucket.{urlsplit(self.root).netloc}.{name}")
+            return for_bucket or self.settings.get(f"fs.s3a.{name}") or default
+
+        options = {
+            "endpoint_override": setting("endpoint"),
+            "region": setting("endpoint.region"),
+            "access_key": setting("access.key"),
+            "secret_key": setting("secret.key"),
+            "session_token": setting("session.token"),
+            "scheme": "https" if setting("connection.ssl.enabled", "true").lower() == "true" else "http",
+            "force_virtual_addressing": setting("path.style.access", "false").lower() != "true",
+        }
+        return {name: value for name, value in options.items() if value is not None}
+
+
+class _Files:
+    """One task's connection to a store."""
+
+    def __init__(self, store: Store) -> None:
+        self._storage, self._base = store.connect()
+
+    def children(self, folder: str | None) -> Iterator[dict]:
+        for found in self._storage.get_file_info(fs.FileSelector(self._stored(folder), allow_not_found=True)):
+            name = found.base_name[1:] if _NEEDS_ESCAPE.fullmatch(found.base_name) else found.base_name
+            yield {"path": name if folder is None else f"{folder}/{name}", "size_bytes": found.size}
+
+    def read(self, path: str) -> bytes | None:
+        try:
+            with self._storage.open_input_stream(self._stored(path), compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    def write(self, path: str, pieces: Iterable[bytes]) -> None:
+        folder = posixpath.dirname(self._stored(path))
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        self._storage.create_dir(folder)
+        with self._storage.open_output_stream(draft, compression=None) as stream:
+            for piece in pieces:
+                stream.write(piece)
+        self._storage.move(draft, self._stored(path))
+
+    def _stored(self, path: str | None) -> str:
+        names = [] if path is None else path.split("/")
+        return "/".join([self._base, *(f"%{name}" if _NEEDS_ESCAPE.fullmatch(name) else name for name in names)])
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
@@ -42,59 +112,67 @@ def _chunks(rows: Iterator[dict], size: int) -> Iterator[list[dict]]:
         yield chunk
 
 
-def descend(root: str, levels: float, entries: Batches) -> Batches:
-    """Replace each folder by what lies up to ``levels`` below it. A folder is an entry without size."""
-    storage, base = _connect(root)
+def descend(store: Store, levels: float, is_wanted: Callable[[str], bool], entries: Batches) -> Batches:
+    """Replace each folder by what lies up to ``levels`` below it, opening only folders that are wanted.
+
+    A folder is an entry without size, and the root one without path.
+    """
+    files = _Files(store)
 
     def below(entry: dict, levels_left: float) -> Iterator[dict]:
         if entry["size_bytes"] is not None or levels_left == 0:
             yield entry
             return
-        for found in storage.get_file_info(fs.FileSelector(f"{base}/{entry['path']}", allow_not_found=True)):
-            child = {"path": f"{entry['path']}/{found.base_name}", "size_bytes": found.size}
-            yield from below(child, levels_left - 1)
+        for child in files.children(entry["path"]):
+            if child["size_bytes"] is not None or is_wanted(child["path"]):
+                yield from below(child, levels_left - 1)
 
     results = (found for entry in _rows(entries) for found in below(entry, levels))
     for chunk in _chunks(results, _ENTRIES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, _ENTRIES)
 
 
-def read_files(root: str, paths: Batches) -> Batches:
+def read_files(store: Store, skip_missing: bool, paths: Batches) -> Batches:
     """The bytes of each file, in batches of bounded size. Several are fetched at once to hide the latency."""
-    storage, base = _connect(root)
-
-    def read(row: dict) -> dict:
-        with storage.open_input_stream(f"{base}/{row['path']}", compression=None) as stream:
-            return {"path": row["path"], "content": stream.read()}
-
+    files = _Files(store)
     held, held_bytes = [], 0
     with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
         for rows in _chunks(_rows(paths), _READS_AT_ONCE):
-            for file in pool.map(read, rows):
-                held.append(file)
-                held_bytes += len(file["content"])
-                if held_bytes >= _BYTES_PER_BATCH or len(held) >= _ENTRIES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(held, _FILES)
-                    held, held_bytes = [], 0
+            wanted = [row["path"] for row in rows]
+            for path, content in zip(wanted, pool.map(files.read, wanted), strict=True):
+                if content is not None:
+                    held.append({"path": path, "content": content})
+                    held_bytes += len(content)
+                elif not skip_missing:
+                    raise FileNotFoundError(f"{store.root} no longer holds {path}")
+            if held_bytes >= _BYTES_PER_BATCH or len(held) >= _ENTRIES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, _FILES)
+                held, held_bytes = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, _FILES)
 
 
-def write_files(root: str, pieces: Batches) -> Batches:
+def write_files(store: Store, pieces: Batches) -> Batches:
     """Write consecutive pieces of one path as one file.
 
     A file gets its name only when it is complete. Readers therefore never see part of one, and a
     retried or speculative task only replaces a file with the same bytes.
     """
-    storage, base = _connect(root)
+    files = _Files(store)
     for path, file_pieces in groupby(_rows(pieces), itemgetter("path")):
-        if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"not a plain path inside the lake: {path!r}")
-        folder = posixpath.dirname(f"{base}/{path}")
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        storage.create_dir(folder)
-        with storage.open_output_stream(draft, compression=None) as stream:
-            for piece in file_pieces:
-                stream.write(piece["content"])
-        storage.move(draft, f"{base}/{path}")
+        files.write(path, map(itemgetter("content"), file_pieces))
+    yield from ()
+
+
+def drop_lines(store: Store, edits: Batches) -> Batches:
+    """Rewrite each ``path`` without its ``line_nos``, unless it no longer has the ``sha256`` that they refer to.
+
+    A retried task therefore leaves alone what its first attempt has already shortened.
+    """
+    files = _Files(store)
+    for edit in _rows(edits):
+        content, unwanted = files.read(edit["path"]), set(edit["line_nos"])
+        if content is not None and hashlib.sha256(content).hexdigest() == edit["sha256"]:
+            lines = enumerate(content.splitlines(keepends=True), start=1)
+            files.write(edit["path"], (line for line_no, line in lines if line_no not in unwanted))
     yield from ()

@@ -2,21 +2,29 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.folders import Folder
-from signalmill.functions.lake_paths import EVENT_FILE_SUFFIX, SOURCE_FOLDER, is_event_file
-from signalmill.session import session_with
+from signalmill.functions.lake_paths import SOURCE_FOLDER, is_event_file, path_hour, path_org
+from signalmill.scratch import materialize
 from signalmill.sources import file_tasks
+from signalmill.sources.file_tasks import Store
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(file_tasks)
 
+BYTES_PER_TASK = 128 * 1024 * 1024
+
+# Opening a file or listing a folder takes about as long as reading this much.
+_OPEN_COST_BYTES = 256 * 1024
+
 # Narrows a DataFrame with a ``path`` column to the files that are wanted.
 FileChoice = Callable[[DataFrame], DataFrame]
 
@@ -26,62 +34,94 @@ def all_files(files: DataFrame) -> DataFrame:
     return files
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A part of the lake: one ``org`` as paths spell it, or all; and the first and last landing ``hours``, or all."""
+
+    org: str | None = None
+    hours: tuple[datetime, datetime] | None = None
+
+    def holds_file(self) -> Column:
+        """Whether ``path`` is an event file in this part."""
+        condition = F.expr(is_event_file("path"))
+        if self.org is not None:
+            condition &= F.expr(path_org("path")) == self.org
+        if self.hours:
+            condition &= F.expr(path_hour("path")).between(*map(F.lit, self.hours))
+        return condition
+
+    def folder_test(self) -> Callable[[str], bool]:
+        """A function that tells whether a folder can hold files of the hours."""
+        hours = [f"{hour.astimezone(UTC):year=%Y/month=%m/day=%d/hour=%H}".split("/") for hour in self.hours or ()]
+
+        def is_wanted(folder: str) -> bool:
+            period = folder.split("/")[2:6]
+            return not hours or hours[0][: len(period)] <= period <= hours[1][: len(period)]
+
+        return is_wanted
+
+
 class Lake(Protocol):
     """The event files of a lake. Other objects in it are never shown."""
 
-    def listing(self) -> DataFrame:
-        """``path`` and ``size_bytes`` of every event file, empty ones included."""
+    def listing(self, scope: Scope = Scope()) -> DataFrame:
+        """``path`` and ``size_bytes`` of every event file in the scope, empty ones included."""
 
-    def read(self, choose: FileChoice = all_files) -> DataFrame:
-        """``path`` and ``content`` of the chosen event files."""
+    def read(self, choose: FileChoice = all_files, scope: Scope = Scope()) -> DataFrame:
+        """``path`` and ``content`` of the chosen event files in the scope."""
+
+    def fetch(self, files: DataFrame) -> DataFrame:
+        """``path`` and ``content`` of some rows of the listing."""
 
 
 class PackedLake:
     """A lake held in a table with one ``(path, content)`` row per object, such as a backup."""
 
     def __init__(self, objects: DataFrame) -> None:
-        self._files = objects.where(is_event_file("path")).select("path", "content")
+        self._objects = objects.select("path", "content")
+
+    def listing(self, scope: Scope = Scope()) -> DataFrame:
+        """``path`` and ``size_bytes`` of every event file in the scope."""
+        return self.read(scope=scope).select("path", F.octet_length("content").cast("long").alias("size_bytes"))
 
-    def listing(self) -> DataFrame:
-        """``path`` and ``size_bytes`` of every event file."""
-        return self._files.select("path", F.octet_length("content").cast("long").alias("size_bytes"))
+    def read(self, choose: FileChoice = all_files, scope: Scope = Scope()) -> DataFrame:
+        """``path`` and ``content`` of the chosen event files in the scope."""
+        return choose(self._objects.where(scope.holds_file()))
 
-    def read(self, choose: FileChoice = all_files) -> DataFrame:
-        """``path`` and ``content`` of the chosen event files."""
-        return choose(self._files)
+    def fetch(self, files: DataFrame) -> DataFrame:
+        """``path`` and ``content`` of some rows of the listing."""
+        return self._objects.join(files, "path", "left_semi")
 
 
 class FolderLake:
-    """A lake of real files below ``root``. Executors list, read and write them.
+    """A lake of real files below ``root``. Executors list, read and write them, with Spark's file-system settings.
 
-    ``tasks`` is the number of tasks that share each of those steps; by default one per core.
+    Listing and reading take a task for every ``bytes_per_task`` of work, and at least one per core.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tasks: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, bytes_per_task: int = BYTES_PER_TASK) -> None:
         self._spark = spark
-        self._folder = Folder(spark, root)
-        self._tasks = tasks or spark.sparkContext.defaultParallelism
+        self._bytes_per_task = bytes_per_task
+        self.store = _store(spark, str(root))
 
-    def listing(self) -> DataFrame:
-        """``path`` and ``size_bytes`` of the event files at every depth; none if the lake is missing."""
-        # Spark takes the size of this DataFrame as unknown. From ``range(1)`` it would conclude that
-        # everything read from the lake is small enough to broadcast.
-        entries = self._spark.createDataFrame([(SOURCE_FOLDER, None)], "path string, size_bytes long")
-        # The work is shared out anew at the org folders and at the day folders, so that no task walks a whole org.
-        orgs = self._descend(entries, 1).repartition(self._tasks, "path")
-        days = self._descend(orgs, 3).repartition(self._tasks, "path")
-        return self._descend(days, math.inf).where(is_event_file("path"))
-
-    def read(self, choose: FileChoice = all_files) -> DataFrame:
-        """``path`` and ``content`` of the chosen event files. No other file is opened."""
-        return self.fetch(choose(self.listing()))
-
-    def fetch(self, paths: DataFrame) -> DataFrame:
-        """``path`` and UTF-8 ``content`` of files that are known to exist."""
+    def listing(self, scope: Scope = Scope()) -> DataFrame:
+        """``path`` and ``size_bytes`` of the event files in the scope, at any depth. No other folder is opened."""
+        top, levels = (SOURCE_FOLDER, [1, 3]) if scope.org is None else (f"{SOURCE_FOLDER}/org={scope.org}", [3])
+        return self._walk(top, levels, scope).where(scope.holds_file())
+
+    def objects(self) -> DataFrame:
+        """``path`` and ``size_bytes`` of everything in the lake, event file or not."""
+        return self._walk(None, [2, 3], Scope())
+
+    def read(self, choose: FileChoice = all_files, scope: Scope = Scope()) -> DataFrame:
+        """``path`` and ``content`` of the chosen event files in the scope. No other file is opened."""
+        return self.fetch(choose(self.listing(scope)))
+
+    def fetch(self, files: DataFrame, skip_missing: bool = False) -> DataFrame:
+        """``path`` and UTF-8 ``content`` of files, of which a ``path`` and roughly the ``size_bytes`` are known."""
         return (
-            paths.select("path")
-            .repartition(self._tasks, "path")
-            .mapInArrow(partial(file_tasks.read_files, self._folder.uri), "path string, content binary")
+            self._shared_out(files.select("path", "size_bytes"))
+            .mapInArrow(partial(file_tasks.read_files, self.store, skip_missing), "path string, content binary")
             .withColumn("content", F.col("content").cast("string"))
         )
 
@@ -90,43 +130,42 @@ class FolderLake:
 
         A file may come in several rows, which are written one after another by the ``order`` columns.
         """
-        (
-            pieces.repartition(self._tasks, "path")
-            .sortWithinPartitions("path", *order)
-            .select("path", F.col("content").cast("binary"))
-            .mapInArrow(partial(file_tasks.write_files, self._folder.uri), "path string")
-            .write.format("noop")
-            .mode("append")
-            .save()
-        )
+        in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
+        self._run(file_tasks.write_files, in_order.select("path", F.col("content").cast("binary")))
 
-    def restore(self, objects: DataFrame) -> None:
-        """Unpack ``(path, content)`` objects into files, leaving out the folder markers of an object store."""
-        self.write(objects.where("NOT endswith(path, '/')"))
+    def drop_lines(self, edits: DataFrame) -> None:
+        """Replace each file by itself without its ``line_nos``, if it still has the given ``sha256``."""
+        self._run(file_tasks.drop_lines, self._shared_out(edits.select("path", "size_bytes", "sha256", "line_nos")))
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """A stream of ``path`` and ``content`` with each event file once, however old its folder is.
+    def _walk(self, top: str | None, levels: list[int], scope: Scope) -> DataFrame:
+        """The files below a folder. The work is shared out anew after each of ``levels``, so no task walks an org."""
 
-        Spark's file source leaves out empty files and names that start with ``_`` or ``.``.
-        """
-        self._folder.create()
-        # Spark's defaults suit large files: a task per file to learn its size, and one per 32 files to read them.
-        small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self._tasks),
-            "spark.sql.files.openCostInBytes": "128k",
-        }
-        session = session_with(self._spark, small_files)
-        files = (
-            session.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .options(recursiveFileLookup=True, pathGlobFilter=f"*{EVENT_FILE_SUFFIX}")
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .load(self._folder.uri)
-        )
-        relative_path = F.substr("path", F.lit(len(self._folder.child("")) + 1))
-        return files.select(relative_path.alias("path"), F.col("content").cast("string")).where(
-            is_event_file("path")
-        )
+        def descend(entries: DataFrame, depth: float) -> DataFrame:
+            return entries.mapInArrow(
+                partial(file_tasks.descend, self.store, depth, scope.folder_test()), entries.schema
+            )
 
-    def _descend(self, entries: DataFrame, levels: float) -> DataFrame:
-        return entries.mapInArrow(partial(file_tasks.descend, self._folder.uri, levels), entries.schema)
+        # Spark takes the size of this DataFrame as unknown. From ``range(1)`` it would conclude that
+        # everything read from the lake is small enough to broadcast.
+        start = self._spark.sparkContext.parallelize([(top, None)], 1)
+        entries = self._spark.createDataFrame(start, "path string, size_bytes long")
+        for depth in levels:
+            entries = self._shared_out(descend(entries, depth))
+        return descend(entries, math.inf)
+
+    def _shared_out(self, entries: DataFrame) -> DataFrame:
+        entries = materialize(entries)
+        work = entries.selectExpr(f"nvl(sum(nvl(size_bytes, 0) + {_OPEN_COST_BYTES}), 0)").first()[0]
+        tasks = max(self._spark.sparkContext.defaultParallelism, math.ceil(work / self._bytes_per_task))
+        return entries.repartition(tasks, "path")
+
+    def _run(self, task: Callable, rows: DataFrame) -> None:
+        rows.mapInArrow(partial(task, self.store), "path string").write.format("noop").mode("append").save()
+
+
+def _store(spark: SparkSession, root: str) -> Store:
+    uri = root.rstrip("/") if "://" in root else Folder(spark, root).uri
+    if uri.startswith("file:"):
+        return Store(uri)
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    return Store(uri, dict(hadoop.getValByRegex(r"^fs\.s3a\." if uri.startswith("s3") else r"^(dfs|fs\.viewfs)\.")))

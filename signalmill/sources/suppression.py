@@ -16,9 +16,9 @@ _DIALECT = {
 
 
 def write_suppression_list(users: DataFrame, location: str) -> None:
-    """Write ``user_id,user_login,reason`` as CSV with a header, replacing an earlier export."""
+    """Write ``user_id,user_login,reason`` as CSV with a header, into a new folder."""
     rows = users.select(*schemas.SUPPRESSED_USERS.names)
-    rows.write.mode("overwrite").options(**_DIALECT, quoteAll=True, lineSep="\n").csv(location)
+    rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n").csv(location)
 
 
 def read_suppression_list(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Parquet tables: ones that are replaced whole, and ones that take upserts by key."""
+"""Parquet tables that are replaced whole or take upserts by key, and never show an unfinished write."""
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,66 +11,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalmill.folders import Folder
-from signalmill.frames import no_rows
-from signalmill.operators.incremental import column_changes, merge_by_key, same_key, sync_columns
+from signalmill.frames import no_rows, union_all
+from signalmill.functions.syntax import identifier, quoted
+from signalmill.operators.incremental import column_changes, same_key, sync_columns, without_keys
+from signalmill.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_VERSION = "table_version"
-_DELETED = "_deleted"
-_COMMIT_FILE = "_commit.json"
+_VERSION, _FILE = "_version", "_file"
+_COMMIT_FILE = "commit.json"
+_VERSION_FOLDER = re.compile(r"v(\d+)")
 
-# Merges are folded into a new snapshot once there are this many and they weigh this share of it.
-_COMPACT_AFTER_MERGES = 8
-_COMPACT_AT_SHARE = 0.25
-
-
-def publish_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``location``, leaving no earlier row, and return it as stored.
-
-    A location that holds anything but the output of Spark is refused, so a mistyped path destroys nothing.
-    """
-    folder = Folder(rows.sparkSession, location)
-    leftovers = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-    if not folder.has("_SUCCESS") and not all(name.startswith(leftovers) for name in folder.names()):
-        raise FileExistsError(f"{location} holds files that are no published table")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+# Folders of Parquet files, each with those of its files that no longer count. The table's own are named
+# relative to it, so that it can be moved, and an adopted one in full.
+Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """What one version of a keyed table consists of."""
+    """What one version consists of. ``rebuilt_at`` is the last version that did more than merge."""
 
     version: int
-    operation: str
+    rebuilt_at: int
     schema: dict
-    snapshot: str
-    snapshot_bytes: int
-    merges: list[int] = field(default_factory=list)
-    merged_bytes: int = 0
+    folders: Folders
     notes: dict = field(default_factory=dict)
 
 
-class KeyedTable:
-    """A table with one row per key, on plain Parquet, which has no ``MERGE INTO``.
+class Table:
+    """A table on plain Parquet, which has neither transactions nor ``MERGE INTO``.
 
-    Every write adds a numbered folder, with either all rows (a snapshot) or only the merged ones,
-    and counts once its commit file is there. A merge therefore costs what its batch costs, and a
-    write that stops halfway leaves the table as it was. Reading drops the rows that a later merge
-    replaced; filters and column choices still reach the files. There may be one writer at a time.
+    Every write adds a numbered folder and counts once its commit file is there, so one that stops halfway
+    leaves the table as it was. A merge rewrites just the files that hold its keys, in ``clustered_by`` order.
+    Reading is therefore a plain scan. There may be one writer at a time.
 
-    ``empty_schema`` lets a table that was never written be read as empty.
+    ``empty_schema`` lets a table that was never written be read as empty. ``on_commit`` is told of each version.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, key: Sequence[str], empty_schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str] = (),
+        empty_schema: StructType | None = None,
+        clustered_by: Sequence[str] = (),
+        on_commit: Callable[["Table"], None] | None = None,
     ) -> None:
         self.spark = spark
         self.key = list(key)
         self._folder = Folder(spark, location)
         self._empty_schema = empty_schema
+        self._order = [*clustered_by, *key]
+        self._on_commit = on_commit
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -87,36 +80,58 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the last or the given version. Later writes don't change the DataFrame."""
-        commit = self._latest(version)
-        if commit is None:
-            if version or self._empty_schema is None:
-                raise FileNotFoundError(f"no such table or version at {self._folder.uri}")
-            return no_rows(self.spark, self._empty_schema)
-        schema = StructType.fromJson(commit.schema)
-        snapshot = self.spark.read.schema(schema).parquet(self._resolve(commit.snapshot))
-        return self._apply_merges(snapshot, commit.merges)
+        return self._scan(self._readable(version)).drop(_VERSION, _FILE)
+
+    def written_since(self, version: int, up_to: int | None = None) -> DataFrame:
+        """The rows of ``read(up_to)`` that a write after ``version`` put there. Older folders are not opened."""
+        commit = self._readable(up_to)
+        newer = {name: dropped for name, dropped in commit.folders.items() if _version_of(name) > version}
+        return self._scan(replace(commit, folders=newer)).where(F.col(_VERSION) > version).drop(_VERSION, _FILE)
 
     def merged_since(self, version: int, up_to: int | None = None) -> DataFrame | None:
-        """The rows of ``read(up_to)`` that were written after ``version``; None if the table was replaced since."""
-        merges = []
-        for commit in self._history(up_to):
-            if commit.version == version:
-                return self._apply_merges(no_rows(self.spark, StructType.fromJson(commit.schema)), merges)
-            if commit.operation == "replace":
-                break
-            if commit.operation == "merge":
-                merges.insert(0, commit.version)
-        return None
+        """:meth:`written_since` if the table has only taken merges since ``version``, and otherwise None."""
+        return self.written_since(version, up_to) if self._readable(up_to).rebuilt_at <= version else None
+
+    def with_merge_actions(self, version: int) -> DataFrame:
+        """The current rows, each with its ``merge_action`` since ``version``: ``inserted``, ``updated`` or ``kept``."""
+        kept = self._scan(self._readable(None)).where(f"nvl({_VERSION}, 0) <= {version}").drop(_VERSION, _FILE)
+        written = self.written_since(version)
+        known = (
+            self.read(version).join(written, self.key, "left_semi").selectExpr(*self.key, "'updated' AS merge_action")
+        )
+        labelled = written.join(known, self.key, "left").fillna({"merge_action": "inserted"})
+        return kept.withColumn("merge_action", F.lit("kept")).unionByName(labelled)
+
+    def sql(self) -> str:
+        """A query that gives the rows of the last version in any session."""
+        commit = self._readable(None)
+
+        def columns(stored: Sequence[str]) -> str:
+            values = {name: identifier(name) if name in stored else "NULL" for name in schema.names}
+            typed = (f"CAST({values[each.name]} AS {each.dataType.simpleString()})" for each in schema)
+            return ", ".join(f"{value} AS {identifier(name)}" for value, name in zip(typed, values, strict=True))
+
+        schema, selects = StructType.fromJson(commit.schema), []
+        for is_own, names, condition in _sources(commit.folders):
+            path = self._folder.child(f"{{{','.join(names)}}}") if is_own else names[0]
+            stored = schema.names if is_own else self.spark.read.parquet(path).columns
+            selects.append(f"SELECT {columns(stored)} FROM parquet.{identifier(path)} WHERE {condition}")
+        return " UNION ALL ".join(selects) or f"SELECT {columns([])} WHERE false"
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Make the table a copy of existing Parquet data, without moving or ever changing that data."""
-        source = Folder(self.spark, location)
-        version = self._next_version()
-        self._commit(_Commit(version, "replace", schema.jsonValue(), source.uri, source.size_of(".")))
-
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write_snapshot(rows, "replace", notes)
+        version = self._new_version()
+        self._commit(_Commit(version, version, schema.jsonValue(), {Folder(self.spark, location).uri: []}))
+
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table. Only a table without a key can be partitioned."""
+        if partition_by and self.key:
+            raise ValueError("a table with a key is clustered, not partitioned")
+        version = self._new_version()
+        # Rebalancing gives a quiet partition one file and splits a busy one into several.
+        arranged = rows.hint("rebalance", *partition_by) if partition_by else self._stamped(rows, version)
+        folders = self._write(arranged, f"v{version}/rows", partition_by)
+        self._commit(_Commit(version, version, rows.schema.jsonValue(), folders, dict(notes or {})))
 
     def merge(self, rows: DataFrame, delete_if: Column | None = None, notes: Mapping | None = None) -> None:
         """Insert ``rows``, which hold each key once, in place of the stored rows with their keys.
@@ -124,99 +139,157 @@ class KeyedTable:
         A row that meets ``delete_if`` removes its key instead. A missing table is created. If the
         columns differ from the stored ones, the table is rewritten once to follow them.
         """
-        is_deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        flagged = rows.withColumn(_DELETED, is_deleted)
-        last = self._latest()
+        inserted, last = rows, self._latest()
+        if delete_if is not None:
+            rows = materialize(rows)
+            inserted = rows.where(~delete_if.eqNullSafe(True))
         if last is None:
-            self.replace(rows.where(~is_deleted), notes)
+            self.replace(inserted, notes)
         elif changes := column_changes(StructType.fromJson(last.schema), rows.schema):
             log.info("%s follows its changed model: %s", self._folder.uri, changes)
-            stored = sync_columns(self.read(), rows.schema).withColumn(_DELETED, F.lit(False))
-            self.replace(merge_by_key(stored, flagged, self.key).where(~F.col(_DELETED)).drop(_DELETED), notes)
+            kept = without_keys(sync_columns(self.read(), rows.schema), rows, self.key)
+            self.replace(kept.unionByName(inserted), notes)
         else:
-            self._write_merge(flagged, last, notes)
+            version = self._new_version()
+            added = self._write(self._stamped(inserted, version), f"v{version}/rows")
+            keys = self._scan(replace(last, folders=added)) if delete_if is None else rows
+            folders = self._without(last, keys, version) | added
+            self._commit(replace(last, version=version, folders=folders, notes=dict(notes or {})))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with these keys, which are read more than once. If there are none, nothing is written."""
+        if last := self._latest():
+            version = self._new_version()
+            if (folders := self._without(last, keys, version)) != last.folders:
+                self._commit(replace(last, version=version, rebuilt_at=version, folders=folders))
 
     def compact(self) -> None:
-        """Fold all merges into a new snapshot, so that reading needs no join."""
-        self._write_snapshot(self.read(), "compact", self.notes())
+        """Rewrite a table with a key into one folder of evenly sized files, as is due after many small merges."""
+        last, version = self._readable(None), self._new_version()
+        rows = self._scan(last).drop(_FILE).repartitionByRange(*self._order)
+        self._commit(replace(last, version=version, folders=self._write(rows, f"v{version}/kept")))
+
+    def superseded_locations(self, version: int | None = None) -> list[str]:
+        """The table's own folders and files that no version from the last or the given one on needs."""
+        return list(map(self._folder.child, self._superseded(version)))
 
-    def superseded_locations(self) -> list[str]:
-        """Folders that the current version does not need. Expire them once their readers are done."""
+    def expire(self) -> list[str]:
+        """Remove what is superseded, as far as this run wrote it. Returns the rest, for the operator to remove."""
         last = self._latest()
-        if last is None:
-            return []
-        needed = {last.snapshot, *map(_folder_name, [last.version, *last.merges])}
-        names = [_folder_name(version) for version in self._versions() if version < last.version]
-        return [self._folder.child(name) for name in names if name not in needed]
-
-    def _write_snapshot(self, rows: DataFrame, operation: str, notes: Mapping | None) -> None:
-        version, size = self._write(rows)
-        self._commit(_Commit(version, operation, rows.schema.jsonValue(), _folder_name(version), size), notes)
-
-    def _write_merge(self, rows: DataFrame, last: _Commit, notes: Mapping | None) -> None:
-        version, size = self._write(rows)
-        merges, merged_bytes = [*last.merges, version], last.merged_bytes + size
-        commit = replace(last, version=version, operation="merge", merges=merges, merged_bytes=merged_bytes)
-        self._commit(commit, notes)
-        if len(merges) >= _COMPACT_AFTER_MERGES and merged_bytes >= _COMPACT_AT_SHARE * last.snapshot_bytes:
-            self.compact()
-
-    def _write(self, rows: DataFrame) -> tuple[int, int]:
-        """Write rows to a new folder and return its version and size."""
-        version = self._next_version()
-        rows.write.parquet(self._folder.child(_folder_name(version)))
-        return version, self._folder.size_of(_folder_name(version))
-
-    def _commit(self, commit: _Commit, notes: Mapping | None = None) -> None:
-        record = asdict(commit) | {"notes": dict(notes or {})}
-        self._folder.write_text(f"{_folder_name(commit.version)}/{_COMMIT_FILE}", json.dumps(record))
-
-    def _apply_merges(self, snapshot: DataFrame, merges: Sequence[int]) -> DataFrame:
-        """One anti join on keys drops every replaced row, however many merges there are."""
-        if not merges:
-            return snapshot
-        *earlier, last = merges
-        schema = snapshot.schema
-        older = snapshot.withColumns({_DELETED: F.lit(False), _VERSION: F.lit(0)})
-        if earlier:
-            older = older.unionByName(self._read_merges(earlier, schema))
-        is_replaced = same_key("older", "newer", self.key) & F.expr(f"newer.{_VERSION} > older.{_VERSION}")
+        adopted = (
+            [file for name, files in last.folders.items() if not _version_of(name) for file in files] if last else []
+        )
         return (
-            older.alias("older")
-            .join(self._read_merges(merges, schema).alias("newer"), is_replaced, "left_anti")
-            .unionByName(self._read_merges([last], schema))
-            .where(f"NOT {_DELETED}")
-            .drop(_DELETED, _VERSION)
+            [self._folder.child(name) for name in self._superseded(None) if not self._folder.remove_own(name)] + adopted
         )
 
-    def _read_merges(self, versions: Sequence[int], schema: StructType) -> DataFrame:
-        stored_schema = StructType(list(schema)).add(_DELETED, "boolean").add(_VERSION, "integer")
-        folders = [self._folder.child(_folder_name(version)) for version in versions]
-        return self.spark.read.schema(stored_schema).option("basePath", self._folder.uri).parquet(*folders)
-
-    def _resolve(self, snapshot: str) -> str:
-        """Own snapshots are named relative to the table, so that it can be moved; adopted ones in full."""
-        return self._folder.child(snapshot) if snapshot.startswith(_VERSION) else snapshot
+    def _without(self, commit: _Commit, keys: DataFrame, version: int) -> Folders:
+        """The folders that hold the commit's rows except those with ``keys``. Only keys are read to find the files."""
+        stored, keys = self._scan(commit), keys.select(*self.key)
+        marked = stored.alias("stored").join(
+            keys.withColumn("_hit", F.lit(True)).alias("given"), same_key("stored", "given", self.key), "left"
+        )
+        # One row per file, as in the listing that Spark itself keeps for any scan.
+        files = dict(marked.groupBy(_FILE).agg(F.count("_hit") > 0).collect())
+        touched = [file for file, is_hit in files.items() if is_hit]
+        if not touched:
+            return commit.folders
+
+        folders = {name: list(dropped) for name, dropped in commit.folders.items()}
+        adopted = next((name for name in folders if not _version_of(name)), None)
+        in_use = {adopted}
+        for file, is_hit in files.items():
+            *_, version_folder, part, file_name = file.split("/")
+            folder = own if (own := f"{version_folder}/{part}") in folders else adopted
+            if is_hit:
+                folders[folder].append(file if folder == adopted else file_name)
+            else:
+                in_use.add(folder)
+        kept = without_keys(stored.where(f"{_FILE} IN ({_listed(touched)})").drop(_FILE), keys, self.key)
+        rewritten = self._write(kept.repartitionByRange(*self._order), f"v{version}/kept")
+        return {name: dropped for name, dropped in folders.items() if name in in_use} | rewritten
+
+    def _scan(self, commit: _Commit) -> DataFrame:
+        """The commit's rows, with the version that brought each and the file that holds it."""
+        schema = StructType.fromJson(commit.schema).add(_VERSION, "integer")
+        scans = [
+            self.spark.read.schema(schema)
+            .parquet(*(map(self._folder.child, names) if is_own else names))
+            .where(condition)
+            .selectExpr(*map(identifier, schema.names), f"_metadata.file_path AS {_FILE}")
+            for is_own, names, condition in _sources(commit.folders)
+        ]
+        return union_all(scans) if scans else no_rows(self.spark, schema.add(_FILE, "string"))
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.withColumn(_VERSION, F.lit(version)) if self.key else rows
+
+    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Folders:
+        self._folder.make_own(name.partition("/")[0])
+        target = Folder(self.spark, self._folder.child(name))
+        rows.write.partitionBy(*partition_by).parquet(target.uri)
+        return {name: []} if _visible(target.names()) else {}
+
+    def _commit(self, commit: _Commit) -> None:
+        self._folder.write_text(f"v{commit.version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+        if self._on_commit:
+            self._on_commit(self)
+
+    def _superseded(self, version: int | None) -> list[str]:
+        commit, names = self._latest(version), []
+        for earlier in (number for number in self._versions() if commit and number < commit.version):
+            parts = [f"v{earlier}/{part}" for part in ("rows", "kept") if self._folder.has(f"v{earlier}/{part}")]
+            if commit.folders.keys().isdisjoint(parts):
+                names.append(f"v{earlier}")
+                continue
+            for part in parts:
+                names += [f"{part}/{file}" for file in commit.folders[part]] if part in commit.folders else [part]
+        return names
 
     def _versions(self) -> list[int]:
         """The numbers of all folders, newest first, including those of writes that never finished."""
-        names = [name for name in self._folder.names() if not name.startswith((".", "_"))]
-        if not all(name.startswith(f"{_VERSION}=") for name in names):
-            raise FileExistsError(f"{self._folder.uri} is no keyed table; adopt plain Parquet data into a new one")
-        return sorted((int(name.partition("=")[2]) for name in names), reverse=True)
+        names = _visible(self._folder.names())
+        if not all(map(_VERSION_FOLDER.fullmatch, names)):
+            raise FileExistsError(f"{self._folder.uri} holds other files; adopt plain Parquet data into a new table")
+        return sorted(map(_version_of, names), reverse=True)
 
-    def _next_version(self) -> int:
+    def _new_version(self) -> int:
         return max(self._versions(), default=0) + 1
 
-    def _history(self, up_to: int | None = None) -> Iterator[_Commit]:
+    def _latest(self, up_to: int | None = None) -> _Commit | None:
         for version in self._versions():
-            commit_file = f"{_folder_name(version)}/{_COMMIT_FILE}"
+            commit_file = f"v{version}/{_COMMIT_FILE}"
             if (up_to is None or version <= up_to) and self._folder.has(commit_file):
-                yield _Commit(**json.loads(self._folder.read_text(commit_file)))
+                return _Commit(**json.loads(self._folder.read_text(commit_file)))
+        return None
 
-    def _latest(self, up_to: int | None = None) -> _Commit | None:
-        return next(self._history(up_to), None)
+    def _readable(self, version: int | None) -> _Commit:
+        commit = self._latest(version)
+        if commit is None and (version or self._empty_schema is None):
+            raise FileNotFoundError(f"no such table or version at {self._folder.uri}")
+        return commit or _Commit(0, 0, self._empty_schema.jsonValue(), {})
+
+
+def _sources(folders: Folders) -> list[tuple[bool, list[str], str]]:
+    """The adopted folder and the own ones, which need a scan each, with the condition for the files that count."""
+    sources = []
+    for is_own, file in ((False, "_metadata.file_path"), (True, "_metadata.file_name")):
+        names = [name for name in folders if bool(_version_of(name)) == is_own]
+        dropped = [each for name in names for each in folders[name]]
+        if names:
+            sources.append((is_own, names, f"{file} NOT IN ({_listed(dropped)})" if dropped else "true"))
+    return sources
+
+
+def _version_of(folder: str) -> int:
+    """The version that wrote a folder; 0 for an adopted one."""
+    numbered = _VERSION_FOLDER.match(folder)
+    return int(numbered[1]) if numbered else 0
+
+
+def _listed(texts: Sequence[str]) -> str:
+    return ", ".join(map(quoted, texts))
 
 
-def _folder_name(version: int) -> str:
-    return f"{_VERSION}={version}"
+def _visible(names: Sequence[str]) -> list[str]:
+    return [name for name in names if not name.startswith((".", "_"))]

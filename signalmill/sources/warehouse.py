@@ -1,58 +1,90 @@
 """The tables that the jobs share, and where they lie."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill import schemas
-from signalmill.sources.tables import KeyedTable, publish_table
+from signalmill.folders import Folder
+from signalmill.sources.catalog import Catalog, define_view
+from signalmill.sources.tables import Table
 
-# The tables that take upserts: their key, and their columns if they may be read before the first write.
+# The tables that take upserts: their key, their columns if they may be read before the first write, and
+# what keeps the rows that are likely to change together in few files.
 _KEYED_TABLES = {
-    "ingest_checkpoints": (["org"], schemas.INGEST_CHECKPOINTS),
-    "poll_log": (["org", "poll_id"], None),
-    "file_ledger": (["path"], schemas.FILE_LEDGER),
-    "rejected_lines": (["path", "line_no"], schemas.REJECTED_LINES),
-    "raw_events": (["event_id"], schemas.RAW_EVENTS),
-    "stg_raw_events": (["event_id"], None),
-    "int_events_enriched": (["event_id"], None),
-    "delivered_audiences": (["audience", "user_id"], schemas.AUDIENCE_MEMBERS),
-    "live_engagement": (["event_date", "user_id", "repo_id", "event_type"], None),
-    "live_hourly_activity": (["org", "event_hour", "event_type"], None),
-    "live_high_intent_users": (["user_id"], None),
-    "live_users": (["user_id"], None),
+    "ingest_checkpoints": (["org"], schemas.INGEST_CHECKPOINTS, ["last_run"]),
+    "poll_log": (["org", "poll_id"], None, ["polled_at"]),
+    "file_ledger": (["path"], schemas.FILE_LEDGER, ["updated_at"]),
+    "rejected_lines": (["path", "line_no"], schemas.REJECTED_LINES, []),
+    "raw_events": (["event_id"], schemas.RAW_EVENTS, ["loaded_at"]),
+    "stg_raw_events": (["event_id"], None, ["loaded_at"]),
+    "int_events_enriched": (["event_id"], None, ["loaded_at"]),
+    "delivered_audiences": (["audience", "user_id"], schemas.AUDIENCE_MEMBERS, []),
+    "live_engagement": (["event_date", "user_id", "repo_id", "event_type"], None, []),
+    "live_hourly_activity": (["org", "event_hour", "event_type"], None, ["event_hour"]),
+    "live_high_intent_users": (["user_id"], None, []),
+    "live_users": (["user_id"], None, ["last_event_ts"]),
 }
 
 
 class Warehouse:
-    """Named tables, each in its own folder below ``root`` unless ``locations`` puts it elsewhere."""
+    """Named tables, each in its own folder below ``root`` unless ``locations`` puts it elsewhere.
 
-    def __init__(self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None) -> None:
+    With a ``catalog``, every commit also points the table's SQL name at the new version.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, locations: Mapping[str, str] | None = None, catalog: Catalog | None = None
+    ) -> None:
         self.spark = spark
-        self._root = str(root).rstrip("/")
+        self.catalog = catalog
+        self.root = str(root).rstrip("/")
         self._locations = dict(locations or {})
 
     def location(self, name: str) -> str:
         """Where a table is stored."""
-        return self._locations.get(name, f"{self._root}/{name}")
+        return self._locations.get(name, f"{self.root}/{name}")
+
+    def table(self, name: str) -> Table:
+        """A table, whether or not it was written yet."""
+        on_commit = partial(self._name_in_catalog, name) if self.catalog else None
+        return Table(self.spark, self.location(name), *_KEYED_TABLES.get(name, ()), on_commit=on_commit)
+
+    def table_names(self) -> list[str]:
+        """The tables that have been written."""
+
+        def is_table(name: str) -> bool:
+            try:
+                return self.table(name).exists()
+            except FileExistsError:
+                return False
 
-    def keyed(self, name: str) -> KeyedTable:
-        """One of the tables that take upserts."""
-        key, empty_schema = _KEYED_TABLES[name]
-        return KeyedTable(self.spark, self.location(name), key, empty_schema)
+        return sorted(filter(is_table, {*Folder(self.spark, self.root).names(), *self._locations}))
 
     def adopt(self, name: str, location: str) -> None:
         """Start the raw table, the ledger or the checkpoints from plain Parquet data, which is never changed."""
-        self.keyed(name).adopt(location, _KEYED_TABLES[name][1])
+        self.table(name).adopt(location, _KEYED_TABLES[name][1])
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of any table."""
-        if name in _KEYED_TABLES:
-            return self.keyed(name).read()
-        return self.spark.read.parquet(self.location(name))
-
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a plain Parquet table, such as a mart, and return it as stored."""
-        if name in _KEYED_TABLES:
-            raise ValueError(f"{name} takes upserts; write it through keyed()")
-        return publish_table(rows, self.location(name))
+        """The current rows of a table."""
+        return self.table(name).read()
+
+    def publish(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Replace a table, such as a mart, and return it as stored. Until it is complete, readers see the old one."""
+        table = self.table(name)
+        table.replace(rows, partition_by=partition_by)
+        return table.read()
+
+    def superseded_locations(self) -> list[str]:
+        """The files and folders that no table needs any more. The raw version that the live fact last saw is needed."""
+        needed_from = {"raw_events": self.table("live_engagement").notes().get("raw_version")}
+        tables = self.table_names()
+        return [found for name in tables for found in self.table(name).superseded_locations(needed_from.get(name))]
+
+    def define_view(self, schema: str, name: str, query: str) -> str:
+        """Give ``query`` a name in the session's catalog, and return the full name."""
+        return define_view(self.spark, schema, name, query, home=Folder(self.spark, f"{self.root}/_schemas").uri)
+
+    def _name_in_catalog(self, name: str, table: Table) -> None:
+        self.define_view(self.catalog.schema_of(name), name, table.sql())

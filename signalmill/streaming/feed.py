@@ -33,7 +33,7 @@ def hourly_activity(
     pages: DataFrame, warehouse: Warehouse, checkpoint: str, weights: Mapping[str, int] = ACTION_WEIGHTS
 ) -> DataStreamWriter:
     """Keep ``live_hourly_activity``: events and score per org, hour and type, each id counted once."""
-    table = warehouse.keyed("live_hourly_activity")
+    table = warehouse.table("live_hourly_activity")
     totals = (
         shown_events(pages)
         .selectExpr("org", f"{start_of_hour('event_ts')} AS event_hour", "event_type", "event_id")

@@ -27,7 +27,7 @@ def high_intent_users(
 
     The window starts where ``settings`` puts it and does not move, so totals only grow and nobody leaves.
     """
-    table = warehouse.keyed("live_high_intent_users")
+    table = warehouse.table("live_high_intent_users")
 
     def admit(changed: DataFrame, _batch_id: int) -> None:
         table.merge(suppress_users(changed.where(meets_intent(settings)), suppressed))
@@ -40,7 +40,7 @@ def first_seen_users(
     raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse, checkpoint: str, settings: Settings
 ) -> DataStreamWriter:
     """Keep ``live_users``: the user dimension with ``is_newly_engaged``, which a late old event takes away."""
-    table = warehouse.keyed("live_users")
+    table = warehouse.table("live_users")
 
     def update(changed: DataFrame, _batch_id: int) -> None:
         is_member = is_new_user(settings).eqNullSafe(True) & ~F.col("is_suppressed")
