@@ -1,7 +1,7 @@
 """The command line: ``python -m signalmill <command>``, locally or under ``spark-submit``.
 
 A job exits with 1 if it finished but something needs a look: a failed poll, a stopped org, a failed
-check in a gated build, or stale data. What it could do is committed all the same.
+build, stale data or files that an erasure left. What it could do is committed all the same.
 """
 
 import argparse
@@ -13,15 +13,15 @@ from dataclasses import fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from signalmill import schemas
 from signalmill.operators import monitoring
 from signalmill.operators import reports as rankings
-from signalmill.plans import archive, daily, delivery, ingest, load, models
+from signalmill.plans import archive, daily, delivery, erasure, ingest, load, models, views
 from signalmill.queries import (
     audiences,
     builds,
+    campaigns,
     ingestion,
     loading,
     modelling,
@@ -31,18 +31,24 @@ from signalmill.queries import (
     reports,
     streams,
 )
+from signalmill.queries.common import SNAPSHOT
 from signalmill.session import build_session
 from signalmill.settings import Settings
+from signalmill.sources.catalog import Catalog
+from signalmill.sources.dataset import LiveDataset
 from signalmill.sources.jdbc import Database
-from signalmill.sources.lake import FolderLake
+from signalmill.sources.lake import BYTES_PER_TASK, FolderLake
 from signalmill.sources.suppression import read_suppression_list
 from signalmill.sources.warehouse import Warehouse
 from signalmill.streaming import feed as feed_streams, lake as lake_streams
-from signalmill.streaming.arrivals import catch_up, watch_folder
+from signalmill.streaming.arrivals import Stream, catch_up, keep_running, watch_folder
 
 Arguments = argparse.Namespace
 
-_QUERY_MODULES = (ingestion, loading, modelling, builds, audiences, reports, quality, network, predictions, streams)
+_QUERY_MODULES = (
+    *(ingestion, loading, modelling, builds, streams),
+    *(audiences, campaigns, reports, quality, network, predictions),
+)
 
 # Flags that move single tables out of the warehouse folder.
 _TABLE_FLAGS = {"--checkpoints": "ingest_checkpoints", "--ledger": "file_ledger", "--raw-table": "raw_events"}
@@ -77,17 +83,28 @@ _FLAGS = {
     "--jdbc-user": {"help": f"database user; the password is read from {_PASSWORD_VARIABLE}"},
     "--connections": {"type": int, "default": 8, "help": "most connections to open at once"},
     "--stream-checkpoint": {"required": True, "help": "folder for the stream's progress"},
-    "--every": {"help": "keep running, with a micro-batch at this interval, such as '5 minutes'"},
+    "--every": {"type": int, "metavar": "SECONDS", "help": "keep running, and look for input at this interval"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
+    "--org": {"help": "load only this org, and list no other"},
+    "--files-per-step": {"type": int, "help": "commit and record after this many files of each org"},
+    "--bytes-per-task": {"type": int, "default": BYTES_PER_TASK, "help": "how much of the lake one task reads"},
+    "--schema": {"help": "keep each table's SQL name current in this schema of the catalog"},
+    "--raw-schema": {"default": "raw", "help": "the schema for the raw table's name (default: raw)"},
+    "--users": {"required": True, "help": "CSV with the header user_id,user_login,reason; only the ids count"},
     "--live-fact": {"action": "store_true", "help": "refresh the live_engagement table after each micro-batch"},
     "table": {"choices": list(_TABLE_FLAGS.values()), "help": "the table to start"},
     "--parquet": {"required": True, "help": "the table's rows, which must stay where they are"},
     "name": {"help": "the query to run; 'list' shows them all"},
-    "--data": {"required": True, "help": "folder with the dataset's Parquet tables"},
+    "--data": {"help": "folder with the dataset's Parquet tables"},
     "--output": {"help": "new folder to write the whole result to, instead of showing its first rows"},
     **{flag: {"dest": name, "metavar": "FOLDER", "help": f"where {name} lies"} for flag, name in _TABLE_FLAGS.items()},
 }
 
 _SETTING_FLAGS = "--as-of --window-days --score-threshold --action-threshold --new-user-days --lookback-days"
+_STREAM_FLAGS = "--stream-checkpoint --every"
+
+# Flags that every command takes along with another.
+_COMPANIONS = {"--warehouse": ["--schema", "--raw-schema"], "--lake": ["--bytes-per-task"]}
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -107,7 +124,12 @@ def _settings(args: Arguments) -> Settings:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     moved = {table: getattr(args, table, None) for table in _TABLE_FLAGS.values()}
-    return Warehouse(spark, args.warehouse, {table: location for table, location in moved.items() if location})
+    catalog = Catalog(args.schema, args.raw_schema) if args.schema else None
+    return Warehouse(spark, args.warehouse, {table: location for table, location in moved.items() if location}, catalog)
+
+
+def _lake(spark: SparkSession, args: Arguments) -> FolderLake:
+    return FolderLake(spark, args.lake, args.bytes_per_task)
 
 
 def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -116,14 +138,17 @@ def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> bool:
     """Land new events from captured feed pages in the lake."""
-    polls = ingest.ingest_feed(_pages(spark, args), FolderLake(spark, args.lake), _warehouse(spark, args))
+    polls = ingest.ingest_feed(_pages(spark, args), _lake(spark, args), _warehouse(spark, args))
     return polls.where("outcome = 'failed'").isEmpty()
 
 
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Upsert unprocessed lake files into the raw table."""
-    lake, warehouse = FolderLake(spark, args.lake), _warehouse(spark, args)
-    return not load.load_lake(lake, warehouse, _settings(args).as_of, not args.skip_bad_lines).failed_files
+    inputs = _lake(spark, args), _warehouse(spark, args), _settings(args).as_of
+    options = {"stop_at_bad_file": not args.skip_bad_lines, "org": args.org}
+    if args.files_per_step is None:
+        return not load.load_lake(*inputs, **options).failed_files
+    return not sum(step.failed_files for step in load.load_in_steps(*inputs, args.files_per_step, **options))
 
 
 def _build(spark: SparkSession, args: Arguments) -> bool:
@@ -144,7 +169,7 @@ def _run_all(spark: SparkSession, args: Arguments) -> bool:
     """Ingest, load and build in one run."""
     suppressed = read_suppression_list(spark, args.suppression_list)
     run = daily.run_all(
-        _pages(spark, args), suppressed, FolderLake(spark, args.lake), _warehouse(spark, args), _settings(args)
+        _pages(spark, args), suppressed, _lake(spark, args), _warehouse(spark, args), _settings(args)
     )
     return run.polls.where("outcome = 'failed'").isEmpty() and not run.load.failed_files
 
@@ -157,7 +182,7 @@ def _adopt(spark: SparkSession, args: Arguments) -> bool:
 
 def _replay(spark: SparkSession, args: Arguments) -> bool:
     """Load a range of landing hours again."""
-    lake, warehouse = FolderLake(spark, args.lake), _warehouse(spark, args)
+    lake, warehouse = _lake(spark, args), _warehouse(spark, args)
     replayed = load.replay_window(lake, warehouse, args.first_hour, args.last_hour, _settings(args).as_of)
     replayed.groupBy("effect").count().show()
     return True
@@ -165,7 +190,7 @@ def _replay(spark: SparkSession, args: Arguments) -> bool:
 
 def _compact(spark: SparkSession, args: Arguments) -> bool:
     """Compact the lake into a deduplicated Parquet archive."""
-    archive.compact_lake(FolderLake(spark, args.lake), args.archive)
+    archive.compact_lake(_lake(spark, args), args.archive)
     return True
 
 
@@ -197,29 +222,69 @@ def _freshness(spark: SparkSession, args: Arguments) -> bool:
     return ages.where("scope = 'table' AND status = 'error'").isEmpty()
 
 
+def _name(spark: SparkSession, args: Arguments) -> bool:
+    """Name all stored tables in the catalog, and add views for the layers and the standard reports."""
+    warehouse = _warehouse(spark, args)
+    names = [*views.name_tables(warehouse), *views.publish_layer_views(warehouse).values()]
+    if all(warehouse.table(mart).exists() for mart in models.MARTS):
+        names += views.publish_report_views(warehouse).values()
+    print(*names, sep="\n")
+    return True
+
+
+def _erase(spark: SparkSession, args: Arguments) -> bool:
+    """Erase users from the lake and all tables, and list the old files that must go too."""
+    users = read_suppression_list(spark, args.users)
+    done = erasure.erase_users(users, _lake(spark, args), _warehouse(spark, args), _settings(args))
+    print(*done.leftovers, sep="\n")
+    return not done.leftovers
+
+
+def _optimize(spark: SparkSession, args: Arguments) -> bool:
+    """Rewrite the tables that take upserts into evenly sized files."""
+    warehouse = _warehouse(spark, args)
+    for table in map(warehouse.table, warehouse.table_names()):
+        if table.key:
+            table.compact()
+    return True
+
+
+def _expired(spark: SparkSession, args: Arguments) -> bool:
+    """List the files and folders of old table versions, which nothing needs any more."""
+    for location in _warehouse(spark, args).superseded_locations():
+        print(location)
+    return True
+
+
 def _stream_ingest(spark: SparkSession, args: Arguments) -> bool:
     """Ingest feed pages as they arrive in a folder."""
-    pages, lake = watch_folder(spark, args.pages, schemas.FEED_PAGES), FolderLake(spark, args.lake)
+    pages, lake = watch_folder(spark, args.pages, schemas.FEED_PAGES, args.state_partitions), _lake(spark, args)
     return _run_stream(feed_streams.ingest_polls(pages, lake, _warehouse(spark, args), args.stream_checkpoint), args)
 
 
 def _stream_load(spark: SparkSession, args: Arguments) -> bool:
     """Load lake files as they arrive."""
     define = lake_streams.engagement_fact if args.live_fact else lake_streams.load_new_files
-    return _run_stream(define(FolderLake(spark, args.lake), _warehouse(spark, args), args.stream_checkpoint), args)
+    return _run_stream(define(_lake(spark, args), _warehouse(spark, args), args.stream_checkpoint), args)
 
 
-def _run_stream(stream: DataStreamWriter, args: Arguments) -> bool:
+def _run_stream(stream: Stream, args: Arguments) -> bool:
     if args.every:
-        stream.trigger(processingTime=args.every).start().awaitTermination()
+        keep_running(stream, args.every)
     else:
         catch_up(stream)
     return True
 
 
 def _query(spark: SparkSession, args: Arguments) -> bool:
-    """Run a ready-made query on a dataset."""
-    result = available_queries()[args.name](spark, args.data)
+    """Run a ready-made query on a dataset, or on a live warehouse and lake, which it leaves as they are."""
+    query, source = available_queries()[args.name], args.data
+    if args.warehouse:
+        source = LiveDataset(_warehouse(spark, args), _lake(spark, args) if args.lake else None, args.data)
+    elif args.as_of is None:
+        args.as_of = SNAPSHOT.as_of
+    options = {"settings": _settings(args)} if "settings" in inspect.signature(query).parameters else {}
+    result = query(spark, source, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -229,7 +294,7 @@ def _query(spark: SparkSession, args: Arguments) -> bool:
 
 _COMMANDS = {
     "ingest": (_ingest, "--pages --lake --warehouse --checkpoints"),
-    "load": (_load, "--lake --warehouse --ledger --raw-table --as-of --skip-bad-lines"),
+    "load": (_load, "--lake --warehouse --ledger --raw-table --as-of --skip-bad-lines --org --files-per-step"),
     "build": (_build, f"--warehouse --raw-table --suppression-list {_SETTING_FLAGS} --full-refresh --gated --screen"),
     "run": (_run_all, f"--pages --lake --warehouse {' '.join(_TABLE_FLAGS)} --suppression-list {_SETTING_FLAGS}"),
     "adopt": (_adopt, "table --parquet --warehouse"),
@@ -238,9 +303,13 @@ _COMMANDS = {
     "export": (_export, "--warehouse --jdbc-url --jdbc-user --connections"),
     "report": (_report, "--warehouse"),
     "freshness": (_freshness, "--warehouse --raw-table --as-of"),
-    "stream-ingest": (_stream_ingest, "--pages --lake --warehouse --checkpoints --stream-checkpoint --every"),
-    "stream-load": (_stream_load, "--lake --warehouse --ledger --raw-table --stream-checkpoint --every --live-fact"),
-    "query": (_query, "name --data --output"),
+    "name": (_name, f"--warehouse {' '.join(_TABLE_FLAGS)}"),
+    "erase": (_erase, f"--users --lake --warehouse --raw-table {_SETTING_FLAGS}"),
+    "optimize": (_optimize, f"--warehouse {' '.join(_TABLE_FLAGS)}"),
+    "expired": (_expired, f"--warehouse {' '.join(_TABLE_FLAGS)}"),
+    "stream-ingest": (_stream_ingest, f"--pages --lake --warehouse --checkpoints {_STREAM_FLAGS} --state-partitions"),
+    "stream-load": (_stream_load, f"--lake --warehouse --ledger --raw-table {_STREAM_FLAGS} --live-fact"),
+    "query": (_query, f"name --data --warehouse --lake {' '.join(_TABLE_FLAGS)} --output {_SETTING_FLAGS}"),
 }
 
 
@@ -252,7 +321,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for flag in flags.split():
-            command.add_argument(flag, **_FLAGS[flag])
+            is_optional = name == "query" and flag in _COMPANIONS
+            command.add_argument(flag, **_FLAGS[flag] | ({"required": False} if is_optional else {}))
+            for companion in _COMPANIONS.get(flag, ()):
+                command.add_argument(companion, **_FLAGS[companion])
     return parser
 
 
@@ -266,6 +338,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "query" and args.name not in available_queries():
         parser.error(f"no query is named {args.name!r}; 'signalmill list' shows them all")
+    if args.command == "query" and not (args.data or args.warehouse):
+        parser.error("a query needs --data or --warehouse")
+    if args.command == "name" and not args.schema:
+        parser.error("naming the tables needs --schema")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("signalmill").setLevel(logging.INFO)
     return 0 if args.handler(SparkSession.getActiveSession() or build_session(), args) else 1
