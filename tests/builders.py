@@ -21,6 +21,8 @@ _DATASET_SCHEMAS = {
     "file_ledger": schemas.FILE_LEDGER,
     "raw_events": schemas.RAW_EVENTS,
     "suppressed_users": schemas.SUPPRESSED_USERS,
+    "campaign_sends": schemas.CAMPAIGN_SENDS,
+    "followup_events": schemas.RAW_EVENTS,
 }
 
 
@@ -88,6 +90,12 @@ def suppression_list(spark: SparkSession, *user_ids: int | None) -> DataFrame:
     return frame(spark, [(user_id, "bot", "automation") for user_id in user_ids], schemas.SUPPRESSED_USERS)
 
 
+def failing_late(rows: DataFrame) -> DataFrame:
+    """The rows, and then a task that fails with the message "lost"."""
+    lost = "raise_error(concat('lost', id))"
+    return rows.union(rows.sparkSession.range(1).selectExpr(*(f"CAST({lost} AS {kind})" for _, kind in rows.dtypes)))
+
+
 def put_files(root: Path, files: Mapping[str, str | Sequence[str]]) -> None:
     """Write lake files by hand; a list holds a file's lines."""
     for path, content in files.items():

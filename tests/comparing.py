@@ -11,14 +11,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("feed_pages", "ingest_checkpoints", "lake_files", "file_ledger", "raw_events", "suppressed_users")
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over a dataset's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -27,6 +25,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Check for equal columns and equal rows in any order, allowing floats their rounding."""
     assert actual.column_names == expected.column_names

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from signalmill import build_session
+from signalmill.session import session_with
 from signalmill.sources.jdbc import Database, embedded_database
 from signalmill.sources.lake import FolderLake
 from signalmill.sources.warehouse import Warehouse
@@ -37,15 +38,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Datasets(dict):
+    def __missing__(self, scale: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Dataset folders by name: the generated ones, one full of odd rows, and one without any rows."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{scale: str(generated / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
-        "odd": write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
-    }
+    """Dataset folders by name: one full of odd rows, one without any, and those in ``TEST_DATA_DIR`` if asked for."""
+    odd = write_dataset(tmp_path_factory.mktemp("odd"), **odd_tables())
+    return _Datasets(odd=odd, empty=write_dataset(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that joins as it would on large tables, and without the recommended help against skew."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    return session_with(spark, conf)
 
 
 @pytest.fixture

@@ -51,7 +51,7 @@ _BAD_ELEMENTS = ["null", "17", '"900"', '[{"id":"900"}]', '{"id":"x"}', '{"id":1
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """The six tables, as rows."""
+    """All tables, as rows."""
     draw = random.Random(seed)
     lake_files = _lake_files(draw)
     recorded = [path for path, _, _ in draw.sample(lake_files, 12)] + ["elsewhere/a.ndjson", lake_path("gone", "a")]
@@ -69,9 +69,19 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (999, "", "back\\slash\\"),
             (-5, "#5", "désinscrit"),
         ],
+        "campaign_sends": _campaign_sends(draw),
+        "followup_events": [raw_row(event_id, _event(draw, event_id)) for event_id in range(9000, 9600)],
     }
 
 
+def _campaign_sends(draw: random.Random) -> list[tuple]:
+    times = [None, utc("1969-12-25"), *(utc("2025-01-10") + timedelta(days=4 * step) for step in range(20))]
+    arms = ["treatment"] * 6 + ["control"] * 3 + ["Treatment ", "preview", None]
+    campaigns, users = ["spring", "Spring", "été", ""], [None, 999, *range(1, 41)]
+    sends = [tuple(map(draw.choice, (campaigns, users, arms, times))) for _ in range(250)]
+    return [*sends, *sends[:20], ("solo", 3, "treatment", utc("2025-02-01"))]
+
+
 def _event(draw: random.Random, event_id: object) -> str:
     def usually(value: object, odd_values: list) -> object:
         return draw.choice(odd_values) if draw.random() < 0.15 else value
@@ -136,6 +146,9 @@ def _lake_files(draw: random.Random) -> list[tuple]:
         "source=github/org=acme/a.NDJSON",
         "source=github/org=acme/a.ndjson.tmp",
         f"backup/{lake_path('acme', 'a')}",
+        *(lake_path("names", name) for name in ("_b", ".c", "_tmp/d", "e-10:00", "/f", "../g", "%/h")),
+        "logs//x.txt",
+        "source=github/org=acme/",
     ]
     files = {path: content() for path in paths} | {
         lake_path("broken", "a"): "",

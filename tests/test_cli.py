@@ -4,6 +4,7 @@ import pytest
 
 from signalmill import schemas
 from signalmill.cli import main
+from signalmill.sources.tables import Table
 from tests.builders import event, frame, lake_path, page, put_files
 from tests.comparing import rows_of
 
@@ -50,7 +51,7 @@ def test_a_streamed_feed_can_be_replayed_compacted_and_screened(spark, run, ware
     assert run("stream-ingest", "pages lake warehouse stream-checkpoint") == 0
     assert run("ingest", "pages lake warehouse") == 0
     assert run("compact", "lake archive") == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "archive")), "event_id", "copies") == [("1", 1), ("2", 1)]
+    assert rows_of(Table(spark, str(tmp_path / "archive")).read(), "event_id", "copies") == [("1", 1), ("2", 1)]
     assert run("replay", "lake warehouse", "--first-hour=2025-03-30T10", "--last-hour=2025-03-30T10") == 0
     assert run("build", "warehouse suppression-list", "--gated", "--screen") == 0
     assert rows_of(warehouse.read("quarantined_raw_events"), "event_id") == [("2",)]
@@ -69,3 +70,27 @@ def test_queries_are_listed_and_run_by_name(spark, run, datasets, tmp_path, caps
     assert spark.read.parquet(str(tmp_path / "output")).count() == 10
     with pytest.raises(SystemExit):
         main(["query", "unknown", "--data=."])
+
+
+def test_a_live_warehouse_can_be_diagnosed_named_and_tidied(spark, run, warehouse, tmp_path, capsys):
+    put_files(tmp_path / "lake", {lake_path(org, name): [event(f"{org}{name}")] for org in "ab" for name in "12"})
+    assert run("load", "lake warehouse", "--org=a", "--files-per-step=1", "--as-of=2026-01-01") == 0
+
+    def answer(name: str, *columns: str) -> list[tuple]:
+        assert run("query", "lake warehouse", name, f"--output={tmp_path / name}", "--as-of=2026-01-04") == 0
+        return rows_of(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    assert answer("reconcile_lake_with_raw", "verdict") == [("ok",), ("ok",), ("pending",), ("pending",)]
+    assert answer("check_freshness", "scope", "status") == [("org", "warn"), ("table", "warn")]
+
+    assert run("name", "warehouse", "--schema=cli", "--raw-schema=cli_raw") == 0
+    assert spark.sql("SELECT sum(action_weight) FROM cli_raw.int_events_enriched").first()[0] == 6
+    assert run("optimize", "warehouse") == 0
+    capsys.readouterr()
+    assert run("expired", "warehouse") == 0
+    expired = [line.split("/warehouse/")[1] for line in capsys.readouterr().out.split()]
+    assert sorted(expired) == ["file_ledger/v1", "file_ledger/v2", "raw_events/v1", "raw_events/v2"]
+
+    put_files(tmp_path, {"users": "user_id,user_login,reason\n1,,\n"})
+    assert run("erase", "users lake warehouse") == 0
+    assert warehouse.read("raw_events").isEmpty()

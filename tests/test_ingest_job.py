@@ -4,7 +4,9 @@ import pytest
 
 from signalmill import schemas
 from signalmill.plans import ingest
-from tests.builders import event, files_below, frame, lake_path, page
+from signalmill.plans.load import load_lake
+from signalmill.queries.ingestion import ingest_feed_to_lake
+from tests.builders import event, files_below, frame, lake_path, page, plain, utc, write_dataset
 from tests.comparing import rows_of
 
 
@@ -36,7 +38,7 @@ def test_a_restart_after_landing_rewrites_the_same_batches(spark, lake, warehous
     pages = pages_of(spark, page("acme", 1, 1, [5, 4]), page("acme", 2, 1, [6, 5]))
     ingest.land_polls(pages, lake, warehouse)
     before_restart = files_below(tmp_path / "lake")
-    assert len(before_restart) == 2 and not warehouse.keyed("ingest_checkpoints").exists()
+    assert len(before_restart) == 2 and not warehouse.table("ingest_checkpoints").exists()
 
     ingest.ingest_feed(pages, lake, warehouse)
     assert files_below(tmp_path / "lake") == before_restart
@@ -47,4 +49,22 @@ def test_no_checkpoint_is_saved_if_the_lake_cannot_be_written(spark, lake, wareh
     (tmp_path / "lake").write_text("a file where the folder should be")
     with pytest.raises(Exception, match="lake"):
         ingest.ingest_feed(pages_of(spark, page("acme", 1, 1, [5])), lake, warehouse)
-    assert not warehouse.keyed("ingest_checkpoints").exists()
+    assert not warehouse.table("ingest_checkpoints").exists()
+
+
+def test_a_retry_in_the_next_hour_lands_a_copy_that_the_loader_absorbs(spark, lake, warehouse, tmp_path):
+    ingest.land_polls(pages_of(spark, page("acme", 1, 1, [5], at="2025-03-04T05:50")), lake, warehouse)
+    ingest.ingest_feed(pages_of(spark, page("acme", 1, 1, [5], at="2025-03-04T06:20")), lake, warehouse)
+    copies = [lake_path("acme", "events-latest-5-oldest-5", hour) for hour in ("2025-03-04T05", "2025-03-04T06")]
+    assert sorted(files_below(tmp_path / "lake")) == copies
+    load_lake(lake, warehouse, utc("2025-03-05"))
+    assert rows_of(warehouse.read("raw_events"), "event_id", "ingested_file") == [("5", copies[1])]
+
+
+def test_no_two_org_names_share_a_folder(spark, tmp_path):
+    orgs = ["", "a%252Fb", "a%2Fb", "a/b"]
+    dataset = write_dataset(tmp_path, feed_pages=[page(org, 1, 1, f"[{event(5, login=org)}]") for org in orgs])
+    landed = ingest_feed_to_lake(spark, dataset).selectExpr(
+        "*", "get_json_object(event_json, '$.actor.login') AS login"
+    )
+    assert rows_of(landed, "org", "login", "landed_hour") == [(org, org, plain("2025-03-30T10")) for org in orgs]

@@ -15,6 +15,7 @@ from signalmill.learning.recommendations import repo_recommendations
 from signalmill.learning.segments import PROFILE_PARTS, segment_users
 from signalmill.queries import predictions
 from signalmill.queries.common_sql import MODELS
+from signalmill.sources.warehouse import Warehouse
 from tests.builders import enriched, event, frame, suppression_list
 from tests.comparing import rows_of, run_sql
 
@@ -51,6 +52,14 @@ def test_propensity_beats_the_recent_score_and_any_constant(spark, datasets, fac
     assert (tmp_path / "propensity_model").is_dir()
 
 
+def test_with_too_little_to_learn_from_a_constant_model_is_saved_and_used(spark, tmp_path):
+    rows = [fact_row(1), fact_row(2), fact_row(3), fact_row(1, day=date(2025, 2, 20))]
+    for version in ("v1", "v2"):
+        scored = engagement_propensity(frame(spark, rows, FACT), MARCH, str(tmp_path))
+        assert [row.probability for row in scored.collect()] == pytest.approx([0.4] * 3)
+        assert (tmp_path / version / "metadata").is_dir()
+
+
 def test_propensity_never_sees_the_future(spark, tmp_path):
     draw = random.Random(1)
     rows = [fact_row(draw.randrange(150), day=MARCH + timedelta(days=draw.randint(-50, 20))) for _ in range(700)]
@@ -101,7 +110,7 @@ def test_segments_are_as_tight_as_the_best_of_ten_k_means_runs(spark, datasets,
     assert members.distance.to_numpy() == pytest.approx(to_means[np.arange(len(members)), members.segment])
     assert (to_means.argmin(1) == members.segment).mean() > 0.99
     assert (members.distance**2).sum() < 1.1 * min(map(plain_k_means, range(10)))
-    stored = spark.read.parquet(str(tmp_path / "segments"))
+    stored = Warehouse(spark, str(tmp_path)).read("segments")
     assert dict(rows_of(stored, "segment", "size")) == members.segment.value_counts().to_dict()
 
 

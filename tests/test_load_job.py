@@ -28,12 +28,45 @@ def test_a_bad_file_stops_only_its_org_until_it_is_repaired(lake, warehouse, tmp
     assert rows_of(warehouse.read("rejected_lines")) == [(bad, 3, "not_object", "[1]")]
     assert rows_of(result.stops()) == [("acme", bad, 3, "not_object")]
 
+    stored = files_below(tmp_path / "warehouse")
+    load.load_lake(lake, warehouse, utc(SECOND_RUN))
+    assert files_below(tmp_path / "warehouse") == stored
+
     put_files(tmp_path / "lake", {bad: [event(2)]})
     load.load_lake(lake, warehouse, utc(SECOND_RUN))
+    assert warehouse.read("rejected_lines").isEmpty()
     assert warehouse.read("raw_events").count() == 4
     assert rows_of(warehouse.read("file_ledger"), "path") == sorted((path,) for path in files)
 
 
+def test_a_backlog_of_only_bad_files_still_creates_the_raw_table(lake, warehouse, tmp_path):
+    put_files(tmp_path / "lake", {lake_path("a", "a"): ["?"]})
+    load.load_lake(lake, warehouse, utc(FIRST_RUN))
+    assert warehouse.table("raw_events").exists() and warehouse.read("raw_events").schema == schemas.RAW_EVENTS
+
+
+def test_steps_are_saved_one_by_one_and_a_restart_opens_no_recorded_file(lake, warehouse, tmp_path):
+    files = {lake_path("a", name): [event(1, login=name)] for name in "xyz"}
+    files |= {lake_path("ab", "x"): [event(1, login="other")], lake_path("ab", "y"): ["?"], lake_path("ab", "z"): ""}
+    put_files(tmp_path / "lake", files)
+    next(load.load_in_steps(lake, warehouse, utc(FIRST_RUN), files_per_step=1))
+    assert rows_of(warehouse.read("file_ledger"), "path") == [(lake_path("a", "x"),), (lake_path("ab", "x"),)]
+    assert rows_of(warehouse.read("raw_events"), "user_login") == [("other",)]
+
+    steps = load.load_in_steps(lake, warehouse, utc(SECOND_RUN), files_per_step=1)
+    assert [rows_of(step.outcomes, "path", "status") for step in steps] == [
+        [(lake_path("a", "y"), "loaded"), (lake_path("ab", "y"), "failed")],
+        [(lake_path("a", "z"), "loaded")],
+    ]
+    assert rows_of(warehouse.read("raw_events"), "user_login") == [("z",)]
+
+
+def test_one_org_can_be_loaded_alone(lake, warehouse, tmp_path):
+    put_files(tmp_path / "lake", {lake_path("a", "a"): [event(1)], lake_path("ab", "a"): [event(2)]})
+    load.load_lake(lake, warehouse, utc(FIRST_RUN), org="a")
+    assert rows_of(warehouse.read("raw_events"), "event_id") == [("1",)]
+
+
 def test_the_last_line_of_the_last_path_wins_but_a_later_run_beats_both(lake, warehouse, tmp_path):
     newest_event = event(1, login="first", at="2025-03-31T00:00:00Z")
     last_file = [event(1, login="second"), event(1, login=" Third")]
@@ -107,6 +140,6 @@ def test_compacting_again_replaces_the_archive_and_leaves_the_lake(lake, tmp_pat
 
     archive = compact_lake(lake, str(tmp_path / "archive"))
     assert rows_of(archive, "org", "line", "copies") == [("a", event(2, at=None), 1), ("b", event(1), 2)]
-    assert (tmp_path / "archive" / "event_date=2025-03-30").is_dir()
-    assert len(list((tmp_path / "archive").glob("event_date=*/*.parquet"))) == 2
+    assert (tmp_path / "archive" / "v2" / "rows" / "event_date=2025-03-30").is_dir()
+    assert len(list((tmp_path / "archive").glob("v2/rows/event_date=*/*.parquet"))) == 2
     assert files_below(tmp_path / "lake") == before

@@ -1,20 +1,20 @@
 """The models, audiences and reports on eight events that sit on every boundary, and the job that builds them."""
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from signalmill import Settings, schemas
+from signalmill import Settings
 from signalmill.operators import audiences, marts, reports
 from signalmill.operators.quality import DECLARED_CHECKS, NotNull, Relationship, Unique, quality_report
-from signalmill.operators.staging import enrich_events, stage_events
-from signalmill.plans import models, views
+from signalmill.plans import models
 from signalmill.plans.delivery import publish_audience_changes
 from signalmill.plans.refresh import refresh_fact
 from signalmill.sources.warehouse import Warehouse
-from tests.builders import enriched, event, files_below, frame, raw_frame, suppression_list, utc
-from tests.comparing import rows_of
+from tests.builders import enriched, event, failing_late, files_below, frame, raw_frame, suppression_list, utc
+from tests.comparing import plan_of, rows_of
 
 SETTINGS = Settings(as_of=utc("2024-01-31T12:00"))
 PULL = "PullRequestEvent"
@@ -113,7 +113,7 @@ def test_an_interrupted_incremental_build_ends_like_a_full_one(spark, warehouse,
     def stop(*_, **__):
         raise InterruptedError
 
-    raw, suppressed = warehouse.keyed(models.RAW), suppression_list(spark, 4)
+    raw, suppressed = warehouse.table(models.RAW), suppression_list(spark, 4)
     raw.merge(raw_frame(spark, EVENTS[:4], "2024-01-10").unionByName(raw_frame(spark, EVENTS[4:], "2024-01-20")))
     models.build_models(raw.read(), suppressed, warehouse, SETTINGS)
     corrected, very_late = event(1, 3, 20, PULL, "2024-01-29T00:00:00Z"), event(9, 3, 20, at="2020-01-01T00:00:00Z")
@@ -126,11 +126,11 @@ def test_an_interrupted_incremental_build_ends_like_a_full_one(spark, warehouse,
     full = models.build_models(raw.read(), suppressed, Warehouse(spark, str(tmp_path / "full")), SETTINGS)
     for name, expected in full.tables.items():
         assert rows_of(warehouse.read(name)) == rows_of(expected), name
-    assert warehouse.keyed(models.ENRICHED).merged_since(1).count() == 6, "the oldest load is not read again"
+    assert warehouse.table(models.ENRICHED).merged_since(1).count() == 6, "the oldest load is not read again"
 
 
 def test_a_refresh_takes_back_corrected_events_once(spark, warehouse):
-    raw = warehouse.keyed(models.RAW)
+    raw = warehouse.table(models.RAW)
     raw.merge(raw_frame(spark, [event(1, user=1), event(2, user=2), event(3, user=3)]))
     refresh_fact(warehouse)
     raw.merge(raw_frame(spark, [event(1, user=9), event(3, user=3, login="renamed")]))
@@ -142,15 +142,30 @@ def test_a_refresh_takes_back_corrected_events_once(spark, warehouse):
     assert rows_of(warehouse.read("live_engagement"), "user_id", "engagement_score") == [(2, 20), (3, 10)]
 
 
-def test_views_follow_the_raw_table_and_can_be_redefined(spark, tmp_path):
-    table = views.ensure_raw_table(spark, "view_test", str(tmp_path))
-    assert spark.table(table).schema == schemas.RAW_EVENTS
-    views.publish_layer_views(spark, "view_test", {})
-    names = views.publish_layer_views(spark, "view_test")
-    assert spark.table(names[models.ENRICHED]).isEmpty()
-    raw_frame(spark, EVENTS).write.insertInto(views.ensure_raw_table(spark, "view_test", str(tmp_path)))
-    expected = enrich_events(stage_events(raw_frame(spark, EVENTS)))
-    assert rows_of(spark.newSession().table(names[models.ENRICHED])) == rows_of(expected)
+def test_a_failed_write_keeps_that_mart_and_its_dependants_and_builds_the_rest(spark, warehouse, monkeypatch):
+    suppressed, fact = suppression_list(spark), marts.engagement_fact
+    first = models.build_models(raw_frame(spark, CLEAN_EVENTS), suppressed, warehouse, SETTINGS)
+    monkeypatch.setattr(marts, "engagement_fact", lambda events, as_of: failing_late(fact(events, as_of)))
+    with pytest.raises(models.BuildFailed, match=f"failed tables: {models.FACT}") as failure:
+        models.build_models(raw_frame(spark, EVENTS), suppressed, warehouse, SETTINGS)
+    assert failure.value.build.skipped == [models.HIGH_INTENT]
+    for name in (models.FACT, models.HIGH_INTENT):
+        assert rows_of(warehouse.read(name)) == rows_of(first.tables[name]) != []
+    assert warehouse.read("dim_users").count() == 5
+
+
+def test_an_event_that_goes_into_quarantine_stops_counting(spark, warehouse):
+    for events in ([event(1, user=1), event(2, user=2)], [event(1, user=None)]):
+        warehouse.table(models.RAW).merge(raw_frame(spark, events))
+        inputs = models.screen_inputs(warehouse.read(models.RAW), suppression_list(spark), warehouse)
+        build = models.build_models(*inputs, warehouse, SETTINGS)
+    for name in (models.STAGED, models.ENRICHED, models.FACT):
+        assert rows_of(build.tables[name], "user_id") == [(2,)]
+
+
+def test_an_audience_reads_only_the_dates_of_its_window(build):
+    plan = plan_of(audiences.user_window_totals(build.tables[models.FACT], SETTINGS))
+    assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-01-01", plan)
 
 
 def test_audience_changes_are_relative_to_the_last_delivery(spark, warehouse):

@@ -3,19 +3,15 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.incremental import lookback_slice
-from signalmill.operators.skew import SLICE, attach_totals, in_slices, with_running_total
+from signalmill.operators.skew import SLICE, attach_totals, in_slices, look_up, with_running_total
 from signalmill.queries import audiences, loading, modelling, modelling_sql, quality, reports
 from signalmill.session import session_with
+from signalmill.sources.dataset import PARSING_TASKS
 from tests.builders import event, raw_frame, utc
-from tests.comparing import assert_same_table, rows_of, run_sql
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -28,7 +24,6 @@ def plan_of(rows: DataFrame) -> str:
         audiences.audience_threshold_sweep,
         audiences.audience_holdout_sample,
         loading.flatten_raw_events,
-        loading.redelivered_events,
     ],
 )
 def test_json_is_parsed_once_and_in_the_jvm(spark, datasets, query):
@@ -39,10 +34,15 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, datasets, query):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
-def test_a_ranking_reads_only_key_and_payload_and_sorts_nothing_globally(spark, datasets):
+def test_distinct_versions_are_counted_only_for_repeated_events_and_without_parsing_again(spark, datasets):
+    plan = plan_of(loading.redelivered_events(spark, datasets["sf0.001"]))
+    assert plan.index("Expand") < plan.index("LeftSemi") and "from_json" not in plan
+
+
+def test_a_ranking_reads_only_the_payload_and_sorts_nothing_globally(spark, datasets):
     plan = plan_of(reports.top_users_by_score(spark, datasets["sf0.001"]))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
-    assert "ReadSchema: struct<event_id:string,payload:string>" in plan
+    assert "ReadSchema: struct<payload:string>" in plan
 
 
 def test_freshness_reads_no_payload(spark, datasets):
@@ -54,12 +54,12 @@ def test_per_repository_rankings_are_cut_before_the_shuffle(spark, datasets):
 
 
 def test_the_lookback_reaches_the_files_of_every_version(spark, warehouse):
-    raw = warehouse.keyed("raw_events")
+    raw = warehouse.table("raw_events")
     for number in range(3):
         raw.merge(raw_frame(spark, [event(number)]))
     steps = plan_of(lookback_slice(raw.read(), utc("2025-03-30"))).splitlines()
     scans = [step for step in steps if "FileScan" in step and "payload" in step]
-    assert len(scans) == 3 and all("GreaterThanOrEqual(loaded_at" in scan for scan in scans)
+    assert len(scans) == 1 and all("GreaterThanOrEqual(loaded_at" in scan for scan in scans)
 
 
 def test_what_is_read_from_a_lake_is_never_assumed_small(lake):
@@ -81,6 +81,21 @@ def test_a_hot_key_is_split_when_its_totals_are_attached(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_lookup_spreads_a_hot_key_without_any_adaptive_help(no_broadcasts):
+    session = session_with(no_broadcasts, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    rows = session.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    joined = look_up(rows, rows.groupBy("key").count(), "key", spread_by="id")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 6_000
+
+
+def test_input_is_reshuffled_for_parsing_only_on_request(spark, datasets):
+    assert "Exchange" not in plan_of(modelling.stage_events(spark, datasets["odd"]))
+    assert (
+        modelling.stage_events(session_with(spark, {PARSING_TASKS: "5"}), datasets["odd"]).rdd.getNumPartitions() == 5
+    )
+
+
 @pytest.fixture
 def finely_sliced(spark):
     """A session that cuts even small input into many slices."""

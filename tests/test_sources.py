@@ -10,15 +10,17 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from signalmill import schemas, scratch
 from signalmill.folders import Folder
 from signalmill.plans import delivery
+from signalmill.session import session_with
 from signalmill.sources import file_tasks
 from signalmill.sources.jdbc import Database
-from signalmill.sources.lake import FolderLake, PackedLake
+from signalmill.sources.lake import FolderLake, PackedLake, Scope
 from signalmill.sources.suppression import read_suppression_list, write_suppression_list
-from tests.builders import files_below, frame, lake_path, put_files, utc
+from tests.builders import failing_late, files_below, frame, lake_path, put_files, utc
 from tests.comparing import in_order, rows_of
 
 FILES = "path string, content string"
@@ -46,10 +48,52 @@ def test_pieces_of_a_file_are_written_in_order(spark, lake, tmp_path):
     assert (tmp_path / "lake" / "a").read_text() == "".join(text for _, text, _ in pieces)
 
 
-def test_a_path_cannot_leave_the_lake(spark, lake, tmp_path):
-    with pytest.raises(Exception, match="not a plain path"):
-        lake.write(frame(spark, [("a/../../outside", "x")], FILES))
-    assert files_below(tmp_path) == {}
+def test_any_object_path_is_stored_inside_the_lake_and_comes_back(spark, lake, tmp_path):
+    objects = [(path, path) for path in ("a/../../outside", "logs//x.txt", "logs/%/x.txt", "/a", "a/", "./%.", "...")]
+    lake.write(frame(spark, objects, FILES))
+    assert [path.name for path in tmp_path.iterdir()] == ["lake"]
+    assert rows_of(lake.fetch(lake.objects())) == sorted(objects)
+
+
+def test_a_scope_lists_no_folder_outside_it(lake, tmp_path):
+    hours = ["2024-12-31T23", "2025-01-01T00", "2025-03-20T10", "2025-03-20T11", "2025-04-01T00"]
+    put_files(tmp_path / "lake", {lake_path(org, "a", hour): "" for org in ("a", "ab") for hour in hours})
+    # Corrupt on purpose: listing a folder with a name that is no UTF-8 fails.
+    outside = [("ab", hours[2]), *(("a", hours[number]) for number in (0, 3, 4))]
+    put_files(tmp_path / "lake", {lake_path(org, "\udcff", hour): "" for org, hour in outside})
+    scope = Scope("a", (utc(hours[1]), utc(hours[2])))
+    assert rows_of(lake.listing(scope), "path") == [(lake_path("a", "a", hour),) for hour in hours[1:3]]
+    with pytest.raises(Exception, match="UnicodeDecodeError"):
+        lake.listing().collect()
+
+
+def test_the_number_of_tasks_follows_the_volume(spark, tmp_path):
+    lake = FolderLake(spark, str(tmp_path), bytes_per_task=2**30)
+    files = spark.range(100).selectExpr("string(id) AS path", f"{2**29}L AS size_bytes")
+    assert lake.fetch(files).rdd.getNumPartitions() == 51
+
+
+def test_the_settings_of_an_object_store_reach_the_tasks(spark):
+    # The address and the keys are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "store.invalid:9000",
+        "fs.s3a.endpoint.region": "local",
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.events.access.key": "for-this-bucket",
+        "fs.s3a.secret.key": "hunter2",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.path.style.access": "true",
+    }
+    store = FolderLake(session_with(spark, settings), "s3a://events/lake/").store
+    assert store.s3_options() == {
+        "endpoint_override": "store.invalid:9000",
+        "region": "local",
+        "access_key": "for-this-bucket",
+        "secret_key": "hunter2",
+        "scheme": "http",
+        "force_virtual_addressing": False,
+    }
+    assert store.connect()[1] == "events/lake" and "hunter2" not in repr(store)
 
 
 def test_files_are_chosen_before_any_content_is_read(lake, tmp_path):
@@ -62,7 +106,7 @@ def test_files_are_chosen_before_any_content_is_read(lake, tmp_path):
 
 
 def test_file_tasks_load_where_the_package_is_not_installed():
-    task = cloudpickle.dumps([file_tasks.descend, file_tasks.read_files, file_tasks.write_files])
+    task = cloudpickle.dumps([file_tasks.descend, file_tasks.read_files, file_tasks.write_files, Scope().folder_test()])
     load = "import pickle, sys; sys.modules['signalmill'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=task, check=True, timeout=120)
 
@@ -108,6 +152,31 @@ def test_an_export_replaces_the_table_and_changes_no_value(spark, database):
     assert rows_of(receipt, "row_count", "null_cells", "text_chars") == [(3, 5, 60_000)]
 
 
+def test_an_export_that_fails_or_doubles_rows_leaves_the_old_table(spark, database, monkeypatch):
+    old, new = frame(spark, [(1,)], "id long"), frame(spark, [(2,), (3,)], "id long")
+    database.replace_table("people", old)
+    with pytest.raises(Exception, match="lost"):
+        database.replace_table("people", failing_late(new))
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with pytest.raises(OSError, match="4 rows arrived"):
+        database.replace_table("people", new)
+    assert rows_of(database.read_table("people", like=old)) == [(1,)]
+
+
+def test_a_damaged_list_does_not_replace_the_stored_one(spark, warehouse, tmp_path):
+    put_files(tmp_path, {"good.csv": "user_id,user_login,reason\n7,a,b", "bad.csv": "user_id,user_login,reason\nx,a,b"})
+    warehouse.publish("seed", read_suppression_list(spark, str(tmp_path / "good.csv")))
+    with pytest.raises(Exception, match="bad.csv"):
+        warehouse.publish("seed", read_suppression_list(spark, str(tmp_path / "bad.csv")))
+    assert rows_of(warehouse.read("seed")) == [(7, "a", "b")]
+
+
 def test_connection_secrets_stay_out_of_logs():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x://host?password=hunter2", {"password": "hunter2"}))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from signalmill import Settings, schemas
-from signalmill.sources.tables import KeyedTable
+from signalmill.sources.tables import Table
 from signalmill.streaming import feed, users
 from signalmill.streaming import lake as lake_streams
 from signalmill.streaming.arrivals import catch_up, watch_folder
@@ -28,7 +28,7 @@ def inbox(tmp_path: Path) -> str:
 @pytest.fixture
 def crash_and_resume(monkeypatch):
     """Run a stream that dies right after its merge into the table with the given key, then run it again."""
-    merge = KeyedTable.merge
+    merge = Table.merge
 
     def run(stream, key: list[str]) -> None:
         def merge_and_die(table, *args, **kwargs):
@@ -37,7 +37,7 @@ def crash_and_resume(monkeypatch):
                 raise InterruptedError("machine lost")
 
         with monkeypatch.context() as patched, pytest.raises(Exception, match="machine lost"):
-            patched.setattr(KeyedTable, "merge", merge_and_die)
+            patched.setattr(Table, "merge", merge_and_die)
             catch_up(stream)
         catch_up(stream)
 
@@ -45,7 +45,7 @@ def crash_and_resume(monkeypatch):
 
 
 def test_the_greatest_streamed_path_wins_in_any_order(spark, lake, warehouse, checkpoint, tmp_path, crash_and_resume):
-    warehouse.keyed("raw_events").merge(raw_frame(spark, [event(1, login="stored"), event(2, login="stored")]))
+    warehouse.table("raw_events").merge(raw_frame(spark, [event(1, login="stored"), event(2, login="stored")]))
     stream = lake_streams.load_new_files(lake, warehouse, checkpoint)
     put_files(tmp_path / "lake", {lake_path("a", "b"): [event(1, login="newer"), "?"]})
     catch_up(stream)
@@ -61,12 +61,31 @@ def test_the_greatest_streamed_path_wins_in_any_order(spark, lake, warehouse, ch
     assert files_below(tmp_path / "warehouse") == stored
 
 
+def test_files_of_any_name_are_streamed_and_recorded_ones_never_opened(
+    lake, warehouse, checkpoint, tmp_path, monkeypatch
+):
+    fetch, opened = lake.fetch, []
+
+    def noting(files, **options):
+        opened.extend(path for (path,) in rows_of(files, "path"))
+        return fetch(files, **options)
+
+    monkeypatch.setattr(lake, "fetch", noting)
+    paths = [lake_path("a", name) for name in ("a", "_b", ".c", "_tmp/d", "e-10:00")]
+    for portion in (paths[:2], paths[2:], []):
+        put_files(tmp_path / "lake", {path: [event(paths.index(path))] for path in portion})
+        catch_up(lake_streams.engagement_fact(lake, warehouse, checkpoint, files_per_batch=2))
+    assert sorted(opened) == sorted(paths)
+    assert rows_of(warehouse.read("raw_events"), "ingested_file") == sorted((path,) for path in paths)
+    assert rows_of(warehouse.read("live_engagement"), "events_count") == [(5,)]
+
+
 def test_the_live_fact_counts_nothing_twice_wherever_it_stops(lake, warehouse, checkpoint, tmp_path, crash_and_resume):
     stream = lake_streams.engagement_fact(lake, warehouse, checkpoint)
     put_files(tmp_path / "lake", {lake_path("a", "a"): [event(1, user=1), event(2, user=2), event(3, user=3)]})
     crash_and_resume(stream, ["path"])
     put_files(tmp_path / "lake", {lake_path("a", "b"): [event(1, user=2), event(3, user=None)]})
-    crash_and_resume(stream, warehouse.keyed("live_engagement").key)
+    crash_and_resume(stream, warehouse.table("live_engagement").key)
     assert rows_of(warehouse.read("live_engagement"), "user_id", "events_count") == [(2, 2)]
 
 

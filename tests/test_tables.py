@@ -1,4 +1,4 @@
-"""Keyed tables and the incremental operators."""
+"""Tables and the incremental operators."""
 
 import random
 import shutil
@@ -6,18 +6,19 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from signalmill import folders
 from signalmill.operators import incremental
 from signalmill.plans.models import update_incrementally
-from signalmill.sources.tables import KeyedTable, publish_table
-from tests.builders import files_below, frame, utc
-from tests.comparing import in_order, rows_of
+from signalmill.sources.tables import Table
+from tests.builders import failing_late, files_below, frame, utc
+from tests.comparing import in_order, plan_of, rows_of
 
 PAIRS = "k string, v long"
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), ["k"])
+    return Table(spark, str(tmp_path / "table"), ["k"])
 
 
 def test_merges_and_deletes_behave_like_a_dictionary(spark, table):
@@ -27,7 +28,7 @@ def test_merges_and_deletes_behave_like_a_dictionary(spark, table):
         table.merge(frame(spark, batch.items(), PAIRS), delete_if=F.col("v") == 0)
         state = {key: value for key, value in (state | batch).items() if value != 0}
         history[table.version()] = state
-    assert table.superseded_locations(), "so many merges are compacted"
+        assert rows_of(spark.sql(table.sql())) == in_order(state.items())
     for version, expected in history.items():
         assert rows_of(table.read(version)) == in_order(expected.items())
 
@@ -45,20 +46,43 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 def test_rows_without_a_commit_are_never_seen(spark, table, tmp_path):
     table.replace(frame(spark, [("a", 1)], PAIRS))
-    frame(spark, [("a", 9)], PAIRS).write.parquet(str(tmp_path / "table" / "table_version=2"))
+    frame(spark, [("a", 9)], PAIRS).write.parquet(str(tmp_path / "table" / "v2" / "rows"))
     table.merge(frame(spark, [("b", 2)], PAIRS))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_a_merge_writes_only_its_rows_and_never_touches_adopted_data(spark, table, tmp_path):
-    original = frame(spark, [(str(number), number) for number in range(100)], PAIRS)
-    original.write.parquet(str(tmp_path / "original"))
-    before = files_below(tmp_path / "original")
-    table.adopt(str(tmp_path / "original"), original.schema)
+def test_a_merge_rewrites_only_the_files_with_its_keys_and_never_adopted_ones(spark, table, tmp_path):
+    adopted = tmp_path / "old data%20"
+    original = spark.range(100, numPartitions=4).selectExpr("string(id) AS k", "id AS v")
+    original.write.parquet(str(adopted))
+    before = files_below(adopted)
+    table.adopt(str(adopted), original.schema)
     table.merge(frame(spark, [("7", -7), ("new", 0)], PAIRS))
-    assert table.read().count() == 101 and rows_of(table.read().where("k = '7'")) == [("7", -7)]
-    assert spark.read.parquet(str(tmp_path / "table")).count() == 2
-    assert files_below(tmp_path / "original") == before
+    for rows in (table.read(), spark.sql(table.sql())):
+        assert rows.count() == 101 and rows_of(rows.where("k = '7'")) == [("7", -7)]
+    assert spark.read.parquet(str(tmp_path / "table" / "v2" / "kept")).count() == 24
+    assert files_below(adopted) == before
+
+    table.merge(frame(spark, [("newer", 0)], PAIRS))
+    assert not (tmp_path / "table" / "v3" / "kept").exists()
+
+
+def test_reading_after_merges_is_a_plain_scan(no_broadcasts, tmp_path):
+    table = Table(no_broadcasts, str(tmp_path / "table"), ["k"])
+    for value in range(4):
+        table.merge(frame(no_broadcasts, [("a", value), (str(value), value)], PAIRS).repartition(2))
+    assert rows_of(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("a", 3)]
+    assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
+
+
+def test_deleting_absent_keys_writes_nothing(spark, table):
+    table.delete(frame(spark, [("a",)], "k string"))
+    assert not table.exists()
+    table.replace(frame(spark, [("a", 1), ("b", 1)], PAIRS))
+    for _ in range(2):
+        table.delete(frame(spark, [("a",), ("a",), ("c",)], "k string"))
+        assert (table.version(), rows_of(table.read())) == (2, [("b", 1)])
+    assert table.merged_since(1) is None
 
 
 def test_changed_rows_are_known_across_compaction_but_not_replacement(spark, table):
@@ -67,29 +91,36 @@ def test_changed_rows_are_known_across_compaction_but_not_replacement(spark, tab
     table.compact()
     assert table.notes() == {"seen": 5}
     table.merge(frame(spark, [("c", 3)], PAIRS))
-    actions = incremental.merge_with_actions(table.read(1), table.merged_since(1), table.key)
+    actions = table.with_merge_actions(1)
     assert rows_of(actions) == [("a", 1, "kept"), ("b", 2, "updated"), ("c", 3, "inserted")]
     assert table.merged_since(table.version()).isEmpty()
     table.replace(frame(spark, [], PAIRS))
     assert table.merged_since(1) is None
 
 
-def test_the_table_needs_none_of_its_superseded_folders(spark, table, tmp_path):
-    for value in range(3):
-        table.merge(frame(spark, [("a", value), (str(value), value)], PAIRS))
-        if value == 1:
-            table.compact()
-    expired = [location.rpartition("/")[2] for location in table.superseded_locations()]
-    shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=shutil.ignore_patterns(*expired))
-    assert len(expired) == 2
-    assert rows_of(KeyedTable(spark, str(tmp_path / "copy"), ["k"]).read()) == rows_of(table.read())
-
-
-def test_publishing_replaces_a_table_but_nothing_else(spark, tmp_path):
-    publish_table(frame(spark, [("a", 1)], PAIRS), str(tmp_path / "mart"))
-    assert rows_of(publish_table(frame(spark, [("b", 2)], PAIRS), str(tmp_path / "mart"))) == [("b", 2)]
-    with pytest.raises(FileExistsError):
-        publish_table(frame(spark, [], PAIRS), str(tmp_path))
+def test_expiring_removes_what_this_run_wrote_and_only_lists_the_rest(spark, table, tmp_path, monkeypatch):
+    table.replace(frame(spark, [("a", 0), ("b", 0)], PAIRS).repartitionByRange(2, "k"))
+    from_earlier_run = files_below(tmp_path / "table" / "v1")
+    monkeypatch.setattr(folders, "_OWN_FOLDERS", set())
+    for value in (1, 2):
+        table.merge(frame(spark, [("a", value)], PAIRS))
+
+    [leftover] = table.expire()
+    assert "/v1/rows/part-" in leftover and table.superseded_locations() == [leftover]
+    assert files_below(tmp_path / "table" / "v1") == from_earlier_run and not (tmp_path / "table" / "v2").exists()
+    shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=shutil.ignore_patterns(leftover.rpartition("/")[2]))
+    assert rows_of(Table(spark, str(tmp_path / "copy"), ["k"]).read()) == [("a", 2), ("b", 0)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("k",)])
+def test_a_published_table_outlives_a_failed_replacement(spark, warehouse, partition_by):
+    warehouse.publish("mart", frame(spark, [("a", 1)], PAIRS), partition_by)
+    with pytest.raises(Exception, match="lost"):
+        warehouse.publish("mart", failing_late(frame(spark, [("x", 9)], PAIRS)), partition_by)
+    assert rows_of(warehouse.read("mart")) == [("a", 1)]
+    assert rows_of(warehouse.publish("mart", frame(spark, [("b", 2)], PAIRS), partition_by)) == [("b", 2)]
+    warehouse.publish("mart", frame(spark, [], PAIRS), partition_by)
+    assert rows_of(spark.sql(warehouse.table("mart").sql()), "k", "v") == []
 
 
 def test_plain_parquet_is_not_mistaken_for_an_empty_table(spark, table, tmp_path):
