@@ -29,6 +29,8 @@ _BUCKET_BITS = 17
 _DIMENSIONS = 8
 _LABELS = 2
 _NGRAM_SIZES = range(2, 5)
+# A word and a word pair each count this many times, or the far more numerous n-grams would drown them.
+_WORD_WEIGHT = 4
 _EPOCHS = 3
 _STEPS_PER_SHARD = 2_000
 _LEARNING_RATE = 0.3
@@ -75,7 +77,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = spool(whole_texts(docs).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "label"))
+    examples = spool(
+        whole_texts(docs)
+        .join(F.broadcast(chosen), "doc_id")
+        .dropDuplicates(["doc_id"])
+        .select("doc_id", "text", "label")
+    )
     model, count = QualityModel.untrained(), examples.count()
     if not count:
         return model
@@ -120,11 +127,13 @@ def _shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         own = own[own != NOTHING]
         ngrams, counts = subwords.bag(codes)
         buckets, places = np.unique(np.concatenate([ngrams, own]), return_inverse=True)
-        totals = np.bincount(places, np.concatenate([counts, np.ones(len(own))]))
+        totals = np.bincount(places, np.concatenate([counts, np.full(len(own), _WORD_WEIGHT)]))
         yield buckets, (totals / max(totals.sum(), 1)).astype(np.float32)
 
 
-def _descend(start: QualityModel, rate: float, passes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descend(
+    start: QualityModel, rate: float, passes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     model = QualityModel(start.weights.copy())
     embeddings, output, bias = model.embeddings, model.output, model.bias
     for batch in text_slices(batches):
@@ -148,7 +157,10 @@ def _score(log_odds: np.ndarray, bias: float, batches: Iterable[pa.RecordBatch])
     ones = (np.arange(len(log_odds)) != NOTHING).astype(np.float32)
     for batch in text_slices(batches):
         subwords, word_buckets = _features(batch["text"])
-        total, count = (subwords.sums(table) + subwords.words.sums(table[word_buckets].sum(axis=1)) for table in (log_odds, ones))
+        total, count = (
+            subwords.sums(table) + _WORD_WEIGHT * subwords.words.sums(table[word_buckets].sum(axis=1))
+            for table in (log_odds, ones)
+        )
         score = np.exp(-np.logaddexp(0, -(total / np.maximum(count, 1) + bias)))
         # Rounding hides the last bits, which depend on a text's neighbours in its batch.
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": score.round(6)})
