@@ -26,7 +26,9 @@ _DIGEST_BYTES = 32
 _SHARD = "shard int, level_sizes array<long>, bits binary, digests array<binary>, winners array<long>"
 
 
-def build_index(history: DataFrame, earlier: DataFrame | None = None, keys_per_shard: int = KEYS_PER_SHARD) -> DataFrame:
+def build_index(
+    history: DataFrame, earlier: DataFrame | None = None, keys_per_shard: int = KEYS_PER_SHARD
+) -> DataFrame:
     """Index the distinct texts of ``history``, each with its smallest ``doc_id`` as the winner.
 
     The texts of an ``earlier`` index are taken over, and keep their winners.

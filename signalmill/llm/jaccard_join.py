@@ -82,7 +82,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         whole_texts(docs)
         .mapInArrow(partial(shingles.summarise, similarity), shingles.SUMMARIES)
         .groupBy("doc_id")
-        .agg(F.max(F.struct("size", "set_digest", "text_hash", "sketch")).alias("chosen"), F.count("*").alias("row_count"))
+        .agg(
+            F.max(F.struct("size", "set_digest", "text_hash", "sketch")).alias("chosen"),
+            F.count("*").alias("row_count"),
+        )
         .select("doc_id", "chosen.*", "row_count")
     )
     classes = sets.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
@@ -94,7 +97,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _undecided(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``text``, ``size`` and ``sketch`` of the classes with too few unshared segments to rule out a link."""
+    """``doc_id``, ``text``, ``size`` and ``sketch`` of the classes whose unshared segments cannot rule out a link."""
     unshared = (
         whole_texts(docs)
         .select("doc_id", "text")
@@ -147,11 +150,13 @@ def _links_across(stars: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _contested(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets with their ``component``, if they have enough ``contested`` shingles: ones that another component has too."""
+    """The sets with their ``component``, if enough of their shingles are ``contested``: held by another one too."""
     placed = sets.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
         "doc_id", "text", "size", "sketch", "coalesce(parent, doc_id) AS component"
     )
-    held = placed.select("doc_id", "component", "text").mapInArrow(partial(shingles.list_shingles, similarity), shingles.SHINGLES)
+    held = placed.select("doc_id", "component", "text").mapInArrow(
+        partial(shingles.list_shingles, similarity), shingles.SHINGLES
+    )
     in_common = _on_lists(held, ["min(component) != max(component) AS is_contested"], "is_contested")
     counts = in_common.groupBy("doc_id").agg(F.count("*").alias("contested"))
     return placed.join(counts, "doc_id").where(f"100 * contested >= {similarity.percent} * size")
@@ -192,7 +197,9 @@ def _cheapest_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
     segment, band = Window.partitionBy("doc_id", "band", "segment"), Window.partitionBy("doc_id", "band")
     first, second = (F.sum(F.expr(f"if(step = {step}, cost, 0)")).over(segment) for step in (1, 2))
     dearest_first = band.orderBy(F.desc("step_cost"), F.desc("step"), "segment")
-    all_steps = F.array(*(F.lit(2 * similarity.segments(number)).cast("long") for number in range(BANDS)))[F.col("band")]
+    all_steps = (
+        F.array(*(F.lit(2 * similarity.segments(number)).cast("long") for number in range(BANDS)))[F.col("band")]
+    )
     needed_steps = F.expr(similarity.differences_sql("size", "least(size, shiftleft(1L, band))")) + 1
     return (
         lookups.repartition("doc_id", "band")
@@ -204,16 +211,19 @@ def _cheapest_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(probes: DataFrame, postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs from different components that meet on a list and pass the cheap bounds. The larger set finds the smaller.
+    """The pairs from different components that meet on a list and pass the cheap bounds.
 
-    The members of a list's main component are only ever matched with the rest of it, never with each other.
+    The larger set finds the smaller. The members of a list's main component are only ever matched with the
+    rest of it, never with each other.
     """
 
     def allows(contested: str, sizes: str) -> Column:
         return F.expr(f"{100 + similarity.percent} * {contested} >= {similarity.percent} * ({sizes})")
 
     in_own_band = postings.where(f"size <= shiftleft(1L, {_BAND})")
-    sides = [rows.selectExpr(*_LIST, "doc_id", f"{asks} AS asks") for rows, asks in ((probes, True), (in_own_band, False))]
+    sides = [
+        rows.selectExpr(*_LIST, "doc_id", f"{asks} AS asks") for rows, asks in ((probes, True), (in_own_band, False))
+    ]
     visits = sides[0].union(sides[1]).join(sets.drop("text"), "doc_id")
     lists = (
         visits.groupBy(*_LIST, "component")

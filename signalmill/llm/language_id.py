@@ -32,14 +32,19 @@ _SMALLEST_PRIOR = 1e-4
 
 def evidence_of_documents(docs: DataFrame) -> DataFrame:
     """Documents with an id as ``doc_id``, ``text``, their ``source`` as the ``host``, and nothing ``declared``."""
-    return docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "text", "source AS host", "CAST(NULL AS string) AS declared")
+    return docs.where("doc_id IS NOT NULL").selectExpr(
+        "doc_id", "text", "source AS host", "CAST(NULL AS string) AS declared"
+    )
 
 
 def evidence_of_pages(pages: DataFrame) -> DataFrame:
     """Web pages with an id as ``page_id``, their visible ``text``, their ``host`` and the ``declared`` language."""
     html = F.col("html")
     return pages.where("page_id IS NOT NULL").select(
-        "page_id", visible_text(html).alias("text"), host_of(F.col("url")).alias("host"), declared_language(html).alias("declared")
+        "page_id",
+        visible_text(html).alias("text"),
+        host_of(F.col("url")).alias("host"),
+        declared_language(html).alias("declared"),
     )
 
 
@@ -50,7 +55,7 @@ def identify_languages(
     wanted: Sequence[str] | None = None,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """For every row, a repeated one too: its ``keys``, ``language``, ``confidence``, ``text_language`` and ``accepted``.
+    """For every row, repeats too: its ``keys``, ``language``, ``confidence``, ``text_language`` and ``accepted``.
 
     ``text_language`` is what the text alone suggests. A text that is null, has no letters or resembles no known
     language is ``und``; ties go to ``und`` and then by alphabet. A row is accepted if its language is ``wanted``,
@@ -65,7 +70,9 @@ def identify_languages(
         site_of(F.coalesce("host", F.lit(""))).alias("host"),
         F.greatest(F.array_position(names, F.col("declared")) - 1, F.lit(0)).alias("declared"),
     )
-    rows = spool(with_likelihoods(rows, model)).withColumn("vote", F.expr("transform(likelihoods, p -> p * int(has_letters))"))
+    rows = spool(with_likelihoods(rows, model)).withColumn(
+        "vote", F.expr("transform(likelihoods, p -> p * int(has_letters))")
+    )
     overall, declarations = _corpus_rates(rows, count)
 
     prior = F.lit(overall.tolist())
@@ -110,7 +117,12 @@ def _scaled(weights: Column) -> Column:
     """The weights divided by their sum. Passing them to a lambda keeps Spark from computing them repeatedly."""
 
     def divided(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda sum, value: sum + value, lambda sum: F.transform(values, lambda value: value / sum))
+        return F.aggregate(
+            values,
+            F.lit(0.0),
+            lambda sum, value: sum + value,
+            lambda sum: F.transform(values, lambda value: value / sum),
+        )
 
     return F.transform(F.array(weights), divided)[0]
 
@@ -129,7 +141,11 @@ def _corpus_rates(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _votes_by_host(rows: DataFrame, count: int) -> DataFrame:
     """For each host, the summed votes of its own texts and of those of its domain and its suffix."""
-    hosts = spool(rows.groupBy("host").agg(_summed("vote", count).alias("host_votes")).withColumn("domain", domain_of(F.col("host"))))
+    hosts = spool(
+        rows.groupBy("host")
+        .agg(_summed("vote", count).alias("host_votes"))
+        .withColumn("domain", domain_of(F.col("host")))
+    )
     domains = hosts.groupBy("domain").agg(_summed("host_votes", count).alias("domain_votes"))
     domains = spool(domains.withColumn("suffix", suffix_of(F.col("domain"))))
     suffixes = domains.groupBy("suffix").agg(_summed("domain_votes", count).alias("suffix_votes"))

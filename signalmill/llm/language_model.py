@@ -38,7 +38,9 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_language_model(docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
     """Count n-grams in a sample, picked by a hash of the id, of the documents whose ``lang`` is not null or empty."""
     labelled = docs.where(F.col("doc_id").isNotNull() & ~F.col("lang").isin("", UNDETERMINED))
     sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())

@@ -56,7 +56,9 @@ def scan_licenses(
         .groupBy(_TEXT)
         .agg(F.expr("array_sort(collect_set(struct(word, label, containment))) AS notices"))
     )
-    return rows.join(notices, _TEXT, "left").selectExpr("doc_id", "n_words", "phrases", "coalesce(notices, array()) AS notices")
+    return rows.join(notices, _TEXT, "left").selectExpr(
+        "doc_id", "n_words", "phrases", "coalesce(notices, array()) AS notices"
+    )
 
 
 def _containing(blocks: DataFrame, reader: "_Reader", percent: int) -> DataFrame:
@@ -70,7 +72,9 @@ def _containing(blocks: DataFrame, reader: "_Reader", percent: int) -> DataFrame
         needed = max(1, -(-len(ordered) * percent // 100))
         prefixes += [(ordered[at], at, needed, label, ordered) for at in range(len(ordered) - needed + 1)]
     fewest = min((needed for _, _, needed, _, _ in prefixes), default=1)
-    index = literal_rows(blocks.sparkSession, prefixes, "token int, template_at int, needed int, label string, template array<int>")
+    index = literal_rows(
+        blocks.sparkSession, prefixes, "token int, template_at int, needed int, label string, template array<int>"
+    )
 
     return (
         blocks.where(F.size("tokens") >= fewest)
@@ -126,7 +130,9 @@ class _Reader:
     def _read_text(self, codes: np.ndarray) -> tuple[list, list]:
         places = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
         phrases, blocks = [], defaultdict(set)
-        for place, first, second in zip(places.tolist(), codes[places].tolist(), codes[places + 1].tolist(), strict=True):
+        for place, first, second in zip(
+            places.tolist(), codes[places].tolist(), codes[places + 1].tolist(), strict=True
+        ):
             for phrase, label in self.phrases.get((first, second), ()):
                 if codes[place : place + len(phrase)].tolist() == phrase:
                     phrases.append((place, label))

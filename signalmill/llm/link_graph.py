@@ -29,7 +29,9 @@ class Walk:
 
 def site_links(pages: DataFrame) -> DataFrame:
     """The distinct links from a ``source`` site to another ``target`` site in the ``url`` and ``html`` of pages."""
-    anchors = pages.select(site_of(host_of(F.col("url"))).alias("source"), F.explode(linked_hosts(F.col("html"))).alias("host"))
+    anchors = pages.select(
+        site_of(host_of(F.col("url"))).alias("source"), F.explode(linked_hosts(F.col("html"))).alias("host")
+    )
     links = anchors.select("source", site_of(F.col("host")).alias("target"))
     return links.where("source != target AND '' NOT IN (source, target)").distinct()
 
@@ -42,7 +44,8 @@ def propagate(links: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFr
     # The links of a site are dealt over shelves, since one site may have a third of them.
     shelves = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = spool(
-        links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, site, next_site)").withColumn(
+        links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, site, next_site)")
+        .withColumn(
             "shelf", F.pmod(F.xxhash64("next_site"), F.lit(shelves))
         )
     )

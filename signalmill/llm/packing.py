@@ -22,10 +22,14 @@ from signalmill.scratch import spool
 
 CAPACITY = 2048
 
-_PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
+_PIECES = pa.schema(
+    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0, id_bytes: int = 4) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0, id_bytes: int = 4
+) -> DataFrame:
     """Tokenise each row, append ``end_id``, and cut only what exceeds ``capacity``, into full pieces and a rest.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and ``ids``, the latter as
@@ -33,7 +37,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     A repeated row is cut each time. The tokenizer is read where the job starts; executors need no copy of it.
     """
     cut = partial(_cut, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id, np.dtype(f"<u{id_bytes}"))
-    return whole_texts(docs).select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return (
+        whole_texts(docs)
+        .select("doc_id", "text")
+        .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -45,7 +53,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     # Pieces of one length are numbered shelf by shelf, because one length may be most of the corpus.
     shelf = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    rows = spool(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", shelf.alias("shelf")))
+    rows = spool(
+        pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", shelf.alias("shelf"))
+    )
     shelves = spool(rows.groupBy("length", "shelf").agg(F.count("*").alias("pieces")))
 
     histogram = np.zeros(capacity + 1, np.int64)
@@ -75,8 +85,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` unpadded, and each piece's document and length, as an attention mask needs them."""
-    in_order = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts"))
+    """One row per sequence: its ``ids`` unpadded, and each piece's document and length for an attention mask."""
+    in_order = packed.groupBy("sequence_id").agg(
+        F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS parts")
+    )
     return in_order.selectExpr(
         "sequence_id",
         "aggregate(parts, X'', (ids, part) -> concat(ids, part.ids)) AS ids",
@@ -85,7 +97,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(definition: str, capacity: int, end_id: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    definition: str, capacity: int, end_id: int, id_type: np.dtype, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in text_slices(batches):
         encoder = encoder or TextEncoder(definition)

@@ -67,7 +67,9 @@ def _best_fit(counts: list[int], capacity: int) -> Plan:
         count = counts[length]
         while count:
             tightest = bisect_left(open_sequences, (length,))
-            room, pattern, alike = open_sequences.pop(tightest) if tightest < len(open_sequences) else (capacity, (), count)
+            room, pattern, alike = (
+                open_sequences.pop(tightest) if tightest < len(open_sequences) else (capacity, (), count)
+            )
             each = min(room // length, count)
             filled = min(alike, count // each)
             count -= filled * each

@@ -94,8 +94,10 @@ class Lattice:
         self._steps = pd.Index(list(steps))
         self._piece_at = np.array([ending.get(node, NO_PIECE) for node in range(len(steps) + 1)])
 
-    def forward(self, strings: Sequence[str], previous: Sequence[int] | int = NO_PIECE, limits: Sequence[int] | None = None) -> Paths:
-        """The best paths into strings that follow a ``previous`` piece. No piece starts at or beyond a string's limit."""
+    def forward(
+        self, strings: Sequence[str], previous: Sequence[int] | int = NO_PIECE, limits: Sequence[int] | None = None
+    ) -> Paths:
+        """The best paths into strings that follow a ``previous`` piece. Pieces start only before a string's limit."""
         sizes = np.fromiter(map(len, strings), np.int64, len(strings))
         ends = np.cumsum(sizes + 1) - 1
         origins = ends - sizes
@@ -124,7 +126,7 @@ class Lattice:
         return Paths(origins, ends, characters, weight, last)
 
     def encode(self, strings: Sequence[str]) -> pa.ListArray:
-        """The ids along each string's best path. A character without a piece becomes its bytes, if the model has them."""
+        """The ids along each string's best path. A character without a piece becomes bytes, if the model has any."""
         paths = self.forward(strings)
         on_path = np.zeros(len(paths.last), bool)
         at, origin = paths.ends, paths.origins
@@ -186,11 +188,13 @@ class _MergeRule:
         return False
 
     def _history(self, number: int) -> list[tuple[float, str, str]]:
-        """Each state on the way to a piece: the next merge's score, and the first and last symbol. Empty if none leads there."""
+        """Each state on the way to a piece, if there is one: the next merge's score, the first and last symbol."""
         if number not in self._histories:
             symbols, states = list(self._pieces[number]), []
             while True:
-                merges = [self._scores.get(one + other, -math.inf) for one, other in zip(symbols, symbols[1:], strict=False)]
+                merges = [
+                    self._scores.get(one + other, -math.inf) for one, other in zip(symbols, symbols[1:], strict=False)
+                ]
                 best = max(merges, default=-math.inf)
                 states.append((best, symbols[0], symbols[-1]))
                 if best == -math.inf:

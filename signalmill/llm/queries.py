@@ -117,7 +117,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
         "array_min(transform(array_sort(array(p_symbols, p_classes, p_runs, p_serial)), (p, i) -> 4 * p / (i + 1)))"
         " AS p_value",
     ]
-    known = tokens.where("length(token) > 1").withColumn("inferred", _narrowest_encoding()).where("inferred IS NOT NULL")
+    known = (
+        tokens.where("length(token) > 1").withColumn("inferred", _narrowest_encoding()).where("inferred IS NOT NULL")
+    )
     return with_steps(known, steps).select(
         *tokens.columns, "inferred.encoding", "p_symbols", "p_classes", "p_runs", "p_serial", "p_value"
     )
@@ -89,7 +91,11 @@ def random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
         .agg(F.min("grade").alias("cutoff"))
     )
     # There are at most 31 length bands for each encoding.
-    return graded.join(F.broadcast(cutoffs), family, "left").where("cutoff IS NULL OR grade < cutoff").select(tokens.columns)
+    return (
+        graded.join(F.broadcast(cutoffs), family, "left")
+        .where("cutoff IS NULL OR grade < cutoff")
+        .select(tokens.columns)
+    )
 
 
 def _narrowest_encoding() -> Column:
@@ -100,7 +106,9 @@ def _narrowest_encoding() -> Column:
         if alphabet.islower() or alphabet.isupper():
             # Without a digit, letters of one case are a word and no sign of a one-case encoding.
             fits &= F.col("token").rlike("[0-9]")
-        described = F.struct(F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.lit(list(classes)).alias("classes"))
+        described = F.struct(
+            F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.lit(list(classes)).alias("classes")
+        )
         options.append(F.when(fits, described))
     return F.coalesce(*options)
 

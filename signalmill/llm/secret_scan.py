@@ -69,7 +69,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     return rows.select(_TEXT).join(spans, _TEXT, "left").withColumn("spans", F.expr("coalesce(spans, array())"))
 
 
-def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = FALSE_DISCOVERY_RATE
+) -> DataFrame:
     """The same rows and columns, with each stretch of overlapping or touching spans in ``text`` replaced by ``mask``.
 
     All other texts stay exactly as they are, null ones included.

@@ -49,19 +49,24 @@ def encode(docs: DataFrame, model_file: str, chunk_characters: int = CHUNK_CHARA
     return encode_with(docs, Vocabulary.of(model), model, chunk_characters)
 
 
-def encode_with(docs: DataFrame, vocabulary: Vocabulary, normaliser: SentencePieceProcessor, chunk_characters: int) -> DataFrame:
+def encode_with(
+    docs: DataFrame, vocabulary: Vocabulary, normaliser: SentencePieceProcessor, chunk_characters: int
+) -> DataFrame:
     """:func:`encode` for a vocabulary that need not come from a model file."""
     texts = whole_texts(docs)
     is_long = F.length("text") > chunk_characters
     short = texts.where(~is_long).mapInArrow(
-        lambda batches: _trace(vocabulary, _normalise(normaliser, batches)), "doc_id long, text_hash long, ids array<int>"
+        lambda batches: _trace(vocabulary, _normalise(normaliser, batches)),
+        "doc_id long, text_hash long, ids array<int>",
     )
 
     # Row keys differ between attempts of a task, so they are stored before anything relies on them.
     chunks = spool(
         texts.where(is_long)
         .withColumn("row_key", F.monotonically_increasing_id())
-        .mapInArrow(lambda batches: _cut(chunk_characters, vocabulary.longest, _normalise(normaliser, batches)), _CHUNKS)
+        .mapInArrow(
+            lambda batches: _cut(chunk_characters, vocabulary.longest, _normalise(normaliser, batches)), _CHUNKS
+        )
     ).repartition(*_CHUNK)
     overhangs = (
         chunks.mapInArrow(partial(_transfer_matrices, vocabulary), _MATRICES)
@@ -77,9 +82,13 @@ def encode_with(docs: DataFrame, vocabulary: Vocabulary, normaliser: SentencePie
     long = (
         chunks.join(overhangs, _CHUNK)
         .selectExpr("doc_id", "text_hash", *_CHUNK, "substr(concat(text, left(after, taken)), given + 1) AS text")
-        .mapInArrow(partial(_trace, vocabulary), "doc_id long, text_hash long, row_key long, chunk_no long, ids array<int>")
+        .mapInArrow(
+            partial(_trace, vocabulary), "doc_id long, text_hash long, row_key long, chunk_no long, ids array<int>"
+        )
         .groupBy("doc_id", "text_hash", "row_key")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(chunk_no, ids))).ids) AS ids"), F.count("*").alias("chunks"))
+        .agg(
+            F.expr("flatten(sort_array(collect_list(struct(chunk_no, ids))).ids) AS ids"), F.count("*").alias("chunks")
+        )
     )
     return short.withColumn("chunks", F.lit(1)).unionByName(long.drop("row_key"))
 

@@ -92,7 +92,9 @@ def sign_segments(similarity: Similarity, first: int | None, batches: Batches) -
                 owners.append(doc_id)
                 parts.append(_signatures(sums[:first][is_filled[:first]], band))
         if parts:
-            yield pa.record_batch({"doc_id": np.repeat(owners, list(map(len, parts))), "signature": np.concatenate(parts)})
+            yield pa.record_batch(
+                {"doc_id": np.repeat(owners, list(map(len, parts))), "signature": np.concatenate(parts)}
+            )
 
 
 def index_entries(similarity: Similarity, batches: Batches) -> Batches:

@@ -44,7 +44,8 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     enormous, longer than ``2 ** 31`` once scaled, that their scores could overflow 64 bits.
     """
     scaled = f"transform(embedding, x -> {scale} * CAST(x AS double))"
-    return embeddings.where(f"vec_id IS NOT NULL AND aggregate({scaled}, 0D, (sum, x) -> sum + x * x) < {2**62}").selectExpr(
+    squared_length = f"aggregate({scaled}, 0D, (sum, x) -> sum + x * x)"
+    return embeddings.where(f"vec_id IS NOT NULL AND {squared_length} < {2**62}").selectExpr(
         "CAST(vec_id AS long) AS vec_id", f"transform({scaled}, x -> floor(x)) AS vector"
     )
 
@@ -59,7 +60,9 @@ def top_k_search(
     """
     # Equal vectors tie, so beyond the query's own row and k others none of them can ever be returned.
     contenders = _best(_one_per_id(vectors), k + 1, ["vector"], [F.col("vec_id")]).drop("rank")
-    index = _ScoreLists.over(_one_per_id(queries).withColumnRenamed("vec_id", "query_id"), contenders, lists, block_rows)
+    index = _ScoreLists.over(
+        _one_per_id(queries).withColumnRenamed("vec_id", "query_id"), contenders, lists, block_rows
+    )
 
     depth = _FIRST_DEPTH * k
     leading = _best(index.ask_all(index.queries, partial(_leading, depth)), depth, ["query_id", "heard"])
@@ -95,7 +98,9 @@ class _ScoreLists:
 
     def ask_all(self, requests: DataFrame, choose: Chooser) -> DataFrame:
         """Send each query to every block of every list."""
-        return self._ask(requests.withColumn("block", _each(self.blocks)).withColumn("list_no", _each(self.lists)), choose)
+        return self._ask(
+            requests.withColumn("block", _each(self.blocks)).withColumn("list_no", _each(self.lists)), choose
+        )
 
     def completed(self, reports: DataFrame) -> DataFrame:
         """The full scores of reported rows, from asking just the lists that were silent about them."""
@@ -109,7 +114,9 @@ class _ScoreLists:
 
     def _ask(self, requests: DataFrame, choose: Chooser) -> DataFrame:
         own_dimensions = F.expr(f"filter(vector, (x, dimension) -> dimension % {self.lists} = list_no)")
-        requests = requests.withColumns({"vector": own_dimensions, "query_block": _block_of("query_id", self.query_blocks)})
+        requests = requests.withColumns(
+            {"vector": own_dimensions, "query_block": _block_of("query_id", self.query_blocks)}
+        )
         held = (
             self.vectors.withColumn("list_no", _each(self.lists))
             .withColumns({"vector": own_dimensions, "block": _block_of("vec_id", self.blocks)})

@@ -14,7 +14,11 @@ DISTRUST_THRESHOLD = 0.02
 
 
 def filter_urls(
-    pages: DataFrame, rules: Mapping[str, str], seeds: DataFrame, threshold: float = DISTRUST_THRESHOLD, walk: Walk = Walk()
+    pages: DataFrame,
+    rules: Mapping[str, str],
+    seeds: DataFrame,
+    threshold: float = DISTRUST_THRESHOLD,
+    walk: Walk = Walk(),
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for every page with an id.
 
