@@ -27,7 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the kind and length of their gaps, keep the smallest id once. Null counts as empty."""
+    """Of texts that differ only in their runs of white space, keep the smallest id once. Null counts as empty."""
     return drop_exact_duplicates(docs)
 
 
