@@ -10,7 +10,7 @@ covers it and how far that piece hangs over.
 A short text is a single chunk and needs only the last step. The ids do not depend on where the cuts fall.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -30,8 +30,8 @@ _CHUNK = ["row_key", "chunk_no"]
 _CHUNKS = "doc_id long, text_hash long, row_key long, chunk_no long, before string, text string, after string"
 _MATRICES = "row_key long, chunk_no long, matrix array<struct<entry: long, exit: long, weight: double>>"
 _MATRIX = pa.list_(pa.struct({"entry": pa.int64(), "exit": pa.int64(), "weight": pa.float64()}))
-# A chunk without any space is solved once for each entry state, so few chunks are taken at a time.
-_MATRIX_SLICE_BYTES = 64 * 1024
+# A chunk without any space is solved once for each entry state, so memory is bounded by the characters of all.
+_CHARACTERS_AT_ONCE = 2_000_000
 _OVERHANGS = 1024
 
 Batches = Iterable[pa.RecordBatch]
@@ -150,35 +150,40 @@ def _cut(size: int, margin: int, batches: Batches) -> Batches:
 
 def _transfer_matrices(vocabulary: Vocabulary, batches: Batches) -> Batches:
     lattice = None
-    for batch in text_slices(_without_inner_words(batches), _MATRIX_SLICE_BYTES):
+    for batch in text_slices(batches):
         lattice = lattice or Lattice(vocabulary)
-        entries = [
-            (number, piece, overhang, (chunk["text"] + chunk["after"])[overhang:], len(chunk["text"]) - overhang)
-            for number, chunk in enumerate(batch.to_pylist())
-            for piece, overhang in _covering(vocabulary, chunk["before"], chunk["text"] + chunk["after"])
-        ]
-        _, pieces, _, strings, limits = zip(*entries, strict=True)
-        paths = lattice.forward(strings, pieces, limits)
-
         matrices = [[] for _ in range(len(batch))]
-        for (number, piece, overhang, _, limit), origin, end in zip(entries, paths.origins, paths.ends, strict=True):
-            for at in range(origin + max(limit, 0), end + 1):
-                if paths.weight[at] > -np.inf:
-                    leaving = _state(paths.last[at], at - origin - limit)
-                    matrices[number].append((_state(piece, overhang), leaving, paths.weight[at]))
+        for rows in _matrix_rows(vocabulary, batch.to_pylist()):
+            numbers, pieces, overhangs, strings, limits = zip(*rows, strict=True)
+            paths = lattice.forward(strings, pieces, limits)
+            for row, (origin, end) in enumerate(zip(paths.origins, paths.ends, strict=True)):
+                entry, cut = _state(pieces[row], overhangs[row]), origin + limits[row]
+                reached = [at for at in range(max(origin, cut), end + 1) if paths.weight[at] > -np.inf]
+                matrices[numbers[row]] += [
+                    (entry, _state(paths.last[at], at - cut), paths.weight[at]) for at in reached
+                ]
         yield batch.select(_CHUNK).append_column("matrix", pa.array(matrices, _MATRIX))
 
 
-def _without_inner_words(batches: Batches) -> Batches:
-    """Whole words add the same weight to every cell of a chunk's matrix, so they cannot change which path wins."""
-
-    def outer_words(text: str) -> str:
-        first = WORD_END.search(text)
-        return text if first is None else text[: first.end()] + text[len(text[: text.rindex(" ")].rstrip(" ")) :]
-
-    for batch in text_slices(batches):
-        texts = pa.array(map(outer_words, batch["text"].to_pylist()), pa.string())
-        yield batch.drop_columns(["text"]).append_column("text", texts)
+def _matrix_rows(vocabulary: Vocabulary, chunks: list[dict]) -> Iterator[list[tuple]]:
+    """In groups of bounded size: a chunk's number, an entry state, the text after it, and the chunk's end."""
+    rows, characters = [], 0
+    for number, chunk in enumerate(chunks):
+        text = _outer_words(chunk["text"])
+        onward = text + chunk["after"]
+        for piece, overhang in _covering(vocabulary, chunk["before"], onward):
+            if characters > _CHARACTERS_AT_ONCE:
+                yield rows
+                rows, characters = [], 0
+            rows.append((number, piece, overhang, onward[overhang:], len(text) - overhang))
+            characters += len(onward)
+    yield rows
+
+
+def _outer_words(text: str) -> str:
+    """A chunk without its whole words. They add the same weight to every cell, and cannot change which path wins."""
+    first = WORD_END.search(text)
+    return text if first is None else text[: first.end()] + text[len(text[: text.rindex(" ")].rstrip(" ")) :]
 
 
 def _covering(vocabulary: Vocabulary, before: str, after: str) -> list[tuple[int, int]]:
