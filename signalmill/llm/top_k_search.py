@@ -13,6 +13,7 @@ A task holds one block of queries and one block of rows, for one list. Neither s
 """
 
 import math
+import operator
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -40,13 +41,12 @@ Chooser = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each usable row of ``embedding``.
 
-    Rows without id or vector, or with a null or non-finite component, take no part. Nor do vectors so
-    enormous, longer than ``2 ** 31`` once scaled, that their scores could overflow 64 bits.
+    Rows without id or vector, or with a null or non-finite component, take no part. A component too large
+    for 64 bits becomes the nearest integer that fits.
     """
-    scaled = f"transform(embedding, x -> {scale} * CAST(x AS double))"
-    squared_length = f"aggregate({scaled}, 0D, (sum, x) -> sum + x * x)"
-    return embeddings.where(f"vec_id IS NOT NULL AND {squared_length} < {2**62}").selectExpr(
-        "CAST(vec_id AS long) AS vec_id", f"transform({scaled}, x -> floor(x)) AS vector"
+    is_finite = "forall(embedding, x -> abs(x) < double('inf'))"
+    return embeddings.where(f"vec_id IS NOT NULL AND {is_finite}").selectExpr(
+        "CAST(vec_id AS long) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
     )
 
 
@@ -57,6 +57,7 @@ def top_k_search(
 
     Both inputs come from :func:`quantize`. A query never finds the row with its own id, and ties go to the
     smaller id. A shorter vector counts as padded with zeros. Of rows that share an id, the greatest vector counts.
+    A partial score that could make the total overflow 64 bits is held at its share of that range.
     """
     # Equal vectors tie, so beyond the query's own row and k others none of them can ever be returned.
     contenders = _best(_one_per_id(vectors), k + 1, ["vector"], [F.col("vec_id")]).drop("rank")
@@ -122,7 +123,9 @@ class _ScoreLists:
             .withColumns({"vector": own_dimensions, "block": _block_of("vec_id", self.blocks)})
             .withColumn("query_block", _each(self.query_blocks))
         )
-        return requests.groupBy(*_TILE).cogroup(held.groupBy(*_TILE)).applyInArrow(_reporter(choose), _REPORTS)
+        return (
+            requests.groupBy(*_TILE).cogroup(held.groupBy(*_TILE)).applyInArrow(_reporter(choose, self.lists), _REPORTS)
+        )
 
 
 def _each(count: int) -> Column:
@@ -172,7 +175,7 @@ def _wanted(requests: pa.Table, ids: np.ndarray, scores: np.ndarray) -> np.ndarr
     return chosen
 
 
-def _reporter(choose: Chooser) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _reporter(choose: Chooser, lists: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The work of one task: score a block for a block of requests, and report what ``choose`` marks."""
 
     def strips(requests: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
@@ -181,7 +184,7 @@ def _reporter(choose: Chooser) -> Callable[[pa.Table, pa.Table], pa.Table]:
         for start in range(0, len(requests), height):
             strip = requests.slice(start, height)
             query_ids = strip["query_id"].to_numpy()
-            scores = _products(_matrix(strip), vectors)
+            scores = _products(_matrix(strip), vectors, limit=(2**63 - 2) // lists)
             scores[query_ids[:, None] == ids] = _NO_SCORE
             row, column = np.nonzero(choose(strip, ids, scores) & (scores != _NO_SCORE))
             heard = np.full(len(row), 1 << strip["list_no"][0].as_py())
@@ -203,9 +206,15 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products. Doubles multiply much faster, and are exact as long as every sum fits in 53 bits."""
+def _products(left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+    """Inner products, exact up to ``limit``. Doubles multiply much faster, and are exact while all sums are small."""
     width = min(left.shape[1], right.shape[1])
-    largest_sum = width * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
-    number = np.float64 if largest_sum < 2**53 else np.int64
-    return (left[:, :width].astype(number) @ right[:, :width].T.astype(number)).astype(np.int64)
+    left, right = left[:, :width], right[:, :width]
+    rough_left, rough_right = left.astype(np.float64), right.astype(np.float64)
+    if width * np.abs(rough_left).max(initial=0) * np.abs(rough_right).max(initial=0) < 2**52:
+        return (rough_left @ rough_right.T).astype(np.int64)
+    products = left @ right.T
+    for row, column in np.argwhere(np.abs(rough_left) @ np.abs(rough_right).T > limit / 2):
+        exact = sum(map(operator.mul, left[row].tolist(), right[column].tolist()))
+        products[row, column] = max(-limit, min(exact, limit))
+    return products

@@ -25,7 +25,7 @@ def brute_force(vectors: dict[int, list[int]], queries: list[int], k: int) -> li
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 0.0], [-math.inf]]
     rows = [*enumerate(unusable), (None, [1.0]), (7, [0.5, -1e-9, 1 / 1024]), (8, [])]
     assert rows_of(quantized(spark, rows)) == [(7, [512, -1, 1]), (8, [])]
 
@@ -42,6 +42,12 @@ def test_results_equal_brute_force_with_ties_copies_and_odd_shapes(spark, lists,
     assert rows_of(found) == brute_force(integers, [number for number in rows if number % 5 == 0], 4)
 
 
+def test_huge_vectors_score_exactly_until_64_bits_run_out(spark):
+    vectors = quantized(spark, [(0, [1.0, 1.0]), (1, [2.0**40, 1 / 1024]), (2, [1e300, 1e300]), (3, [-1e300, -1e300])])
+    found = rows_of(top_k_search(vectors.where("vec_id = 0"), vectors, k=3), "rank", "vec_id", "score")
+    assert found == [(1, 2, 2**63 - 2), (2, 1, 2**60 + 1024), (3, 3, 2 - 2**63)]
+
+
 @pytest.mark.parametrize("rows, expected", [([], []), ([(0, [1.0]), (1, [-1.0])], [(0, 1, 1, -(2**20))])])
 def test_fewer_rows_than_k_are_all_returned(spark, rows, expected):
     vectors = quantized(spark, rows)
