@@ -59,12 +59,13 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     worth_testing = F.col("token").rlike("[0-9]") | (F.length("token") >= _SHORTEST_WITHOUT_DIGIT)
     random = random_tokens(found.where((F.col("kind") == RANDOM) & worth_testing), false_discovery_rate)
 
-    in_order = "array_sort(collect_list(struct(start, rule_no, end, kind)))"
+    # Both token patterns may find the same span, so they share one place in the order.
+    in_order = "sort_array(collect_set(struct(start, rule_no, end, kind)))"
     spans = (
         found.where(F.col("kind") != RANDOM)
-        .unionByName(random)
+        .unionByName(random.withColumn("rule_no", F.lit(len(RULES))))
         .groupBy(_TEXT)
-        .agg(F.expr(f"array_distinct(transform({in_order}, s -> struct(s.kind, s.start, s.end))) AS spans"))
+        .agg(F.expr(f"transform({in_order}, s -> struct(s.kind, s.start, s.end)) AS spans"))
     )
     return rows.select(_TEXT).join(spans, _TEXT, "left").withColumn("spans", F.expr("coalesce(spans, array())"))
 
