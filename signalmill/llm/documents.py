@@ -1,6 +1,6 @@
 """Getting texts out of a table of documents, and applying decisions to it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,7 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``."""
-    ids = kept.select("doc_id").alias("kept")
-    return docs.alias("docs").join(ids, F.expr("docs.doc_id = kept.doc_id"), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``: that with the greatest text."""
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(kept.select("doc_id"), "doc_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("doc.text")))
+    return rows.withColumn("place", place).where("place = 1").select("doc.*")
