@@ -1,5 +1,7 @@
 """Working space in the cluster's shared folder, so that losing an executor loses no result."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -19,7 +21,10 @@ _WHILE_SPOOLING = _WHILE_STORING | {
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset.
+
+    Such a session gets a new temporary folder, which is removed when the application ends.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
@@ -27,13 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="signalmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused location in the shared folder. What is written there stays."""
+    """An unused location in the shared folder. What is written there stays as long as that folder does."""
     return f"{shared_folder(spark).rstrip('/')}/signalmill/{purpose}-{uuid.uuid4().hex}"
 
 

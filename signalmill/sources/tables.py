@@ -36,6 +36,7 @@ class _Commit:
     schema: dict
     folders: Folders
     notes: dict = field(default_factory=dict)
+    adopted: str | None = None
 
 
 class Table:
@@ -96,9 +97,8 @@ class Table:
         """The current rows, each with its ``merge_action`` since ``version``: ``inserted``, ``updated`` or ``kept``."""
         kept = self._scan(self._readable(None)).where(f"nvl({_VERSION}, 0) <= {version}").drop(_VERSION, _FILE)
         written = self.written_since(version)
-        known = (
-            self.read(version).join(written, self.key, "left_semi").selectExpr(*self.key, "'updated' AS merge_action")
-        )
+        replaced = self.read(version).join(written, self.key, "left_semi")
+        known = replaced.selectExpr(*self.key, "'updated' AS merge_action")
         labelled = written.join(known, self.key, "left").fillna({"merge_action": "inserted"})
         return kept.withColumn("merge_action", F.lit("kept")).unionByName(labelled)
 
@@ -120,8 +120,8 @@ class Table:
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Make the table a copy of existing Parquet data, without moving or ever changing that data."""
-        version = self._new_version()
-        self._commit(_Commit(version, version, schema.jsonValue(), {Folder(self.spark, location).uri: []}))
+        version, source = self._new_version(), Folder(self.spark, location).uri
+        self._commit(_Commit(version, version, schema.jsonValue(), {source: []}, adopted=source))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. Only a table without a key can be partitioned."""
@@ -175,13 +175,9 @@ class Table:
 
     def expire(self) -> list[str]:
         """Remove what is superseded, as far as this run wrote it. Returns the rest, for the operator to remove."""
-        last = self._latest()
-        adopted = (
-            [file for name, files in last.folders.items() if not _version_of(name) for file in files] if last else []
-        )
-        return (
-            [self._folder.child(name) for name in self._superseded(None) if not self._folder.remove_own(name)] + adopted
-        )
+        last = self._readable(None)
+        left = [self._folder.child(name) for name in self._superseded(None) if not self._folder.remove_own(name)]
+        return left + (last.folders.get(last.adopted, [last.adopted]) if last.adopted else [])
 
     def _without(self, commit: _Commit, keys: DataFrame, version: int) -> Folders:
         """The folders that hold the commit's rows except those with ``keys``. Only keys are read to find the files."""
@@ -196,13 +192,12 @@ class Table:
             return commit.folders
 
         folders = {name: list(dropped) for name, dropped in commit.folders.items()}
-        adopted = next((name for name in folders if not _version_of(name)), None)
-        in_use = {adopted}
+        in_use = set()
         for file, is_hit in files.items():
             *_, version_folder, part, file_name = file.split("/")
-            folder = own if (own := f"{version_folder}/{part}") in folders else adopted
+            folder = own if (own := f"{version_folder}/{part}") in folders else commit.adopted
             if is_hit:
-                folders[folder].append(file if folder == adopted else file_name)
+                folders[folder].append(file if folder == commit.adopted else file_name)
             else:
                 in_use.add(folder)
         kept = without_keys(stored.where(f"{_FILE} IN ({_listed(touched)})").drop(_FILE), keys, self.key)
