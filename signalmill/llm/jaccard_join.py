@@ -32,6 +32,7 @@ _LIST = ["signature", "is_whole"]
 _SEGMENTS_FOR_LEADERS = 48
 # A longer index list is cut into shelves of about this many entries, which different tasks search.
 _ENTRIES_PER_SHELF = 10_000
+_ROUNDING_ERROR = 1e-6
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -141,7 +142,10 @@ def _likely_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links_across(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Every link between two sets that ``stars`` does not connect."""
-    sets = spool(_contested(stars, sets, similarity))
+    placed = sets.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
+        "doc_id", "text", "size", "sketch", "coalesce(parent, doc_id) AS component"
+    )
+    sets = _contested(placed, similarity)
     entries = sets.select("doc_id", "text").mapInArrow(partial(shingles.index_entries, similarity), shingles.ENTRIES)
     lengths = ["count_if(is_whole) AS wholes", "count_if(NOT is_whole) AS deletions"]
     postings = spool(_on_lists(entries, lengths, "wholes > 0 AND wholes + deletions > 1"))
@@ -149,17 +153,23 @@ def _links_across(stars: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return _verified(_candidates(probes, postings, sets, similarity), sets, similarity)
 
 
-def _contested(stars: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets with their ``component``, if enough of their shingles are ``contested``: held by another one too."""
-    placed = sets.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-        "doc_id", "text", "size", "sketch", "coalesce(parent, doc_id) AS component"
-    )
-    held = placed.select("doc_id", "component", "text").mapInArrow(
-        partial(shingles.list_shingles, similarity), shingles.SHINGLES
+def _contested(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets with enough ``contested`` shingles for a link: ones that another ``component`` holds too.
+
+    Linked sets share a fixed part of their summed sizes. Each shingle adds at most what it would with its
+    smallest holder as the partner.
+    """
+    list_shingles = partial(shingles.list_shingles, similarity)
+    held = sets.select("doc_id", "component", "size", "text").mapInArrow(list_shingles, shingles.SHINGLES)
+    holders = ["min(component) != max(component) AS is_contested", "min(size) AS smallest"]
+    largest_part = f"sum(1 / (size + greatest(smallest, size * {similarity.percent} / 100)))"
+    counts = (
+        _on_lists(held, holders, "is_contested")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("contested"), F.expr(largest_part).alias("part"))
+        .where(F.col("part") + _ROUNDING_ERROR >= similarity.percent / (100 + similarity.percent))
     )
-    in_common = _on_lists(held, ["min(component) != max(component) AS is_contested"], "is_contested")
-    counts = in_common.groupBy("doc_id").agg(F.count("*").alias("contested"))
-    return placed.join(counts, "doc_id").where(f"100 * contested >= {similarity.percent} * size")
+    return spool(sets.join(counts.drop("part"), "doc_id"))
 
 
 def _on_lists(entries: DataFrame, aggregates: list[str], condition: str) -> DataFrame:
@@ -197,16 +207,14 @@ def _cheapest_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
     segment, band = Window.partitionBy("doc_id", "band", "segment"), Window.partitionBy("doc_id", "band")
     first, second = (F.sum(F.expr(f"if(step = {step}, cost, 0)")).over(segment) for step in (1, 2))
     dearest_first = band.orderBy(F.desc("step_cost"), F.desc("step"), "segment")
-    all_steps = (
-        F.array(*(F.lit(2 * similarity.segments(number)).cast("long") for number in range(BANDS)))[F.col("band")]
-    )
+    all_steps = 2 * F.lit([similarity.segments(number) for number in range(BANDS)]).cast("array<long>")[F.col("band")]
     needed_steps = F.expr(similarity.differences_sql("size", "least(size, shiftleft(1L, band))")) + 1
     return (
         lookups.repartition("doc_id", "band")
         .withColumn("step_cost", F.when(F.col("step") == 1, first).otherwise(F.greatest(first, second)))
         .withColumn("dearness", F.dense_rank().over(dearest_first))
         .where((F.col("dearness") > all_steps - needed_steps) & (F.col("cost") > 0))
-        .select("doc_id", "size", *_LIST, F.sum("cost").over(band).alias("total_cost"))
+        .select("doc_id", "size", *_LIST)
     )
 
 

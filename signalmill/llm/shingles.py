@@ -16,7 +16,7 @@ BANDS = 32
 SKETCH_WORDS = 8
 
 SUMMARIES = "doc_id long, text_hash long, size long, set_digest binary, sketch array<long>"
-SHINGLES = "doc_id long, component long, signature long"
+SHINGLES = "doc_id long, component long, size long, signature long"
 SIGNATURES = "doc_id long, signature long"
 ENTRIES = "doc_id long, size long, segment long, signature long, is_whole boolean"
 OVERLAPS = "doc_id long, partner_id long, common long, total long"
@@ -74,10 +74,10 @@ def summarise(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def list_shingles(similarity: Similarity, batches: Batches) -> Batches:
-    """One row for each distinct shingle of each text, with the text's ``component``."""
+    """One row for each distinct shingle of each text, with the text's ``component`` and ``size``."""
     for batch in text_slices(batches):
         sets = _hashed_sets(similarity, batch["text"])
-        rows = batch.select(["doc_id", "component"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+        rows = batch.drop_columns(["text"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
         yield rows.append_column("signature", pa.array(np.concatenate(sets).view(np.int64)))
 
 
