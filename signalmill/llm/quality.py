@@ -4,7 +4,7 @@ Words, word pairs and character n-grams are hashed to learned vectors. A documen
 and a softmax layer turns that into the probability of each label.
 
 Training is stochastic gradient descent in NumPy. In each epoch every task improves the model on its shard of
-the examples, and the results are averaged (McDonald et al., NAACL 2010). Only models pass the driver.
+the examples, and the results are averaged (McDonald et al., NAACL 2010). No text is ever collected.
 """
 
 import math

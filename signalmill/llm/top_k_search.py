@@ -9,7 +9,7 @@ The dimensions are dealt into a few *lists*, so that a score is the sum of one p
 3. The cutoff is raised, rows whose upper bound misses it are dropped, and the missing partial scores of
    the others are fetched.
 
-A task holds one block of queries and one block of rows, for one list. Neither side passes the driver.
+A task holds one block of queries and one block of rows, for one list. Neither side is ever collected.
 """
 
 import math
