@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalmill.frames import union_all
 from signalmill.functions.utc import utc_date
-from signalmill.operators.marts import sum_measures, user_attributes, with_fact_measures
+from signalmill.operators.marts import per_user, sum_measures, with_fact_measures
 from signalmill.settings import Settings
 
 # The fact's measures and what their sums over the audience window are called.
@@ -71,12 +71,8 @@ def user_activity(events: DataFrame, settings: Settings, *within: str) -> DataFr
 
     A total is null if the user has no fact row in its period. Spark computes only the columns used.
     """
-    totals = (F.sum(F.when(in_window(settings), F.col(m))).alias(total) for m, total in WINDOW_TOTALS.items())
-    return (
-        with_fact_measures(events)
-        .groupBy(*within, "user_id")
-        .agg(*user_attributes(), F.sum("engagement_score").alias("total_score"), *totals)
-    )
+    totals = {total: F.when(in_window(settings), F.col(measure)) for measure, total in WINDOW_TOTALS.items()}
+    return per_user(with_fact_measures(events), *within, total_score=F.col("engagement_score"), **totals)
 
 
 def high_intent_users(users: DataFrame, suppressed: DataFrame, settings: Settings, *within: str) -> DataFrame:

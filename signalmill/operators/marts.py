@@ -1,6 +1,6 @@
 """The star schema: three dimensions around a daily fact, all from enriched events.
 
-Every table is one aggregation with a map-side partial step, so a hot user or repository reaches its
+Every table is an aggregation with a map-side partial step, so a hot user or repository reaches its
 reducer as one row per map task.
 """
 
@@ -12,22 +12,35 @@ from pyspark.sql import functions as F
 FACT_KEY = ["event_date", "user_id", "repo_id", "event_type"]
 FACT_MEASURES = ["events_count", "meaningful_events_count", "engagement_score"]
 
+_USER_TIMES = {
+    "first_event_ts": (F.min, "event_ts"),
+    "last_event_ts": (F.max, "event_ts"),
+    "first_meaningful_event_ts": (F.min, "if(is_meaningful_action, event_ts, NULL)"),
+    "last_meaningful_event_ts": (F.max, "if(is_meaningful_action, event_ts, NULL)"),
+}
 
-def user_attributes() -> list[Column]:
-    """The aggregates that describe a user. The login is the smallest ever seen, not the latest."""
-    meaningful_ts = F.when(F.col("is_meaningful_action"), F.col("event_ts"))
-    return [
-        F.min("user_login").alias("user_login"),
-        F.min("event_ts").alias("first_event_ts"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.min(meaningful_ts).alias("first_meaningful_event_ts"),
-        F.max(meaningful_ts).alias("last_meaningful_event_ts"),
-    ]
+
+def per_user(events: DataFrame, *within: str, **amounts: Column) -> DataFrame:
+    """Per user and value of ``within``: the smallest login, first and last times, and the sums of ``amounts``.
+
+    Spark sorts its input to find a smallest text. Grouping by login first leaves few rows to sort.
+    """
+    times = (extreme(F.expr(time)).alias(name) for name, (extreme, time) in _USER_TIMES.items())
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    combiners = {name: extreme for name, (extreme, _) in _USER_TIMES.items()} | dict.fromkeys(amounts, F.sum)
+    return (
+        events.groupBy(*within, "user_id", "user_login")
+        .agg(*times, *sums)
+        .groupBy(*within, "user_id")
+        .agg(
+            F.min("user_login").alias("user_login"), *(combine(name).alias(name) for name, combine in combiners.items())
+        )
+    )
 
 
 def dim_users(events: DataFrame) -> DataFrame:
     """One row per user. Events without a user form a row too, which the quality checks report."""
-    return events.groupBy("user_id").agg(*user_attributes())
+    return per_user(events)
 
 
 def dim_repos(events: DataFrame) -> DataFrame:
