@@ -15,6 +15,7 @@ from signalmill.frames import no_rows, union_all
 from signalmill.functions.syntax import identifier, quoted
 from signalmill.operators.incremental import column_changes, same_key, sync_columns, without_keys
 from signalmill.scratch import materialize
+from signalmill.session import configured
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,11 @@ _VERSION, _FILE = "_version", "_file"
 _COMMIT_FILE = "commit.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)")
 
+# Partitions get their own files anyway, so merging small tasks would only write them one after the other.
+_KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# Spark's default is a task for each folder to list.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Folders of Parquet files, each with those of its files that no longer count. The table's own are named
 # relative to it, so that it can be moved, and an adopted one in full.
 Folders = dict[str, list[str]]
@@ -130,7 +136,8 @@ class Table:
         version = self._new_version()
         # Rebalancing gives a quiet partition one file and splits a busy one into several.
         arranged = rows.hint("rebalance", *partition_by) if partition_by else self._stamped(rows, version)
-        folders = self._write(arranged, f"v{version}/rows", partition_by)
+        with configured(self.spark, _KEEP_SMALL_TASKS if partition_by else {}):
+            folders = self._write(arranged, f"v{version}/rows", partition_by)
         self._commit(_Commit(version, version, rows.schema.jsonValue(), folders, dict(notes or {})))
 
     def merge(self, rows: DataFrame, delete_if: Column | None = None, notes: Mapping | None = None) -> None:
@@ -207,13 +214,14 @@ class Table:
     def _scan(self, commit: _Commit) -> DataFrame:
         """The commit's rows, with the version that brought each and the file that holds it."""
         schema = StructType.fromJson(commit.schema).add(_VERSION, "integer")
-        scans = [
-            self.spark.read.schema(schema)
-            .parquet(*(map(self._folder.child, names) if is_own else names))
-            .where(condition)
-            .selectExpr(*map(identifier, schema.names), f"_metadata.file_path AS {_FILE}")
-            for is_own, names, condition in _sources(commit.folders)
-        ]
+        with configured(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            scans = [
+                self.spark.read.schema(schema)
+                .parquet(*(map(self._folder.child, names) if is_own else names))
+                .where(condition)
+                .selectExpr(*map(identifier, schema.names), f"_metadata.file_path AS {_FILE}")
+                for is_own, names, condition in _sources(commit.folders)
+            ]
         return union_all(scans) if scans else no_rows(self.spark, schema.add(_FILE, "string"))
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
