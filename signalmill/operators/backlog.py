@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.frames import literal_rows
 from signalmill.functions.lake_paths import path_hour, path_org
-from signalmill.operators.skew import attach_totals, with_running_total
+from signalmill.operators.skew import attach_totals, look_up, with_running_total
 from signalmill.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def pending_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The unrecorded files with their ``load_order`` per org; ``is_late`` if a later path is recorded."""
     ordered = in_load_order(not_in_ledger(listing, ledger))
     recorded = ledger.groupBy(F.expr(f"{path_org('path')} AS org")).agg(F.max("path").alias("last_recorded"))
-    return attach_totals(ordered, recorded, "org", "left").selectExpr(
+    return look_up(ordered, recorded, "org", spread_by="path", how="left").selectExpr(
         "path",
         "org",
         f"{path_hour('path')} AS landed_hour",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.components import EDGES_IN_MEMORY, component_stars
-from signalmill.operators.skew import attach_totals
+from signalmill.operators.skew import attach_totals, look_up
 from signalmill.scratch import materialize
 
 
@@ -26,4 +26,5 @@ def engagement_communities(links: DataFrame, edges_in_memory: int = EDGES_IN_MEM
         F.expr("count_if(node_type = 'user') AS community_users"),
         F.expr("count_if(node_type = 'repo') AS community_repos"),
     )
-    return attach_totals(members, sizes, "community_id").select(*members.columns, "community_users", "community_repos")
+    sized = look_up(members, sizes, "community_id", spread_by="node_id")
+    return sized.select(*members.columns, "community_users", "community_repos")

@@ -14,7 +14,7 @@ from signalmill.functions.casts import to_event_type, to_instant, to_integer
 from signalmill.functions.lake_paths import batch_name, batch_path
 from signalmill.functions.strict_json import array_elements, parse_objects
 from signalmill.operators.marks import marks_before
-from signalmill.operators.skew import attach_totals
+from signalmill.operators.skew import look_up
 from signalmill.scratch import materialize
 
 POLL = ["org", "poll_id"]
@@ -205,7 +205,7 @@ def missed_events(pages: DataFrame, polls: DataFrame) -> DataFrame:
     return (
         _delivered(pages, schemas.EVENT_ID, f"transform(parsed, event -> {to_integer('event.id')})")
         .withColumnRenamed("element", "event_id")
-        .join(attach_totals(polls.select(*POLL, "event_count"), marks, "org"), POLL)
+        .join(look_up(polls.select(*POLL, "event_count"), marks, "org", spread_by="poll_id"), POLL)
         .where("event_id IS NOT NULL AND (first_mark IS NULL OR event_id > first_mark)")
         .groupBy("org", "event_id")
         .agg(

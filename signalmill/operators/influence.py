@@ -11,7 +11,7 @@ from contextlib import closing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.operators.skew import attach_totals
+from signalmill.operators.skew import look_up
 from signalmill.scratch import materialize, spool
 
 LINKS_PER_SHARD = 100_000
@@ -29,7 +29,7 @@ class _Direction:
         directed = links.selectExpr(f"{sender} AS node", f"{receiver} AS receiver", "weight")
         self.senders = directed.groupBy("node").agg(*self._sizes)
         self._links = (
-            attach_totals(directed, self.senders, "node")
+            look_up(directed, self.senders, "node", spread_by="receiver")
             .selectExpr("node", "pmod(xxhash64(receiver), shards) AS shard", "receiver", "weight")
             .repartition("node", "shard")
             .sortWithinPartitions("node", "shard")

@@ -11,7 +11,7 @@ from signalmill.functions.casts import to_event_type
 from signalmill.functions.lake_paths import path_org
 from signalmill.functions.strict_json import object_fields, parsing_steps, skeleton, skeleton_type
 from signalmill.functions.utc import DAY, utc_date
-from signalmill.operators.skew import attach_totals, with_running_total
+from signalmill.operators.skew import look_up, with_running_total
 from signalmill.scratch import materialize
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -105,7 +105,7 @@ def load_lag_profile(staged: DataFrame) -> DataFrame:
     )
     cumulative = with_running_total(histogram, "reached", F.col("occurrences"), group=["load_date"], order=["lag"])
     return (
-        attach_totals(cumulative, totals, "load_date")
+        look_up(cumulative, totals, "load_date", spread_by="lag")
         .groupBy(*totals.columns)
         .agg(percentile(50), percentile(95), F.max("lag").alias("max_lag"))
     )

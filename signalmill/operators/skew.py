@@ -15,7 +15,8 @@ def attach_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inne
     """Join ``rows`` to an aggregate that has one row per ``key``.
 
     Adaptive execution splits a hot key of a join only if both sides come straight from a shuffle.
-    An aggregate on the join key is already in place and would not, so it is moved once more.
+    An aggregate on the join key is already in place and would not, so it is moved once more. If the
+    next step groups by the same key, use :func:`look_up`, since Spark would rather keep the skew than shuffle again.
     """
     return rows.join(totals.repartition(F.xxhash64(key)), key, how)
 

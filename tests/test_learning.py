@@ -17,7 +17,7 @@ from signalmill.queries import predictions
 from signalmill.queries.common_sql import MODELS
 from signalmill.sources.warehouse import Warehouse
 from tests.builders import enriched, event, frame, suppression_list
-from tests.comparing import rows_of, run_sql
+from tests.comparing import plan_of, rows_of, run_sql
 
 FACT = (
     "event_date date, user_id long, repo_id long, event_type string, "
@@ -160,6 +160,13 @@ def test_recommendations_equal_scoring_every_repository(spark):
         assert [row[1:] for row in found if row[0] == user] == [(at, *offer) for at, offer in enumerate(best, 1)]
 
 
+def test_the_users_who_need_one_list_position_are_spread_over_tasks(no_broadcasts):
+    fact = frame(no_broadcasts, [fact_row(user, repo=user % 7) for user in range(30)], FACT)
+    joins = [step for step in plan_of(repo_recommendations(fact)).splitlines() if "Join" in step and "position" in step]
+    # The second join has just one row per position and salt.
+    assert len(joins) == 2 and "_salt" in joins[0]
+
+
 @pytest.mark.parametrize("dataset", ["odd", "empty"])
 def test_with_too_little_to_learn_from_scores_are_still_probabilities(spark, datasets, dataset):
     propensity = predictions.engagement_propensity(spark, datasets[dataset]).select("probability")

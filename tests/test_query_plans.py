@@ -67,14 +67,13 @@ def test_what_is_read_from_a_lake_is_never_assumed_small(lake):
     assert "Broadcast" not in plan_of(files.join(files.select("path"), "path"))
 
 
-def test_a_hot_key_is_split_when_its_totals_are_attached(spark):
+def test_a_hot_key_is_split_when_its_totals_are_attached(no_broadcasts):
     conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    session = session_with(spark, conf)
+    session = session_with(no_broadcasts, conf)
     rows = session.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
     joined = attach_totals(rows, rows.groupBy("key").count(), "key")
     assert joined.toArrow().num_rows == 60_000

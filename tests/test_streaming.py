@@ -8,7 +8,7 @@ from signalmill import Settings, schemas
 from signalmill.sources.tables import Table
 from signalmill.streaming import feed, users
 from signalmill.streaming import lake as lake_streams
-from signalmill.streaming.arrivals import catch_up, watch_folder
+from signalmill.streaming.arrivals import catch_up, keep_running, watch_folder
 from tests.builders import event, files_below, frame, lake_path, page, put_files, raw_frame, suppression_list, utc
 from tests.comparing import rows_of
 
@@ -80,6 +80,18 @@ def test_files_of_any_name_are_streamed_and_recorded_ones_never_opened(
     assert rows_of(warehouse.read("live_engagement"), "events_count") == [(5,)]
 
 
+def test_a_running_stream_keeps_finding_files(lake, warehouse, checkpoint, tmp_path):
+    def deliver_more_or_stop(_):
+        if warehouse.read("raw_events").count() == 2:
+            raise InterruptedError("seen enough")
+        for waiting in (tmp_path / "lake").rglob("*.tmp"):
+            waiting.rename(waiting.with_suffix(""))
+
+    put_files(tmp_path / "lake", {lake_path("a", "a"): [event(1)], f"{lake_path('a', 'b')}.tmp": [event(2)]})
+    with pytest.raises(Exception, match="seen enough"):
+        keep_running(lake_streams.load_new_files(lake, warehouse, checkpoint, after_batch=deliver_more_or_stop), 1)
+
+
 def test_the_live_fact_counts_nothing_twice_wherever_it_stops(lake, warehouse, checkpoint, tmp_path, crash_and_resume):
     stream = lake_streams.engagement_fact(lake, warehouse, checkpoint)
     put_files(tmp_path / "lake", {lake_path("a", "a"): [event(1, user=1), event(2, user=2), event(3, user=3)]})
