@@ -23,18 +23,20 @@ _USER_TIMES = {
 def per_user(events: DataFrame, *within: str, **amounts: Column) -> DataFrame:
     """Per user and value of ``within``: the smallest login, first and last times, and the sums of ``amounts``.
 
-    Spark sorts its input to find a smallest text. Grouping by login first leaves few rows to sort.
+    Spark sorts its input to find a smallest text. Grouping by login first leaves few rows to sort, but
+    a stream allows only one aggregation.
     """
     times = (extreme(F.expr(time)).alias(name) for name, (extreme, time) in _USER_TIMES.items())
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    login = F.min("user_login").alias("user_login")
+    if events.isStreaming:
+        return events.groupBy(*within, "user_id").agg(login, *times, *sums)
     combiners = {name: extreme for name, (extreme, _) in _USER_TIMES.items()} | dict.fromkeys(amounts, F.sum)
     return (
         events.groupBy(*within, "user_id", "user_login")
         .agg(*times, *sums)
         .groupBy(*within, "user_id")
-        .agg(
-            F.min("user_login").alias("user_login"), *(combine(name).alias(name) for name, combine in combiners.items())
-        )
+        .agg(login, *(combine(name).alias(name) for name, combine in combiners.items()))
     )
 
 
