@@ -44,7 +44,7 @@ class QualityModel:
 
     @classmethod
     def untrained(cls) -> "QualityModel":
-        """A model that scores everything 0.5."""
+        """A model for which both labels are equally likely."""
         model = cls(np.zeros(_LABELS + (_LABELS + 2**_BUCKET_BITS) * _DIMENSIONS, np.float32))
         model.output[:] = np.random.default_rng(0).normal(0, _DIMENSIONS**-0.5, model.output.shape)
         return model
@@ -100,7 +100,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = MA
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of label 1, for every row, a repeated one too.
 
-    Only the text counts. A text without words has the zero vector, and so gets the score of the model's bias.
+    Only the text counts. A text without words has no vectors to average and nothing to offer, and scores 0.
     """
     # The layers are linear, so each bucket's vector can be reduced to what it adds to the log-odds.
     log_odds = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
@@ -161,6 +161,6 @@ def _score(log_odds: np.ndarray, bias: float, batches: Iterable[pa.RecordBatch])
             subwords.sums(table) + _WORD_WEIGHT * subwords.words.sums(table[word_buckets].sum(axis=1))
             for table in (log_odds, ones)
         )
-        score = np.exp(-np.logaddexp(0, -(total / np.maximum(count, 1) + bias)))
+        score = np.exp(-np.logaddexp(0, -(total / np.maximum(count, 1) + bias))) * (count > 0)
         # Rounding hides the last bits, which depend on a text's neighbours in its batch.
         yield pa.record_batch({"doc_id": batch["doc_id"], "score": score.round(6)})

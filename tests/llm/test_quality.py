@@ -44,11 +44,11 @@ def test_a_score_is_the_softmax_of_the_mean_vector_for_any_text(spark, model):
     for text in texts:
         [(buckets, shares)] = quality._shares(pa.array([text or ""]))
         logits = shares @ model.embeddings[buckets] @ model.output + model.bias
-        expected += [np.exp(logits[1]) / np.exp(logits).sum()] * 2
+        expected += [np.exp(logits[1]) / np.exp(logits).sum() if len(buckets) else 0] * 2
     scores = rows_of(score_quality(documents(spark, [*enumerate(texts)] * 2 + [(None, "x")]), model))
     assert [score for _, score in scores] == pytest.approx(expected, abs=1e-4)
 
 
-def test_without_labels_every_score_is_a_half(spark):
+def test_without_labels_every_text_with_words_scores_a_half(spark):
     docs = documents(spark, [(1, "a text"), (2, None)])
-    assert rows_of(score_quality(docs, fit_quality_model(docs, frame(spark, [], LABELS)))) == [(1, 0.5), (2, 0.5)]
+    assert rows_of(score_quality(docs, fit_quality_model(docs, frame(spark, [], LABELS)))) == [(1, 0.5), (2, 0)]
