@@ -127,6 +127,7 @@ class Table:
     def adopt(self, location: str, schema: StructType) -> None:
         """Make the table a copy of existing Parquet data, without moving or ever changing that data."""
         version, source = self._new_version(), Folder(self.spark, location).uri
+        self._folder.make_own(f"v{version}")
         self._commit(_Commit(version, version, schema.jsonValue(), {source: []}, adopted=source))
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()) -> None:

@@ -112,6 +112,18 @@ def test_expiring_removes_what_this_run_wrote_and_only_lists_the_rest(spark, tab
     assert rows_of(Table(spark, str(tmp_path / "copy"), ["k"]).read()) == [("a", 2), ("b", 0)]
 
 
+def test_superseded_adopted_data_is_named_but_never_removed(spark, table, tmp_path):
+    rows = frame(spark, [("a", 0), ("b", 0)], PAIRS)
+    rows.repartitionByRange(2, "k").write.parquet(str(tmp_path / "original"))
+    before = files_below(tmp_path / "original")
+    table.adopt(str(tmp_path / "original"), rows.schema)
+    table.delete(rows.where("k = 'a'"))
+    assert ["/original/part-" in location for location in table.expire()] == [True]
+    table.delete(rows)
+    assert f"file:{tmp_path}/original" in table.expire() and "original" not in table.sql()
+    assert files_below(tmp_path / "original") == before
+
+
 @pytest.mark.parametrize("partition_by", [(), ("k",)])
 def test_a_published_table_outlives_a_failed_replacement(spark, warehouse, partition_by):
     warehouse.publish("mart", frame(spark, [("a", 1)], PAIRS), partition_by)
