@@ -10,9 +10,10 @@ from tokenizers import Tokenizer
 from signalmill.llm.words import WHITE_SPACE, WordCache, Words
 
 _LATIN_LETTERS = "".join(letter for letter in map(chr, [*range(97, 123), *range(223, 256)]) if letter.isalpha())
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
+_MARKS = ".,:;!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_MARKS}]*)")
 # A text on which the shortcuts give wrong ids for any tokenizer that minds case or white space.
-_TRIAL = f" It's  A Trial,\n\tof 12 Words. {_LATIN_LETTERS} {_LATIN_LETTERS.upper()}, the End "
+_TRIAL = f" It's  A Trial,\n\tof 12 Words. {_LATIN_LETTERS} {_LATIN_LETTERS.upper()}, the{_MARKS} End "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,6 +56,6 @@ class TextEncoder:
         plain = _PLAIN_WORD.fullmatch(word.lower())
         if plain is None:
             return self._text_ids(word)
-        letters, mark = plain.groups()
+        letters, marks = plain.groups()
         tokens = self._model.tokenize(letters if letters.isascii() else letters.translate(self._spelling))
-        return [token.id for token in (tokens + self._model.tokenize(mark) if mark else tokens)]
+        return [token.id for token in (tokens + self._model.tokenize(marks) if marks else tokens)]

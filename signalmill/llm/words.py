@@ -15,6 +15,7 @@ NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 _SLICE_BYTES = 2 * 1024 * 1024
 _CACHED_WORDS = 1_000_000
+_CACHE_SLOTS = 8 * _CACHED_WORDS
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -75,10 +76,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for every word, the same in every task."""
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash for each distinct word, the same in every task."""
         distinct = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+
+    def hashes(self) -> np.ndarray:
+        """The hash of every word."""
+        return self.distinct_hashes()[self.codes]
 
     def by_text(self, per_word: np.ndarray) -> list[np.ndarray]:
         """Cut an array with one entry per word into one array per text."""
@@ -111,26 +116,37 @@ def folded_word_hashes(texts: pa.Array) -> list[np.ndarray]:
 
 
 class WordCache:
-    """Turns texts into token ids, calling ``encode`` only for words that it has not met lately."""
+    """Turns texts into token ids, calling ``encode`` only for words that it has not met lately.
+
+    A word's hash picks a slot, which points at the last word stored through it. The two words are compared,
+    so a clash costs another call of ``encode`` and never gives wrong ids.
+    """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray]) -> None:
         self._encode = encode
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._forget()
 
     def ids(self, words: Words) -> pa.ListArray:
         """For each text, the ids of its words one after the other."""
         if len(self._words) > _CACHED_WORDS:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = words.distinct.filter(places < 0)
-        if len(new):
-            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._forget()
+        slots = words.distinct_hashes() % np.uint64(_CACHE_SLOTS)
+        places = self._places[slots]
+        stored = self._words.take(pa.array(places, mask=places < 0))
+        is_new = pc.not_equal(stored, words.distinct).fill_null(True).to_numpy(zero_copy_only=False)
+        if is_new.any():
+            new = words.distinct.filter(is_new)
+            self._places[slots[is_new]] = places[is_new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
             self._ids = pa.concat_arrays([self._ids, self._encode(new.to_numpy(zero_copy_only=False).tolist())])
         per_word = self._ids.take(places).take(words.codes)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
 
+    def _forget(self) -> None:
+        self._places = np.full(_CACHE_SLOTS, -1, np.int32)
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
 
 def _bytes_of(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all texts in a row, and the positions between which each text lies."""
