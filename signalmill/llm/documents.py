@@ -19,7 +19,11 @@ def whole_texts(docs: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``: that with the greatest text."""
+    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``.
+
+    Of rows that share an id, that with the greatest text stays. If the texts tie, the other columns as JSON decide.
+    """
     rows = docs.select("doc_id", F.struct("*").alias("doc")).join(kept.select("doc_id"), "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("doc.text")))
+    others = F.to_json(F.col("doc").dropFields("text"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("doc.text"), others.desc()))
     return rows.withColumn("place", place).where("place = 1").select("doc.*")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalmill.llm import exact_dedup
+from signalmill.llm.documents import keep_documents
 from signalmill.llm.exact_dedup import build_index, drop_exact_duplicates, exact_duplicates, exact_duplicates_within
 from signalmill.llm.perfect_hash import PerfectHash
 from tests.comparing import rows_of
@@ -66,3 +67,9 @@ def test_a_repeated_row_stays_once_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None)])
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "kept") == [(1, "extra"), (3, "extra")]
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_row_that_stays_does_not_depend_on_the_order_of_its_copies(spark, sources):
+    docs = documents(spark, [(1, "same", source) for source in sources], "doc_id long, text string, source string")
+    assert rows_of(keep_documents(docs, docs), "source") == [("c",)]
