@@ -2,8 +2,13 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns of ``docs``, extra ones included. Rows without ``doc_id`` go, and an empty table stays empty.
+
+As a job that keeps every stage and can be restarted: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +21,8 @@ from signalmill.llm.queries import PACKING_TOKENIZER, read_table
 from signalmill.llm.secret_scan import mask_secrets
 from signalmill.llm.token_ids import tokenizer_file
 from signalmill.scratch import spool
+from signalmill.session import build_session
+from signalmill.sources.tables import Table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +68,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_stored(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """:func:`run`, keeping each stage as a table below ``output_dir``. Returns these tables by stage name.
+
+    A stage counts once it is written whole, and a repeated call goes on after the last such stage. If the
+    documents lie in other files than before, all stages run again. A file rewritten in place is not noticed.
+    """
+    docs, stored = read_table(spark, data_dir, "documents"), {}
+    made_from = {"files": hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()}
+    for name, stage in STAGES:
+        table = Table(spark, f"{output_dir}/{name}")
+        if table.notes() != made_from:
+            table.replace(stage(spark, docs, data_dir), made_from)
+        docs = stored[name] = table.read()
+        made_from = made_from | {name: table.version()}
+    return stored
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where each stage is kept; use it again to resume a stopped run")
+    arguments = parser.parse_args()
+    for name, rows in run_stored(build_session(), arguments.data_dir, arguments.output_dir).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,9 @@
 import random
 
 import numpy as np
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -47,3 +50,30 @@ def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     documents(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and packed.columns == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    conditions, ran = {"first": "doc_id > 0", "second": "assert_true(doc_id < 3) IS NULL"}, []
+
+    def stage(name: str):
+        def keep(spark, docs, data_dir):
+            ran.append(name)
+            return docs.where(conditions[name])
+
+        return name, keep
+
+    def add_documents(*ids: int) -> None:
+        documents(spark, [(doc_id, "a") for doc_id in ids]).write.mode("append").parquet(source)
+
+    def run() -> list[tuple]:
+        return rows_of(corpus_pipeline.run_stored(spark, str(tmp_path), str(tmp_path / "out"))["second"], "doc_id")
+
+    source = str(tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+    add_documents(0, 1, 2, 3)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        run()
+    conditions["second"] = "doc_id > 1"
+    assert run() == run() == [(2,), (3,)] and ran == ["first", "second", "second"]
+    add_documents(4)
+    assert run() == [(2,), (3,), (4,)] and ran[3:] == ["first", "second"]
