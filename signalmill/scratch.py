@@ -19,11 +19,15 @@ _WHILE_SPOOLING = _WHILE_STORING | {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# The folders that all executors are known to reach.
+_SHARED: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset.
 
-    Such a session gets a new temporary folder, which is removed when the application ends.
+    Such a session gets a new temporary folder, which is removed when the application ends. On a cluster a
+    ``file:`` folder is tried out once, and refused if it is not the same folder on every machine.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -33,6 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="signalmill-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if folder not in _SHARED and not is_single_machine(spark):
+        _require_shared(spark, folder)
+        _SHARED.add(folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -65,3 +72,13 @@ def spool(rows: DataFrame) -> DataFrame:
     with configured(rows.sparkSession, _WHILE_SPOOLING):
         rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _require_shared(spark: SparkSession, location: str) -> None:
+    """Have every core write a file. What executors write to their own disks would be read back as no rows at all."""
+    folder = Folder(spark, location)
+    if folder.uri.startswith("file:"):
+        probe, tasks = f"{folder.new_temporary_child('probe')}/rows", spark.sparkContext.defaultParallelism
+        spark.range(tasks, numPartitions=tasks).write.csv(probe)
+        if sum(name.startswith("part-") for name in Folder(spark, probe).names()) < tasks:
+            raise RuntimeError(f"{_SETTING} names {location}, which is not the same folder on all executors")
