@@ -5,6 +5,8 @@ blocked seeds against the links (Krishnan and Raj, AIRWeb 2006): a site is not t
 but it is for where it links. Each seed starts with one unit, so scores do not shrink as the graph grows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,9 @@ from signalmill.frames import union_all
 from signalmill.llm.web import host_of, linked_hosts, site_of
 from signalmill.scratch import spool
 
+_SITE = ["trusted", "site"]
+_SHELF = [*_SITE, "shelf"]
+
 
 @dataclass(frozen=True)
 class Walk:
@@ -40,33 +45,23 @@ def propagate(links: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFr
     """``site``, ``trust`` and ``distrust`` of every site that a walk from the ``(site, trusted)`` seeds reaches.
 
     What a site without onward links would pass on is lost. A repeated seed counts once; ``links`` must be distinct.
+    The links are laid out once, so each pass shuffles only the sites' scores.
     """
     # The links of a site are dealt over shelves, since one site may have a third of them.
-    shelves = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = spool(
-        links.selectExpr("stack(2, true, source, target, false, target, source) AS (trusted, site, next_site)")
-        .withColumn(
-            "shelf", F.pmod(F.xxhash64("next_site"), F.lit(shelves))
-        )
-    )
+    shelf = F.pmod(F.xxhash64("next_site"), F.lit(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    both_ways = "stack(2, true, source, target, false, target, source) AS (trusted, site, next_site)"
+    steps = spool(links.selectExpr(both_ways).withColumn("shelf", shelf))
     outlets = spool(
-        steps.groupBy("trusted", "site", "shelf")
+        steps.groupBy(_SHELF)
         .count()
-        .groupBy("trusted", "site")
+        .groupBy(_SITE)
         .agg(F.sum("count").alias("degree"), F.collect_list("shelf").alias("shelves"))
     )
 
-    waves = [spool(seeds.select("trusted", "site").dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    while not waves[-1].where(F.col("mass") > walk.tolerance).isEmpty():
-        passed_on = (
-            waves[-1]
-            .join(outlets, ["trusted", "site"])
-            .selectExpr("trusted", "site", f"{walk.damping}D * mass / degree AS share", "explode(shelves) AS shelf")
-            .join(steps, ["trusted", "site", "shelf"])
-            .groupBy("trusted", F.col("next_site").alias("site"))
-            .agg(F.sum("share").alias("mass"))
-        )
-        waves.append(spool(passed_on))
+    waves = [spool(seeds.select(_SITE).dropna().distinct().withColumn("mass", F.lit(1.0)))]
+    with _laid_out(steps) as shelved:
+        while not waves[-1].where(F.col("mass") > walk.tolerance).isEmpty():
+            waves.append(spool(_passed_on(waves[-1], outlets, shelved, walk.damping)))
 
     kept = F.col("mass") * (1 - walk.damping)
     return (
@@ -77,3 +72,24 @@ def propagate(links: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFr
             F.sum(F.when(F.col("trusted"), 0).otherwise(kept)).alias("distrust"),
         )
     )
+
+
+@contextmanager
+def _laid_out(steps: DataFrame) -> Iterator[DataFrame]:
+    """The stored steps, cached in the order that every pass joins them in. A lost block is rebuilt from storage."""
+    cached = steps.repartition(*_SHELF).sortWithinPartitions(*_SHELF).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _passed_on(wave: DataFrame, outlets: DataFrame, steps: DataFrame, damping: float) -> DataFrame:
+    """The ``mass`` that each site gets from the sites of ``wave``."""
+    return (
+        wave.join(outlets, _SITE)
+        .selectExpr(*_SITE, f"{damping}D * mass / degree AS share", "explode(shelves) AS shelf")
+        .join(steps, _SHELF)
+        .groupBy("trusted", F.col("next_site").alias("site"))
+        .agg(F.sum("share").alias("mass"))
+    )

@@ -13,12 +13,14 @@ from signalmill.llm.jaccard_join import near_duplicate_groups
 from signalmill.llm.language_id import evidence_of_documents, evidence_of_pages, identify_languages
 from signalmill.llm.language_model import fit_language_model
 from signalmill.llm.license_scan import scan_licenses
+from signalmill.llm.link_graph import site_links
 from signalmill.llm.packing import cut_pieces, pack_pieces
 from signalmill.llm.quality import fit_quality_model, score_quality
 from signalmill.llm.secret_scan import RANDOM, scan_secrets
 from signalmill.llm.token_ids import tokenizer_file
 from signalmill.llm.top_k_search import quantize, top_k_search
 from signalmill.llm.url_filter import filter_urls, seeds_by_name
+from signalmill.scratch import spool
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -102,8 +104,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, and by which rule or which standing of its site."""
-    pages = read_table(spark, data_dir, "pages")
-    return filter_urls(pages, URL_RULES, seeds_by_name(pages, TRUSTED_SUFFIXES, BLOCKED_WORDS))
+    pages = read_table(spark, data_dir, "pages").where("page_id IS NOT NULL")
+    links = spool(site_links(pages))
+    return filter_urls(pages, URL_RULES, seeds_by_name(pages, TRUSTED_SUFFIXES, BLOCKED_WORDS, links), links=links)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

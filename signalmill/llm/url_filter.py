@@ -19,6 +19,7 @@ def filter_urls(
     seeds: DataFrame,
     threshold: float = DISTRUST_THRESHOLD,
     walk: Walk = Walk(),
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for every page with an id.
 
@@ -28,12 +29,14 @@ def filter_urls(
     A page that no rule fits is blocked if its site's distrust reaches ``threshold`` and exceeds its trust;
     see :func:`~signalmill.llm.link_graph.propagate` for ``seeds``. A url that is null or has no ``://`` has an
     empty host and path and is allowed. A null ``html`` has no links. Repeated rows are each returned.
+
+    The walk follows the pages' own links, or else the given distinct ``links``, such as those of a whole crawl.
     """
     if not set(rules.values()) <= {"allow", "block"}:
         raise ValueError("a rule's verdict must be 'allow' or 'block'")
     pages = pages.where("page_id IS NOT NULL")
     addresses = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    standing = propagate(site_links(pages), seeds, walk)
+    standing = propagate(site_links(pages) if links is None else links, seeds, walk)
     scored = look_up(addresses.withColumn("site", site_of(F.col("host"))), standing, "site", "page_id", "left")
 
     distrusted = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
@@ -45,13 +48,16 @@ def filter_urls(
     )
 
 
-def seeds_by_name(pages: DataFrame, trusted_suffixes: Sequence[str], blocked_words: Sequence[str]) -> DataFrame:
+def seeds_by_name(
+    pages: DataFrame, trusted_suffixes: Sequence[str], blocked_words: Sequence[str], links: DataFrame | None = None
+) -> DataFrame:
     """Seeds for a crawl without curated lists, from the names of all sites that it holds or links to.
 
     A site is blocked if a word of its name is in ``blocked_words``, and otherwise trusted if its suffix is listed.
+    Given ``links``, the pages' markup is not read.
     """
     crawled = pages.select(site_of(host_of(F.col("url"))).alias("site"))
-    sites = crawled.union(site_links(pages).select("target")).distinct()
+    sites = crawled.union((site_links(pages) if links is None else links).select("target")).distinct()
     blocked = F.arrays_overlap(F.split("site", "[^a-z]+"), F.lit(list(blocked_words)).cast("array<string>"))
     return sites.where(blocked | suffix_of(F.col("site")).isin(*trusted_suffixes)).withColumn("trusted", ~blocked)
 

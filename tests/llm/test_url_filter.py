@@ -6,9 +6,11 @@ import re
 import numpy as np
 import pytest
 
+from signalmill.llm import link_graph
 from signalmill.llm.link_graph import Walk, propagate, site_links
 from signalmill.llm.queries import URL_RULES
 from signalmill.llm.url_filter import filter_urls, seeds_by_name
+from signalmill.scratch import spool
 from tests.builders import frame
 from tests.comparing import in_order, plan_of, rows_of
 from tests.llm.corpus import documents
@@ -81,3 +83,23 @@ def test_linking_to_a_blocked_site_blocks_unless_trust_outweighs_it(spark):
     pages = documents(spark, [(number, f"http://{site}/", sites[site][0]) for number, site in enumerate(sites)], PAGES)
     result = filter_urls(pages, {}, seeds_by_name(pages, ["edu"], ["casino"]))
     assert rows_of(result, "host", "verdict") == sorted((site, verdict) for site, (_, verdict) in sites.items())
+
+
+def test_given_links_take_the_place_of_the_markup(spark):
+    pages = frame(spark, [(1, "http://farm.test/"), (2, "http://plain.test/")], "page_id long, url string")
+    links = frame(spark, [("farm.test", "casino.test")], "source string, target string")
+    result = filter_urls(pages, {}, seeds_by_name(pages, ["edu"], ["casino"], links), links=links)
+    assert rows_of(result, "page_id", "verdict") == [(1, "block"), (2, "allow")]
+
+
+def test_a_pass_shuffles_no_links(no_broadcasts):
+    def stored(*columns: str):
+        return spool(no_broadcasts.range(50).selectExpr("id % 2 = 0 AS trusted", "string(id) AS site", *columns))
+
+    wave, outlets = stored("1D AS mass"), stored("1L AS degree", "array(id % 3) AS shelves")
+    with link_graph._laid_out(stored("string(id + 1) AS next_site", "id % 3 AS shelf")) as steps:
+        steps.count()
+        passed_on = link_graph._passed_on(wave, outlets, steps, 0.5)
+        assert [row.mass for row in passed_on.collect()] == [0.5] * 50
+        above_the_cache = plan_of(passed_on).partition("InMemoryRelation")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(.*shelf", above_the_cache)) == 1
