@@ -27,7 +27,10 @@ from signalmill.scratch import spool
 CHUNK_CHARACTERS = 16_384
 
 _CHUNK = ["row_key", "chunk_no"]
-_CHUNKS = "doc_id long, text_hash long, row_key long, chunk_no long, before string, text string, after string"
+_CHUNKS = (
+    "doc_id long, text_hash long, row_key long, chunk_no long, before string, text string, outer_words string,"
+    " after string"
+)
 _MATRICES = "row_key long, chunk_no long, matrix array<struct<entry: long, exit: long, weight: double>>"
 _MATRIX = pa.list_(pa.struct({"entry": pa.int64(), "exit": pa.int64(), "weight": pa.float64()}))
 # A chunk without any space is solved once for each entry state, so memory is bounded by the characters of all.
@@ -67,9 +70,11 @@ def encode_with(
         .mapInArrow(
             lambda batches: _cut(chunk_characters, vocabulary.longest, _normalise(normaliser, batches)), _CHUNKS
         )
-    ).repartition(*_CHUNK)
+    )
     overhangs = (
-        chunks.mapInArrow(partial(_transfer_matrices, vocabulary), _MATRICES)
+        chunks.selectExpr(*_CHUNK, "before", "outer_words AS text", "after")
+        .repartition(*_CHUNK)
+        .mapInArrow(partial(_transfer_matrices, vocabulary), _MATRICES)
         .groupBy("row_key")
         .agg(F.expr("array_sort(collect_list(struct(chunk_no, matrix))).matrix AS matrices"))
         .mapInArrow(_choose_overhangs, "row_key long, overhangs array<int>")
@@ -80,7 +85,8 @@ def encode_with(
         )
     )
     long = (
-        chunks.join(overhangs, _CHUNK)
+        chunks.repartition(*_CHUNK)
+        .join(overhangs, _CHUNK)
         .selectExpr("doc_id", "text_hash", *_CHUNK, "substr(concat(text, left(after, taken)), given + 1) AS text")
         .mapInArrow(
             partial(_trace, vocabulary), "doc_id long, text_hash long, row_key long, chunk_no long, ids array<int>"
@@ -132,17 +138,19 @@ def _trace(vocabulary: Vocabulary, batches: Batches) -> Batches:
 
 
 def _cut(size: int, margin: int, batches: Batches) -> Batches:
-    """Chunks of each text, with as much of their neighbours as one piece can reach."""
+    """Chunks of each text, with their outer words and as much of their neighbours as one piece can reach."""
     for batch in batches:
         for row in batch.to_pylist():
             text = row.pop("text")
             starts = range(0, max(len(text), 1), size)
+            chunks = [text[start : start + size] for start in starts]
             yield pa.record_batch(
                 {
                     **{name: [value] * len(starts) for name, value in row.items()},
                     "chunk_no": np.arange(len(starts)),
                     "before": [text[max(start - margin, 0) : start] for start in starts],
-                    "text": [text[start : start + size] for start in starts],
+                    "text": chunks,
+                    "outer_words": list(map(_outer_words, chunks)),
                     "after": [text[start + size : start + size + margin] for start in starts],
                 }
             )
@@ -169,7 +177,7 @@ def _matrix_rows(vocabulary: Vocabulary, chunks: list[dict]) -> Iterator[list[tu
     """In groups of bounded size: a chunk's number, an entry state, the text after it, and the chunk's end."""
     rows, characters = [], 0
     for number, chunk in enumerate(chunks):
-        text = _outer_words(chunk["text"])
+        text = chunk["text"]
         onward = text + chunk["after"]
         for piece, overhang in _covering(vocabulary, chunk["before"], onward):
             if characters > _CHARACTERS_AT_ONCE:
