@@ -2,6 +2,7 @@
 
 import os
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,10 +33,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        splitter = self._tokenizer.pre_tokenizer
-        self._spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LATIN_LETTERS if splitter}
-        self._cache = WordCache(lambda words: pa.array(map(self._word_ids, words), pa.list_(pa.int32())))
+        self._cache = WordCache(partial(_encode_words, self._tokenizer))
         trial = pa.array([_TRIAL])
         self._words_stand_alone = self._word_by_word(trial).equals(self._whole(trial))
 
@@ -44,18 +42,26 @@ class TextEncoder:
         return self._word_by_word(texts) if self._words_stand_alone else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(map(self._text_ids, texts.to_pylist()), pa.list_(pa.int32()))
+        return pa.array((_text_ids(self._tokenizer, text) for text in texts.to_pylist()), pa.list_(pa.int32()))
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
         return self._cache.ids(Words.split(texts, WHITE_SPACE))
 
-    def _text_ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, word: str) -> list[int]:
+def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    tokenize, splitter = tokenizer.model.tokenize, tokenizer.pre_tokenizer
+    spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LATIN_LETTERS if splitter}
+
+    def ids(word: str) -> list[int]:
         plain = _PLAIN_WORD.fullmatch(word.lower())
         if plain is None:
-            return self._text_ids(word)
+            return _text_ids(tokenizer, word)
         letters, marks = plain.groups()
-        tokens = self._model.tokenize(letters if letters.isascii() else letters.translate(self._spelling))
-        return [token.id for token in (tokens + self._model.tokenize(marks) if marks else tokens)]
+        tokens = tokenize(letters if letters.isascii() else letters.translate(spelling))
+        return [token.id for token in (tokens + tokenize(marks) if marks else tokens)]
+
+    return pa.array(map(ids, words), pa.list_(pa.int32()))

@@ -1,6 +1,7 @@
 """Packing: its plan against the lower bound, and its sequences against the tokenizer."""
 
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,11 @@ def test_ids_equal_the_tokenizers(name):
     assert TextEncoder(tokenizer.to_str()).ids(pa.array(texts)).to_pylist() == expected
 
 
+def test_an_encoder_frees_its_cache_as_soon_as_its_task_is_done():
+    encoder = weakref.ref(TextEncoder(Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).to_str()))
+    assert encoder() is None
+
+
 def test_sequences_are_gapless_and_hold_every_token_in_order(spark):
     draw, file = random.Random(2), tokenizer_file(PACKING_TOKENIZER)
     texts = [prose(draw, draw.randint(1, 40), "de") for _ in range(300)]
