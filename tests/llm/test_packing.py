@@ -40,7 +40,8 @@ def test_a_plan_places_every_piece_in_few_sequences(lengths, most):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_the_tokenizers(name):
     draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    parts = [*"aZéÉßẞµ×ÿŸKİΣ.,'!#*7 \n\t\x1c\x85\xa0\u0301\0😀", " ", " ", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*"aZéÉßẞµ×ÿŸKİΣ.,'!#*7 \n\t\x1c\x85\xa0\u0301\0😀", " ", " ", "'s", "The"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert TextEncoder(tokenizer.to_str()).ids(pa.array(texts)).to_pylist() == expected
