@@ -22,7 +22,11 @@ _SHELF = [*_SITE, "shelf"]
 
 @dataclass(frozen=True)
 class Walk:
-    """A site keeps ``1 - damping`` of what reaches it and passes on the rest, until no site gets over ``tolerance``."""
+    """A site keeps ``1 - damping`` of what reaches it and passes on the rest.
+
+    The walk ends once all sites together get at most ``tolerance`` of trust and of distrust in a pass. Even if all of
+    that went on to one site, its score would be short by less than ``tolerance``.
+    """
 
     damping: float = 0.85
     tolerance: float = 1e-3
@@ -60,7 +64,7 @@ def propagate(links: DataFrame, seeds: DataFrame, walk: Walk = Walk()) -> DataFr
 
     waves = [spool(seeds.select(_SITE).dropna().distinct().withColumn("mass", F.lit(1.0)))]
     with _laid_out(steps) as shelved:
-        while not waves[-1].where(F.col("mass") > walk.tolerance).isEmpty():
+        while _moving_mass(waves[-1]) > walk.tolerance:
             waves.append(spool(_passed_on(waves[-1], outlets, shelved, walk.damping)))
 
     kept = F.col("mass") * (1 - walk.damping)
@@ -84,6 +88,12 @@ def _laid_out(steps: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
+def _moving_mass(wave: DataFrame) -> float:
+    """All the trust or all the distrust in ``wave``, whichever is more."""
+    totals = wave.agg(*(F.sum(F.when(F.col("trusted") == trusted, F.col("mass"))) for trusted in (True, False)))
+    return max(total or 0.0 for total in totals.first())
+
+
 def _passed_on(wave: DataFrame, outlets: DataFrame, steps: DataFrame, damping: float) -> DataFrame:
     """The ``mass`` that each site gets from the sites of ``wave``."""
     return (

@@ -85,6 +85,18 @@ def test_linking_to_a_blocked_site_blocks_unless_trust_outweighs_it(spark):
     assert rows_of(result, "host", "verdict") == sorted((site, verdict) for site, (_, verdict) in sites.items())
 
 
+def test_mass_spread_thinly_over_thousands_of_sites_still_reaches_their_hub(spark):
+    doorways, courses = ([f"{kind}{number}.test" for number in range(3000)] for kind in ("doorway", "course"))
+    links = [link for site in doorways for link in [("hub.test", site), (site, "casino.test")]]
+    links += [link for site in courses for link in [("school.edu", site), (site, "library.test")]]
+    pages = frame(spark, [(1, "http://hub.test/"), (2, "http://library.test/")], "page_id long, url string")
+    seeds = frame(spark, [("casino.test", False), ("school.edu", True)], SEEDS)
+    result = filter_urls(pages, {}, seeds, links=frame(spark, links, "source string, target string"))
+    two_hops = pytest.approx(0.15 * 0.85**2)
+    expected = [(1, "block", 0, two_hops), (2, "allow", two_hops, 0)]
+    assert rows_of(result, "page_id", "verdict", "trust", "distrust") == expected
+
+
 def test_given_links_take_the_place_of_the_markup(spark):
     pages = frame(spark, [(1, "http://farm.test/"), (2, "http://plain.test/")], "page_id long, url string")
     links = frame(spark, [("farm.test", "casino.test")], "source string, target string")
