@@ -80,7 +80,8 @@ def identify_languages(
         # A text's own vote is taken out again, or it would count twice.
         others = F.zip_with(f"{level}_votes", "vote", lambda every, own: F.greatest(every - own, F.lit(0.0)))
         prior = _scaled(F.zip_with(others, prior, lambda votes, above: votes + _SMOOTHING * above))
-    by_declaration = F.slice(F.lit(declarations.ravel()), F.col("declared").cast("int") * count + 1, count)
+    declaration = F.array_position(F.lit(list(declarations)), F.col("declared")).cast("int") - 1
+    by_declaration = F.slice(F.lit(np.concatenate(list(declarations.values()))), declaration * count + 1, count)
     before_text = F.zip_with(prior, by_declaration, lambda share, factor: (share + _SMALLEST_PRIOR) * factor)
     posterior = _scaled(F.zip_with(before_text, "likelihoods", lambda weight, likelihood: weight * likelihood))
 
@@ -127,16 +128,16 @@ def _scaled(weights: Column) -> Column:
     return F.transform(F.array(weights), divided)[0]
 
 
-def _corpus_rates(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _corpus_rates(rows: DataFrame, count: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     """Each language's share of the corpus, and for each declaration the factor by which it changes those shares."""
-    votes = np.zeros((count, count))
-    for declared, summed in rows.groupBy("declared").agg(_summed("vote", count)).collect():
-        votes[declared] = summed
+    # Only declarations that occur get factors, as all of them would take the square of the number of languages.
+    summed = {0: [0.0] * count} | dict(rows.groupBy("declared").agg(_summed("vote", count)).collect())
+    votes, is_declared = np.array(list(summed.values())), np.equal.outer(list(summed), range(count))
     overall = (votes.sum(axis=0) + 1) / (votes.sum() + count)
-    smoothed = votes + _SMOOTHING * (_DECLARED_RELIABILITY * np.eye(count) + (1 - _DECLARED_RELIABILITY) * overall)
+    smoothed = votes + _SMOOTHING * (_DECLARED_RELIABILITY * is_declared + (1 - _DECLARED_RELIABILITY) * overall)
     factors = smoothed / smoothed.sum(axis=1, keepdims=True) / overall
     factors[0] = 1
-    return overall, factors
+    return overall, dict(zip(summed, factors, strict=True))
 
 
 def _votes_by_host(rows: DataFrame, count: int) -> DataFrame:

@@ -16,9 +16,8 @@ from signalmill.llm.words import NOT_LETTERS, Words, text_slices
 
 UNDETERMINED = "und"
 
-# About this many labelled documents of each language are counted at most, and this many of the commonest labels.
+# About this many labelled documents of each language are counted at most.
 EXAMPLES_PER_LANGUAGE = 5_000
-MAX_LANGUAGES = 200
 
 _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
@@ -38,12 +37,13 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def fit_language_model(
-    docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
-) -> LanguageModel:
-    """Count n-grams in a sample, picked by a hash of the id, of the documents whose ``lang`` is not null or empty."""
+def fit_language_model(docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE) -> LanguageModel:
+    """Count n-grams in a sample, picked by a hash of the id, of the documents whose ``lang`` is not null or empty.
+
+    Every label is fitted, however rare, and adds 256 KB to the model.
+    """
     labelled = docs.where(F.col("doc_id").isNotNull() & ~F.col("lang").isin("", UNDETERMINED))
-    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    sizes = dict(labelled.groupBy("lang").count().collect())
     languages = [UNDETERMINED, *sorted(sizes)]
 
     number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1

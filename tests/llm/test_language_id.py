@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from signalmill.llm.language_id import evidence_of_pages, identify_languages, keep_languages
+from signalmill.llm.language_id import evidence_of_documents, evidence_of_pages, identify_languages, keep_languages
 from signalmill.llm.language_model import fit_language_model
 from tests.comparing import rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose
@@ -56,3 +56,14 @@ def test_only_wanted_languages_are_kept_each_document_once(spark, model):
     kept = keep_languages(docs, model, wanted=["de", "en"])
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "language") == [(4, "extra"), (5, "extra")]
     assert keep_languages(docs, fit_language_model(docs)).count() == len(texts)
+
+
+def test_the_rarest_of_hundreds_of_languages_is_fitted_and_kept(spark):
+    # Made-up languages, each written in three letters of its own.
+    texts = {f"x{no:03}": "".join(chr(0x4E00 + 3 * no + letter) for letter in range(3)) * 9 for no in range(205)}
+    labels = [*texts, *list(texts)[:200]]
+    docs = documents(spark, [(number, texts[lang], lang, None) for number, lang in enumerate(labels)], DOCUMENTS)
+    model = fit_language_model(docs)
+    assert model.languages == ["und", *texts]
+    found = rows_of(identify_languages(evidence_of_documents(docs), model), "doc_id", "language", "accepted")
+    assert found == [(number, lang, True) for number, lang in enumerate(labels)]
