@@ -25,17 +25,23 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
 
+# These make up over half of most words, and under a sixth of random letters in both cases.
+_COMMON_LETTERS = "aeinorst"
+
 # P-values are counted on a grid, so that the table of cutoffs is small. Grade g means p <= 2 ** (-g / 4).
 _GRADES_PER_HALVING = 4
 _SMALLEST_P = 1e-30
 
 
 def with_p_values(tokens: DataFrame) -> DataFrame:
-    """Add the ``encoding`` of each ``token``, four tests' p-values, and their Simes combination ``p_value``.
+    """Add the ``encoding`` of each ``token``, five tests' p-values, and their Simes combination ``p_value``.
 
     ``p_symbols`` and ``p_classes`` are chi-squared tests of uniformity, ``p_runs`` counts the runs in the
     lower and upper half of the alphabet, and ``p_serial`` tests the correlation of neighbours. Tokens that
     fit no encoding or have under two symbols are left out.
+
+    These four often cannot tell a short key without digits from a name in mixed case. So ``p_letters`` tests for
+    an excess of the commonest small letters; it is null for a token with a digit.
     """
     pairs = "sequence(1, n - 1)"
     steps = [
@@ -48,18 +54,20 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
         "greatest(abs(2D * changes - (n - 1)) - 1, 0) / sqrt(n - 1) AS z_runs",
         f"aggregate({pairs}, 0D, (sum, i) -> sum + centred[i] * centred[i - 1]) AS products",
         "abs(products) * 12 / (k * k - 1) / sqrt(n - 1) AS z_serial",
+        _excess_z(_COMMON_LETTERS, f"(k - {len(digits)})") + " AS z_letters",
         f"{_upper_tail('z_symbols')} AS p_symbols",
         f"{_upper_tail('z_classes')} AS p_classes",
         f"2 * {_upper_tail('z_runs')} AS p_runs",
         f"2 * {_upper_tail('z_serial')} AS p_serial",
-        "array_min(transform(array_sort(array(p_symbols, p_classes, p_runs, p_serial)), (p, i) -> 4 * p / (i + 1)))"
-        " AS p_value",
+        f"if(token RLIKE '[0-9]', NULL, {_upper_tail('z_letters')}) AS p_letters",
+        "array_sort(array_compact(array(p_symbols, p_classes, p_runs, p_serial, p_letters))) AS ranked",
+        "array_min(transform(ranked, (p, i) -> size(ranked) * p / (i + 1))) AS p_value",
     ]
     known = (
         tokens.where("length(token) > 1").withColumn("inferred", _narrowest_encoding()).where("inferred IS NOT NULL")
     )
     return with_steps(known, steps).select(
-        *tokens.columns, "inferred.encoding", "p_symbols", "p_classes", "p_runs", "p_serial", "p_value"
+        *tokens.columns, "inferred.encoding", "p_symbols", "p_classes", "p_runs", "p_serial", "p_letters", "p_value"
     )
 
 
@@ -121,6 +129,14 @@ def _chi_squared_z(cells: str) -> str:
     return f"(cbrt({statistic} / {freedom}) - 1 + 2 / (9 * {freedom})) / sqrt(2 / (9 * {freedom}))"
 
 
+def _excess_z(symbols: str, possible: str) -> str:
+    """SQL for the excess of ``symbols`` among so many ``possible`` ones, as the signed root of the deviance."""
+    observed = f"greatest(n - length(translate(token, '{symbols}', '')) - 0.5D, 0.01D)"
+    expected = f"(n / {possible} * {len(symbols)})"
+    terms = f"{observed} * ln({observed} / {expected}) + (n - {observed}) * ln((n - {observed}) / (n - {expected}))"
+    return f"signum({observed} - {expected}) * sqrt(2 * abs({terms}))"
+
+
 def _upper_tail(z: str) -> str:
     """SQL for the standard normal's upper tail, within 0.3% of its value (Borjesson and Sundberg)."""
     beyond = f"exp(-{z} * {z} / 2) / sqrt(2 * pi()) / (0.661 * abs({z}) + 0.339 * sqrt({z} * {z} + 5.51))"

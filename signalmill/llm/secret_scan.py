@@ -16,8 +16,6 @@ from signalmill.scratch import spool
 RANDOM = "random"
 FALSE_DISCOVERY_RATE = 0.01
 
-# Below this length the tests cannot tell a key without digits from a name in mixed case.
-_SHORTEST_WITHOUT_DIGIT = 32
 _TEXT = ["doc_id", "text_hash"]
 
 
@@ -56,8 +54,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
         .where("length(token) >= shortest")
         .selectExpr(*_TEXT, "rule_no", "kind", "token", "end - length(token) AS start", "end")
     )
-    worth_testing = F.col("token").rlike("[0-9]") | (F.length("token") >= _SHORTEST_WITHOUT_DIGIT)
-    random = random_tokens(found.where((F.col("kind") == RANDOM) & worth_testing), false_discovery_rate)
+    random = random_tokens(found.where(F.col("kind") == RANDOM), false_discovery_rate)
 
     # Both token patterns may find the same span, so they share one place in the order.
     in_order = "sort_array(collect_set(struct(start, rule_no, end, kind)))"
