@@ -56,7 +56,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     by_rule = f"filter(spans, s -> s.kind != '{RANDOM}')"
-    return scan_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return scan_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")),
         f"sha2({listed(by_rule)}, 256) AS base_sha256",

@@ -38,12 +38,18 @@ RULES = (
 )
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` for every row, a repeated one too.
 
     A span is ``kind``, ``start`` and an exclusive ``end``, in code points. Spans are ordered by start and then
     as in ``RULES``. Those of one rule do not overlap; those of different rules may. A null or empty text has none.
+
+    A span covers the secret alone. With ``whole_matches`` it covers all that its rule matched, so that of an
+    assignment starts at the keyword.
     """
+    width = "matched" if whole_matches else "length(token)"
     rows = spool(_with_matches(whole_texts(docs)))
     end = F.sum("advance").over(Window.partitionBy(*_TEXT, "rule_no").orderBy("place"))
     found = (
@@ -52,7 +58,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
         .selectExpr(*_TEXT, "inline(matches)")
         .withColumn("end", end)
         .where("length(token) >= shortest")
-        .selectExpr(*_TEXT, "rule_no", "kind", "token", "end - length(token) AS start", "end")
+        .selectExpr(*_TEXT, "rule_no", "kind", "token", f"end - {width} AS start", "end")
     )
     random = random_tokens(found.where(F.col("kind") == RANDOM), false_discovery_rate)
 
@@ -102,6 +108,7 @@ def _with_matches(texts: DataFrame) -> DataFrame:
                 F.lit(rule.shortest).alias("shortest"),
                 place.alias("place"),
                 (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
+                F.length(part["whole"]).alias("matched"),
                 part["token"].alias("token"),
             )
 
