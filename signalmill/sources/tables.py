@@ -3,23 +3,24 @@
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalmill.folders import Folder
 from signalmill.frames import no_rows, union_all
 from signalmill.functions.syntax import identifier, quoted
+from signalmill.operators.bit_sets import WORDS_AT_ONCE, bit_set, join_bit_set
 from signalmill.operators.incremental import column_changes, same_key, sync_columns, without_keys
 from signalmill.scratch import materialize
 from signalmill.session import configured
 
 log = logging.getLogger(__name__)
 
-_VERSION, _FILE = "_version", "_file"
+_VERSION, _FILE, _FILE_ID, _ROW = "_version", "_file", "_file_id", "_row"
 _COMMIT_FILE = "commit.json"
 _VERSION_FOLDER = re.compile(r"v(\d+)")
 
@@ -27,6 +28,10 @@ _VERSION_FOLDER = re.compile(r"v(\d+)")
 _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 # Spark's default is a task for each folder to list.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark's default for times has no min/max statistics, so a lookback could skip nothing.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Most of what is stored is JSON, which even the fastest level packs much tighter than Snappy does.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 # Folders of Parquet files, each with those of its files that no longer count. The table's own are named
 # relative to it, so that it can be moved, and an adopted one in full.
@@ -49,8 +54,8 @@ class Table:
     """A table on plain Parquet, which has neither transactions nor ``MERGE INTO``.
 
     Every write adds a numbered folder and counts once its commit file is there, so one that stops halfway
-    leaves the table as it was. A merge rewrites just the files that hold its keys, in ``clustered_by`` order.
-    Reading is therefore a plain scan. There may be one writer at a time.
+    leaves the table as it was. A merge rewrites just the files that hold its keys, without shuffling their rows.
+    Reading is therefore a plain scan. Compaction lays files out by ``clustered_by``. There may be one writer at a time.
 
     ``empty_schema`` lets a table that was never written be read as empty. ``on_commit`` is told of each version.
     """
@@ -188,50 +193,65 @@ class Table:
         return left + (last.folders.get(last.adopted, [last.adopted]) if last.adopted else [])
 
     def _without(self, commit: _Commit, keys: DataFrame, version: int) -> Folders:
-        """The folders that hold the commit's rows except those with ``keys``. Only keys are read to find the files."""
-        stored, keys = self._scan(commit), keys.select(*self.key)
-        marked = stored.alias("stored").join(
-            keys.withColumn("_hit", F.lit(True)).alias("given"), same_key("stored", "given", self.key), "left"
-        )
+        """The folders that hold the commit's rows except those with ``keys``.
+
+        Only keys are shuffled, to find the rows' places. Their files are then copied without those places.
+        """
+        stored = self._scan(commit, numbered=True).withColumn(_FILE_ID, F.xxhash64(_FILE))
+        # Spark takes the keys of compressed files for far smaller than they are, and would broadcast them.
+        given = keys.select(*self.key).hint("merge").alias("given")
+        found = stored.alias("stored").join(given, same_key("stored", "given", self.key), "left_semi")
+        places = materialize(bit_set(found, _ROW, [_FILE_ID]))
         # One row per file, as in the listing that Spark itself keeps for any scan.
-        files = dict(marked.groupBy(_FILE).agg(F.count("_hit") > 0).collect())
-        touched = [file for file, is_hit in files.items() if is_hit]
+        listing = stored.select(_FILE).distinct().withColumn(_FILE_ID, F.xxhash64(_FILE))
+        files = listing.join(places.groupBy(_FILE_ID).agg(F.count("*").alias("words")), _FILE_ID, "left").collect()
+        if len({file[_FILE_ID] for file in files}) < len(files):
+            raise RuntimeError(f"two file names in {self._folder.uri} have the same hash; compact the table")
+        touched = [file for file in files if file.words]
         if not touched:
             return commit.folders
 
         folders = {name: list(dropped) for name, dropped in commit.folders.items()}
-        in_use = set()
-        for file, is_hit in files.items():
-            *_, version_folder, part, file_name = file.split("/")
+        in_use, rewritten = set(), {}
+        for file in files:
+            *_, version_folder, part, file_name = file[_FILE].split("/")
             folder = own if (own := f"{version_folder}/{part}") in folders else commit.adopted
-            if is_hit:
-                folders[folder].append(file if folder == commit.adopted else file_name)
+            if file.words:
+                folders[folder].append(file[_FILE] if folder == commit.adopted else file_name)
             else:
                 in_use.add(folder)
-        kept = without_keys(stored.where(f"{_FILE} IN ({_listed(touched)})").drop(_FILE), keys, self.key)
-        rewritten = self._write(kept.repartitionByRange(*self._order), f"v{version}/kept")
+        for batch in _batches(touched):
+            rows = stored.where(f"{_FILE} IN ({_listed([file[_FILE] for file in batch])})")
+            unwanted = places.where(f"{_FILE_ID} IN ({', '.join(str(file[_FILE_ID]) for file in batch)})")
+            kept = join_bit_set(rows, unwanted, _ROW, "left_anti", [_FILE_ID]).drop(_FILE, _FILE_ID, _ROW)
+            rewritten |= self._write(kept, f"v{version}/kept", (), "append" if rewritten else "error")
         return {name: dropped for name, dropped in folders.items() if name in in_use} | rewritten
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        """The commit's rows, with the version that brought each and the file that holds it."""
+    def _scan(self, commit: _Commit, numbered: bool = False) -> DataFrame:
+        """The commit's rows, with the version that brought each, its file and, if ``numbered``, its place there."""
+        place = [f"_metadata.row_index AS {_ROW}"] if numbered else []
         schema = StructType.fromJson(commit.schema).add(_VERSION, "integer")
         with configured(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             scans = [
                 self.spark.read.schema(schema)
                 .parquet(*(map(self._folder.child, names) if is_own else names))
                 .where(condition)
-                .selectExpr(*map(identifier, schema.names), f"_metadata.file_path AS {_FILE}")
+                .selectExpr(*map(identifier, schema.names), f"_metadata.file_path AS {_FILE}", *place)
                 for is_own, names, condition in _sources(commit.folders)
             ]
-        return union_all(scans) if scans else no_rows(self.spark, schema.add(_FILE, "string"))
+        if scans:
+            return union_all(scans)
+        schema.add(_FILE, "string")
+        return no_rows(self.spark, schema.add(_ROW, "long") if numbered else schema)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(version)) if self.key else rows
 
-    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> Folders:
+    def _write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), mode: str = "error") -> Folders:
         self._folder.make_own(name.partition("/")[0])
         target = Folder(self.spark, self._folder.child(name))
-        rows.write.partitionBy(*partition_by).parquet(target.uri)
+        with configured(self.spark, _TIMES_WITH_STATISTICS):
+            rows.write.mode(mode).options(**_COMPRESSION).partitionBy(*partition_by).parquet(target.uri)
         return {name: []} if _visible(target.names()) else {}
 
     def _commit(self, commit: _Commit) -> None:
@@ -285,6 +305,18 @@ def _sources(folders: Folders) -> list[tuple[bool, list[str], str]]:
     return sources
 
 
+def _batches(files: Sequence[Row]) -> Iterator[list[Row]]:
+    """One or more files in groups whose sets of places, each of so many ``words``, can be broadcast together."""
+    batch, words = [], 0
+    for file in files:
+        if batch and words + file.words > WORDS_AT_ONCE:
+            yield batch
+            batch, words = [], 0
+        batch.append(file)
+        words += file.words
+    yield batch
+
+
 def _version_of(folder: str) -> int:
     """The version that wrote a folder; 0 for an adopted one."""
     numbered = _VERSION_FOLDER.match(folder)

@@ -1,14 +1,19 @@
 """Tables and the incremental operators."""
 
 import random
+import re
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from signalmill import folders
 from signalmill.operators import incremental
 from signalmill.plans.models import update_incrementally
+from signalmill.session import session_with
+from signalmill.sources import tables
 from signalmill.sources.tables import Table
 from tests.builders import failing_late, files_below, frame, utc
 from tests.comparing import in_order, plan_of, rows_of
@@ -67,6 +72,47 @@ def test_a_merge_rewrites_only_the_files_with_its_keys_and_never_adopted_ones(sp
     assert not (tmp_path / "table" / "v3" / "kept").exists()
 
 
+@pytest.mark.parametrize("change", ["merge", "delete"])
+def test_the_rows_that_stay_are_copied_without_a_shuffle(no_broadcasts, tmp_path, monkeypatch, change):
+    table, plans = Table(no_broadcasts, str(tmp_path / "table"), ["k"]), {}
+    table.replace(no_broadcasts.range(200, numPartitions=2).selectExpr("string(id) AS k", "id AS v"))
+    write = table._write
+
+    def note_plan(rows, name, *others):
+        plans[name] = plan_of(rows)
+        return write(rows, name, *others)
+
+    monkeypatch.setattr(table, "_write", note_plan)
+    getattr(table, change)(frame(no_broadcasts, [("63", -1), ("164", -1)], PAIRS))
+    assert rows_of(table.read().where("v >= 0"), "v") == in_order([(v,) for v in range(200) if v not in (63, 164)])
+    assert not re.search(r"\b(Exchange|Sort)\b", plans["v2/kept"])
+
+
+def test_many_rows_are_deleted_in_batches_from_files_that_several_tasks_read(spark, tmp_path, monkeypatch):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2k"})
+    rows = [(str(v % 500) if v % 7 else None, v) for v in range(900)]
+    (tmp_path / "original").mkdir()
+    for number in range(3):
+        part = pa.Table.from_pylist([{"k": k, "v": v} for k, v in rows[number::3]])
+        pq.write_table(part, tmp_path / "original" / f"{number}.parquet", row_group_size=70)
+    gone = [None, *map(str, range(0, 500, 3))]
+    keys = frame(session, [(key, 0) for key in gone], PAIRS)
+    table = Table(session, str(tmp_path / "table"), ["k"])
+    table.adopt(str(tmp_path / "original"), keys.schema)
+    monkeypatch.setattr(tables, "WORDS_AT_ONCE", 10)
+    table.delete(keys)
+    assert rows_of(table.read()) == in_order([row for row in rows if row[0] not in gone])
+
+
+def test_files_are_packed_tightly_and_have_time_statistics_in_any_session(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.parquet.outputTimestampType": "INT96"})
+    rows = frame(session, [("a", utc("2024-01-09"))], "k string, loaded_at timestamp")
+    Table(session, str(tmp_path / "table"), ["k"]).replace(rows.coalesce(1))
+    [file] = tmp_path.rglob("*.parquet")
+    times = pq.read_metadata(file).row_group(0).column(1)
+    assert times.compression == "ZSTD" and times.statistics.max == utc("2024-01-09")
+
+
 def test_reading_after_merges_is_a_plain_scan(no_broadcasts, tmp_path):
     table = Table(no_broadcasts, str(tmp_path / "table"), ["k"])
     for value in range(4):
