@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from signalmill import Settings, schemas
+from signalmill.operators.backlog import not_in_ledger
 from signalmill.sources.tables import Table
 from signalmill.streaming import feed, users
 from signalmill.streaming import lake as lake_streams
 from signalmill.streaming.arrivals import catch_up, keep_running, watch_folder
 from tests.builders import event, files_below, frame, lake_path, page, put_files, raw_frame, suppression_list, utc
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 SETTINGS = Settings(as_of=utc("2025-04-01T06:00"))
 
@@ -44,6 +45,12 @@ def crash_and_resume(monkeypatch):
     return run
 
 
+def test_the_ledger_is_never_broadcast(spark, warehouse):
+    warehouse.table("file_ledger").merge(frame(spark, [("old", SETTINGS.as_of)], schemas.FILE_LEDGER))
+    pending = not_in_ledger(frame(spark, [("old",), ("new",)], "path string"), warehouse.read("file_ledger"))
+    assert rows_of(pending) == [("new",)] and "Broadcast" not in plan_of(pending)
+
+
 def test_the_greatest_streamed_path_wins_in_any_order(spark, lake, warehouse, checkpoint, tmp_path, crash_and_resume):
     warehouse.table("raw_events").merge(raw_frame(spark, [event(1, login="stored"), event(2, login="stored")]))
     stream = lake_streams.load_new_files(lake, warehouse, checkpoint)
