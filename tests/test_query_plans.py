@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from signalmill.operators.incremental import lookback_slice
+from signalmill.operators.incremental import loads_holding, lookback_slice, stored_events
+from signalmill.operators.marts import engagement_fact, fact_changes
 from signalmill.operators.skew import SLICE, attach_totals, in_slices, look_up, with_running_total
 from signalmill.queries import audiences, loading, modelling, modelling_sql, quality, reports
 from signalmill.session import session_with
 from signalmill.sources.dataset import PARSING_TASKS
-from tests.builders import event, raw_frame, utc
+from tests.builders import enriched, event, raw_frame, utc
 from tests.comparing import assert_same_table, plan_of, rows_of, run_sql
 
 
@@ -62,6 +63,20 @@ def test_the_lookback_reaches_the_files_of_every_version(spark, warehouse):
     assert len(scans) == 1 and all("GreaterThanOrEqual(loaded_at" in scan for scan in scans)
 
 
+def test_stored_events_are_sifted_before_their_payloads_are_shuffled(no_broadcasts):
+    stored = raw_frame(no_broadcasts, [event(number) for number in range(200)])
+    wanted = raw_frame(no_broadcasts, [event(7), event(7), event(999)])
+    candidates = loads_holding(stored, wanted)
+    assert rows_of(candidates, "event_id") == [("7",)] and "hashpartitioning(event_id" not in plan_of(candidates)
+    assert rows_of(stored_events(stored, wanted), "event_id", "payload") == [("7", event(7))]
+
+
+def test_the_stored_fact_is_never_broadcast(spark, warehouse):
+    events = enriched(spark, [event(1)])
+    fact = warehouse.publish("fact", engagement_fact(events, utc("2025-04-01")))
+    assert "Broadcast" not in plan_of(fact_changes(fact, withdrawn=events.limit(0), added=events))
+
+
 def test_what_is_read_from_a_lake_is_never_assumed_small(lake):
     files = lake.read()
     assert "Broadcast" not in plan_of(files.join(files.select("path"), "path"))
