@@ -9,9 +9,12 @@ from signalmill.frames import with_steps
 from signalmill.functions.casts import to_event_type, to_instant, to_integer, to_name
 from signalmill.functions.scoring import action_weight, is_meaningful_action
 from signalmill.functions.strict_json import parsing_steps
+from signalmill.functions.syntax import identifier
 from signalmill.functions.utc import utc_date
 from signalmill.settings import ACTION_WEIGHTS
 
+STAGED_FIELDS = "_staged"
+
 
 def staged_fields(event: str) -> str:
     """The struct of the six cleaned fields of a parsed event. What cannot be read becomes null."""
@@ -24,12 +27,16 @@ def staged_fields(event: str) -> str:
         'event_type', {to_event_type(f"{event}.type")})"""
 
 
+def _staging_columns(fields: str) -> list[str]:
+    return ["event_id", fields, "payload", "ingested_file", "loaded_at"]
+
+
 # The staging layer adds these helper columns to the raw table and then selects the staged ones. Ids and
 # times go through strict conversions, which give the same result however a number is spelled.
 STAGING_STEPS = parsing_steps("payload", schemas.EVENT_BODY, "event", verbatim=["type", "actor.login", "repo.name"])
 
 # Spark pushes no filter below a generator, so a filter on a staged field cannot repeat the parse.
-STAGING_COLUMNS = ["event_id", f"inline(array({staged_fields('event')}))", "payload", "ingested_file", "loaded_at"]
+STAGING_COLUMNS = _staging_columns(f"inline(array({staged_fields('event')}))")
 
 
 def enrichment_columns(weights: Mapping[str, int]) -> list[str]:
@@ -54,11 +61,20 @@ def stage_events(raw: DataFrame, *carried: str) -> DataFrame:
     """Read time, user, repository and type from each payload. No row is dropped.
 
     The raw table's own copies of these fields are ignored, since only the payload is kept complete.
-    ``carried`` names further columns of ``raw`` to pass through.
+    ``carried`` names further columns of ``raw`` to pass through. Rows that come from
+    :func:`with_staged_fields` are not parsed again.
     """
+    if STAGED_FIELDS in raw.columns:
+        return raw.selectExpr(*_staging_columns(f"{STAGED_FIELDS}.*"), *carried)
     return with_steps(raw, STAGING_STEPS).selectExpr(*STAGING_COLUMNS, *carried)
 
 
+def with_staged_fields(raw: DataFrame) -> DataFrame:
+    """The raw rows as they are, with the six cleaned fields of each payload in the struct ``STAGED_FIELDS``."""
+    fields = f"explode(array({staged_fields('event')})) AS {STAGED_FIELDS}"
+    return with_steps(raw, STAGING_STEPS).selectExpr(*map(identifier, raw.columns), fields)
+
+
 def enrich_events(staged: DataFrame, weights: Mapping[str, int] = ACTION_WEIGHTS) -> DataFrame:
     """Give each staged event its UTC date, its meaningful-action flag and its weight."""
     return staged.selectExpr(*enrichment_columns(weights))

@@ -15,7 +15,7 @@ from signalmill.frames import literal_rows, union_all
 from signalmill.operators import audiences, marts
 from signalmill.operators.incremental import lookback_cutoff, lookback_slice
 from signalmill.operators.quality import DECLARED_CHECKS, Relationship, quality_report
-from signalmill.operators.staging import enrich_events, stage_events
+from signalmill.operators.staging import STAGED_FIELDS, enrich_events, stage_events, with_staged_fields
 from signalmill.scratch import spool
 from signalmill.session import run_together
 from signalmill.settings import Settings
@@ -204,19 +204,20 @@ def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -
     """Move the rows that would fail a not-null check to quarantine tables, and return the others.
 
     A few dirty events then no longer stop a gated build. Earlier versions of quarantined events leave the
-    incremental tables, so that they stop counting.
+    incremental tables, so that they stop counting. The other events keep their staged fields, so that a build
+    need not parse them again.
     """
-    staged = stage_events(raw.withColumn("raw", F.struct("*")), "raw")
-    is_complete = " AND ".join(f"{column} IS NOT NULL" for column in staged.columns)
-    screened = spool(staged.selectExpr("raw.*", f"{is_complete} AS is_complete"))
+    screened = spool(with_staged_fields(raw.drop(STAGED_FIELDS)))
+    parsed = {field: f"{STAGED_FIELDS}.{field}" for field in screened.schema[STAGED_FIELDS].dataType.names}
+    is_complete = " AND ".join(f"{parsed.get(column, column)} IS NOT NULL" for column in stage_events(screened).columns)
     set_aside = {
-        "quarantined_raw_events": screened.where("NOT is_complete").drop("is_complete"),
+        "quarantined_raw_events": screened.where(f"NOT ({is_complete})").drop(STAGED_FIELDS),
         "quarantined_suppressed_users": suppressed.where("user_id IS NULL"),
     }
     run_together(warehouse.spark, [partial(warehouse.publish, name, rows) for name, rows in set_aside.items()])
     quarantined = set_aside["quarantined_raw_events"]
     run_together(warehouse.spark, [partial(warehouse.table(name).delete, quarantined) for name in (STAGED, ENRICHED)])
-    return screened.where("is_complete").drop("is_complete"), suppressed.dropna(subset="user_id")
+    return screened.where(is_complete), suppressed.dropna(subset="user_id")
 
 
 def preview_models(

@@ -163,6 +163,15 @@ def test_an_event_that_goes_into_quarantine_stops_counting(spark, warehouse):
         assert rows_of(build.tables[name], "user_id") == [(2,)]
 
 
+def test_screened_events_are_staged_without_parsing_them_again(spark, warehouse):
+    raw = raw_frame(spark, [event(1, login=" Ann"), event(2, user=None)])
+    screened, _ = models.screen_inputs(raw, suppression_list(spark), warehouse)
+    staged = models.stage_events(screened)
+    assert rows_of(staged) == rows_of(models.stage_events(raw.where("event_id = '1'")))
+    assert "from_json" not in plan_of(staged)
+    assert rows_of(warehouse.read("quarantined_raw_events")) == rows_of(raw.where("event_id = '2'"))
+
+
 def test_an_audience_reads_only_the_dates_of_its_window(build):
     plan = plan_of(audiences.user_window_totals(build.tables[models.FACT], SETTINGS))
     assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2024-01-01", plan)
