@@ -15,6 +15,7 @@ from signalmill.frames import no_rows, union_all
 from signalmill.functions.syntax import identifier, quoted
 from signalmill.operators.bit_sets import WORDS_AT_ONCE, bit_set, join_bit_set
 from signalmill.operators.incremental import column_changes, same_key, sync_columns, without_keys
+from signalmill.operators.sieves import sifted
 from signalmill.scratch import materialize
 from signalmill.session import configured
 
@@ -195,12 +196,13 @@ class Table:
     def _without(self, commit: _Commit, keys: DataFrame, version: int) -> Folders:
         """The folders that hold the commit's rows except those with ``keys``.
 
-        Only keys are shuffled, to find the rows' places. Their files are then copied without those places.
+        Only keys that may match are shuffled, to find the rows' places. Their files are then copied without those.
         """
         stored = self._scan(commit, numbered=True).withColumn(_FILE_ID, F.xxhash64(_FILE))
         # Spark takes the keys of compressed files for far smaller than they are, and would broadcast them.
         given = keys.select(*self.key).hint("merge").alias("given")
-        found = stored.alias("stored").join(given, same_key("stored", "given", self.key), "left_semi")
+        candidates = sifted(stored, keys, self.key).alias("stored")
+        found = candidates.join(given, same_key("stored", "given", self.key), "left_semi")
         places = materialize(bit_set(found, _ROW, [_FILE_ID]))
         # One row per file, as in the listing that Spark itself keeps for any scan.
         listing = stored.select(_FILE).distinct().withColumn(_FILE_ID, F.xxhash64(_FILE))
