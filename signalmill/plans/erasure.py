@@ -12,6 +12,7 @@ from signalmill.frames import with_steps
 from signalmill.functions.casts import to_integer
 from signalmill.functions.strict_json import parsing_steps
 from signalmill.operators.lines import scan_ndjson
+from signalmill.operators.sieves import sifted
 from signalmill.operators.skew import look_up
 from signalmill.plans.models import ENRICHED, RAW, SEED, STAGED, build_models
 from signalmill.plans.refresh import refresh_fact
@@ -77,7 +78,7 @@ def _erase_from_lake(users: DataFrame, lake: FolderLake, warehouse: Warehouse) -
 def _erased_events(raw: DataFrame, users: DataFrame) -> DataFrame:
     """The ids of the raw rows whose payload, or whose own copy of the user id, names one of the users."""
     named = f"explode(array_distinct(array(staged_user, {to_integer('user_id')}))) AS user_id"
-    owners = spool(_with_user(raw, "payload").selectExpr("event_id", named))
+    owners = spool(sifted(_with_user(raw, "payload").selectExpr("event_id", named), users, ["user_id"]))
     return spool(look_up(owners, users, "user_id", spread_by="event_id").select("event_id"))
 
 

@@ -157,7 +157,9 @@ def build_models(
         try:
             if model.is_incremental:
                 table = warehouse.table(model.name)
-                update_incrementally(table, *inputs, model.derive, settings.lookback_days, full_refresh)
+                update_incrementally(
+                    table, *inputs, model.derive, settings.lookback_days, full_refresh, if_changed=True
+                )
                 tables[model.name] = table.read()
             else:
                 tables[model.name] = warehouse.publish(model.name, model.derive(*inputs), model.partition_by)
@@ -188,16 +190,25 @@ def update_incrementally(
     model: Callable[[DataFrame], DataFrame],
     lookback_days: int,
     full_refresh: bool = False,
+    if_changed: bool = False,
 ) -> None:
     """Apply a row-by-row ``model`` to the source's latest loads and merge the result into its table.
 
     A first run takes every row. Later runs take the table's last ``lookback_days`` of load time and all
     that is newer, so a changed model reaches only those rows. Changed columns are followed.
+
+    With ``if_changed``, a result that equals the stored rows leaves their files as they are.
     """
     if full_refresh or not table.exists():
         table.replace(model(source))
-    else:
-        table.merge(model(lookback_slice(source, lookback_cutoff(table.read(), lookback_days))))
+        return
+    stored = table.read()
+    cutoff = lookback_cutoff(stored, lookback_days)
+    loads, held = lookback_slice(source, cutoff), lookback_slice(stored, cutoff)
+    rows = model(loads)
+    # After a load the counts differ, which spares comparing the rows.
+    may_be_equal = if_changed and rows.dtypes == held.dtypes and loads.count() == held.count()
+    table.merge(rows.limit(0) if may_be_equal and rows.exceptAll(held).isEmpty() else rows)
 
 
 def screen_inputs(raw: DataFrame, suppressed: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

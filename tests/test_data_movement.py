@@ -2,11 +2,14 @@
 
 import pytest
 
+from signalmill import Settings
 from signalmill.operators import sieves
+from signalmill.plans import erasure, models
 from signalmill.sources import tables
-from tests.builders import event, frame, raw_frame
+from tests.builders import event, frame, raw_frame, suppression_list, utc
 from tests.comparing import in_order, rows_of
 
+SETTINGS = Settings(as_of=utc("2025-04-01T06:00"))
 STORED = [event(number, user=number) for number in range(200)]
 
 
@@ -58,3 +61,21 @@ def test_a_delete_is_exact_whatever_the_hashes_of_its_keys(spark, tmp_path, crow
     table.replace(frame(spark, [(k,) for k in (None, 3, *range(40))], "k long"))
     table.delete(frame(spark, [(None,), (3,), (20,), (99,)], f"k {key_type}"))
     assert rows_of(table.read()) == in_order([(k,) for k in range(40) if k not in (3, 20)])
+
+
+def test_an_erasure_copies_each_event_table_once(spark, lake, warehouse, monkeypatch):
+    raw = warehouse.publish(models.RAW, raw_frame(spark, STORED).coalesce(1))
+    models.build_models(raw, suppression_list(spark, 7), warehouse, SETTINGS)
+    spooled = passed_to(monkeypatch, erasure, "look_up")
+    erasure.erase_users(suppression_list(spark, 7), lake, warehouse, SETTINGS)
+    for table in map(warehouse.table, (models.RAW, models.STAGED, models.ENRICHED)):
+        assert table.read().count() == 199 and table.written_since(1).isEmpty()
+    assert max(rows.count() for rows in spooled) == 1
+
+
+def test_a_correction_is_merged_even_if_counts_and_load_times_stay(spark, warehouse):
+    table = warehouse.table(models.STAGED)
+    for user in (1, 2):
+        raw = raw_frame(spark, [event(1, user=user), event(2, user=5)])
+        models.update_incrementally(table, raw, models.stage_events, lookback_days=1, if_changed=True)
+        assert rows_of(table.read(), "event_id", "user_id") == [("1", user), ("2", 5)]
