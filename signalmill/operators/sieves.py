@@ -27,3 +27,9 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple
 def sifted(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose ``key`` is among ``keys``, and a few others."""
     return split_by_keys(rows, keys, key)[0]
+
+
+def sparse_left_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join for wide rows of which few have a match. The others are not shuffled. Both sides are read twice."""
+    candidates, others = split_by_keys(rows, table, key)
+    return candidates.join(table.hint("merge"), list(key), "left").unionByName(others, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from signalmill.frames import no_rows, union_all
 from signalmill.functions.syntax import identifier, quoted
 from signalmill.operators.bit_sets import WORDS_AT_ONCE, bit_set, join_bit_set
 from signalmill.operators.incremental import column_changes, same_key, sync_columns, without_keys
-from signalmill.operators.sieves import sifted
+from signalmill.operators.sieves import sifted, sparse_left_join
 from signalmill.scratch import materialize
 from signalmill.session import configured
 
@@ -109,9 +109,9 @@ class Table:
         """The current rows, each with its ``merge_action`` since ``version``: ``inserted``, ``updated`` or ``kept``."""
         kept = self._scan(self._readable(None)).where(f"nvl({_VERSION}, 0) <= {version}").drop(_VERSION, _FILE)
         written = self.written_since(version)
-        replaced = self.read(version).join(written, self.key, "left_semi")
-        known = replaced.selectExpr(*self.key, "'updated' AS merge_action")
-        labelled = written.join(known, self.key, "left").fillna({"merge_action": "inserted"})
+        replaced = sifted(self.read(version), written, self.key).join(written.hint("merge"), self.key, "left_semi")
+        known = materialize(replaced.selectExpr(*self.key, "'updated' AS merge_action"))
+        labelled = sparse_left_join(written, known, self.key).fillna({"merge_action": "inserted"})
         return kept.withColumn("merge_action", F.lit("kept")).unionByName(labelled)
 
     def sql(self) -> str:

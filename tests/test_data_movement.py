@@ -6,6 +6,7 @@ from signalmill import Settings
 from signalmill.operators import sieves
 from signalmill.plans import erasure, models
 from signalmill.sources import tables
+from signalmill.sources.warehouse import Warehouse
 from tests.builders import event, frame, raw_frame, suppression_list, utc
 from tests.comparing import in_order, rows_of
 
@@ -79,3 +80,18 @@ def test_a_correction_is_merged_even_if_counts_and_load_times_stay(spark, wareho
         raw = raw_frame(spark, [event(1, user=user), event(2, user=5)])
         models.update_incrementally(table, raw, models.stage_events, lookback_days=1, if_changed=True)
         assert rows_of(table.read(), "event_id", "user_id") == [("1", user), ("2", 5)]
+
+
+def test_inserted_rows_get_their_merge_action_without_a_shuffle(no_broadcasts, tmp_path):
+    raw = Warehouse(no_broadcasts, str(tmp_path)).table("raw_events")
+    raw.replace(raw_frame(no_broadcasts, STORED[:100]))
+    raw.merge(raw_frame(no_broadcasts, STORED[98:]))
+    actions = raw.with_merge_actions(1)
+    assert rows_of(actions.groupBy("merge_action").count()) == [("inserted", 100), ("kept", 98), ("updated", 2)]
+    assert largest_shuffle(actions) == 2
+
+
+def test_a_sparse_join_equals_a_plain_one_whatever_the_hashes(spark, crowded_sieves):
+    rows = frame(spark, [(k, "left") for k in (None, 3, *range(40))], "k long, a string")
+    table = frame(spark, [(None, "w"), (3, "x"), (3, "y"), (99, "z")], "k long, b string")
+    assert rows_of(sieves.sparse_left_join(rows, table, ["k"])) == rows_of(rows.join(table, "k", "left"))
