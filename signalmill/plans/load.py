@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.backlog import file_outcomes, in_load_order, not_in_ledger
 from signalmill.operators.incremental import stored_events
-from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files
+from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files, valid_lines
+from signalmill.operators.sieves import split_by_keys
 from signalmill.scratch import materialize, spool
 from signalmill.session import run_together
 from signalmill.sources.lake import Lake, Scope
@@ -51,11 +52,17 @@ class Load:
         return self.outcomes.where("status = 'failed'").join(first_bad, "path").select("org", "path", "bad.*")
 
     def raw_rows(self, loaded_at: datetime) -> DataFrame:
-        """The winning copy of each event in those files, as a row of the raw table."""
-        lines = self.parsed
+        """The winning copy of each event in those files, as a row of the raw table.
+
+        The only copy of an event wins where it lies, so that most lines are never shuffled.
+        """
+        lines = valid_lines(self.parsed).withColumn("id", F.col("event.id"))
+        contested = lines.groupBy("id").count().where("count > 1").select("id")
         if self.failed_files:
             lines = lines.join(self.outcomes.where("status != 'loaded'"), "path", "left_anti")
-        return flatten_raw_events(latest_copies(lines), loaded_at).drop("line_no")
+        rivals, unrivalled = split_by_keys(lines, contested, ["id"])
+        winners = latest_copies(rivals).drop("copies").unionByName(unrivalled.drop("id"))
+        return flatten_raw_events(winners, loaded_at).drop("line_no")
 
 
 def load_lake(

@@ -4,10 +4,10 @@ import pytest
 
 from signalmill import Settings
 from signalmill.operators import sieves
-from signalmill.plans import erasure, models
+from signalmill.plans import erasure, load, models
 from signalmill.sources import tables
 from signalmill.sources.warehouse import Warehouse
-from tests.builders import event, frame, raw_frame, suppression_list, utc
+from tests.builders import event, frame, lake_path, raw_frame, suppression_list, utc
 from tests.comparing import in_order, rows_of
 
 SETTINGS = Settings(as_of=utc("2025-04-01T06:00"))
@@ -42,6 +42,12 @@ def passed_to(monkeypatch, module, name):
     return seen
 
 
+def lake_files(spark, files):
+    """A row for each ``(org, name)`` with its lines."""
+    rows = [(lake_path(*file), "\n".join(lines)) for file, lines in files.items()]
+    return frame(spark, rows, "path string, content string")
+
+
 @pytest.fixture
 def crowded_sieves(monkeypatch):
     """So few hash values that most keys share theirs with another."""
@@ -95,3 +101,11 @@ def test_a_sparse_join_equals_a_plain_one_whatever_the_hashes(spark, crowded_sie
     rows = frame(spark, [(k, "left") for k in (None, 3, *range(40))], "k long, a string")
     table = frame(spark, [(None, "w"), (3, "x"), (3, "y"), (99, "z")], "k long, b string")
     assert rows_of(sieves.sparse_left_join(rows, table, ["k"])) == rows_of(rows.join(table, "k", "left"))
+
+
+def test_a_load_shuffles_only_the_lines_of_repeated_events(no_broadcasts):
+    corrected = event(0, user=999)
+    files = lake_files(no_broadcasts, {("a", "a"): STORED, ("a", "b"): [corrected]})
+    rows = load.validate(files).raw_rows(SETTINGS.as_of)
+    assert rows_of(rows, "payload") == in_order([(line,) for line in (corrected, *STORED[1:])])
+    assert 1 <= largest_shuffle(rows, "line:") <= 2
