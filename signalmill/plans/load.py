@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signalmill.operators.backlog import file_outcomes, in_load_order, not_in_ledger
 from signalmill.operators.incremental import stored_events
 from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files, valid_lines
-from signalmill.operators.sieves import split_by_keys
+from signalmill.operators.sieves import sifted, split_by_keys
 from signalmill.scratch import materialize, spool
 from signalmill.session import run_together
 from signalmill.sources.lake import Lake, Scope
@@ -54,13 +54,16 @@ class Load:
     def raw_rows(self, loaded_at: datetime) -> DataFrame:
         """The winning copy of each event in those files, as a row of the raw table.
 
-        The only copy of an event wins where it lies, so that most lines are never shuffled.
+        The only copy of an event wins where it lies, unless its file may be held back. So most lines are not shuffled.
         """
         lines = valid_lines(self.parsed).withColumn("id", F.col("event.id"))
         contested = lines.groupBy("id").count().where("count > 1").select("id")
+        held_back = self.outcomes.where("status != 'loaded'")
         if self.failed_files:
-            lines = lines.join(self.outcomes.where("status != 'loaded'"), "path", "left_anti")
+            contested = contested.union(sifted(lines, held_back, ["path"]).select("id"))
         rivals, unrivalled = split_by_keys(lines, contested, ["id"])
+        if self.failed_files:
+            rivals = rivals.join(held_back.hint("merge"), "path", "left_anti")
         winners = latest_copies(rivals).drop("copies").unionByName(unrivalled.drop("id"))
         return flatten_raw_events(winners, loaded_at).drop("line_no")
 

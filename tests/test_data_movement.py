@@ -109,3 +109,20 @@ def test_a_load_shuffles_only_the_lines_of_repeated_events(no_broadcasts):
     rows = load.validate(files).raw_rows(SETTINGS.as_of)
     assert rows_of(rows, "payload") == in_order([(line,) for line in (corrected, *STORED[1:])])
     assert 1 <= largest_shuffle(rows, "line:") <= 2
+
+
+def test_a_stopped_org_does_not_shuffle_the_lines_of_the_others(no_broadcasts):
+    # Corrupt on purpose: the first line of org b is no JSON.
+    files = lake_files(no_broadcasts, {("a", "a"): STORED, ("b", "a"): ["{", event(0, user=999), event(200)]})
+    rows = load.validate(files).raw_rows(SETTINGS.as_of)
+    assert rows_of(rows, "payload") == in_order([(line,) for line in STORED])
+    assert largest_shuffle(rows, "line:") == 3
+
+
+def test_the_same_lines_win_whatever_the_hashes(spark, crowded_sieves):
+    corrected = event(0, user=999)
+    files = {("a", f"{number:02}"): [STORED[number]] for number in range(40)} | {("a", "z"): [corrected]}
+    # Corrupt on purpose: the first file of org b is no JSON.
+    files |= {("b", "a"): ["{"], ("b", "b"): [event(1, user=999), event(200)]}
+    rows = load.validate(lake_files(spark, files)).raw_rows(SETTINGS.as_of)
+    assert rows_of(rows, "payload") == in_order([(line,) for line in (corrected, *STORED[1:40])])
