@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from signalmill.operators.backlog import file_outcomes, in_load_order, not_in_le
 from signalmill.operators.incremental import stored_events
 from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files, valid_lines
 from signalmill.operators.sieves import sifted, split_by_keys
-from signalmill.scratch import materialize, spool
+from signalmill.scratch import TIGHTLY_PACKED, materialize, spool
 from signalmill.session import run_together
 from signalmill.sources.lake import Lake, Scope
 from signalmill.sources.warehouse import Warehouse
@@ -128,7 +129,11 @@ def unrecorded_files(lake: Lake, warehouse: Warehouse, scope: Scope = Scope()) -
     return lake.read(lambda files: not_in_ledger(files, warehouse.read("file_ledger")), scope)
 
 
-def validate(files: DataFrame, stop_at_bad_file: bool = True, keep: Callable[[DataFrame], DataFrame] = spool) -> Load:
+def validate(
+    files: DataFrame,
+    stop_at_bad_file: bool = True,
+    keep: Callable[[DataFrame], DataFrame] = partial(spool, **TIGHTLY_PACKED),
+) -> Load:
     """Parse every line of ``files``, ``keep`` the result, and decide which files may load."""
     parsed = keep(parse_files(files))
     outcomes = materialize(file_outcomes(parsed, stop_at_bad_file))

@@ -19,6 +19,9 @@ _WHILE_SPOOLING = _WHILE_STORING | {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# Write options for rows that are mostly JSON, which even the fastest level packs much tighter than Snappy does.
+TIGHTLY_PACKED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # The folders that all executors are known to reach.
 _SHARED: set[str] = set()
 
@@ -62,15 +65,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into temporary Parquet files.
+def spool(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute ``rows`` once, into temporary Parquet files that are written with ``options``.
 
     This takes longer to start than :func:`materialize`, but readers can skip columns and the
     planner learns the true size. A checkpoint keeps the estimate, which self-joins in a loop inflate.
     """
     location = f"{temporary_folder(rows.sparkSession, 'spool')}/rows"
     with configured(rows.sparkSession, _WHILE_SPOOLING):
-        rows.write.parquet(location)
+        rows.write.options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -16,7 +16,7 @@ from signalmill.functions.syntax import identifier, quoted
 from signalmill.operators.bit_sets import WORDS_AT_ONCE, bit_set, join_bit_set
 from signalmill.operators.incremental import column_changes, same_key, sync_columns, without_keys
 from signalmill.operators.sieves import sifted, sparse_left_join
-from signalmill.scratch import materialize
+from signalmill.scratch import TIGHTLY_PACKED, materialize
 from signalmill.session import configured
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,6 @@ _KEEP_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Spark's default for times has no min/max statistics, so a lookback could skip nothing.
 _TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# Most of what is stored is JSON, which even the fastest level packs much tighter than Snappy does.
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 # Folders of Parquet files, each with those of its files that no longer count. The table's own are named
 # relative to it, so that it can be moved, and an adopted one in full.
@@ -253,7 +251,7 @@ class Table:
         self._folder.make_own(name.partition("/")[0])
         target = Folder(self.spark, self._folder.child(name))
         with configured(self.spark, _TIMES_WITH_STATISTICS):
-            rows.write.mode(mode).options(**_COMPRESSION).partitionBy(*partition_by).parquet(target.uri)
+            rows.write.mode(mode).options(**TIGHTLY_PACKED).partitionBy(*partition_by).parquet(target.uri)
         return {name: []} if _visible(target.names()) else {}
 
     def _commit(self, commit: _Commit) -> None:

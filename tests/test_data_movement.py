@@ -1,13 +1,14 @@
 """How many rows the jobs shuffle and rewrite when little of what is stored changes. All events are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from signalmill import Settings
+from signalmill import Settings, schemas
 from signalmill.operators import sieves
-from signalmill.plans import erasure, load, models
+from signalmill.plans import daily, erasure, load, models
 from signalmill.sources import tables
 from signalmill.sources.warehouse import Warehouse
-from tests.builders import event, frame, lake_path, raw_frame, suppression_list, utc
+from tests.builders import event, frame, lake_path, put_files, raw_frame, suppression_list, utc
 from tests.comparing import in_order, rows_of
 
 SETTINGS = Settings(as_of=utc("2025-04-01T06:00"))
@@ -126,3 +127,12 @@ def test_the_same_lines_win_whatever_the_hashes(spark, crowded_sieves):
     files |= {("b", "a"): ["{"], ("b", "b"): [event(1, user=999), event(200)]}
     rows = load.validate(lake_files(spark, files)).raw_rows(SETTINGS.as_of)
     assert rows_of(rows, "payload") == in_order([(line,) for line in (corrected, *STORED[1:40])])
+
+
+def test_the_whole_flow_keeps_its_parsed_lines_tightly_packed(spark, lake, warehouse, tmp_path, monkeypatch):
+    put_files(tmp_path / "lake", {lake_path("a", "a"): STORED})
+    loads = passed_to(monkeypatch, load, "commit_rows")
+    daily.run_all(frame(spark, [], schemas.FEED_PAGES), suppression_list(spark, 7), lake, warehouse, SETTINGS)
+    files = [pq.read_metadata(file) for file in loads[0].parsed.inputFiles()]
+    assert {file.row_group(0).column(2).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert warehouse.read(models.FACT).count() == 200
