@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalmill.operators.bit_sets import WORDS_AT_ONCE, bit_set, join_bit_set
+from signalmill.operators.sieves import sifted
 from signalmill.scratch import materialize
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -16,9 +16,6 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # The cutoff for an empty target: earlier than any load.
 _BEGINNING = datetime(1900, 1, 1, tzinfo=UTC)
 
-# A set of these can be broadcast however many ids go into it.
-_ID_HASH = f"pmod(xxhash64(event_id), {64 * WORDS_AT_ONCE})"
-
 
 def _instant(rows: DataFrame, aggregate: Column) -> datetime | None:
     """One aggregated time. Fetched as a timestamp, it would arrive in this machine's local time."""
@@ -58,15 +55,16 @@ def loads_holding(table: DataFrame, wanted: DataFrame) -> DataFrame:
     later ones are sifted by a hash of the id. So the wide columns of nearly the whole table are never shuffled.
     """
     ids = wanted.select("event_id").hint("merge")
-    held = materialize(table.select("event_id", "loaded_at").join(ids, "event_id", "left_semi"))
+    candidates = sifted(table.select("event_id", "loaded_at"), wanted, ["event_id"])
+    held = materialize(candidates.join(ids, "event_id", "left_semi"))
     earliest = _instant(held, F.min("loaded_at"))
     if earliest is None:
         return table.limit(0)
-    return join_bit_set(lookback_slice(table, earliest), bit_set(held, _ID_HASH), _ID_HASH, "left_semi")
+    return sifted(lookback_slice(table, earliest), held, ["event_id"])
 
 
 def stored_events(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of an event table whose ``event_id`` is in ``wanted``, which is read twice."""
+    """The rows of an event table whose ``event_id`` is in ``wanted``, which is read more than once."""
     return loads_holding(table, wanted).join(wanted.select("event_id").hint("merge"), "event_id", "left_semi")
 
 

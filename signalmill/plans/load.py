@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from signalmill.operators.backlog import file_outcomes, in_load_order, not_in_ledger
 from signalmill.operators.incremental import stored_events
 from signalmill.operators.lines import bad_lines, flatten_raw_events, latest_copies, parse_files, valid_lines
-from signalmill.operators.sieves import sifted, split_by_keys
+from signalmill.operators.sieves import sifted, sparse_left_join, split_by_keys
 from signalmill.scratch import TIGHTLY_PACKED, materialize, spool
 from signalmill.session import run_together
 from signalmill.sources.lake import Lake, Scope
@@ -121,7 +121,7 @@ def replay_window(
     commit_rows(load, rows, warehouse)
     replaced = stored_events(before, rows).selectExpr("event_id", "payload AS stored", "true AS is_known")
     effect = "CASE WHEN stored = payload THEN 'unchanged' WHEN is_known THEN 'changed' ELSE 'inserted' END AS effect"
-    return rows.join(replaced, "event_id", "left").selectExpr("event_id", "ingested_file", "payload", effect)
+    return sparse_left_join(rows, replaced, ["event_id"]).selectExpr("event_id", "ingested_file", "payload", effect)
 
 
 def unrecorded_files(lake: Lake, warehouse: Warehouse, scope: Scope = Scope()) -> DataFrame:

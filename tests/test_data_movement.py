@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalmill import Settings, schemas
-from signalmill.operators import sieves
+from signalmill.operators import incremental, sieves
 from signalmill.plans import daily, erasure, load, models
 from signalmill.sources import tables
+from signalmill.sources.lake import PackedLake
 from signalmill.sources.warehouse import Warehouse
 from tests.builders import event, frame, lake_path, put_files, raw_frame, suppression_list, utc
 from tests.comparing import in_order, rows_of
@@ -136,3 +137,13 @@ def test_the_whole_flow_keeps_its_parsed_lines_tightly_packed(spark, lake, wareh
     files = [pq.read_metadata(file) for file in loads[0].parsed.inputFiles()]
     assert {file.row_group(0).column(2).compression for file in files if file.num_rows} == {"ZSTD"}
     assert warehouse.read(models.FACT).count() == 200
+
+
+def test_a_replay_shuffles_neither_all_stored_ids_nor_new_payloads(no_broadcasts, tmp_path, monkeypatch):
+    warehouse = Warehouse(no_broadcasts, str(tmp_path))
+    warehouse.publish(models.RAW, raw_frame(no_broadcasts, STORED[:190]))
+    lake = PackedLake(lake_files(no_broadcasts, {("a", "a"): [event(0, user=999), *STORED[189:]]}))
+    searches = passed_to(monkeypatch, incremental, "materialize")
+    effects = load.replay_window(lake, warehouse, utc("2000-01-01"), utc("2100-01-01"), SETTINGS.as_of)
+    assert rows_of(effects.groupBy("effect").count()) == [("changed", 1), ("inserted", 10), ("unchanged", 1)]
+    assert largest_shuffle(searches[0]) == 12 and largest_shuffle(effects, "payload:") == 2
