@@ -7,7 +7,7 @@ from signalmill import Settings, schemas
 from signalmill.operators import incremental, sieves
 from signalmill.plans import daily, erasure, load, models
 from signalmill.sources import tables
-from signalmill.sources.lake import PackedLake
+from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.warehouse import Warehouse
 from tests.builders import event, frame, lake_path, put_files, raw_frame, suppression_list, utc
 from tests.comparing import in_order, rows_of
@@ -147,3 +147,13 @@ def test_a_replay_shuffles_neither_all_stored_ids_nor_new_payloads(no_broadcasts
     effects = load.replay_window(lake, warehouse, utc("2000-01-01"), utc("2100-01-01"), SETTINGS.as_of)
     assert rows_of(effects.groupBy("effect").count()) == [("changed", 1), ("inserted", 10), ("unchanged", 1)]
     assert largest_shuffle(searches[0]) == 12 and largest_shuffle(effects, "payload:") == 2
+
+
+def test_the_loader_shuffles_only_the_ids_of_new_events(no_broadcasts, tmp_path, monkeypatch):
+    warehouse = Warehouse(no_broadcasts, str(tmp_path / "warehouse"))
+    warehouse.publish(models.RAW, raw_frame(no_broadcasts, STORED[:190]))
+    put_files(tmp_path / "lake", {lake_path("a", "a"): STORED[189:]})
+    searches = passed_to(monkeypatch, tables, "materialize")
+    done = load.load_lake(FolderLake(no_broadcasts, str(tmp_path / "lake")), warehouse, SETTINGS.as_of)
+    assert rows_of(warehouse.read(models.RAW), "payload") == in_order([(line,) for line in STORED])
+    assert largest_shuffle(searches[0]) == 11 and largest_shuffle(done.raw_rows(SETTINGS.as_of), "line:") == 0
