@@ -126,7 +126,7 @@ def replay_window(
 
 def unrecorded_files(lake: Lake, warehouse: Warehouse, scope: Scope = Scope()) -> DataFrame:
     """The event files that the ledger does not list. A missing ledger lists none."""
-    return lake.read(lambda files: not_in_ledger(files, warehouse.read("file_ledger")), scope)
+    return lake.fetch(not_in_ledger(lake.listing(scope), warehouse.read("file_ledger")))
 
 
 def validate(

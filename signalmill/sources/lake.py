@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from signalmill.folders import Folder
 from signalmill.functions.lake_paths import SOURCE_FOLDER, is_event_file, path_hour, path_org
+from signalmill.operators.sieves import sifted
 from signalmill.scratch import materialize
 from signalmill.sources import file_tasks
 from signalmill.sources.file_tasks import Store
@@ -89,8 +90,9 @@ class PackedLake:
         return choose(self._objects.where(scope.holds_file()))
 
     def fetch(self, files: DataFrame) -> DataFrame:
-        """``path`` and ``content`` of some rows of the listing."""
-        return self._objects.join(files, "path", "left_semi")
+        """``path`` and ``content`` of some rows of the listing. Hardly any other file's content is shuffled."""
+        paths = materialize(files.select("path"))
+        return sifted(self._objects, paths, ["path"]).join(paths.hint("merge"), "path", "left_semi")
 
 
 class FolderLake:

@@ -157,3 +157,11 @@ def test_the_loader_shuffles_only_the_ids_of_new_events(no_broadcasts, tmp_path,
     done = load.load_lake(FolderLake(no_broadcasts, str(tmp_path / "lake")), warehouse, SETTINGS.as_of)
     assert rows_of(warehouse.read(models.RAW), "payload") == in_order([(line,) for line in STORED])
     assert largest_shuffle(searches[0]) == 11 and largest_shuffle(done.raw_rows(SETTINGS.as_of), "line:") == 0
+
+
+def test_the_recorded_files_of_a_packed_lake_are_not_shuffled(spark, warehouse):
+    files = lake_files(spark, {("a", str(number)): [line] for number, line in enumerate(STORED)})
+    pending = lake_path("a", "7")
+    load.record_files(files.where(files.path != pending), warehouse, SETTINGS.as_of)
+    found = load.unrecorded_files(PackedLake(files), warehouse)
+    assert rows_of(found) == [(pending, STORED[7])] and largest_shuffle(found, "content:") == 1
