@@ -5,7 +5,7 @@ import pytest
 
 from signalmill import Settings, schemas
 from signalmill.operators import incremental, sieves
-from signalmill.plans import daily, erasure, load, models
+from signalmill.plans import daily, erasure, load, models, refresh
 from signalmill.sources import tables
 from signalmill.sources.lake import FolderLake, PackedLake
 from signalmill.sources.warehouse import Warehouse
@@ -165,3 +165,14 @@ def test_the_recorded_files_of_a_packed_lake_are_not_shuffled(spark, warehouse):
     load.record_files(files.where(files.path != pending), warehouse, SETTINGS.as_of)
     found = load.unrecorded_files(PackedLake(files), warehouse)
     assert rows_of(found) == [(pending, STORED[7])] and largest_shuffle(found, "content:") == 1
+
+
+def test_a_refresh_joins_only_the_fact_rows_that_may_change(spark, warehouse, monkeypatch):
+    raw = warehouse.table(models.RAW)
+    raw.merge(raw_frame(spark, STORED))
+    refresh.refresh_fact(warehouse)
+    raw.merge(raw_frame(spark, [event(7, user=8)]))
+    joined = passed_to(monkeypatch, refresh, "fact_changes")
+    changes = refresh.refresh_fact(warehouse)
+    assert rows_of(changes, "user_id", "events_count_before", "events_count") == [(7, 1, 0), (8, 1, 2)]
+    assert joined[0].count() == 2
