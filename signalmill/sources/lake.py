@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalmill.folders import Folder
 from signalmill.functions.lake_paths import SOURCE_FOLDER, is_event_file, path_hour, path_org
-from signalmill.operators.sieves import sifted
+from signalmill.operators.sieves import sifted, split_by_keys
 from signalmill.scratch import materialize
 from signalmill.sources import file_tasks
 from signalmill.sources.file_tasks import Store
@@ -130,10 +130,18 @@ class FolderLake:
     def write(self, pieces: DataFrame, *order: str) -> None:
         """Store each ``path`` with its ``content``, replacing a file of that path.
 
-        A file may come in several rows, which are written one after another by the ``order`` columns.
+        A file may come in several rows, which are written one after another by the ``order`` columns. Without
+        those, ``pieces`` is read more than once, so that a file of one row can be written from where it lies.
         """
-        in_order = pieces.repartition("path").sortWithinPartitions("path", *order)
-        self._run(file_tasks.write_files, in_order.select("path", F.col("content").cast("binary")))
+
+        def store(rows: DataFrame) -> None:
+            self._run(file_tasks.write_files, rows.select("path", F.col("content").cast("binary")))
+
+        if not order:
+            repeated = materialize(pieces.groupBy("path").count().where("count > 1"))
+            pieces, whole = split_by_keys(pieces, repeated, ["path"])
+            store(whole)
+        store(pieces.repartition("path").sortWithinPartitions("path", *order))
 
     def drop_lines(self, edits: DataFrame) -> None:
         """Replace each file by itself without its ``line_nos``, if it still has the given ``sha256``."""

@@ -159,6 +159,21 @@ def test_the_loader_shuffles_only_the_ids_of_new_events(no_broadcasts, tmp_path,
     assert largest_shuffle(searches[0]) == 11 and largest_shuffle(done.raw_rows(SETTINGS.as_of), "line:") == 0
 
 
+def test_writing_a_lake_shuffles_only_the_files_that_come_in_several_rows(spark, lake, monkeypatch):
+    whole = lake_files(spark, {("a", str(number)): [line] for number, line in enumerate(STORED)})
+    piece = lake_files(spark, {("b", "a"): [STORED[0], ""]})
+    written, run = [], lake._run
+
+    def noting(task, rows):
+        written.append(rows)
+        run(task, rows)
+
+    monkeypatch.setattr(lake, "_run", noting)
+    lake.write(piece.union(whole).union(piece))
+    assert rows_of(lake.read()) == in_order([*rows_of(whole), (lake_path("b", "a"), f"{STORED[0]}\n" * 2)])
+    assert max(largest_shuffle(rows, "content:") for rows in written) == 2
+
+
 def test_the_recorded_files_of_a_packed_lake_are_not_shuffled(spark, warehouse):
     files = lake_files(spark, {("a", str(number)): [line] for number, line in enumerate(STORED)})
     pending = lake_path("a", "7")
