@@ -4,11 +4,11 @@ Keys are aggregated in their own types, and only the violations are spelled out
 needs a join, and a hot value is summed map-side.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from signalmill.frames import literal_rows, union_all
@@ -126,6 +126,16 @@ def null_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return found.groupBy(*found.columns).agg(F.count("*").alias("failures"))
 
 
+def nulls_during(read: Callable[[DataFrame], None], rows: DataFrame, checks: Sequence[NotNull]) -> dict[Check, int]:
+    """Give a table's ``rows`` to ``read``, and count the failures of its not-null ``checks`` in the same pass.
+
+    ``read`` must run one action, which takes every row once.
+    """
+    observed = Observation()
+    read(rows.observe(observed, *(F.count_if(F.isnull(check.column)).alias(check.column) for check in checks)))
+    return {check: observed.get[check.column] for check in checks}
+
+
 def repeated_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """Per uniqueness check, each ``key_value`` that is on several rows, and their ``row_count``."""
 
@@ -152,13 +162,17 @@ def orphan_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     return union_all(orphans(check) for check in checks if isinstance(check, Relationship))
 
 
-def quality_report(tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
+def quality_report(
+    tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS, counted: Mapping[Check, int] | None = None
+) -> DataFrame:
     """One row per check with its ``failures`` and ``status``.
 
-    A uniqueness check counts repeated values; the other two kinds count rows.
+    A uniqueness check counts repeated values; the other two kinds count rows. No table is read again for
+    failures that are already ``counted``, as by :func:`nulls_during`.
     """
-    spark = next(iter(tables.values())).sparkSession
-    declared = [(check.table, check.name, check.column, 0) for check in checks]
+    spark, counted = next(iter(tables.values())).sparkSession, counted or {}
+    declared = [(check.table, check.name, check.column, counted.get(check, 0)) for check in checks]
+    uncounted = [check for check in checks if check not in counted]
     counts = [literal_rows(spark, declared, "table_name string, check_name string, column_name string, failures long")]
     kinds = (
         (NotNull, null_values, "failures"),
@@ -166,9 +180,9 @@ def quality_report(tables: Tables, checks: Sequence[Check] = DECLARED_CHECKS) ->
         (Relationship, orphan_values, "orphan_rows"),
     )
     for kind, violations, failures in kinds:
-        if any(isinstance(check, kind) for check in checks):
+        if any(isinstance(check, kind) for check in uncounted):
             labels = ["table_name", f"'{kind.name}' AS check_name", "column_name"]
-            counts.append(violations(tables, checks).selectExpr(*labels, f"{failures} AS failures"))
+            counts.append(violations(tables, uncounted).selectExpr(*labels, f"{failures} AS failures"))
     return (
         union_all(counts)
         .groupBy("table_name", "check_name", "column_name")

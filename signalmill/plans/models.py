@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from signalmill.frames import literal_rows, union_all
 from signalmill.operators import audiences, marts
 from signalmill.operators.incremental import lookback_cutoff, lookback_slice
-from signalmill.operators.quality import DECLARED_CHECKS, Relationship, quality_report
+from signalmill.operators.quality import DECLARED_CHECKS, NotNull, Relationship, nulls_during, quality_report
 from signalmill.operators.staging import STAGED_FIELDS, enrich_events, stage_events, with_staged_fields
 from signalmill.scratch import spool
-from signalmill.session import run_together
+from signalmill.session import configured, run_together
 from signalmill.settings import Settings
 from signalmill.sources.tables import Table
 from signalmill.sources.warehouse import Warehouse
@@ -39,6 +39,10 @@ BY_DATE = ("event_date",)
 
 _REPORT_SCHEMA = "table_name string, check_name string, column_name string, failures long, status string"
 
+# Packed JSON takes far longer to parse and store than to scan. Spark aims at one task per core, so a single
+# task more than that would double the time, with all other cores idle.
+_SCAN_TASKS, _TASKS_PER_CORE = "spark.sql.files.minPartitionNum", 8
+
 
 @dataclass(frozen=True)
 class Model:
@@ -143,24 +147,34 @@ def build_models(
     and :class:`BuildFailed` is raised at the end. Failed checks normally block nothing. In a ``gated`` build,
     each table is checked before it is used, and a failed check stops what is downstream in the same way.
     """
-    tables, results, skipped, errors = {RAW: raw}, [], [], {}
+    tables, results, skipped, errors, counted = {RAW: raw}, [], [], {}, {}
 
     def check_new_tables() -> None:
         checked = {result.table_name for result in results}
         due = (check for check in DECLARED_CHECKS if check.table in tables.keys() - checked)
         checks = [check for check in due if not isinstance(check, Relationship) or check.parent in tables]
         if checks:
-            results.extend(quality_report(tables, checks).collect())
+            results.extend(quality_report(tables, checks, counted).collect())
+
+    def update(model: Model, source: DataFrame) -> DataFrame:
+        table = warehouse.table(model.name)
+
+        def write(rows: DataFrame) -> None:
+            update_incrementally(table, rows, model.derive, settings.lookback_days, full_refresh, if_changed=True)
+
+        # Where the whole source is read anyway, its checks need not unpack every payload a second time.
+        if not gated and (full_refresh or not table.exists()):
+            checks = [check for check in DECLARED_CHECKS if isinstance(check, NotNull) and check.table in model.inputs]
+            counted.update(nulls_during(write, source, checks))
+        else:
+            write(source)
+        return table.read()
 
     def store(model: Model) -> None:
         inputs = [tables[name] for name in model.inputs]
         try:
             if model.is_incremental:
-                table = warehouse.table(model.name)
-                update_incrementally(
-                    table, *inputs, model.derive, settings.lookback_days, full_refresh, if_changed=True
-                )
-                tables[model.name] = table.read()
+                tables[model.name] = update(model, *inputs)
             else:
                 tables[model.name] = warehouse.publish(model.name, model.derive(*inputs), model.partition_by)
         except (PySparkException, Py4JJavaError) as error:
@@ -200,7 +214,9 @@ def update_incrementally(
     With ``if_changed``, a result that equals the stored rows leaves their files as they are.
     """
     if full_refresh or not table.exists():
-        table.replace(model(source))
+        spark = source.sparkSession
+        with configured(spark, {_SCAN_TASKS: str(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)}):
+            table.replace(model(source))
         return
     stored = table.read()
     cutoff = lookback_cutoff(stored, lookback_days)

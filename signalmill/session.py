@@ -66,7 +66,10 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, old in replaced.items():
-            spark.conf.set(key, old)
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

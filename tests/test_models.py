@@ -86,6 +86,45 @@ def test_failed_checks_are_recorded_and_block_nothing(build):
     ]
 
 
+def test_a_full_build_checks_for_nulls_without_reading_the_payloads_again(spark, warehouse, monkeypatch):
+    def noting(*arguments):
+        plans.append(plan_of(report := quality_report(*arguments)))
+        return report
+
+    plans, events = [], raw_frame(spark, EVENTS).withColumn("payload", F.expr("if(event_id < '3', NULL, payload)"))
+    raw = warehouse.publish(models.RAW, events.union(events.where("event_id = '1'")))
+    monkeypatch.setattr(models, "quality_report", noting)
+    build = models.build_models(raw, suppression_list(spark), warehouse, SETTINGS, full_refresh=True)
+    assert sorted(build.results) == sorted(quality_report(build.tables).collect())
+    assert [row.failures for row in build.results if row.column_name == "payload"] == [3, 3]
+    assert len(plans) == 1 and "payload:string" not in plans[0]
+
+
+def test_nulls_are_counted_in_the_whole_table_when_a_build_reads_only_part_of_it(spark, warehouse, monkeypatch):
+    def null_payloads(build: models.Build) -> dict[str, int]:
+        return {row.table_name: row.failures for row in build.results if row.column_name == "payload"}
+
+    early = raw_frame(spark, EVENTS[:2], "2024-01-10").withColumn("payload", F.lit(None).cast("string"))
+    raw, stage = early.unionByName(raw_frame(spark, EVENTS[2:], "2024-01-20")), models.stage_events
+    warehouse.publish(models.STAGED, stage(raw))
+    merged = models.build_models(raw, suppression_list(spark), warehouse, SETTINGS)
+    assert null_payloads(merged) == {models.RAW: 2, models.STAGED: 2}
+
+    monkeypatch.setattr(models, "stage_events", lambda rows: failing_late(stage(rows)))
+    with pytest.raises(models.BuildFailed, match=f"failed tables: {models.STAGED}") as failure:
+        models.build_models(raw, suppression_list(spark), warehouse, SETTINGS, full_refresh=True)
+    assert null_payloads(failure.value.build) == {models.RAW: 2}
+
+
+def test_a_full_refresh_gives_each_core_several_short_tasks(spark, warehouse):
+    files = 4 * spark.sparkContext.defaultParallelism
+    source = warehouse.publish("source", spark.range(files, numPartitions=files).toDF("event_id"))
+    table, settings = warehouse.table(models.STAGED), spark.conf.getAll
+    models.update_incrementally(table, source, lambda rows: rows.withColumn("task", F.spark_partition_id()), 1)
+    assert rows_of(table.read(), "task") == [(task,) for task in range(files)]
+    assert spark.conf.getAll == settings
+
+
 def test_uniqueness_counts_values_and_the_other_checks_count_rows(spark):
     child = frame(spark, [("x", "y,")] * 3 + [("x,", "y"), (None, "y"), (None, "y")], "a string, b string")
     tables = {"child": child, "parent": frame(spark, [("x,",), ("x,",), (None,)], "key string")}
