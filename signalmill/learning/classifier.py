@@ -35,7 +35,10 @@ def fit_classifier(
             examples.sparkSession, [(1, positives + 1), (0, total - positives + 1)], "label double, weight double"
         )
         training = outcomes.select("*", feature_vector(["0"] * features))
-    return LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-4).fit(training)
+    # The training summary would take the session along to every task, which fails once that has observed metrics.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def save_classifier(classifier: LogisticRegressionModel, folder: Folder) -> str:

@@ -129,7 +129,8 @@ def null_values(tables: Tables, checks: Sequence[Check]) -> DataFrame:
 def nulls_during(read: Callable[[DataFrame], None], rows: DataFrame, checks: Sequence[NotNull]) -> dict[Check, int]:
     """Give a table's ``rows`` to ``read``, and count the failures of its not-null ``checks`` in the same pass.
 
-    ``read`` must run one action, which takes every row once.
+    ``read`` must run one action, which takes every row once. Spark 4.1 cannot serialise the session afterwards,
+    so a regression model that is fitted in it must lose its training summary, or be saved and loaded, to predict.
     """
     observed = Observation()
     read(rows.observe(observed, *(F.count_if(F.isnull(check.column)).alias(check.column) for check in checks)))

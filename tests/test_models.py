@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalmill import Settings
+from signalmill.learning.classifier import feature_vector, fit_classifier, with_probability
 from signalmill.operators import audiences, marts, reports
 from signalmill.operators.quality import DECLARED_CHECKS, NotNull, Relationship, Unique, quality_report
 from signalmill.plans import models
@@ -116,6 +117,12 @@ def test_nulls_are_counted_in_the_whole_table_when_a_build_reads_only_part_of_it
     assert null_payloads(failure.value.build) == {models.RAW: 2}
 
 
+def test_a_classifier_predicts_in_a_session_that_has_built_the_tables(build):
+    users = build.tables["dim_users"].select(feature_vector(["user_id"]), F.expr("user_id > 2 AS is_late"))
+    scored = with_probability(users, fit_classifier(users, "is_late", 1, 0.1), "likelihood")
+    assert [row.likelihood for row in scored.collect()] == pytest.approx([4 / 7] * 5, abs=1e-3)
+
+
 def test_a_full_refresh_gives_each_core_several_short_tasks(spark, warehouse):
     files = 4 * spark.sparkContext.defaultParallelism
     source = warehouse.publish("source", spark.range(files, numPartitions=files).toDF("event_id"))
